@@ -16,7 +16,7 @@ from lakesift.catalog.definition import Field, TableDefinition, fields_of, reach
 from lakesift.catalog.membership import file_selection, table_membership
 from lakesift.concurrency import for_each
 from lakesift.discovery.evidence import collect_evidence
-from lakesift.discovery.schemas import summarize_tables, typed_fields
+from lakesift.discovery.schemas import summarize_tables
 from lakesift.discovery.tables import join_partition_folders
 from lakesift.functions.sql import literal, named
 from lakesift.sources.fileset import FileSet
@@ -54,20 +54,17 @@ class Crawl:
     def unrecognised_files(self) -> DataFrame:
         return self.files.files.where("table_id IS NULL").select("key", "classification", "size_bytes")
 
-    @property
-    def fields(self) -> DataFrame:
-        return typed_fields(self.found_tables.select("table_id", "folder", "header"), self.evidence)
-
     @property
     def partitions(self) -> DataFrame:
         """After a crawl with ``partitioned``: each partition folder with its values, files and records."""
-        records = self.evidence.where("place < 0").selectExpr("table_id", "partition_folder", "value_count AS record_count")
+        partition = ["table_id", "partition_folder"]
+        records = self.evidence.where("place < 0").groupBy(*partition).agg(*named(record_count="sum(value_count)"))
         return (
             self.files.in_tables()
             .files.where("array_size(partition_keys) > 0")
-            .groupBy("table_id", "partition_folder", "header", "folder", "partition_keys", "partition_values")
+            .groupBy(*partition, "header", "folder", "partition_keys", "partition_values")
             .agg(*named(file_count="count(*)"))
-            .join(records, ["table_id", "partition_folder"])
+            .join(records, partition)
         )
 
 
@@ -109,9 +106,7 @@ class Crawler:
         """Bring the catalog in line with all the files of the tree and their evidence."""
         owner = self.name or locations.child(root, subfolder)
         self.database.create()
-        membership = table_membership(files.files)
-        layouts = membership.select("table_id", "header")
-        found = membership.join(summarize_tables(typed_fields(layouts, evidence)).drop("header"), "table_id")
+        found = summarize_tables(table_membership(files.files), evidence)
         tables, counts = materialize_measured(
             self._compare_with_catalog(found, root, owner),
             **{status: f"count_if(status = '{status}')" for status in STATUSES},

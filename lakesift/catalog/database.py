@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from lakesift.catalog.definition import TableDefinition
 from lakesift.functions.sql import identifier, literal
 from lakesift.storage import locations
-from lakesift.storage.workspace import small_frame
+from lakesift.storage.workspace import scratch_location, small_frame
 
 # Stored as hexadecimal text: Spark hides property values that contain words such as "url" or "token", which
 # headers and file names may well do.
@@ -79,29 +79,20 @@ class Database:
         schema, keys = definition.schema, partition_columns(definition)
         for key in keys:
             schema.add(key, "string")
-        options = dict(definition.file_options)
-        if definition.classification == "csv":
-            options |= {"header": "true", "escape": '"', "enforceSchema": "false"}
-            options |= {"multiLine": "true"} if definition.multiline else {}
-        properties = {
-            "classification": definition.classification,
-            _DEFINITION: definition.to_json().encode().hex(),
-            _UPDATED_AT: _now(),
-        }
-        if definition.record_count is not None:
-            properties["recordCount"] = str(definition.record_count)
-        if definition.record_count:
-            properties["averageRecordSize"] = str(definition.record_bytes / definition.record_count)
-        partitioning = f"PARTITIONED BY ({', '.join(map(identifier, keys))})" if keys else ""
-        statement = f"""
-            CREATE TABLE {self.qualify(table)} ({schema.toDDL()}) USING {definition.classification}
-            {f"OPTIONS ({_pairs(options)})" if options else ""} {partitioning}
-            LOCATION {literal(locations.escape_glob(definition.location))}
-            TBLPROPERTIES ({_pairs(properties)})
-        """
+        location = literal(locations.escape_glob(definition.location))
+        clauses = [f"({schema.toDDL()}) USING {definition.classification}", f"OPTIONS ({_pairs(_options(definition))})"]
+        if keys:
+            # Created elsewhere and then moved, or Spark would list the tree and reject other tables' folders in it.
+            nowhere = literal(scratch_location(self.spark, "no-files"))
+            clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, keys))}) LOCATION {nowhere}")
+        else:
+            clauses.append(f"LOCATION {location}")
+        clauses.append(f"TBLPROPERTIES ({_pairs(_properties(definition))})")
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(table)}")
-        self.spark.sql(statement)
+        self.spark.sql(f"CREATE TABLE {self.qualify(table)} {' '.join(clauses)}")
+        if keys:
+            self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET LOCATION {location}")
 
     def add_partitions(self, table: str, partitions: Iterable[tuple[Sequence[str], str]]) -> None:
         """Register pairs of partition values and existing folder. An empty value is registered as null."""
@@ -149,6 +140,27 @@ def partition_columns(definition: TableDefinition) -> list[str]:
     return names
 
 
+def _options(definition: TableDefinition) -> dict[str, str]:
+    """The reader options with which plain Spark SQL reads the table. A file with another header is an error."""
+    if definition.classification == "json":
+        return definition.file_options | {"allowSingleQuotes": "false"}
+    multiline = str(definition.multiline).lower()
+    return definition.file_options | {"header": "true", "escape": '"', "enforceSchema": "false", "multiLine": multiline}
+
+
+def _properties(definition: TableDefinition) -> dict[str, str]:
+    properties = {
+        "classification": definition.classification,
+        _DEFINITION: definition.to_json().encode().hex(),
+        _UPDATED_AT: _now(),
+    }
+    if definition.record_count is not None:
+        properties["recordCount"] = str(definition.record_count)
+    if definition.record_count:
+        properties["averageRecordSize"] = str(definition.record_bytes / definition.record_count)
+    return properties
+
+
 def _pairs(values: Mapping[str, str]) -> str:
     return ", ".join(f"{literal(name)} = {literal(value)}" for name, value in values.items())
 

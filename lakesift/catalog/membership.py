@@ -1,8 +1,8 @@
 """Restricting a catalog table to its own files, in folders that also hold other layouts.
 
 A table of few files names them in ``pathGlobFilter``. A larger one that has its folder to itself takes the files
-that are not newer than the crawl. In the remaining cases Spark's options cannot express the table, and the
-library's scans select its files by their first line instead.
+that are not newer than the crawl. In the remaining cases, and inside partition folders, Spark's options cannot
+express the table, and the library's scans select its files by their first line instead.
 """
 
 import datetime
@@ -10,13 +10,13 @@ import datetime
 from pyspark.sql import DataFrame, Row
 
 from lakesift.functions.sql import matches, named
-from lakesift.sources.fileset import IS_HIDDEN
+from lakesift.sources.fileset import FOLDER, IS_HIDDEN
 from lakesift.storage import locations
 
 NAMED_FILES = 1000
 
 # Spark skips hidden files, cannot address a colon, unpacks by extension and drops a byte order mark.
-_MISREAD_NAME = r"(?i):|\._COPYING_\z|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_MISREAD_NAME = r"(?i):|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _IS_MISREAD = f"{IS_HIDDEN} OR {matches('key', _MISREAD_NAME)} OR startswith(first_line, '\\uFEFF')"
 
 
@@ -51,8 +51,8 @@ def table_membership(files: DataFrame) -> DataFrame:
     )
     ancestors = "transform(steps, (step, at) -> array_join(slice(steps, 1, at), '/'))"
     above_partitions = (
-        files.where("contains(folder, '=')")
-        .selectExpr("split(folder, '/') AS steps")
+        files.where(f"contains({FOLDER}, '=')")
+        .selectExpr(f"split({FOLDER}, '/') AS steps")
         .selectExpr(f"explode({ancestors}) AS folder", "true AS is_above_partitions")
         .distinct()
     )
@@ -67,7 +67,7 @@ def file_selection(table: Row) -> dict:
         options = {"pathGlobFilter": "{" + ",".join(pattern.replace("^", r"\^") for pattern in patterns) + "}"}
     else:
         limit = datetime.datetime.fromtimestamp(0, datetime.UTC) + datetime.timedelta(milliseconds=table.newest_ms + 1)
-        options = {"modifiedBefore": limit.isoformat()}
+        options = {"modifiedBefore": limit.isoformat(), "timeZone": "UTC"}
     if table.is_above_partitions:
         # Otherwise Spark would take the name=value folders of other tables for partitions of this one.
         options["recursiveFileLookup"] = "true"

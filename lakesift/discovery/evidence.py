@@ -1,6 +1,6 @@
 """One pass over the content that gathers all a crawl needs, in a form that can be merged.
 
-Evidence has one row per group (a table or a file) and field:
+Merged evidence has one row per group (a table or a file) and field:
 
 * ``path``: the JSON keys that lead to the field, or a CSV column's place as text. The empty path stands for the
   records themselves.
@@ -9,7 +9,8 @@ Evidence has one row per group (a table or a file) and field:
 * ``value_count``: its non-null values; for the empty path, the records, malformed ones included.
 * ``byte_count``: for the empty path, the size of those records.
 
-Values are reduced where they are read, so the shuffle grows with the schemas and not with the data.
+Values are reduced where they are read, so the shuffle grows with the variety of the records and not with
+their number.
 """
 
 import functools
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from lakesift.functions import json_text, kinds
 from lakesift.functions.csv_text import is_blank
-from lakesift.functions.sql import named, with_computed
+from lakesift.functions.sql import let, named
 from lakesift.sources.fileset import FileSet, unique
 from lakesift.sources.records import parse_csv
 from lakesift.storage.workspace import materialize_measured
@@ -29,7 +30,7 @@ _LEVELS_PER_PASS = 4
 
 
 def collect_evidence(files: FileSet, by: Sequence[str] = ("table_id",)) -> DataFrame:
-    """The stored evidence of all CSV and JSON Lines files. A JSON field has a row for each of its kinds."""
+    """The stored evidence of all CSV and JSON Lines files. A JSON field may have several rows, each of one kind."""
     first_pass = csv_evidence(files, by).unionByName(_first_json_pass(files, by), allowMissingColumns=True)
     return _follow_deep_objects(first_pass, by)
 
@@ -91,15 +92,9 @@ def merge_evidence(evidence: DataFrame, by: Sequence[str] = ("table_id",)) -> Da
 
 
 def _first_json_pass(files: FileSet, by: Sequence[str]) -> DataFrame:
+    members = let("outline", json_text.outline("line"), json_text.parse_object("outline"))
     records = files.of_format("json").records(*by)
-    objects = with_computed(records, outline=json_text.outline("line")).selectExpr(
-        *by,
-        "CAST(array() AS array<string>) AS parent",
-        f"{json_text.parse_object('outline')} AS members",
-        "1L AS copies",
-        "octet_length(line) AS size",
-    )
-    return _open_objects(objects, by, own_entry="array(named_struct('path', parent, 'place', -1, 'text', '{}'))")
+    return _open_objects(records.selectExpr(*by, f"{members} AS members", "1L AS copies", "octet_length(line) AS size"), by)
 
 
 def _follow_deep_objects(found: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -112,35 +107,43 @@ def _follow_deep_objects(found: DataFrame, by: Sequence[str]) -> DataFrame:
         deeper = found.where("unopened IS NOT NULL").selectExpr(
             *by, "path AS parent", f"{json_text.members('unopened')} AS members", "value_count AS copies", "0 AS size"
         )
-        found = _open_objects(deeper, by, own_entry="array()")
-
-
-def _open_objects(objects: DataFrame, by: Sequence[str], own_entry: str) -> DataFrame:
-    """Evidence for the next levels below each object; objects on the last level keep their text as ``unopened``."""
-    levels = [f"level_{number}" for number in range(_LEVELS_PER_PASS)]
-    objects = objects.selectExpr("*", f"{_entries('members', 'parent')} AS {levels[0]}")
-    for above, level in zip(levels, levels[1:]):
-        inner = _entries(json_text.members("holder.text"), "holder.path")
-        holders = f"filter({above}, entry -> startswith(entry.text, '{{'))"
-        objects = objects.selectExpr("*", f"flatten(transform({holders}, holder -> {inner})) AS {level}")
-    entries = objects.selectExpr(
-        *by,
-        "copies",
-        "size",
-        f"array_size(parent) + {_LEVELS_PER_PASS} AS last_depth",
-        f"concat({own_entry}, {', '.join(levels)}) AS entries",
-    ).selectExpr(*by, "copies", "size", "last_depth", "inline(entries)")
-    unopened = "IF(array_size(path) = last_depth AND startswith(text, '{'), text, NULL)"
-    return entries.groupBy(*by, "path", *named(kinds=kinds.json_kind("text"), unopened=unopened)).agg(
-        *named(
-            place="min(place)",
-            element_kinds=f"bit_or({kinds.json_element_kinds('text')})",
-            value_count="sum(IF(text IS NULL, 0, copies))",
-            byte_count="sum(IF(place < 0, size, 0))",
+        opened = _open_objects(deeper, [*by, "parent"]).where("place >= 0")
+        found = opened.selectExpr("* EXCEPT (parent, path)", "concat(parent, path) AS path")
+
+
+def _open_objects(objects: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Evidence for the next levels below each object. An object on the last level keeps its text as ``unopened``.
+
+    Top-level members are counted by kind and shape first, so only the distinct shapes are opened further, down to
+    their leaves. The objects above the leaves are derived from those, each from its first leaf.
+    """
+    keys, places = ([f"{part}_{level}" for level in range(_LEVELS_PER_PASS)] for part in ("key", "place"))
+    leaves = (
+        objects.selectExpr("*", f"posexplode_outer(members) AS ({places[0]}, {keys[0]}, member)")
+        .selectExpr("* EXCEPT (member)", f"IF({keys[0]} IS NULL, '{{}}', member) AS member")
+        .groupBy(*by, keys[0], places[0], *named(kind=kinds.json_kind("member"), text=json_text.shape("member")))
+        .agg(*named(copies="sum(copies)", size="sum(size)"))
+    )
+    inner_members = f"IF(kind = {kinds.OBJECT}, {json_text.members('text')}, NULL)"
+    for key, place in zip(keys[1:], places[1:]):
+        leaves = leaves.selectExpr("*", f"posexplode_outer({inner_members}) AS ({place}, {key}, member)").selectExpr(
+            "* EXCEPT (kind, text, member)",
+            f"IF({key} IS NULL, kind, {kinds.json_kind('member')}) AS kind",
+            f"IF({key} IS NULL, text, member) AS text",
+        )
+    is_leaf = "depth = array_size(steps)"
+    is_first_leaf = f"forall(slice(places, depth + 1, {_LEVELS_PER_PASS}), place -> coalesce(place, 0) = 0)"
+    return (
+        leaves.selectExpr("*", f"array_compact(array({', '.join(keys)})) AS steps", f"array({', '.join(places)}) AS places")
+        .selectExpr("*", "explode(sequence(0, array_size(steps))) AS depth")
+        .selectExpr(
+            *by,
+            "slice(steps, 1, depth) AS path",
+            "coalesce(get(places, depth - 1), -1) AS place",
+            f"IF({is_leaf}, kind, {kinds.OBJECT}) AS kinds",
+            f"IF({is_leaf}, {kinds.json_element_kinds('text')}, {kinds.NULL}) AS element_kinds",
+            f"IF({is_first_leaf} AND NOT ({is_leaf} AND kind = {kinds.NULL}), copies, 0) AS value_count",
+            f"IF({is_first_leaf} AND depth = 0, size, 0) AS byte_count",
+            f"IF(depth = {_LEVELS_PER_PASS} AND kind = {kinds.OBJECT}, text, NULL) AS unopened",
         )
     )
-
-
-def _entries(members: str, parent: str) -> str:
-    entry = f"named_struct('path', array_append({parent}, member.key), 'place', place, 'text', member.value)"
-    return f"coalesce(transform(map_entries({members}), (member, place) -> {entry}), array())"

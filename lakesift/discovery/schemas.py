@@ -13,20 +13,23 @@ from lakesift.sources.fileset import FileSet
 # How mappings and reports spell a field: the CSV column name, or the JSON keys joined by dots.
 FIELD_NAME = f"IF(header = '', {join_path('path')}, path[0])"
 
-_FIELD_COLUMNS = ("path", "place", "data_type", "element_type", "value_count", "byte_count")
+_TYPES = (
+    f"{kinds.type_name('kinds')} AS data_type",
+    f"IF(kinds = {kinds.ARRAY}, {kinds.type_name('element_kinds')}, NULL) AS element_type",
+)
 
 
 def typed_fields(tables: DataFrame, evidence: DataFrame) -> DataFrame:
-    """One row per table and field seen in it, with its ``data_type``. The empty path counts the records."""
+    """One row per table and field seen in it, with its ``path`` of names, ``data_type`` and ``element_type``."""
     named_tables = with_computed(tables, csv_names=column_names("header"))
-    return named_tables.join(merge_evidence(evidence), "table_id").selectExpr(
-        *tables.columns,
-        "IF(header != '' AND place >= 0, array(csv_names[place]), path) AS path",
+    return named_tables.join(merge_evidence(evidence.where("place >= 0")), "table_id").selectExpr(
+        "table_id",
+        "folder",
+        "header",
+        "IF(header = '', path, array(csv_names[place])) AS path",
         "place",
-        f"{kinds.type_name('kinds')} AS data_type",
-        f"IF(kinds = {kinds.ARRAY}, {kinds.type_name('element_kinds')}, NULL) AS element_type",
+        *_TYPES,
         "value_count",
-        "byte_count",
     )
 
 
@@ -35,7 +38,7 @@ def schema_fields(fields: DataFrame) -> DataFrame:
 
     Sorting by the added ``schema_order`` lists siblings by earliest place, then key, each before its members.
     """
-    steps = fields.where("place >= 0").selectExpr("*", "posexplode(path) AS (level, step_key)")
+    steps = fields.selectExpr("*", "posexplode(path) AS (level, step_key)")
     is_own_step = "level = array_size(path) - 1"
     of_step = "OVER (PARTITION BY table_id, slice(path, 1, level + 1), IF(header = '', 0, place))"
     return (
@@ -52,28 +55,26 @@ def schema_fields(fields: DataFrame) -> DataFrame:
     )
 
 
-def summarize_tables(fields: DataFrame) -> DataFrame:
-    """One row per table with its statistics, all its ``fields`` and its top-level ``columns`` in order.
+def summarize_tables(tables: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Add to each table its statistics, all its typed ``fields`` and its top-level ``columns`` in order.
 
     A table can be ``registered`` unless it has no column, a nameless one, or two that differ only in case.
     """
-    names = "transform(columns, field -> lower(field.path[0]))"
-    field = "struct(place, path, data_type, element_type, value_count)"
-    return (
-        fields.groupBy(*(name for name in fields.columns if name not in _FIELD_COLUMNS))
-        .agg(
-            *named(
-                record_count="sum(IF(place < 0, value_count, 0))",
-                record_bytes="sum(byte_count)",
-                fields=f"sort_array(collect_list(IF(place < 0, NULL, {field})))",
-            )
-        )
-        .selectExpr("*", "filter(fields, field -> array_size(field.path) = 1) AS columns")
-        .selectExpr(
-            "*",
-            f"array_size(array_except({names}, array(''))) = greatest(array_size(columns), 1) AS registered",
+    gathered = merge_evidence(evidence).groupBy("table_id").agg(
+        *named(
+            record_count="sum(IF(place < 0, value_count, 0))",
+            record_bytes="sum(byte_count)",
+            found=f"sort_array(collect_list(IF(place < 0, NULL, struct(place, path, {', '.join(_TYPES)}, value_count))))",
         )
     )
+    named_field = "struct(field.place, array(name) AS path, field.data_type, field.element_type, field.value_count)"
+    fields = f"IF(header = '', found, zip_with(found, {column_names('header')}, (field, name) -> {named_field}))"
+    usable_names = "array_except(transform(columns, field -> lower(field.path[0])), array(''))"
+    return (
+        with_computed(tables.join(gathered, "table_id"), fields=fields)
+        .selectExpr("* EXCEPT (found)", "filter(fields, field -> array_size(field.path) = 1) AS columns")
+        .transform(with_computed, registered=f"array_size({usable_names}) = greatest(array_size(columns), 1)")
+    )
 
 
 def infer_csv_columns(files: FileSet, sample_records: int | None = None) -> DataFrame:
@@ -89,10 +90,8 @@ def infer_csv_columns(files: FileSet, sample_records: int | None = None) -> Data
         layout = ["table_id", "header", "field_count"]
         headers = files.files.selectExpr(*layout, "header AS line")
         evidence = evidence_of_csv_lines(files.first_records(sample_records, *layout).union(headers), ["table_id"])
-    return (
-        typed_fields(group_tables(files.files), evidence)
-        .where("place >= 0")
-        .selectExpr("folder", "header", "place + 1 AS column_no", "path[0] AS column_name", "data_type", "value_count")
+    return typed_fields(group_tables(files.files), evidence).selectExpr(
+        "folder", "header", "place + 1 AS column_no", "path[0] AS column_name", "data_type", "value_count"
     )
 
 
@@ -109,10 +108,10 @@ def infer_json_fields(files: FileSet) -> DataFrame:
     )
 
 
-def default_mappings(fields: DataFrame) -> DataFrame:
+def default_mappings(summaries: DataFrame) -> DataFrame:
     """The mapping entries that flatten each registrable table: struct leaves lifted to the top, arrays as text."""
-    registrable = summarize_tables(fields).where("registered").select("table_id")
-    leaves = schema_fields(fields.join(registrable, "table_id", "left_semi")).where("data_type != 'struct'")
+    fields = summaries.where("registered").selectExpr("table_id", "folder", "header", "inline(fields)")
+    leaves = schema_fields(fields).where("data_type != 'struct'")
     flat_name = quote_dotted("array_join(path, '.')")
     return leaves.selectExpr(
         "table_id",

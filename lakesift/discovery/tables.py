@@ -23,7 +23,7 @@ def group_tables(files: DataFrame) -> DataFrame:
 def table_statistics(files: FileSet) -> DataFrame:
     """Exact record counts and sizes per table, in UTF-8 bytes without line ends."""
     is_well_formed = f"""IF(field_count IS NULL,
-        {json_text.parse_object("line", [""])} IS NOT NULL,
+        {json_text.is_object("line")},
         array_size({split_fields("line")}) <=> field_count)"""
     records = with_computed(files.in_tables().records("table_id", "field_count"), is_well_formed=is_well_formed)
     measured = records.groupBy("table_id").agg(

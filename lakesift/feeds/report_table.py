@@ -7,7 +7,7 @@ from lakesift.datasets import REPORT_FIELDS, schema_of
 from lakesift.functions.sql import identifier
 from lakesift.operators.versions import latest_per_key
 from lakesift.sources.fileset import FileSet
-from lakesift.sources.records import JsonReader
+from lakesift.sources.records import typed_records
 from lakesift.storage import locations
 from lakesift.storage.journal import Journal
 from lakesift.storage.versioned import DEFAULT_BUCKETS, VersionedTable, bucket_of
@@ -54,16 +54,13 @@ class ReportTable:
         ``arrival`` is the files column that dates their records. Malformed records and those without an id are
         set aside, once per ``batch_name``.
         """
-        reader = JsonReader([(name,) for name in _SCHEMA.names])
-        reason = f"coalesce(defect, IF({reader.value(('tamainid',), _SCHEMA['tamainid'].dataType)} IS NULL, 'no_id', NULL))"
+        parsed, columns = typed_records(files.of_format("json").records("key", arrival), "", _SCHEMA)
+        origin = [f"{arrival} AS version_at", "key AS source_file", "position AS source_position"]
         records = materialize(
-            reader.parse(files.of_format("json").records("key", arrival)).selectExpr(
-                *reader.columns(_SCHEMA),
-                f"{arrival} AS version_at",
-                "key AS source_file",
-                "position AS source_position",
-                f"{reason} AS reason",
-                f"IF({reason} IS NULL, NULL, line) AS line",
+            parsed.selectExpr(*columns, *origin, "defect", "line").selectExpr(
+                "* EXCEPT (defect, line)",
+                "IF(tamainid IS NULL, coalesce(defect, 'no_id'), NULL) AS reason",
+                "IF(tamainid IS NULL, line, NULL) AS line",
             )
         )
         delivered = records.where("reason IS NULL").selectExpr("* EXCEPT (reason, line)", self._bucket)

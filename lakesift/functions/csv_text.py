@@ -6,7 +6,7 @@ and handles every layout of a tree in a single scan, so it splits lines with the
 
 import re
 
-from lakesift.functions.sql import literal, matches
+from lakesift.functions.sql import let, literal, matches
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
@@ -49,8 +49,7 @@ def join_fields(fields: str) -> str:
 
     A lone blank field is quoted, because readers skip blank lines.
     """
-    special = matches("field", r'[",\r\n]|^[ \t]++\z')
-    quoted = f"""IF({special}, concat('"', replace(field, '"', '""'), '"'), field)"""
+    is_special = " OR ".join(f"contains(field, {literal(mark)})" for mark in ',"\n\r')
+    quoted = f"""IF({is_special}, concat('"', replace(field, '"', '""'), '"'), field)"""
     joined = f"array_join(transform({fields}, field -> {quoted}), ',', '')"
-    nothing = literal(r"^\z")
-    return f"""regexp_replace({joined}, {nothing}, '""')"""
+    return let("record", joined, f"""IF(btrim(record, ' \\t') = '', concat('"', record, '"'), record)""")

@@ -5,18 +5,25 @@ afterwards, one value at a time, so a value that does not fit spoils nothing els
 """
 
 import json
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import types as T
 
 from lakesift.functions.sql import let, literal, matches
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# Listed one by one: Java matches a class that mixes ranges and single characters several times more slowly.
+_CONTROL = "".join(rf"\x{code:02x}" for code in range(32))
+_STRING = rf'"(?:[^"\\{_CONTROL}]++|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
+# Fractions, whole numbers that surely fit 32 bits, and those that surely need 64. The backslash keeps the first
+# digit of a stand-in from being read as part of a group number.
+_NUMBER_STAND_INS = {r"[0-9]++\.[0-9E-]++": r"\1.5", "1?[0-9]{1,9}": r"\1", "[0-9]{11,18}": r"\10000000000"}
+
 # A character beyond the basic plane, written out or as an escaped surrogate.
 _SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]|(?<!\\)(?:\\\\)*+\\u[dD][89abAB]"
 _TWICE_ESCAPED_SURROGATE = r"(?<!\\)((?:\\{4})*+)\\(\\uD[89A-F][0-9A-F]{2})"
@@ -26,8 +33,10 @@ def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
     """The members of a line as text, or null unless the line is exactly one valid JSON object.
 
     With ``keys`` the result is a struct whose fields ``_0``, ``_1``, ... hold those members; without, a map
-    of all members in document order. Spark's parser ignores whatever follows the first value, so the line is
-    parsed as a list element and must be followed directly by a marker that holds its own hash.
+    of all members in document order.
+
+    Spark's parser recovers from errors inside a value and ignores whatever follows the first one. So the line is
+    parsed inside an envelope that reports errors, and must be followed directly by a marker with its own hash.
     """
     if keys is None:
         parsed_type = result_type = _TEXT_MAP
@@ -35,28 +44,33 @@ def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
         parsed_type = _text_struct(keys)
         result_type = _text_struct([f"_{place}" for place in range(len(keys))])
     marker = f"string(xxhash64({line}))"
-    marker_opening = literal(",{" + json.dumps(keys[0] if keys else "_0") + ":")
-    items = (
-        f"CAST(from_json(concat('[', {line}, {marker_opening}, {marker}, '}}]'), "
-        f"{literal(T.ArrayType(parsed_type).json())}, {_STRICT}) AS array<{result_type.simpleString()}>)"
-    )
-    members = _unescape_surrogates("items[0]", result_type, line)
-    return let("items", items, f"IF(array_size(items) = 2 AND get(items, 1)['_0'] = {marker}, {members}, NULL)")
+    opening, before_marker = literal('{"lakesift_items":['), literal(",{" + json.dumps(keys[0] if keys else "_0") + ":")
+    text = f"concat({opening}, {line}, {before_marker}, {marker}, '}}]}}')"
+    parsed = f"from_json({text}, {literal(_envelope(parsed_type).json())}, {_STRICT})"
+    items = "envelope.lakesift_items"
+    is_valid = f"envelope.error IS NULL AND array_size({items}) = 2 AND get({items}, 1)['_0'] = {marker}"
+    found = _unescape_surrogates(f"{items}[0]", result_type, line)
+    return let("envelope", f"CAST({parsed} AS {_envelope(result_type).simpleString()})", f"IF({is_valid}, {found}, NULL)")
+
+
+def is_object(line: str) -> str:
+    """Whether a line is exactly one valid JSON object. Its members are skipped rather than read."""
+    return f"({parse_object(line, ['_0'])} IS NOT NULL)"
 
 
 def members(text: str) -> str:
     """The members of a nested object as a map of texts, in document order."""
-    return f"from_json({text}, 'map<string,string>')"
+    return _unescape_surrogates(f"from_json({text}, 'map<string,string>')", _TEXT_MAP, text)
 
 
 def member(text: str, key: str) -> str:
     """One member of a nested value as text, or null if the value is no object."""
-    return f"IF(startswith({text}, '{{'), {members(text)}[{key}], NULL)"
+    return let("holder", text, f"IF(startswith(holder, '{{'), {members('holder')}[{key}], NULL)")
 
 
 def elements(text: str) -> str:
     """The elements of a nested array as texts."""
-    return f"from_json({text}, 'array<string>')"
+    return _unescape_surrogates(f"from_json({text}, 'array<string>')", T.ArrayType(T.StringType()), text)
 
 
 def outline(line: str) -> str:
@@ -67,12 +81,32 @@ def outline(line: str) -> str:
     return f"""regexp_replace({line}, {literal(_NEXT_STRING_VALUE)}, '$1""')"""
 
 
+def shape(text: str) -> str:
+    """An outlined object or array with its numbers replaced by stand-ins of the same kind; null for a scalar.
+
+    Values that differ only in their numbers then compare equal, and can be counted instead of examined.
+    """
+    plain = text
+    for pattern, stand_in in _NUMBER_STAND_INS.items():
+        number = rf"{pattern}(?=[,\]}}])"
+        next_number = rf'\G((?:{_STRING}|[^"{string.digits}]++|(?!{number})[0-9.E-]++)*+){number}'
+        plain = f"regexp_replace({plain}, {literal(next_number)}, {literal('$1' + stand_in)})"
+    return f"""CASE
+        WHEN startswith({text}, '[') AND replace({text}, '"",') = '[""]' THEN '[""]'
+        WHEN startswith({text}, '[') OR startswith({text}, '{{') THEN {plain}
+    END"""
+
+
 def outline_if_ambiguous(line: str) -> str:
     """The outline of the rare line in which a string could pass for an object or array, else null."""
     openings = " OR ".join(f"contains({line}, {literal(opening)})" for opening in ('"{', '"[', '"\\u00'))
     return f"IF({openings}, ltrim(' \\t', {outline(line)}), NULL)"
 
 
+def _envelope(item_type: T.DataType) -> T.StructType:
+    return T.StructType().add("lakesift_items", T.ArrayType(item_type)).add("error", T.StringType())
+
+
 def _text_struct(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 

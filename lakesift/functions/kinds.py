@@ -5,7 +5,7 @@ A null has no bit and never narrows or widens anything.
 """
 
 from lakesift.functions import json_text
-from lakesift.functions.numbers import is_decimal, whole_number
+from lakesift.functions.numbers import is_decimal, is_plain, whole_number
 
 NULL, INT, LONG, DOUBLE, BOOLEAN, STRING, ARRAY, OBJECT = 0, 1, 2, 4, 8, 16, 32, 64
 NUMBER = INT | LONG | DOUBLE
@@ -15,8 +15,9 @@ def csv_kind(field: str) -> str:
     """The kind of a CSV field. Whole numbers are long however small; dates and flags are strings."""
     return f"""CASE
         WHEN {field} = '' THEN {NULL}
+        WHEN {is_plain(field)} THEN IF(contains({field}, '.'), {DOUBLE}, {LONG})
         WHEN NOT {is_decimal(field)} THEN {STRING}
-        WHEN contains({field}, '.') OR {whole_number(field)} IS NULL THEN {DOUBLE}
+        WHEN {whole_number(field)} IS NULL THEN {DOUBLE}
         ELSE {LONG}
     END"""
 

@@ -8,8 +8,12 @@ from lakesift.functions.sql import matches
 
 _WHOLE = r"^ *+[+-]?+[0-9]++ *+\z"
 _DECIMAL = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-# The everyday spelling, which cannot overflow a double and so needs no range check.
-_PLAIN_DECIMAL = r"^-?+[0-9]{1,300}+(?:\.[0-9]*+)?+\z"
+# The everyday spelling. It needs no range check: it fits a double, and without a point also 64 bits.
+PLAIN_NUMBER = r"-?+[0-9]{1,18}+(?:\.[0-9]++)?+"
+
+
+def is_plain(text: str) -> str:
+    return matches(text, rf"^{PLAIN_NUMBER}\z")
 
 
 def is_whole(text: str) -> str:
@@ -20,7 +24,7 @@ def is_whole(text: str) -> str:
 def is_decimal(text: str) -> str:
     """True for digits with an optional point and exponent that give a finite double."""
     finite = f"abs(try_cast({text} AS double)) < double('Infinity')"
-    return f"({matches(text, _PLAIN_DECIMAL)} OR ({matches(text, _DECIMAL)} AND {finite}))"
+    return f"({is_plain(text)} OR ({matches(text, _DECIMAL)} AND {finite}))"
 
 
 def whole_number(text: str, sql_type: str = "bigint") -> str:

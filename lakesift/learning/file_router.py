@@ -11,8 +11,8 @@ from lakesift.functions.sql import literal, named
 from lakesift.learning.tokens import FEATURES, TokenClassifier
 from lakesift.sources.fileset import FileSet
 
-# A word, or a run of punctuation. Numbers say little about a file's kind.
-_TOKEN = r"\p{L}++|[^\p{L}\p{N}\s]++"
+# A word, or the character with which a line opens. Numbers say little about a file's kind.
+_TOKEN = r"\p{L}++|^."
 
 
 def content_tokens(files: FileSet, *carry: str) -> DataFrame:

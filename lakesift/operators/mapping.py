@@ -62,6 +62,11 @@ class Mapping:
     def __len__(self) -> int:
         return len(self.entries)
 
+    @property
+    def sources(self) -> list[tuple[tuple[str, ...], T.DataType]]:
+        """Each entry's source path with the type in which it is wanted."""
+        return [(entry.source_path, entry.data_type) for entry in self]
+
     @property
     def flat_schema(self) -> T.StructType:
         """The schema of the mapping's CSV output."""

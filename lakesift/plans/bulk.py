@@ -95,7 +95,7 @@ def convert_tree(crawler: Crawler, root: str, subfolder: str, output: str) -> Tr
     """Crawl a tree and flatten every registered table by its default mapping, to a folder named after the table."""
     crawl = crawler.crawl(root, subfolder)
     names = crawl.tables.selectExpr("table_id", "table_name AS target")
-    mappings = materialize(default_mappings(crawl.fields).join(names, "table_id"))
+    mappings = materialize(default_mappings(crawl.tables).join(names, "table_id"))
     convert_by_entries(crawl.files, mappings.selectExpr("*", "array_join(path, '.') AS column_name"), output)
     return TreeConversion(crawl, mappings, output)
 

@@ -35,21 +35,16 @@ class ConversionReport:
     records_left_out: int
 
 
-class RecordMapper:
-    """Applies a mapping to the record lines of one layout; the header is empty for JSON Lines."""
+def map_records(
+    records: DataFrame, header: str, mapping: Iterable[Sequence[str]], *keep: str, counts: Observation | None = None
+) -> DataFrame:
+    """The well-formed records of one layout, mapped, after the expressions in ``keep``.
 
-    def __init__(self, header: str, mapping: Iterable[Sequence[str]]):
-        self.mapping = Mapping(mapping)
-        self.reader = reader_for(header, [entry.source_path for entry in self.mapping])
-        self.values = [self.reader.value(entry.source_path, entry.data_type) for entry in self.mapping]
-
-    def rows(self, records: DataFrame, *keep: str, counts: Observation | None = None) -> DataFrame:
-        """The well-formed records, mapped, after the expressions in ``keep``."""
-        return well_formed(self.reader.parse(records), counts).selectExpr(*keep, *self.mapping.columns(self.values))
-
-    def rejects(self, records: DataFrame) -> DataFrame:
-        """The malformed records, each with its ``defect``."""
-        return self.reader.parse(records).where("defect IS NOT NULL").select(*records.columns, "defect")
+    ``header`` is empty for JSON Lines. ``counts`` receives the numbers of ``records`` and of those ``left_out``.
+    """
+    mapping = Mapping(mapping)
+    reader = reader_for(header, mapping.sources)
+    return well_formed(reader.parse(records), counts).selectExpr(*keep, *mapping.columns(reader.values))
 
 
 def convert_table(
@@ -59,7 +54,7 @@ def convert_table(
     definition = database.lookup(table)
     counts = Observation()
     records = table_records(database.spark, definition)
-    write_csv(RecordMapper(definition.header, mapping).rows(records, counts=counts), output)
+    write_csv(map_records(records, definition.header, mapping, counts=counts), output)
     read, left_out = counts.get["records"], counts.get["left_out"]
     report = ConversionReport(job_name, definition.file_count, definition.other_files, read - left_out, left_out)
     log.info("%s", report)

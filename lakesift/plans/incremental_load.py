@@ -8,7 +8,7 @@ from pyspark.sql import Observation, SparkSession
 
 from lakesift.datasets import Dataset
 from lakesift.functions.sql import identifier, named
-from lakesift.plans.conversion import RecordMapper
+from lakesift.plans.conversion import map_records
 from lakesift.plans.routing import is_routed_to
 from lakesift.sinks.csv import write_csv
 from lakesift.sources.folder import list_folder
@@ -49,7 +49,7 @@ def load_new_files(spark: SparkSession, dataset: Dataset, landing: str, output:
     of_files, of_rows, time = Observation(), Observation(), f"nullif({identifier(dataset.time_column)}, '')"
     entries = files.files.select("key", "converted").hint("rebalance")
     entries = entries.observe(of_files, *named(new_files="count_if(converted)"))
-    rows = RecordMapper(dataset.header, dataset.mapping).rows(files.where("converted").records())
+    rows = map_records(files.where("converted").records(), dataset.header, dataset.mapping)
     rows = rows.observe(of_rows, *named(new_rows="count(*)", min_time=f"min({time})", max_time=f"max({time})"))
     journal.publish(uuid.uuid4().hex, {output: lambda folder: write_csv(rows, folder), ledger: entries.write.parquet})
     report = LoadReport(**of_files.get, **of_rows.get)

@@ -11,11 +11,11 @@ from lakesift.datasets import DATASETS, Dataset
 from lakesift.functions.casts import from_text
 from lakesift.functions.numbers import is_decimal, is_whole
 from lakesift.functions.sql import literal, named
-from lakesift.plans.conversion import RecordMapper
+from lakesift.plans.conversion import map_records
 from lakesift.plans.routing import is_delivery_of
 from lakesift.sinks.csv import read_csv, write_csv
 from lakesift.sources.fileset import IS_RECORD, FileSet
-from lakesift.sources.records import well_formed
+from lakesift.sources.records import malformed, reader_for, well_formed
 from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
 
@@ -38,10 +38,10 @@ def convert_with_quarantine(
     spark = files.files.sparkSession
     good, bad = {}, []
     for dataset in datasets:
-        mapper, inputs = RecordMapper(dataset.header, dataset.mapping), files.where(is_delivery_of(dataset))
-        good[locations.child(output, dataset.name)] = mapper.rows(inputs.records("key"), "key AS source_file")
+        inputs, folder = files.where(is_delivery_of(dataset)), locations.child(output, dataset.name)
+        good[folder] = map_records(inputs.records("key"), dataset.header, dataset.mapping, "key AS source_file")
         bad.append(
-            mapper.rejects(inputs.ranked_lines("key", "header").where(IS_RECORD)).selectExpr(
+            malformed(inputs.ranked_lines("key", "header").where(IS_RECORD), dataset.header).selectExpr(
                 "key AS source_file",
                 "line_rank + 1 AS line_place",
                 f"{literal(dataset.name)} AS dataset",
@@ -76,8 +76,8 @@ def audit_cast_losses(files: FileSet, datasets: Sequence[Dataset] = DATASETS) ->
     for dataset in datasets:
         numeric = [entry for entry in dataset.mapping if isinstance(entry.data_type, T.NumericType)]
         columns += [(dataset.name, place, "_".join(entry.source_path)) for place, entry in enumerate(numeric)]
-        reader = RecordMapper(dataset.header, numeric).reader
-        texts = ", ".join(reader.value(entry.source_path, T.StringType()) for entry in numeric)
+        reader = reader_for(dataset.header, [(entry.source_path, T.StringType()) for entry in numeric])
+        texts = ", ".join(reader.values)
         places_of_type = {entry.data_type: [] for entry in numeric}
         for place, entry in enumerate(numeric):
             places_of_type[entry.data_type].append(str(place))

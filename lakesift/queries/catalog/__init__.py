@@ -14,7 +14,7 @@ from lakesift.concurrency import for_each
 from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX, flat_mapping, schema_of
 from lakesift.functions.sql import named
 from lakesift.operators.joins import join_summary
-from lakesift.plans.conversion import RecordMapper
+from lakesift.plans.conversion import map_records
 from lakesift.queries.inputs import LIVE, MID_2024, START_OF_2024, extracted, lake, present_at, scratch_database
 from lakesift.storage.workspace import materialize, scratch_location, small_frame
 
@@ -88,7 +88,7 @@ def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in _crawl_in_turn(database, data_dir, present_at(START_OF_2024), LIVE):
         if entry := database.tables().where(is_gauge_table).select("table_name").first():
             records = table_records(spark, database.lookup(entry.table_name))
-            rows = materialize(RecordMapper(header, flat_mapping(schema)).rows(records))
+            rows = materialize(map_records(records, header, flat_mapping(schema)))
     return rows
 
 

@@ -8,7 +8,7 @@ from lakesift.catalog.crawler import Crawler
 from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX
 from lakesift.discovery.evidence import collect_evidence
 from lakesift.discovery.renames import suggest_renames
-from lakesift.discovery.schemas import default_mappings, typed_fields
+from lakesift.discovery.schemas import default_mappings, summarize_tables
 from lakesift.discovery.tables import group_tables
 from lakesift.feeds.incidents import LISTS
 from lakesift.operators.mapping import apply_mapping
@@ -64,8 +64,8 @@ def map_array_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default mapping to flat CSV for every table that a crawl would register."""
     files = lake(spark, data_dir).open()
-    tables = group_tables(files.files).select("table_id", "folder", "header")
-    return default_mappings(typed_fields(tables, collect_evidence(files))).drop("table_id", "path")
+    tables = summarize_tables(group_tables(files.files), collect_evidence(files))
+    return default_mappings(tables).drop("table_id", "path")
 
 
 def validate_mappings(spark: SparkSession, data_dir: str) -> DataFrame:

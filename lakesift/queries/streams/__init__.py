@@ -1,7 +1,7 @@
 """The streaming jobs, run over a replay of the data's arrival.
 
-What arrived before 2024 is delivered first. The stream works through it and stops, the rest is delivered, and a
-new stream resumes from the saved progress.
+The data is delivered in three periods. After each, a new stream resumes from the saved progress, works through what
+has arrived and stops.
 """
 
 from collections.abc import Callable
@@ -13,18 +13,23 @@ from pyspark.sql.streaming import StreamingQuery
 from lakesift.catalog.crawler import Crawler
 from lakesift.catalog.incremental import CrawlMemory
 from lakesift.datasets import INCIDENTS, INPUT_FOLDER, TABLE_PREFIX, WEATHER
-from lakesift.discovery.schemas import summarize_tables, typed_fields
+from lakesift.discovery.schemas import summarize_tables
 from lakesift.discovery.tables import group_tables
 from lakesift.queries.feeds import REPORT_HIGHLIGHTS
-from lakesift.queries.inputs import START_OF_2024, lake, landing, periods, scratch_database, table, without_dots
+from lakesift.queries.inputs import MID_2024, START_OF_2024, lake, landing, periods, scratch_database, table, without_dots
 from lakesift.sinks.csv import read_csv
 from lakesift.sources.archive import Archive
-from lakesift.storage.workspace import scratch_location
+from lakesift.storage.workspace import scratch_location, small_frame
 from lakesift.streaming.conversion import convert_arrivals, convert_new_records
 from lakesift.streaming.crawl import crawl_arrivals
 from lakesift.streaming.feeds import LiveReports, LiveWeatherHours
 from lakesift.streaming.runner import Pace, watch_feed
 
+_CRAWLED_COLUMNS = (
+    "folder string, header string, column_name string, data_type string, "
+    "filled bigint, file_count bigint, record_count bigint"
+)
+
 
 def stream_etl_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output folder after the weather parts were converted as they landed."""
@@ -45,15 +50,15 @@ def stream_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types and counts that a continuous crawl has stored once all files have arrived."""
     crawler, state = Crawler(scratch_database(spark), TABLE_PREFIX), scratch_location(spark, "stream-state")
     _replay_files(lake(spark, data_dir), "created_at", lambda root: crawl_arrivals(crawler, root, INPUT_FOLDER, state))
-    files, evidence = CrawlMemory(spark, state).load()
-    table_columns = ["folder", "header", "file_count", "record_count"]
+    known = CrawlMemory(spark, state).load()
+    if known is None:
+        return small_frame(spark, [], _CRAWLED_COLUMNS)
     return (
-        summarize_tables(typed_fields(group_tables(files), evidence))
+        summarize_tables(group_tables(known.files), known.evidence)
         .where("registered")
-        .selectExpr(*table_columns, "inline(columns)")
-        .selectExpr(
-            "folder", "header", "path[0] AS column_name", "data_type", "value_count AS filled", "file_count", "record_count"
-        )
+        .selectExpr("folder", "header", "file_count", "record_count", "inline(columns)")
+        .selectExpr("*", "path[0] AS column_name", "value_count AS filled")
+        .select("folder", "header", "column_name", "data_type", "filled", "file_count", "record_count")
     )
 
 
@@ -75,13 +80,13 @@ def stream_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_files(archive: Archive, arrival: str, start: Callable[[str], StreamingQuery]) -> None:
     root = scratch_location(archive.files.sparkSession, "files")
-    for period in periods(arrival, START_OF_2024):
+    for period in periods(arrival, START_OF_2024, MID_2024):
         archive.where(period).extract(root)
         start(root).awaitTermination()
 
 
 def _replay_feed(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
     folder = scratch_location(feed.sparkSession, "feed")
-    for period in periods("received_at", START_OF_2024):
+    for period in periods("received_at", START_OF_2024, MID_2024):
         feed.where(period).write.mode("append").parquet(folder)
         start(watch_feed(feed.sparkSession, folder, feed.schema, Pace())).awaitTermination()

@@ -14,7 +14,7 @@ FILE_NAME = "substring_index(key, '/', -1)"
 FOLDER = f"left(key, length(key) - length({FILE_NAME}) - 1)"
 IS_RECORD = is_record("line", "header")
 # Markers, checksums and unfinished output, which Spark's own readers skip.
-IS_HIDDEN = matches("key", "(?:^|/)[._]")
+IS_HIDDEN = matches("key", r"(?:^|/)[._]|\._COPYING_(?:/|\z)")
 # A first line that opens a JSON or markup document cannot be the header of a delimited file.
 OPENS_DOCUMENT = matches("first_line", r"^ *+[{\[<]")
 
@@ -65,8 +65,8 @@ class FileSet(ABC):
         return ranked.select(*carry, "block", "position", "line_rank", "line")
 
     def first_records(self, count: int, *carry: str) -> DataFrame:
-        """The first ``count`` records of each file, as ``line``. Each block is thinned before its file is."""
-        records = self.records(*unique("key", *carry))
+        """The first ``count`` records of each CSV and JSON Lines file. Each block is thinned before its file."""
+        records = self.in_tables().records(*unique("key", *carry))
         for group in ("key, block", "key"):
             place = f"row_number() OVER (PARTITION BY {group} ORDER BY position) AS place"
             records = records.selectExpr("*", place).where(f"place <= {count}").drop("place")

@@ -79,7 +79,7 @@ class FolderFiles(FileSet):
         )
 
     def first_records(self, count: int, *carry: str) -> DataFrame:
-        files = self.files.select(*unique("key", *carry)).repartition(self.tasks)
+        files = self.in_tables().files.select(*unique("key", *carry)).repartition(self.tasks)
         heads = fetch.with_text(files, self.root, functools.partial(fetch.read_first_records, count=count))
         return heads.selectExpr(*carry, f"explode({BLOCK_LINES}) AS line")
 

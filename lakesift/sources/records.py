@@ -1,8 +1,9 @@
 """Turning record lines into typed columns, for a layout that is known when the job is planned."""
 
 import csv
+import itertools
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import types as T
@@ -10,47 +11,87 @@ from pyspark.sql import types as T
 from lakesift.functions import json_text
 from lakesift.functions.casts import from_text
 from lakesift.functions.csv_text import column_names, split_fields
-from lakesift.functions.sql import identifier, let, literal, literals, named, with_computed
+from lakesift.functions.numbers import PLAIN_NUMBER
+from lakesift.functions.sql import identifier, let, literal, literals, matches, named, with_computed
 from lakesift.sources.fileset import FileSet, unique
 
-FieldPath = tuple[str, ...]
+FieldPath = Sequence[str]
+Wanted = Sequence[tuple[FieldPath, T.DataType]]
+
+_NOT_AN_OBJECT = "'not_json_object'"
+# A text field that Spark's CSV parser hands over as it stands, unless it holds the parser's end-of-record mark.
+_PLAIN_TEXT = r'[^,"\r\x00]*+'
+_END_MARK = literal(chr(0xFFFF))
+# The regular expression engine recurses once per field.
+_WIDEST_PLAIN_RECORD = 500
 
 
 class RecordReader(ABC):
-    """Parses the ``line`` column once and hands out expressions for the values in it."""
+    """Parses the ``line`` column once. ``values`` has an expression for each wanted path and type.
 
-    @abstractmethod
-    def parse(self, records: DataFrame) -> DataFrame:
-        """Add the parsed form of each line and its ``defect``, which is null for a well-formed record."""
+    A value that is missing or does not fit its type is null.
+    """
 
-    @abstractmethod
-    def value(self, path: FieldPath, data_type: T.DataType) -> str:
-        """The value at ``path`` as ``data_type``; null if it is missing or does not fit."""
+    values: list[str]
 
-    def columns(self, schema: T.StructType) -> list[str]:
-        return [f"{self.value((field.name,), field.dataType)} AS {identifier(field.name)}" for field in schema]
+    @abstractmethod
+    def parse(self, records: DataFrame) -> DataFrame:
+        """Add what ``values`` need, and each line's ``defect``, which is null for a well-formed record."""
 
 
 class CsvReader(RecordReader):
-    """Fields go by their lower-case name in the header; of equal names the first counts."""
+    """Fields go by their lower-case name in the header; of equal names the first counts.
 
-    def __init__(self, header: str):
-        self._names = [name.lower() for name in next(csv.reader([header]))]
+    Nearly every record has no quotes and only plainly spelled numbers. One check of the line sends those to
+    Spark's CSV parser, which agrees with the strict rules on them and is faster than checking field by field.
+    """
+
+    def __init__(self, header: str, wanted: Wanted):
+        names = [name.lower() for name in next(csv.reader([header]))]
+        places = {name: place for place, name in reversed(list(enumerate(names)))}
+        self._width = len(names)
+        self._wanted = [(places.get(".".join(path), -1), data_type) for path, data_type in wanted]
+        self.values = [f"typed._{number}" for number in range(len(wanted))]
 
     def parse(self, records: DataFrame) -> DataFrame:
-        return parse_csv(records, str(len(self._names)))
+        typed = self._strictly_parsed()
+        if self._width <= _WIDEST_PLAIN_RECORD:
+            typed = f"IF({self._is_plain()}, {self._plainly_parsed()}, {typed})"
+        defect = let("fields", split_fields("line"), _csv_defect(str(self._width)))
+        return with_computed(records, typed=typed).selectExpr("*", f"IF(typed IS NULL, {defect}, NULL) AS defect")
+
+    def _strictly_parsed(self) -> str:
+        values = _numbered(from_text(field_text(str(place)), data_type) for place, data_type in self._wanted)
+        return let("fields", split_fields("line"), f"IF(array_size(fields) = {self._width}, {values}, NULL)")
+
+    def _is_plain(self) -> str:
+        numeric = {place for place, data_type in self._wanted if isinstance(data_type, T.NumericType)}
+        fields = (f"(?:{PLAIN_NUMBER})?+" if place in numeric else _PLAIN_TEXT for place in range(self._width))
+        return matches("line", "^" + ",".join(fields) + r"\z") + f" AND NOT contains(line, {_END_MARK})"
 
-    def value(self, path: FieldPath, data_type: T.DataType) -> str:
-        name = ".".join(path)
-        text = field_text(str(self._names.index(name))) if name in self._names else "string(NULL)"
-        return from_text(text, data_type)
+    def _plainly_parsed(self) -> str:
+        as_text = {place for place, data_type in self._wanted if not isinstance(data_type, T.DoubleType)}
+        doubles = {place for place, _ in self._wanted} - as_text
+
+        def value(place: int, data_type: T.DataType) -> str:
+            field = f"parsed._{place}" if place >= 0 else "string(NULL)"
+            if isinstance(data_type, T.IntegralType):
+                return f"IF(contains({field}, '.'), NULL, try_cast({field} AS {data_type.simpleString()}))"
+            return f"double({field})" if isinstance(data_type, T.DoubleType) else from_text(field, data_type)
+
+        schema = ", ".join(f"_{place} {'double' if place in doubles else 'string'}" for place in range(self._width))
+        return let("parsed", f"from_csv(line, '{schema}')", _numbered(itertools.starmap(value, self._wanted)))
 
 
 class JsonReader(RecordReader):
-    """Members go by their exact key. Only the top-level keys that ``paths`` start with are kept."""
+    """Members go by their exact key. The parser skips the top-level keys that no wanted path starts with."""
 
-    def __init__(self, paths: Sequence[FieldPath]):
-        self._keys = unique(*(path[0] for path in paths))
+    def __init__(self, wanted: Wanted):
+        self._keys = unique(*(path[0] for path, _ in wanted))
+        self.values = [
+            _json_value(f"members._{self._keys.index(key)}", json_text.member("outline", literal(key)), inner, data_type)
+            for (key, *inner), data_type in wanted
+        ]
 
     def parse(self, records: DataFrame) -> DataFrame:
         parsed = with_computed(
@@ -58,26 +99,32 @@ class JsonReader(RecordReader):
             members=json_text.parse_object("line", self._keys),
             outline=json_text.outline_if_ambiguous("line"),
         )
-        return parsed.selectExpr("*", "IF(members IS NULL, 'not_json_object', NULL) AS defect")
-
-    def value(self, path: FieldPath, data_type: T.DataType) -> str:
-        text = f"members._{self._keys.index(path[0])}"
-        return _json_value(text, json_text.member("outline", literal(path[0])), path[1:], data_type)
+        return parsed.selectExpr("*", f"IF(members IS NULL, {_NOT_AN_OBJECT}, NULL) AS defect")
 
 
-def reader_for(header: str, paths: Sequence[FieldPath]) -> RecordReader:
+def reader_for(header: str, wanted: Wanted) -> RecordReader:
     """The reader for a table's header, which is empty for JSON Lines."""
-    return CsvReader(header) if header else JsonReader(paths)
+    return CsvReader(header, wanted) if header else JsonReader(wanted)
+
+
+def typed_records(records: DataFrame, header: str, schema: T.StructType) -> tuple[DataFrame, list[str]]:
+    """The parsed records, and the select list that gives the schema's columns from them."""
+    reader = reader_for(header, [((field.name,), field.dataType) for field in schema])
+    return reader.parse(records), [f"{value} AS {identifier(name)}" for value, name in zip(reader.values, schema.names)]
+
+
+def malformed(records: DataFrame, header: str) -> DataFrame:
+    """The records that are not well-formed, each with its ``defect``. No value is converted to find them."""
+    if header:
+        checked = parse_csv(records, str(len(next(csv.reader([header])))))
+    else:
+        checked = with_computed(records, defect=f"IF({json_text.is_object('line')}, NULL, {_NOT_AN_OBJECT})")
+    return checked.where("defect IS NOT NULL").select(*records.columns, "defect")
 
 
 def parse_csv(records: DataFrame, field_count: str = "field_count") -> DataFrame:
     """Add the ``fields`` of each line and its ``defect`` against the expected number of fields."""
-    defect = f"""CASE
-        WHEN fields IS NULL THEN 'bad_quoting'
-        WHEN array_size(fields) < {field_count} THEN 'too_few_fields'
-        WHEN array_size(fields) > {field_count} THEN 'too_many_fields'
-    END AS defect"""
-    return with_computed(records, fields=split_fields("line")).selectExpr("*", defect)
+    return with_computed(records, fields=split_fields("line")).selectExpr("*", f"{_csv_defect(field_count)} AS defect")
 
 
 def field_text(place: str) -> str:
@@ -118,9 +165,20 @@ def scan_json(files: FileSet, schema: T.StructType, *keep: str, counts: Observat
 
     ``keep`` adds expressions over ``key``, ``file_name`` and ``line``.
     """
-    reader = JsonReader([(name,) for name in schema.names])
-    rows = well_formed(reader.parse(files.of_format("json").records("key", "file_name")), counts)
-    return rows.selectExpr(*keep, *reader.columns(schema))
+    parsed, columns = typed_records(files.of_format("json").records("key", "file_name"), "", schema)
+    return well_formed(parsed, counts).selectExpr(*keep, *columns)
+
+
+def _csv_defect(field_count: str) -> str:
+    return f"""CASE
+        WHEN fields IS NULL THEN 'bad_quoting'
+        WHEN array_size(fields) < {field_count} THEN 'too_few_fields'
+        WHEN array_size(fields) > {field_count} THEN 'too_many_fields'
+    END"""
+
+
+def _numbered(values: Iterable[str]) -> str:
+    return "named_struct(" + ", ".join(f"'_{number}', {value}" for number, value in enumerate(values)) + ")"
 
 
 def _json_value(text: str, outline: str, path: FieldPath, data_type: T.DataType, depth: int = 0) -> str:

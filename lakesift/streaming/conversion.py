@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lakesift.datasets import Dataset
 from lakesift.functions.csv_text import is_record
 from lakesift.functions.sql import literal
-from lakesift.plans.conversion import RecordMapper
+from lakesift.plans.conversion import map_records
 from lakesift.plans.routing import is_routed_to
 from lakesift.sinks.csv import write_csv
 from lakesift.sources.folder import BLOCK_LINES
+from lakesift.sources.records import malformed
 from lakesift.storage import locations
 from lakesift.storage.journal import Journal
 from lakesift.storage.workspace import materialize
@@ -24,17 +25,17 @@ def convert_arrivals(
     Malformed records go to ``<state>/malformed``, and files with another layout are listed in
     ``<state>/other_files``. The three outputs of a batch are published as one journal step.
     """
-    arrivals = watch_folder(spark, landing, "", pace).where(is_routed_to(dataset))
+    arrivals = watch_folder(spark, landing, "", state, pace).where(is_routed_to(dataset))
     journal = Journal(spark, locations.child(state, "journal"))
-    mapper = RecordMapper(dataset.header, dataset.mapping)
 
     def convert(batch: DataFrame, name: str) -> None:
         files = arrivals.with_files(batch).classified()
         records = files.where(dataset.has_layout).records("key")
+        rows = map_records(records, dataset.header, dataset.mapping, "key AS file_name")
         others = files.files.where(f"NOT {dataset.has_layout}").select("key", "classification", "first_line")
         writers = {
-            output: lambda folder: write_csv(mapper.rows(records, "key AS file_name"), folder),
-            locations.child(state, "malformed"): mapper.rejects(records).hint("rebalance").write.parquet,
+            output: lambda folder: write_csv(rows, folder),
+            locations.child(state, "malformed"): malformed(records, dataset.header).hint("rebalance").write.parquet,
             locations.child(state, "other_files"): others.hint("rebalance").write.parquet,
         }
         journal.publish(name, writers)
@@ -50,7 +51,7 @@ def convert_new_records(
     Spark's state store keeps a SHA-256 digest per distinct line. Repeats are first dropped within each block,
     so a line that is sent millions of times does not flood one partition of the state.
     """
-    arrivals = watch_folder(spark, landing, "", pace).where(is_routed_to(dataset)).classified().where(dataset.has_layout)
+    arrivals = watch_folder(spark, landing, "", state, pace).where(is_routed_to(dataset)).classified().where(dataset.has_layout)
     unseen = (
         arrivals.read(arrivals.blocks())
         .selectExpr("key", f"explode(array_distinct({BLOCK_LINES})) AS line")
@@ -60,14 +61,13 @@ def convert_new_records(
         .drop("digest")
     )
     journal = Journal(spark, locations.child(state, "journal"))
-    mapper = RecordMapper(dataset.header, dataset.mapping)
 
     def convert(batch: DataFrame, name: str) -> None:
         # Runs for a replayed batch too: the state advances only when the batch is computed in full.
         records = materialize(batch)
         writers = {
-            output: lambda folder: write_csv(mapper.rows(records), folder),
-            locations.child(state, "malformed"): mapper.rejects(records).write.parquet,
+            output: lambda folder: write_csv(map_records(records, dataset.header, dataset.mapping), folder),
+            locations.child(state, "malformed"): malformed(records, dataset.header).write.parquet,
         }
         journal.publish(name, writers)
 

@@ -8,10 +8,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakesift.functions.sql import literal
+from lakesift.sources.fileset import IS_HIDDEN
 from lakesift.sources.folder import FolderFiles
+from lakesift.sources.listing import list_tree
 from lakesift.storage import locations
 from lakesift.storage.workspace import task_count
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -23,36 +26,31 @@ class Pace:
     interval: str | None = None
 
 
-def watch_folder(spark: SparkSession, root: str, subfolder: str, pace: Pace) -> FolderFiles:
+def watch_folder(spark: SparkSession, root: str, subfolder: str, state: str, pace: Pace) -> FolderFiles:
     """The files that appear in a tree, as a stream of names and sizes whose content is read in blocks.
 
-    A file must appear complete. Spark's file stream takes names that start with ``_`` or ``.`` for files that
-    are still being written, and passes them over.
+    A file must appear complete. Spark's file stream passes over names that start with ``_`` or ``.``; such files
+    are queued under ``state`` whenever the stream starts, so it ends with the same files as a batch job.
     """
-    root = locations.qualified(spark, root)
-    folder = locations.child(root, subfolder)
-    locations.make_folder(folder)
+    root, session = locations.qualified(spark, root), _stream_session(spark)
     path = f"regexp_replace(path, {literal('^[^/]*+(?://[^/]*+)?+')}, '')"
-    files = (
-        _stream_session(spark)
-        .readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
-        .load(locations.escape_glob(folder))
-        .selectExpr(
-            f"substr({path}, {len(locations.path_of(root)) + 2}) AS key",
-            "length AS size_bytes",
-            "unix_millis(modificationTime) AS modified_ms",
-        )
+    visible = _read_stream(session, "binaryFile", locations.child(root, subfolder), _BINARY_FILE, pace).selectExpr(
+        f"substr({path}, {len(locations.path_of(root)) + 2}) AS key",
+        "length AS size_bytes",
+        "unix_millis(modificationTime) AS modified_ms",
     )
-    return FolderFiles(files, root, task_count(spark, pace.files_per_batch))
+    queue = locations.child(locations.qualified(spark, state), "hidden_files")
+    queued = _read_stream(session, "parquet", queue, visible.schema, pace)
+    hidden = list_tree(spark, root, subfolder).files.where(f"size_bytes > 0 AND {IS_HIDDEN}")
+    if not hidden.isEmpty():
+        known = spark.read.schema(visible.schema).parquet(locations.escape_glob(queue))
+        hidden.join(known, "key", "left_anti").write.mode("append").parquet(queue)
+    return FolderFiles(visible.where(f"NOT {IS_HIDDEN}").union(queued), root, task_count(spark, pace.files_per_batch))
 
 
 def watch_feed(spark: SparkSession, folder: str, schema: T.StructType, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    reader = _stream_session(spark).readStream.schema(schema)
-    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.parquet(locations.escape_glob(locations.qualified(spark, folder)))
+    return _read_stream(_stream_session(spark), "parquet", locations.qualified(spark, folder), schema, pace)
 
 
 def start(stream: DataFrame, state: str, handle_batch: Callable[[DataFrame, str], None], pace: Pace) -> StreamingQuery:
@@ -66,6 +64,14 @@ def start(stream: DataFrame, state: str, handle_batch: Callable[[DataFrame, str]
     )
 
 
+def _read_stream(session: SparkSession, source: str, folder: str, schema: T.StructType | str, pace: Pace) -> DataFrame:
+    """No file is too old: one that is moved into the folder keeps its modification time."""
+    locations.make_folder(folder)
+    reader = session.readStream.format(source).schema(schema)
+    reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.load(locations.escape_glob(folder))
+
+
 def _stream_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's settings over defaults that suit these streams. The caller's stays as it is."""
     session = spark.newSession()
