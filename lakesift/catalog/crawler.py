@@ -122,25 +122,11 @@ class Crawler:
         return crawl
 
     def _compare_with_catalog(self, found: DataFrame, root: str, owner: str) -> DataFrame:
-        """Give each table its name and status.
-
-        A known table keeps its name. A new one gets its base name unless another table has or wants that too,
-        and otherwise a suffix that follows from its folder and header.
-        """
+        """Give each table its status and its name. A table that is already registered keeps its name."""
         catalog = self.database.tables()
         known = catalog.where(catalog.owner == owner).selectExpr(
             "table_id", "table_name AS known_name", "deprecated AS was_deprecated", "definition AS known_definition"
         )
-        fixed = small_frame(
-            self.database.spark,
-            [(table_id(folder, header), name) for (folder, header), name in self.table_names.items()],
-            "table_id string, fixed_name string",
-        )
-        taken = catalog.select("table_name").union(fixed.select("fixed_name"))
-        last_folder = f"substring_index(IF(folder = '', {literal(posixpath.basename(root))}, folder), '/', -1)"
-        base_name = f"concat({literal(self.table_prefix.lower())}, regexp_replace(lower({last_folder}), '[^a-z0-9]', '_'))"
-        is_free = "is_taken IS NULL AND count_if(registered) OVER (PARTITION BY base_name) = 1"
-        new_name = f"IF({is_free}, base_name, concat(base_name, '_', left(table_id, 16)))"
         status = """CASE
             WHEN registered IS NOT TRUE THEN IF(known_name IS NULL, 'unregistered', 'deprecated')
             WHEN known_name IS NULL THEN 'created'
@@ -148,13 +134,30 @@ class Crawler:
             ELSE 'kept'
         END"""
         return (
-            found.selectExpr("*", f"{base_name} AS base_name")
-            .join(taken.selectExpr("lower(table_name) AS base_name", "true AS is_taken").distinct(), "base_name", "left")
-            .join(fixed, "table_id", "left")
-            .selectExpr("*", f"IF(registered, coalesce(fixed_name, {new_name}), NULL) AS new_name")
+            self._with_new_names(found, catalog, root)
             .join(known, "table_id", "full")
             .selectExpr("*", "coalesce(known_name, new_name) AS table_name", f"{status} AS status")
-            .drop("is_taken", "fixed_name", "new_name", "known_name")
+            .drop("new_name", "known_name")
+        )
+
+    def _with_new_names(self, found: DataFrame, catalog: DataFrame, root: str) -> DataFrame:
+        """The name for a new table: its base name, with a suffix from its id if another table has or wants that."""
+        fixed = small_frame(
+            self.database.spark,
+            [(table_id(folder, header), name) for (folder, header), name in self.table_names.items()],
+            "table_id string, fixed_name string",
+        )
+        in_use = catalog.select("table_name").union(fixed.select("fixed_name"))
+        taken = in_use.selectExpr("lower(table_name) AS base_name", "true AS is_taken").distinct()
+        last_folder = f"substring_index(IF(folder = '', {literal(posixpath.basename(root))}, folder), '/', -1)"
+        plain_name = f"regexp_replace(lower({last_folder}), '[^a-z0-9]', '_')"
+        is_free = "is_taken IS NULL AND count_if(registered) OVER (PARTITION BY base_name) = 1"
+        new_name = f"coalesce(fixed_name, IF({is_free}, base_name, concat(base_name, '_', left(table_id, 16))))"
+        return (
+            found.selectExpr("*", f"concat({literal(self.table_prefix.lower())}, {plain_name}) AS base_name")
+            .join(taken, "base_name", "left")
+            .join(fixed, "table_id", "left")
+            .selectExpr("* EXCEPT (is_taken, fixed_name)", f"IF(registered, {new_name}, NULL) AS new_name")
         )
 
     def _apply(self, root: str, owner: str, table: Row) -> None:
@@ -181,8 +184,8 @@ class Crawler:
 
     def _add_partitions(self, crawl: Crawl) -> None:
         names = crawl.tables.where("registered").select("table_id", "table_name")
-        partitions = crawl.partitions.join(names, "table_id").select("table_name", "partition_values", "partition_folder")
-        rows = partitions.sortWithinPartitions("table_name").toLocalIterator()
+        partitions = crawl.partitions.join(names, "table_id").sortWithinPartitions("table_name")
+        rows = partitions.select("table_name", "partition_values", "partition_folder").toLocalIterator()
         for table, of_table in itertools.groupby(rows, lambda row: row.table_name):
             self.database.add_partitions(table, ((row.partition_values, row.partition_folder) for row in of_table))
 
@@ -194,9 +197,12 @@ def arrange_files(folder: FolderFiles, partitioned: bool, multiline: bool) -> Fi
 
 
 def declare_table(
-    database: Database, table: str, files: FolderFiles, folder: str, header: str, schema: T.StructType
+    database: Database, table: str, files: FolderFiles, folder: str, header: str, schema: T.StructType, owner: str = ""
 ) -> None:
-    """Register the files of a folder that have a known layout, without reading more than their first lines."""
+    """Register the files of a folder that have a known layout, without reading more than their first lines.
+
+    ``owner`` names a crawler that is to maintain the table from now on.
+    """
     in_folder = files.files.where(files.files.folder == folder)
     member = table_membership(in_folder).where(f"header = {literal(header)}").first()
     if member is None:
@@ -205,7 +211,7 @@ def declare_table(
     else:
         selection = file_selection(member)
     definition = TableDefinition(
-        f"declared:{table}", table_id(folder, header), files.root, folder, header, fields_of(schema), **selection
+        owner, table_id(folder, header), files.root, folder, header, fields_of(schema), **selection
     )
     locations.make_folder(definition.location)
     exists = database.has_table(table)

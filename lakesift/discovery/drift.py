@@ -41,8 +41,9 @@ def widening_files(files: FileSet, arrival: str) -> DataFrame:
         .groupBy("culprit.key")
         .agg(*named(widenings="collect_list(struct(place, old_kind, culprit.kinds AS new_kinds))"))
     )
+    culprit_files = files.with_files(materialize(files.files.join(culprits, "key")))
     return (
-        csv_rows(files.with_files(materialize(files.files.join(culprits, "key"))), "key", "folder", "header", "widenings")
+        csv_rows(culprit_files, "key", "folder", "header", "widenings")
         .selectExpr("key", "folder", "header", "fields", "inline(widenings)")
         .where(f"{kinds.csv_kind('fields[place]')} > old_kind")
         .groupBy("folder", "header", "key", "place", "old_kind", "new_kinds")
@@ -83,5 +84,6 @@ def json_kind_conflicts(files: FileSet, arrival: str) -> DataFrame:
         )
         .selectExpr("*", "sum(value_count) OVER (PARTITION BY field_path) AS path_values")
         .where("value_count < path_values")
-        .selectExpr("field_path", "kind", "value_count", "value_count / path_values AS share", "file_count", "first_file")
+        .selectExpr("*", "value_count / path_values AS share")
+        .select("field_path", "kind", "value_count", "share", "file_count", "first_file")
     )

@@ -94,7 +94,8 @@ def merge_evidence(evidence: DataFrame, by: Sequence[str] = ("table_id",)) -> Da
 def _first_json_pass(files: FileSet, by: Sequence[str]) -> DataFrame:
     members = let("outline", json_text.outline("line"), json_text.parse_object("outline"))
     records = files.of_format("json").records(*by)
-    return _open_objects(records.selectExpr(*by, f"{members} AS members", "1L AS copies", "octet_length(line) AS size"), by)
+    objects = records.selectExpr(*by, f"{members} AS members", "1L AS copies", "octet_length(line) AS size")
+    return _open_objects(objects, by)
 
 
 def _follow_deep_objects(found: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -134,8 +135,8 @@ def _open_objects(objects: DataFrame, by: Sequence[str]) -> DataFrame:
     is_leaf = "depth = array_size(steps)"
     is_first_leaf = f"forall(slice(places, depth + 1, {_LEVELS_PER_PASS}), place -> coalesce(place, 0) = 0)"
     return (
-        leaves.selectExpr("*", f"array_compact(array({', '.join(keys)})) AS steps", f"array({', '.join(places)}) AS places")
-        .selectExpr("*", "explode(sequence(0, array_size(steps))) AS depth")
+        leaves.selectExpr("*", f"array_compact(array({', '.join(keys)})) AS steps")
+        .selectExpr("*", f"array({', '.join(places)}) AS places", "explode(sequence(0, array_size(steps))) AS depth")
         .selectExpr(
             *by,
             "slice(steps, 1, depth) AS path",

@@ -73,14 +73,16 @@ def detect_delimiters(files: FileSet) -> DataFrame:
         .groupBy("key")
         .agg(*named(record_count="count(*)", **{column: f"count_if({column})" for column in fits}))
     )
-    candidates = ", ".join(
-        f"IF({name}_width IS NOT NULL AND 2 * {name}_fits >= record_count, "
-        f"struct({name}_width AS field_count, {-order} AS rank, '{name}' AS delimiter, {name}_fits AS well_formed), NULL)"
-        for order, name in enumerate(DELIMITERS)
-    )
+    candidates = ", ".join(_fitting_candidate(name, -order) for order, name in enumerate(DELIMITERS))
     return (
         files.files.join(counts, "key", "left")
         .fillna(0, ["record_count", *fits])
         .selectExpr("key", "record_count", f"array_max(array({candidates})) AS best")
         .select("key", "best.delimiter", "best.field_count", "record_count", "best.well_formed")
     )
+
+
+def _fitting_candidate(name: str, preference: int) -> str:
+    """A struct that sorts the better candidate last, or null if the candidate does not fit."""
+    result = f"{name}_width AS field_count, {preference}, '{name}' AS delimiter, {name}_fits AS well_formed"
+    return f"IF({name}_width IS NOT NULL AND 2 * {name}_fits >= record_count, struct({result}), NULL)"

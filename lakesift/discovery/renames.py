@@ -33,7 +33,7 @@ def suggest_renames(files: FileSet, arrival: str, min_score: float = MIN_SCORE)
         .union(changed.selectExpr(*_COLUMN, "'place' AS aspect", "string(place) AS trait", "1D AS weight"))
     )
     old, new = (
-        traits.where(f"side = '{side}'").withColumnsRenamed({"column_name": f"{side}_column", "weight": f"{side}_weight"})
+        traits.where(f"side = '{side}'").selectExpr("*", f"column_name AS {side}_column", f"weight AS {side}_weight")
         for side in ("old", "new")
     )
     similarities = {
@@ -60,6 +60,7 @@ def suggest_renames(files: FileSet, arrival: str, min_score: float = MIN_SCORE)
 def _changed_columns(files: FileSet, arrival: str) -> DataFrame:
     """The columns on only one side of each header change. First lines that are mostly numbers are data."""
     mostly_numbers = f"2 * array_size(filter(names, name -> {is_decimal('name')})) >= array_size(names)"
+    previous = "lag(struct(table_id, header, names)) OVER (PARTITION BY folder ORDER BY first_seen, header)"
     sides = "stack(2, 'old', old.table_id, old.names, names, 'new', table_id, names, old.names)"
     return (
         files.of_format("csv")
@@ -67,9 +68,9 @@ def _changed_columns(files: FileSet, arrival: str) -> DataFrame:
         .agg(*named(first_seen=f"min({arrival})"))
         .transform(with_computed, names=column_names("header"))
         .where(f"NOT {mostly_numbers}")
-        .selectExpr("*", "lag(struct(table_id, header, names)) OVER (PARTITION BY folder ORDER BY first_seen, header) old")
+        .selectExpr("*", f"{previous} AS old", "header AS new_header")
         .where("old IS NOT NULL")
-        .selectExpr("folder", "old.header AS old_header", "header AS new_header", f"{sides} AS (side, table_id, own, other)")
+        .selectExpr("folder", "old.header AS old_header", "new_header", f"{sides} AS (side, table_id, own, other)")
         .selectExpr(*_CHANGE, "side", "table_id", "own", "explode(array_except(own, other)) AS column_name")
         .selectExpr(*_COLUMN, "table_id", "int(array_position(own, column_name)) - 1 AS place")
     )
@@ -83,7 +84,8 @@ def _name_traits(changed: DataFrame) -> DataFrame:
     return (
         changed.selectExpr("*", f"{padded} AS padded")
         .transform(with_computed, triples=triples)
-        .selectExpr(*_COLUMN, "'name' AS aspect", "explode(triples) AS trait", "1 / sqrt(array_size(triples)) AS weight")
+        .selectExpr("*", "1 / sqrt(array_size(triples)) AS weight")
+        .selectExpr(*_COLUMN, "'name' AS aspect", "explode(triples) AS trait", "weight")
     )
 
 

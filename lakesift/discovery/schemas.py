@@ -60,13 +60,13 @@ def summarize_tables(tables: DataFrame, evidence: DataFrame) -> DataFrame:
 
     A table can be ``registered`` unless it has no column, a nameless one, or two that differ only in case.
     """
-    gathered = merge_evidence(evidence).groupBy("table_id").agg(
-        *named(
-            record_count="sum(IF(place < 0, value_count, 0))",
-            record_bytes="sum(byte_count)",
-            found=f"sort_array(collect_list(IF(place < 0, NULL, struct(place, path, {', '.join(_TYPES)}, value_count))))",
-        )
+    typed_field = f"struct(place, path, {', '.join(_TYPES)}, value_count)"
+    totals = named(
+        record_count="sum(IF(place < 0, value_count, 0))",
+        record_bytes="sum(byte_count)",
+        found=f"sort_array(collect_list(IF(place < 0, NULL, {typed_field})))",
     )
+    gathered = merge_evidence(evidence).groupBy("table_id").agg(*totals)
     named_field = "struct(field.place, array(name) AS path, field.data_type, field.element_type, field.value_count)"
     fields = f"IF(header = '', found, zip_with(found, {column_names('header')}, (field, name) -> {named_field}))"
     usable_names = "array_except(transform(columns, field -> lower(field.path[0])), array(''))"

@@ -47,10 +47,11 @@ def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
     opening, before_marker = literal('{"lakesift_items":['), literal(",{" + json.dumps(keys[0] if keys else "_0") + ":")
     text = f"concat({opening}, {line}, {before_marker}, {marker}, '}}]}}')"
     parsed = f"from_json({text}, {literal(_envelope(parsed_type).json())}, {_STRICT})"
+    renamed = f"CAST({parsed} AS {_envelope(result_type).simpleString()})"
     items = "envelope.lakesift_items"
     is_valid = f"envelope.error IS NULL AND array_size({items}) = 2 AND get({items}, 1)['_0'] = {marker}"
     found = _unescape_surrogates(f"{items}[0]", result_type, line)
-    return let("envelope", f"CAST({parsed} AS {_envelope(result_type).simpleString()})", f"IF({is_valid}, {found}, NULL)")
+    return let("envelope", renamed, f"IF({is_valid}, {found}, NULL)")
 
 
 def is_object(line: str) -> str:

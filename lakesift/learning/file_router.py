@@ -20,10 +20,11 @@ def content_tokens(files: FileSet, *carry: str) -> DataFrame:
 
     Tokens are hashed before they are gathered, which bounds the set however large the file is.
     """
+    tokens = f"array_distinct(regexp_extract_all(line, {literal(_TOKEN)}, 0))"
     return (
         files.lines("key", *carry)
         .where(f"NOT {is_blank('line')}")
-        .selectExpr("key", *carry, f"explode_outer(array_distinct(regexp_extract_all(line, {literal(_TOKEN)}, 0))) token")
+        .selectExpr("key", *carry, f"explode_outer({tokens}) AS token")
         .selectExpr("key", *carry, f"pmod(hash(token), {FEATURES}) AS slot")
         .distinct()
         .groupBy("key", *carry)

@@ -63,9 +63,9 @@ def fill_humidity(feed: DataFrame, output: str, test_every: int = 5) -> FilledHu
     else:
         rows = rows.withColumn("prediction", F.lit(_UNINFORMED_GUESS))
 
-    quality = Observation()
+    quality, predicted = Observation(), "round(least(greatest(prediction, 0), 100), 2)"
     filled = (
-        rows.selectExpr(*feed.columns, "split", "observed", "round(least(greatest(prediction, 0), 100), 2) AS predicted")
+        rows.selectExpr(*feed.columns, "split", "observed", f"{predicted} AS predicted")
         .selectExpr("*", "coalesce(double(observed), predicted) AS humidity", "observed IS NULL AS is_filled")
         .observe(quality, *named(error="sqrt(avg(IF(split = 'test', pow(predicted - observed, 2), NULL)))"))
     )

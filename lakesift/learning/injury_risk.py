@@ -55,7 +55,8 @@ def learn_risk(feed: DataFrame, model_location: str, test_every: int = 5) -> Inj
         can_test="bool_or(split = 'test' AND injured) AND bool_or(split = 'test' AND NOT injured)",
     )
     examples = reports.where("split = 'train'").selectExpr("tokens", "injured AS label")
-    classifier = TokenClassifier.fit(examples, model_location, _PRIOR_PRECISION / (counts["examples"] + 2), iterations=20)
+    regularization = _PRIOR_PRECISION / max(counts["examples"], 1)
+    classifier = TokenClassifier.fit(examples, model_location, regularization, iterations=20)
     scores = classifier.score(reports, "risk").drop("tokens")
     test_auc = None
     if counts["can_test"]:

@@ -30,7 +30,8 @@ class TokenClassifier:
         """
         prior = small_frame(examples.sparkSession, [([], 0.0), ([], 1.0)], "tokens array<string>, label double")
         learner = LogisticRegression(regParam=regularization, maxIter=iterations, standardization=False)
-        learner.fit(_hashed(examples.selectExpr("tokens", "double(label) AS label").union(prior.coalesce(1)))).save(location)
+        examples = examples.selectExpr("tokens", "double(label) AS label").union(prior.coalesce(1))
+        learner.fit(_hashed(examples)).save(location)
         return cls.load(location)
 
     @classmethod

@@ -50,14 +50,14 @@ def group_similar_sets(members: DataFrame, percent: int, rare_holders: int = RAR
     )
     return (
         join_summary(members, per_set, ["set_id"], "left")
-        .selectExpr(*members.columns, "coalesce(close - 1, 0) AS close_members", "coalesce(component, set_id) AS family")
-        .drop("set_id")
+        .selectExpr("*", "coalesce(close - 1, 0) AS close_members", "coalesce(component, set_id) AS family")
+        .drop("set_id", "component", "close")
     )
 
 
 def _distinct_sets(members: DataFrame, rare_holders: int) -> DataFrame:
     """Each distinct set with its weight, its rare and common items (rarest first) and its class."""
-    weighted = members.where("array_size(items) > 0").groupBy("set_id").agg(*named(weight="count(*)", items="min(items)"))
+    weighted = members.groupBy("set_id").agg(*named(weight="count(*)", items="min(items)"))
     held = weighted.selectExpr("set_id", "weight", "explode(items) AS item")
     holders = held.groupBy("item").agg(*named(holders="count(*)"))
     return (

@@ -41,19 +41,19 @@ def convert_by_entries(files: FileSet, entries: DataFrame, output: str, part_byt
         outline=f"IF(field_count IS NULL, {json_text.outline_if_ambiguous('line')}, NULL)",
     )
     is_well_formed = "members IS NOT NULL OR array_size(fields) = field_count"
-    part = "pmod(xxhash64(key, block), parts)"
+    tree = f"IF({is_well_formed}, '{CONVERTED}', '{MALFORMED}')"
     lines = records.selectExpr(
-        f"IF({is_well_formed}, {_part_key(CONVERTED, part)}, {_part_key(MALFORMED, part)}) AS key",
+        f"{_part_key(tree, 'pmod(xxhash64(key, block), parts)')} AS key",
         "xxhash64(key, block) AS block",
         "(xxhash64(key), position) AS position",
         f"{join_fields(f'IF({is_well_formed}, {_converted_values()}, array(key, line))')} AS line",
     )
-    both_files = f"stack(2, {_part_key(CONVERTED, 'part')}, output_header, {_part_key(MALFORMED, 'part')}, 'key,line')"
     targets = (
-        plans.selectExpr("target", "output_header", "parts")
+        plans.select("target", "output_header", "parts")
         .distinct()
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .selectExpr(f"{both_files} AS (key, header)")
+        .selectExpr("*", f"stack(2, '{CONVERTED}', output_header, '{MALFORMED}', 'key,line') AS (tree, header)")
+        .selectExpr(f"{_part_key('tree', 'part')} AS key", "header")
     )
     write_files(lines, output, targets)
 
@@ -103,7 +103,7 @@ def convert_tree(crawler: Crawler, root: str, subfolder: str, output: str) -> Tr
 def _plan(files: DataFrame, entries: DataFrame, part_bytes: int) -> DataFrame:
     """Per target and table: the header to write, and for each output column where its value lies."""
     tables = files.groupBy("table_id", "header").agg(*named(size_bytes="sum(size_bytes)"))
-    source = "named_struct('path', entry.path, 'place', int(array_position(names, entry.path[0])) - 1, 'type', entry.type)"
+    source = "struct(entry.path, int(array_position(names, entry.path[0])) - 1 AS place, entry.type)"
     plans = (
         entries.groupBy("target", "table_id")
         .agg(*named(entries="sort_array(collect_list(struct(entry_no, path, column_name, target_type AS type)))"))
@@ -138,4 +138,4 @@ def _converted_values() -> str:
 
 
 def _part_key(tree: str, part: str) -> str:
-    return f"concat('{tree}/', target, '/part-', {part}, '.csv')"
+    return f"concat({tree}, '/', target, '/part-', {part}, '.csv')"

@@ -66,9 +66,9 @@ def convert_dataset(database: Database, dataset: Dataset, output: str) -> Conver
     return convert_table(f"convert_{dataset.name}", database, dataset.table, output, dataset.mapping)
 
 
-def declare_dataset(database: Database, files: FolderFiles, dataset: Dataset) -> None:
+def declare_dataset(database: Database, files: FolderFiles, dataset: Dataset, owner: str = "") -> None:
     """Register a dataset's table over a routed tree from its known schema, which saves a crawl."""
-    declare_table(database, dataset.table, files, dataset.folder, dataset.header, dataset.schema)
+    declare_table(database, dataset.table, files, dataset.folder, dataset.header, dataset.schema, owner)
 
 
 def convert_once(

@@ -20,6 +20,8 @@ from lakesift.storage.workspace import small_frame
 
 log = logging.getLogger(__name__)
 
+_CRAWLER_NAME = "ingest"
+
 
 @dataclasses.dataclass(frozen=True)
 class Ingest:
@@ -52,9 +54,11 @@ class Ingest:
             ],
             "dataset string, table_id string, table_name string, header string, output_columns int",
         )
+        routed = self.routed.groupBy("dataset").agg(*named(routed_files="count(*)"))
+        crawled = self.crawl.tables.selectExpr("table_id", "file_count AS table_files", "record_count")
         return (
-            datasets.join(self.routed.groupBy("dataset").agg(*named(routed_files="count(*)")), "dataset", "left")
-            .join(self.crawl.tables.selectExpr("table_id", "file_count AS table_files", "record_count"), "table_id", "left")
+            datasets.join(routed, "dataset", "left")
+            .join(crawled, "table_id", "left")
             .join(measure_output(self.output, self.datasets), "dataset")
             .fillna(0)
             .selectExpr(
@@ -73,7 +77,8 @@ class Ingest:
 def ingest(database: Database, landing: str, root: str, datasets: Sequence[Dataset] = DATASETS) -> Ingest:
     """Build a new tree at ``root`` from the deliveries in ``landing``. A stage that fails ends the run.
 
-    An existing ``root`` is refused, because a second run into it would append every row again.
+    An existing ``root`` is refused, because a second run into it would append every row again. Tables that an
+    earlier run registered in the same database are moved to the new tree.
     """
     spark = database.spark
     root = locations.qualified(spark, root)
@@ -84,11 +89,11 @@ def ingest(database: Database, landing: str, root: str, datasets: Sequence[Datas
 
     routed = route_deliveries(spark, landing, root, [(dataset.name_fragment, dataset.name) for dataset in datasets])
     names = {(dataset.folder, dataset.header): dataset.table for dataset in datasets}
-    crawl = Crawler(database, TABLE_PREFIX, table_names=names).crawl(root, INPUT_FOLDER)
+    crawl = Crawler(database, TABLE_PREFIX, _CRAWLER_NAME, names).crawl(root, INPUT_FOLDER)
     for dataset in datasets:
         if not database.has_table(dataset.table) or database.lookup(dataset.table).root != root:
             log.warning("the crawl found no usable schema for %s; using the declared one", dataset.name)
-            declare_dataset(database, crawl.files, dataset)
+            declare_dataset(database, crawl.files, dataset, _CRAWLER_NAME)
     tables, columns = describe_tables(database), describe_columns(database)
 
     output = locations.child(root, OUTPUT_FOLDER)

@@ -1,20 +1,15 @@
 """Staging raw deliveries: each file of a landing folder is copied to the folder of its dataset."""
 
-import functools
-import posixpath
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.datasets import DATASETS, INPUT_FOLDER, Dataset
 from lakesift.functions.sql import literal
+from lakesift.sinks.assembly import assemble_files
 from lakesift.sources.fileset import FILE_NAME
 from lakesift.sources.folder import list_folder
 from lakesift.storage import locations
-from lakesift.storage.workspace import materialize
 
 Routes = Sequence[tuple[str, str]]
 
@@ -45,30 +40,23 @@ def route_deliveries(spark: SparkSession, landing: str, root: str, routes: Route
     """
     root = locations.qualified(spark, root)
     listed = list_folder(spark, landing, recursive=False)
-    planned = listed.files.selectExpr("key AS file_name", f"{routed_dataset(routes)} AS dataset").selectExpr(
-        "*", f"concat('{INPUT_FOLDER}/', dataset, '/', file_name) AS target_key"
+    planned = listed.with_columns(dataset=routed_dataset(routes))
+    planned = planned.with_columns(target_key=f"concat('{INPUT_FOLDER}/', dataset, '/', key)")
+
+    def with_copies() -> DataFrame:
+        copies = list_folder(spark, root, INPUT_FOLDER).files.toDF("target_key", "copied_bytes", "copied_ms")
+        return planned.files.join(copies, "target_key", "left")
+
+    is_done = "coalesce(copied_bytes = size_bytes AND copied_ms >= modified_ms, false)"
+    pieces = (
+        planned.with_files(with_copies().where(f"dataset IS NOT NULL AND NOT {is_done}"))
+        .blocks("target_key")
+        .selectExpr(
+            "target_key AS key",
+            "key AS source",
+            "block AS start",
+            f"least(size_bytes - block, {listed.block_bytes}) AS length",
+        )
     )
-    with locations.staging_folder(root) as staging:
-        copy = functools.partial(_copy_files, listed.root, root, staging)
-        schema = "file_name string, dataset string, target_key string, copied_bytes bigint"
-        return materialize(planned.repartition(listed.tasks).mapInArrow(copy, schema))
-
-
-def _copy_files(landing: str, root: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    landing_system, landing_path = locations.resolve(landing)
-    system, root_path = locations.resolve(root)
-    _, staging_path = locations.resolve(staging)
-
-    def copy(name: str, key: str) -> int:
-        source = landing_system.get_file_info(f"{landing_path}/{name}")
-        target = system.get_file_info(locations.below(root_path, key))
-        if not target.is_file or target.size != source.size or target.mtime_ns < source.mtime_ns:
-            draft = f"{staging_path}/{uuid.uuid4().hex}"
-            fs.copy_files(source.path, draft, landing_system, system, use_threads=False)
-            system.create_dir(posixpath.dirname(target.path))
-            system.move(draft, target.path)
-        return system.get_file_info(target.path).size
-
-    for batch in batches:
-        pairs = zip(batch["file_name"].to_pylist(), batch["target_key"].to_pylist())
-        yield batch.append_column("copied_bytes", pa.array([key and copy(name, key) for name, key in pairs], pa.int64()))
+    assemble_files(pieces.repartition(listed.tasks, "key").sortWithinPartitions("key", "start"), listed.root, root)
+    return with_copies().selectExpr("key AS file_name", "dataset", "target_key", "copied_bytes")

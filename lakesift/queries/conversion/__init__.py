@@ -7,7 +7,16 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from lakesift.catalog.crawler import Crawler
-from lakesift.datasets import DATASETS, INCIDENTS, INPUT_FOLDER, TABLE_PREFIX, WEATHER, WEATHER_TYPES, Dataset, schema_of
+from lakesift.datasets import (
+    DATASETS,
+    INCIDENTS,
+    INPUT_FOLDER,
+    TABLE_PREFIX,
+    WEATHER,
+    WEATHER_TYPES,
+    Dataset,
+    schema_of,
+)
 from lakesift.functions.sql import literal
 from lakesift.plans.conversion import convert_dataset
 from lakesift.plans.incremental_load import load_new_files
@@ -27,8 +36,21 @@ from lakesift.storage.workspace import materialize, scratch_location, small_fram
 log = logging.getLogger(__name__)
 
 # Where the union of all station layouts differs from the standard one.
-_DRIFTED_WEATHER_TYPES = {"rain": "double", "rainrate": "double", "cooldd": "double", "solarrad": "long", "uvdose": "double"}
-_COMPLAINT_COLUMNS = {"TicketID": "long", "OpenedAt": "string", "Street": "string", "Details": "string", "Status": "string"}
+_DRIFTED_WEATHER_TYPES = {
+    "rain": "double",
+    "rainrate": "double",
+    "cooldd": "double",
+    "solarrad": "long",
+    "uvdose": "double",
+}
+# The header fields of the road complaints and their types.
+_COMPLAINT_COLUMNS = {
+    "TicketID": "long",
+    "OpenedAt": "string",
+    "Street": "string",
+    "Details": "string",
+    "Status": "string",
+}
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +144,7 @@ def crawl_converted_output(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = Crawler(database, TABLE_PREFIX, table_names=names, multiline=True).crawl(output)
     mapped = small_frame(
         spark,
-        [(dataset.name, place, entry.target_type) for dataset in DATASETS for place, entry in enumerate(dataset.mapping)],
+        [(each.name, place, entry.target_type) for each in DATASETS for place, entry in enumerate(each.mapping)],
         "dataset string, place int, mapped_type string",
     )
     return (
@@ -148,7 +170,8 @@ def incremental_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
         if period:
             deliveries.where(period).extract(folder)
         report = load_new_files(spark, WEATHER, folder, output, state)
-        runs.append((run_no, *dataclasses.astuple(report), read_csv(spark, output, WEATHER.mapping.flat_schema).count()))
+        total_rows = read_csv(spark, output, WEATHER.mapping.flat_schema).count()
+        runs.append((run_no, *dataclasses.astuple(report), total_rows))
     columns = "run_no int, new_files bigint, new_rows bigint, min_rowid string, max_rowid string, total_rows bigint"
     return small_frame(spark, runs, columns)
 

@@ -11,8 +11,8 @@ from lakesift.sources.listing import list_tree
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file of the tree with its size, empty and hidden ones included."""
-    listing = list_tree(spark, extracted(lake(spark, data_dir)), INPUT_FOLDER)
-    return listing.files.selectExpr("key AS object_key", f"{FOLDER} AS folder", f"{FILE_NAME} AS file_name", "size_bytes")
+    files = list_tree(spark, extracted(lake(spark, data_dir)), INPUT_FOLDER).files
+    return files.selectExpr("key AS object_key", f"{FOLDER} AS folder", f"{FILE_NAME} AS file_name", "size_bytes")
 
 
 def classify_files(spark: SparkSession, data_dir: str) -> DataFrame:

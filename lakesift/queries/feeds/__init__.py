@@ -50,7 +50,8 @@ def incidents_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plausibility rule that a weather record breaks, from the written quarantine."""
-    quarantine = weather.validate_readings(table(spark, data_dir, "weather_readings"), scratch_location(spark, "checked"))
+    feed = table(spark, data_dir, "weather_readings")
+    quarantine = weather.validate_readings(feed, scratch_location(spark, "checked"))
     return quarantine.selectExpr("record_id", "explode(broken_rules) AS rule_name", "town_id")
 
 

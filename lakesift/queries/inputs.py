@@ -22,11 +22,11 @@ MID_2024 = "TIMESTAMP_NTZ '2024-07-01 00:00:00'"
 LIVE = "deleted_at IS NULL"
 
 _LINES = "file_id bigint, line_no bigint, line_text string"
-_LINE_ENDS = "crlf boolean, final_newline boolean"
+_FILES = "file_id bigint, crlf boolean, final_newline boolean"
 _SCHEMAS = {
-    "landing_files": f"file_id bigint, file_name string, arrived_at timestamp_ntz, {_LINE_ENDS}",
+    "landing_files": f"{_FILES}, file_name string, arrived_at timestamp_ntz",
     "landing_lines": _LINES,
-    "lake_files": f"file_id bigint, object_key string, created_at timestamp_ntz, deleted_at timestamp_ntz, {_LINE_ENDS}",
+    "lake_files": f"{_FILES}, object_key string, created_at timestamp_ntz, deleted_at timestamp_ntz",
     "lake_lines": _LINES,
 }
 

@@ -15,8 +15,9 @@ from lakesift.catalog.incremental import CrawlMemory
 from lakesift.datasets import INCIDENTS, INPUT_FOLDER, TABLE_PREFIX, WEATHER
 from lakesift.discovery.schemas import summarize_tables
 from lakesift.discovery.tables import group_tables
+from lakesift.queries import inputs
 from lakesift.queries.feeds import REPORT_HIGHLIGHTS
-from lakesift.queries.inputs import MID_2024, START_OF_2024, lake, landing, periods, scratch_database, table, without_dots
+from lakesift.queries.inputs import MID_2024, START_OF_2024, lake, landing, periods, table
 from lakesift.sinks.csv import read_csv
 from lakesift.sources.archive import Archive
 from lakesift.storage.workspace import scratch_location, small_frame
@@ -34,8 +35,10 @@ _CRAWLED_COLUMNS = (
 def stream_etl_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output folder after the weather parts were converted as they landed."""
     output, state = scratch_location(spark, "output"), scratch_location(spark, "stream-state")
-    _replay_files(landing(spark, data_dir), "arrived_at", lambda root: convert_arrivals(spark, WEATHER, root, output, state))
-    return read_csv(spark, output, T.StructType([T.StructField("file_name", T.StringType()), *WEATHER.mapping.flat_schema]))
+    deliveries = landing(spark, data_dir)
+    _replay_files(deliveries, "arrived_at", lambda root: convert_arrivals(spark, WEATHER, root, output, state))
+    schema = T.StructType([T.StructField("file_name", T.StringType()), *WEATHER.mapping.flat_schema])
+    return read_csv(spark, output, schema)
 
 
 def stream_etl_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +46,12 @@ def stream_etl_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     output, state = scratch_location(spark, "output"), scratch_location(spark, "stream-state")
     deliveries = landing(spark, data_dir)
     _replay_files(deliveries, "arrived_at", lambda root: convert_new_records(spark, INCIDENTS, root, output, state))
-    return without_dots(read_csv(spark, output, INCIDENTS.mapping.flat_schema))
+    return inputs.without_dots(read_csv(spark, output, INCIDENTS.mapping.flat_schema))
 
 
 def stream_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types and counts that a continuous crawl has stored once all files have arrived."""
-    crawler, state = Crawler(scratch_database(spark), TABLE_PREFIX), scratch_location(spark, "stream-state")
+    crawler, state = Crawler(inputs.scratch_database(spark), TABLE_PREFIX), scratch_location(spark, "stream-state")
     _replay_files(lake(spark, data_dir), "created_at", lambda root: crawl_arrivals(crawler, root, INPUT_FOLDER, state))
     known = CrawlMemory(spark, state).load()
     if known is None:

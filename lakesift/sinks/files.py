@@ -1,64 +1,62 @@
 """Writing text files whose names and line order are given by the data.
 
 Spark's writers choose file names themselves, and could fill one file only by sorting all of it in one task.
-Here every task sorts and encodes the blocks it already holds and stages their bytes. A file is then put
-together by copying its pieces in order, so only the descriptions of the pieces are grouped by file.
+Here every task sorts and encodes the blocks it already holds and stages their bytes. The files are then put
+together from those pieces, so only the descriptions of the pieces are grouped by file.
 """
 
 import functools
-import itertools
-import operator
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from lakesift.sinks.assembly import assemble_files
 from lakesift.storage import locations
 from lakesift.storage.workspace import task_count
 
-_PIECE_FIELDS = [
-    T.StructField("staged_path", T.StringType()),
-    T.StructField("start", T.LongType()),
-    T.StructField("length", T.LongType()),
-]
 
-
-def write_files(lines: DataFrame, root: str, files: DataFrame | None = None, on: str = "key") -> None:
-    """Write each ``line`` to the file ``key`` below ``root``, ordered by ``position``.
+def write_files(lines: DataFrame, root: str, files: DataFrame | None = None) -> None:
+    """Write each ``line`` to the file ``key`` below ``root``, ordered by ``position`` and followed by LF.
 
     ``block`` names a stretch of consecutive lines of a file that lies in one partition of ``lines``.
 
-    ``files`` lists the files to write, also those without lines, and is matched with the lines by ``on``.
-    Besides ``key`` it may have a ``header`` line to write first and the flags ``crlf`` and ``final_newline``.
-    Files appear complete or not at all, and a task that runs again writes the same bytes.
+    ``files`` lists the ``key`` of every file to write, also of those without lines. It may have a ``header`` line
+    to write first, and ``cut_bytes`` to leave off at the end, for a file whose last line has no line end.
     """
     spark = lines.sparkSession
     root = locations.qualified(spark, root)
-    encoded = lines.sortWithinPartitions(on, "position").selectExpr(
-        on, "position", f"xxhash64({on}, block) AS stretch", "CAST(concat(line, '\\n') AS binary) AS content"
+    lines = lines.select("key", "block", "position", "line").sortWithinPartitions("key", "position")
+    if files is not None and "header" in files.columns:
+        # A header has no position, and nulls sort first.
+        headers = files.where("header != ''").selectExpr("key", "header AS line")
+        lines = lines.unionByName(headers, allowMissingColumns=True)
+    encoded = lines.selectExpr(
+        "key", "position", "xxhash64(key, block) AS stretch", "CAST(concat(line, '\\n') AS binary) AS content"
     )
+    piece_schema = T.StructType(encoded.schema.fields[:2]).add("source", "string")
+    piece_schema = piece_schema.add("start", "long").add("length", "long")
     with locations.staging_folder(root) as staging:
-        piece_schema = T.StructType([encoded.schema[on], encoded.schema["position"], *_PIECE_FIELDS])
         pieces = encoded.mapInArrow(functools.partial(_stage_pieces, staging), piece_schema)
-        pieces = pieces.repartition(task_count(spark), on)
         if files is not None:
-            pieces = files.join(pieces.hint("merge"), on, "left")
-        written = pieces.sortWithinPartitions("key", "position").mapInArrow(
-            functools.partial(_assemble_files, root, staging), "files long"
-        )
-        written.write.format("noop").mode("append").save()
+            pieces = pieces.unionByName(files.drop("header"), allowMissingColumns=True)
+        pieces = pieces.repartition(task_count(spark), "key")
+        if "cut_bytes" in pieces.columns:
+            is_last = "position = max(position) OVER (PARTITION BY key)"
+            shortened = f"length - IF({is_last}, max(cut_bytes) OVER (PARTITION BY key), 0) AS length"
+            pieces = pieces.selectExpr("* EXCEPT (length)", shortened)
+        assemble_files(pieces.sortWithinPartitions("key", "position"), staging, root)
 
 
 def _stage_pieces(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Append a partition's lines to one staged file and describe where each stretch of them went."""
     system, staging_path = locations.resolve(staging)
-    path = f"{staging_path}/{uuid.uuid4().hex}"
-    with system.open_output_stream(path, compression=None) as target:
+    name = uuid.uuid4().hex
+    with system.open_output_stream(f"{staging_path}/{name}", compression=None) as target:
         for batch in filter(len, batches):
             content, stretch = batch["content"], batch["stretch"].to_numpy()
             firsts = np.flatnonzero(np.r_[True, stretch[1:] != stretch[:-1]])
@@ -67,38 +65,9 @@ def _stage_pieces(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             as_one_list = pa.ListArray.from_arrays([0, len(content)], content)
             target.write(pc.binary_join(as_one_list, pa.scalar(b"", content.type))[0].as_buffer())
             yield (
-                batch.drop_columns(["stretch", "content"])
+                batch.select(["key", "position"])
                 .take(firsts)
-                .append_column("staged_path", pa.repeat(path, len(firsts)))
+                .append_column("source", pa.repeat(name, len(firsts)))
                 .append_column("start", pa.array(starts))
                 .append_column("length", pa.array(lengths))
             )
-
-
-def _assemble_files(root: str, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root_path = locations.resolve(root)
-    _, staging_path = locations.resolve(staging)
-    rows = (row for batch in batches for row in batch.to_pylist())
-    written = 0
-    for key, pieces in itertools.groupby(rows, operator.itemgetter("key")):
-        first = next(pieces)
-        line_end = b"\r\n" if first.get("crlf") else b"\n"
-        with locations.complete_file(system, locations.below(root_path, key), staging_path) as target:
-            pending_end = b""
-            for text in _texts(system, first.get("header"), itertools.chain([first], pieces)):
-                target.write(pending_end + text.replace(b"\n", line_end))
-                pending_end = line_end
-            if first.get("final_newline", True):
-                target.write(pending_end)
-        written += 1
-    yield pa.record_batch({"files": [written]})
-
-
-def _texts(system: fs.FileSystem, header: str | None, pieces: Iterable[dict]) -> Iterator[bytes]:
-    """The header and the pieces of a file, each without its last line end."""
-    if header:
-        yield header.encode()
-    for piece in pieces:
-        if piece["staged_path"] is not None:
-            with system.open_input_file(piece["staged_path"]) as source:
-                yield source.read_at(piece["length"] - 1, piece["start"])

@@ -41,7 +41,7 @@ class Archive:
             )
         )
         size = "coalesce(text_bytes + (line_count - IF(final_newline, 0, 1)) * IF(crlf, 2, 1), 0) AS size_bytes"
-        files = self.files.join(contents.hint("shuffle_hash"), "file_id", "left")
+        files = self.files.join(contents, "file_id", "left")
         files, totals = materialize_measured(
             classify(files.selectExpr(*self.files.columns, "first_line", "stripes", size)),
             file_count="count(*)",
@@ -51,10 +51,11 @@ class Archive:
 
     def extract(self, root: str) -> None:
         """Write the files byte for byte under their keys below ``root``."""
-        lines = self.lines.selectExpr("file_id", f"{_BLOCK} AS block", "line_no AS position", "line_text AS line")
-        files = self.files.select("file_id", "key", "crlf", "final_newline")
-        wanted = lines.join(files, "file_id", "left_semi")
-        write_files(wanted.repartition("file_id", "block"), root, files, on="file_id")
+        lines = self.lines.join(self.files, "file_id").selectExpr(
+            "key", f"{_BLOCK} AS block", "line_no AS position", "IF(crlf, concat(line_text, '\\r'), line_text) AS line"
+        )
+        files = self.files.selectExpr("key", "IF(final_newline, 0, IF(crlf, 2, 1)) AS cut_bytes")
+        write_files(lines.repartition("key", "block"), root, files)
 
 
 @dataclasses.dataclass(frozen=True)

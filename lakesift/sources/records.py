@@ -89,8 +89,8 @@ class JsonReader(RecordReader):
     def __init__(self, wanted: Wanted):
         self._keys = unique(*(path[0] for path, _ in wanted))
         self.values = [
-            _json_value(f"members._{self._keys.index(key)}", json_text.member("outline", literal(key)), inner, data_type)
-            for (key, *inner), data_type in wanted
+            _json_value(f"members._{self._keys.index(key)}", json_text.member("outline", literal(key)), rest, as_type)
+            for (key, *rest), as_type in wanted
         ]
 
     def parse(self, records: DataFrame) -> DataFrame:

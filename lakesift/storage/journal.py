@@ -29,8 +29,10 @@ class Journal:
 
     def status(self, step: str) -> str:
         """``finished``, ``staged`` (complete but not yet visible), ``failed`` or ``new``."""
-        recorded = (status for status in ("finished", "staged", "failed") if locations.exists(self._entry(status, step)))
-        return next(recorded, "new")
+        for status in ("finished", "staged", "failed"):
+            if locations.exists(self._entry(status, step)):
+                return status
+        return "new"
 
     def publish(self, step: str, writers: Mapping[str, Writer]) -> bool:
         """Run a step unless it is already complete, and tell whether it ran.
@@ -73,8 +75,8 @@ class Journal:
         system, staged_path = locations.resolve(staged)
         _, target_path = locations.resolve(target)
         system.create_dir(target_path)
-        for name in locations.visible_names(staged):
-            system.move(f"{staged_path}/{name}", f"{target_path}/{name}")
+        names = locations.visible_names(staged)
+        for_each(self._spark, lambda name: system.move(f"{staged_path}/{name}", f"{target_path}/{name}"), names)
 
     def _entry(self, *names: str) -> str:
         return locations.child(self._location, *names)

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -111,20 +110,11 @@ def read_text(location: str) -> str:
 def write_text(location: str, text: str) -> None:
     """Write a small file that appears complete or not at all."""
     system, path = resolve(location)
-    with complete_file(system, path, posixpath.dirname(path)) as target:
-        target.write(text.encode())
-
-
-@contextmanager
-def complete_file(system: fs.FileSystem, path: str, staging_path: str) -> Iterator[pa.NativeFile]:
-    """An output stream whose file gets its name only once it is complete.
-
-    Each attempt writes a draft of its own, so retried and speculative tasks cannot mix their bytes.
-    """
-    system.create_dir(posixpath.dirname(path))
-    draft = f"{staging_path}/.{uuid.uuid4().hex}"
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as target:
-        yield target
+        target.write(text.encode())
     system.move(draft, path)
 
 

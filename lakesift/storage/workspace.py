@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lakesift.functions.sql import named
 from lakesift.storage import locations
 
-_BYTES_PER_TASK = 128 << 20
+BYTES_PER_TASK = 128 << 20
 _FILES_PER_TASK = 2000
 
 
@@ -47,7 +47,7 @@ def task_count(spark: SparkSession, file_count: int = 0, byte_count: int = 0) ->
     return max(
         spark.sparkContext.defaultParallelism,
         math.ceil(file_count / _FILES_PER_TASK),
-        math.ceil(byte_count / _BYTES_PER_TASK),
+        math.ceil(byte_count / BYTES_PER_TASK),
     )
 
 

@@ -14,7 +14,7 @@ from lakesift.sources.records import malformed
 from lakesift.storage import locations
 from lakesift.storage.journal import Journal
 from lakesift.storage.workspace import materialize
-from lakesift.streaming.runner import Pace, start, watch_folder
+from lakesift.streaming.runner import Pace, large_state_defaults, start, watch_folder
 
 
 def convert_arrivals(
@@ -51,7 +51,8 @@ def convert_new_records(
     Spark's state store keeps a SHA-256 digest per distinct line. Repeats are first dropped within each block,
     so a line that is sent millions of times does not flood one partition of the state.
     """
-    arrivals = watch_folder(spark, landing, "", state, pace).where(is_routed_to(dataset)).classified().where(dataset.has_layout)
+    arrivals = watch_folder(spark, landing, "", state, pace).where(is_routed_to(dataset))
+    arrivals = arrivals.classified().where(dataset.has_layout)
     unseen = (
         arrivals.read(arrivals.blocks())
         .selectExpr("key", f"explode(array_distinct({BLOCK_LINES})) AS line")
@@ -71,4 +72,5 @@ def convert_new_records(
         }
         journal.publish(name, writers)
 
-    return start(unseen, state, convert, pace)
+    with large_state_defaults(spark):
+        return start(unseen, state, convert, pace)

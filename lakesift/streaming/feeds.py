@@ -50,8 +50,8 @@ class LiveReports:
         versions = self._seen.read(touched).groupBy("tamainid").agg(*named(versions="count(*)"))
 
         def newest(candidates: DataFrame) -> DataFrame:
-            winners = latest_per_key(candidates.drop("versions"), ["tamainid"], first_received_at="min(first_received_at)")
-            return winners.join(versions, "tamainid")
+            winners = latest_per_key(candidates, ["tamainid"], first_received_at="min(first_received_at)")
+            return winners.drop("versions").join(versions, "tamainid")
 
         self.reports.merge(rows.selectExpr("*", "received_at AS first_received_at"), newest)
 

@@ -1,7 +1,8 @@
 """Sources and start-up that the streaming jobs share."""
 
+import contextlib
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -15,7 +16,13 @@ from lakesift.storage import locations
 from lakesift.storage.workspace import task_count
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never evicted must not live on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -32,25 +39,30 @@ def watch_folder(spark: SparkSession, root: str, subfolder: str, state: str, pac
     A file must appear complete. Spark's file stream passes over names that start with ``_`` or ``.``; such files
     are queued under ``state`` whenever the stream starts, so it ends with the same files as a batch job.
     """
-    root, session = locations.qualified(spark, root), _stream_session(spark)
+    root = locations.qualified(spark, root)
+    # Spark looks up the files of a batch with one task each, unless the source's session says otherwise.
+    listing_session = spark.newSession()
+    listing_session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+    arrivals = _read_stream(listing_session, "binaryFile", locations.child(root, subfolder), _BINARY_FILE, pace)
     path = f"regexp_replace(path, {literal('^[^/]*+(?://[^/]*+)?+')}, '')"
-    visible = _read_stream(session, "binaryFile", locations.child(root, subfolder), _BINARY_FILE, pace).selectExpr(
+    visible = arrivals.selectExpr(
         f"substr({path}, {len(locations.path_of(root)) + 2}) AS key",
         "length AS size_bytes",
         "unix_millis(modificationTime) AS modified_ms",
-    )
+    ).where(f"NOT {IS_HIDDEN}")
+
     queue = locations.child(locations.qualified(spark, state), "hidden_files")
-    queued = _read_stream(session, "parquet", queue, visible.schema, pace)
+    queued = _read_stream(spark, "parquet", queue, visible.schema, pace)
     hidden = list_tree(spark, root, subfolder).files.where(f"size_bytes > 0 AND {IS_HIDDEN}")
     if not hidden.isEmpty():
         known = spark.read.schema(visible.schema).parquet(locations.escape_glob(queue))
         hidden.join(known, "key", "left_anti").write.mode("append").parquet(queue)
-    return FolderFiles(visible.where(f"NOT {IS_HIDDEN}").union(queued), root, task_count(spark, pace.files_per_batch))
+    return FolderFiles(queued.union(visible), root, task_count(spark, pace.files_per_batch))
 
 
 def watch_feed(spark: SparkSession, folder: str, schema: T.StructType, pace: Pace) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    return _read_stream(_stream_session(spark), "parquet", locations.qualified(spark, folder), schema, pace)
+    return _read_stream(spark, "parquet", locations.qualified(spark, folder), schema, pace)
 
 
 def start(stream: DataFrame, state: str, handle_batch: Callable[[DataFrame, str], None], pace: Pace) -> StreamingQuery:
@@ -64,26 +76,23 @@ def start(stream: DataFrame, state: str, handle_batch: Callable[[DataFrame, str]
     )
 
 
+@contextlib.contextmanager
+def large_state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for a stream that starts within the block."""
+    defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": task_count(spark)}
+    unset = defaults.keys() - spark.conf.getAll.keys()
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _read_stream(session: SparkSession, source: str, folder: str, schema: T.StructType | str, pace: Pace) -> DataFrame:
     """No file is too old: one that is moved into the folder keeps its modification time."""
     locations.make_folder(folder)
     reader = session.readStream.format(source).schema(schema)
     reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
     return reader.load(locations.escape_glob(folder))
-
-
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings over defaults that suit these streams. The caller's stays as it is."""
-    session = spark.newSession()
-    defaults = {
-        # Spark looks up the files of each batch with one task per file unless this is set.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
-        # State that is never evicted must not live on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": task_count(spark),
-    }
-    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    for name, value in (defaults | inherited).items():
-        session.conf.set(name, value)
-    return session

@@ -101,7 +101,7 @@ def _lake_files() -> list[tuple]:
         '{"big": 123456789012345678901, "p": {"X": 1}, "s": "a\\r\\nb", "tags": [], "ok": null}',
         '{"id": 3',
     ]
-    complaint_lines = ['1,t,s,"one', "", complaints, '""two""",ok', "", complaints, 'x,,"",a"b', 'c",', "2,t", '3,"open']
+    spanning = ['1,t,s,"one', "", complaints, '""two""",ok', "", complaints, 'x,,"",a"b', 'c",', "2,t", '3,"open']
     live = {
         "top.csv": ["a,b", "1,x"],
         "rain_gauges/": [],
@@ -111,7 +111,7 @@ def _lake_files() -> list[tuple]:
         "rain_gauges/lines.json": ['{"gaugeid": 5, "rain": "0.5"}'],
         "rain_gauges/old/hourly": [gauges, "8,t,8,8,8,x"],
         "rain_gauges/k=v/hourly": [gauges, "7,t,7,7,7,x"],
-        "road_complaints/a": ["", complaints, *complaint_lines],
+        "road_complaints/a": ["", complaints, *spanning],
         "nested/a": nested,
         "deep/a": [deep % "1", deep % '"x"'],
         "hollow/a": ['{"a": {}}'],
@@ -192,8 +192,8 @@ def _crashes() -> list[dict]:
 
 
 def _stored_jobs() -> list[tuple]:
-    gauge_entries = [("gaugeid", "long", "id", "short"), ("rain", "long", "a,b", "double"), ("Tips", "long", "t", "int")]
-    nested_entries = [
+    of_gauges = [("gaugeid", "long", "id", "short"), ("rain", "long", "a,b", "double"), ("Tips", "long", "t", "int")]
+    of_nested = [
         ("p.x.`k.k`", "long", "`p.k`", "long"),
         ("p", "struct", "whole", "string"),
         ("mix.in", "int", "inner", "int"),
@@ -201,8 +201,8 @@ def _stored_jobs() -> list[tuple]:
         ("s", "string", "s", "string"),
     ]
     return [
-        ("gauges/../x", "data/input/rain_gauges", gauge_entries),
-        ("nested", "data/input/nested", nested_entries),
+        ("gauges/../x", "data/input/rain_gauges", of_gauges),
+        ("nested", "data/input/nested", of_nested),
         ("one column", "data/input/names", [("t", "long", "t", "string")]),
         ("twice", "data/input/names", [("t", "long", "`A`", "string"), ("ü", "long", "a", "long")]),
         ("bad type", "data/input/case", [("siteId", "int", "a", "Int"), ("siteid", "string", "b", "string")]),
@@ -214,7 +214,7 @@ def _stored_jobs() -> list[tuple]:
 def _write_files(folder: Path, name: str, columns: list, files: list[tuple]) -> None:
     listed = [(number, key, *times, number % 2 == 0, number % 3 > 0) for number, (key, times, _) in enumerate(files)]
     _write(folder, f"{name}_files", [("file_id", pa.int64()), *columns, *_LINE_ENDS], listed)
-    lines = [(number, 700 * place - 900, text) for number, file in enumerate(files) for place, text in enumerate(file[2])]
+    lines = [(number, 700 * at - 900, text) for number, file in enumerate(files) for at, text in enumerate(file[2])]
     lines.append((999, 1, "a line of no file"))
     line_columns = [("file_id", pa.int64()), ("line_no", pa.int64()), ("line_text", pa.string())]
     _write(folder, f"{name}_lines", line_columns, lines[::-1])

@@ -16,6 +16,10 @@ from lakesift.sources.folder import open_folder
 from tests.helpers import plan_of, read_tree, rows, write_tree
 
 
+def changed_tables(crawl):
+    return rows(crawl.tables.where("status != 'kept'"), "table_name", "status")
+
+
 def test_each_table_covers_only_its_own_files(spark, database, root, capsys):
     files = {
         "mixed/a {1,2} [x]^.csv": "P,hourly\r\n1,2\r\nP,hourly\r\n3\r\n",
@@ -71,17 +75,17 @@ def test_a_table_is_updated_deprecated_and_restored_under_one_name(spark, databa
     changes = column_changes(before, database.tables()).where("change != 'unchanged'")
     assert rows(changes, "table_name", "column_name", "old_type", "new_type") == [("rain", "rain", "long", "double")]
     assert rows(spark.table(database.qualify("rain"))) == [(0.0, 1), (0.01, 2)]
-    untouched = before.select("table_name", "updated_at").intersect(database.tables().select("table_name", "updated_at"))
-    assert rows(untouched, "table_name", "updated_at IS NOT NULL") == [("steady", True)]
+    untouched = before.join(database.tables(), ["table_name", "updated_at"], "left_semi")
+    assert rows(untouched, "table_name") == [("steady",)]
 
     for name in "ab":
         (root / "north/rain" / name).unlink()
-    assert rows(crawler.crawl(root).tables.where("status != 'kept'"), "table_name", "status") == [("rain", "deprecated")]
+    assert changed_tables(crawler.crawl(root)) == [("rain", "deprecated")]
     assert rows(describe_tables(database).where("deprecated"), "table_name", "record_count") == [("rain", 2)]
     assert read_table(database, "rain").isEmpty()
 
     write_tree(root, {"north/rain/c": "Rain,Tips\n7,7\n"})
-    assert rows(crawler.crawl(root).tables.where("status != 'kept'"), "table_name", "status") == [("rain", "restored")]
+    assert changed_tables(crawler.crawl(root)) == [("rain", "restored")]
     assert rows(read_table(database, "rain")) == [(7, 7)]
 
 

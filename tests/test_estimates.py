@@ -85,7 +85,8 @@ def test_renames_are_found_by_name_or_by_values_and_place(spark, root):
 
 
 def test_renames_point_to_the_stored_entries_that_need_repair(spark, sample_tables):
-    assert rows(mapping.match_renamed_columns(spark, sample_tables), "old_column", "new_column", "entries_to_repair") == [
+    renames = mapping.match_renamed_columns(spark, sample_tables)
+    assert rows(renames, "old_column", "new_column", "entries_to_repair") == [
         ("counterid", "counter_no", ["traffic_export:1", "traffic_export:2"]),
         ("lorries", "heavy", ["traffic_export:5"]),
         ("meanspeed", "avgspeed", ["traffic_export:6"]),

@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakesift.queries.inputs import lake
+from lakesift.sinks.assembly import assemble_files
 from lakesift.sinks.csv import read_csv, write_csv
 from lakesift.sinks.files import write_files
+from lakesift.sources.archive import Archive
 from lakesift.sources.folder import list_folder, open_folder
 from lakesift.sources.listing import list_tree
 from lakesift.sources.multiline import MultilineFiles
@@ -89,18 +91,31 @@ def test_an_archive_and_its_extracted_files_read_alike(spark, root, awkward_tabl
 
 def test_a_file_is_put_together_from_the_blocks_of_many_tasks(spark, root):
     lines = spark.range(1000).selectExpr("'a/big' AS key", "id DIV 50 AS block", "id AS position", "string(id) AS line")
-    files = small_frame(
-        spark,
-        [("a/big", "n", True, False), ("only header", "n", False, True), ("nothing", None, False, True)],
-        "key string, header string, crlf boolean, final_newline boolean",
-    )
+    listed = [("a/big", "n", 1), ("only header", "n", 0), ("nothing", None, 0)]
+    files = small_frame(spark, listed, "key string, header string, cut_bytes int")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         for _ in range(2):
             write_files(lines.repartition(5, "block"), root, files)
-    big = "\r\n".join(["n", *map(str, range(1000))])
+    big = "\n".join(["n", *map(str, range(1000))])
     assert read_tree(root) == {"a/big": big, "only header": "n\n", "nothing": ""}
 
 
+def test_extracted_files_have_the_line_ends_that_the_archive_records(spark, root):
+    listed = [(1, "lf", False, True), (2, "crlf", True, True), (3, "open lf", False, False), (4, "open", True, False)]
+    files = small_frame(spark, listed, "file_id long, key string, crlf boolean, final_newline boolean")
+    lines = files.selectExpr("file_id", "stack(3, 9000L, 'é', 1L, 'a', 5L, '') AS (line_no, line_text)")
+    Archive(files, lines).extract(root)
+    assert read_tree(root) == {"lf": "a\n\né\n", "crlf": "a\r\n\r\né\r\n", "open lf": "a\n\né", "open": "a\r\n\r\né"}
+
+
+def test_a_large_file_is_filled_in_by_many_tasks(spark, root, tmp_path):
+    text = "".join(f"{number:04d}" for number in range(500))
+    source = write_tree(tmp_path / "source", {"text": text})
+    backwards = spark.range(1900, -1, -100, 1).selectExpr("'big' key", "'text' source", "id start", "100L length")
+    assemble_files(backwards, source, str(root), bytes_per_task=250)
+    assert read_tree(root) == {"big": "".join(text[start : start + 100] for start in range(1900, -1, -100))}
+
+
 def test_a_key_cannot_lead_out_of_the_root(spark, root):
     lines = spark.range(1).selectExpr("'../escaped' AS key", "0 AS block", "0 AS position", "'x' AS line")
     with pytest.raises(PySparkException, match="not a path below the root"):

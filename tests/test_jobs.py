@@ -156,7 +156,8 @@ def test_converting_a_tree_sets_malformed_records_aside_with_their_file(database
 def test_a_large_table_is_converted_into_many_files(spark, root, tmp_path):
     files = open_folder(spark, write_tree(root, {"a": "n,m\n" + "1,2\n" * 500}), block_bytes=100)
     entry = ("1 AS entry_no", "array('m') AS path", "'x' AS column_name", "'double' AS target_type")
-    convert_by_entries(files, files.files.selectExpr("'t' AS target", "table_id", *entry), tmp_path / "out", part_bytes=500)
+    entries = files.files.selectExpr("'t' AS target", "table_id", *entry)
+    convert_by_entries(files, entries, tmp_path / "out", part_bytes=500)
     assert len(read_tree(tmp_path / "out/converted/t")) == 5
     assert csv_records(tmp_path / "out/converted/t") == [{"x": "2.0"}] * 500
 
@@ -183,9 +184,9 @@ def test_the_command_line_crawls_and_converts(database, root, tmp_path, capsys):
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     write_tree(root, {"rain/a": "Gauge,Rain\n1,0.5\n2\n"})
-    write_tree(tmp_path, {"mapping.json": json.dumps([["rain", "double", "inches", "double"]])})
+    write_tree(tmp_path, {"map.json": json.dumps([["rain", "double", "inches", "double"]])})
     (crawled,) = run("crawl", root, database.name, "--prefix", "raw_")
     assert (crawled["table_name"], crawled["status"]) == ("raw_rain", "created")
-    (report,) = run("convert", "job", database.name, "raw_rain", tmp_path / "out", "--mapping", tmp_path / "mapping.json")
+    (report,) = run("convert", "job", database.name, "raw_rain", tmp_path / "out", "--mapping", tmp_path / "map.json")
     assert (report["rows_written"], report["records_left_out"]) == (1, 1)
     assert csv_records(tmp_path / "out") == [{"inches": "0.5"}]

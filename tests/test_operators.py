@@ -49,9 +49,8 @@ def test_similar_sets_match_a_comparison_of_all_pairs(spark, rare_holders):
         for one, other in itertools.permutations(range(len(sets)), 2)
         if sets[one] and 10 * len(sets[one] & sets[other]) >= 7 * len(sets[one] | sets[other])
     ]
-    members = small_frame(
-        spark, [(str(number), list(items)) for number, items in enumerate(sets)], "member_id string, items array<string>"
-    )
+    listed = [(str(number), list(items)) for number, items in enumerate(sets)]
+    members = small_frame(spark, listed, "member_id string, items array<string>")
 
     found = sorted(group_similar_sets(members, 70, rare_holders).collect(), key=lambda row: int(row.member_id))
 

@@ -52,8 +52,8 @@ def test_merging_the_same_deliveries_again_changes_nothing(spark, awkward_tables
     merged = stored.reports.read()
     stored.merge(files, "at", "june")
 
-    delivered = merged.where("tamainid IN (1, 3, 8)")
-    assert rows(delivered, "tamainid", "action", "zone") == [(1, "updated", None), (3, "kept", None), (8, "inserted", "last")]
+    delivered = merged.where("tamainid IN (1, 3, 8)").select("tamainid", "action", "zone")
+    assert rows(delivered) == [(1, "updated", None), (3, "kept", None), (8, "inserted", "last")]
     assert_same_rows(stored.reports.read().select(*merged.columns).collect(), merged.collect())
     assert rows(spark.read.parquet(stored.set_aside), "reason", "line") == [("no_id", "{}"), ("not_json_object", "{")]
 

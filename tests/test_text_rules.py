@@ -140,7 +140,7 @@ def test_json_validity_matches_python_on_corrupted_lines(spark):
 
 def test_members_are_compact_json_text_with_unescaped_characters(spark):
     values = [["é", "🚧🚧", "\\uD83D", None], {"b": 1, "a": [True]}, 2.0, 10**30]
-    lines = [json.dumps({"k": value, "K": "other"}, ensure_ascii=escape) for value in values for escape in (True, False)]
+    lines = [json.dumps({"k": value, "K": 0}, ensure_ascii=escape) for value in values for escape in (True, False)]
     expected = [json.dumps(value, ensure_ascii=False, separators=(",", ":")) for value in values for _ in range(2)]
     assert evaluate(spark, f"{json_text.parse_object('text', ['K', 'k'])}._1", lines) == expected
 
