@@ -43,6 +43,11 @@ class Entry(NamedTuple):
     def data_type(self) -> T.DataType:
         return SCALAR_TYPES[self.target_type]
 
+    def fitting(self, source: str, converted: str) -> str:
+        """The ``converted`` expression, made to fail where the value of ``source`` would be lost."""
+        problem = f"concat({literal(f'{self.source} does not fit {self.target_type}: ')}, string({source}))"
+        return f"coalesce({converted}, IF({source} IS NULL, NULL, raise_error({problem})))"
+
 
 class Mapping:
     """An ordered list of ``(source, source type, target, target type)``. Unlisted fields are dropped."""
@@ -105,11 +110,8 @@ def apply_mapping(
     for entry in mapping:
         source, source_type = _resolve(frame.schema, entry, strict)
         value = convert(source, source_type, entry.data_type)
-        losses[entry.column_name] = lost = f"({source} IS NOT NULL AND {value} IS NULL)"
-        if strict:
-            problem = literal(f"{entry.source} does not fit {entry.target_type}: ")
-            value = f"IF({lost}, raise_error(concat({problem}, string({source}))), {value})"
-        values.append(value)
+        losses[entry.column_name] = f"{source} IS NOT NULL AND {value} IS NULL"
+        values.append(entry.fitting(source, value) if strict else value)
     report = [f"{names_where(losses)} AS {identifier(lost_column)}"] if lost_column else []
     return frame.selectExpr(*mapping.columns(values), *report)
 

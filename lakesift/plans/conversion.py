@@ -10,11 +10,13 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import types as T
 
 from lakesift.catalog.crawler import declare_table
 from lakesift.catalog.database import Database
 from lakesift.catalog.scan import table_records
 from lakesift.datasets import DATASETS, Dataset
+from lakesift.functions.casts import from_text
 from lakesift.operators.mapping import Mapping
 from lakesift.sinks.csv import write_csv
 from lakesift.sources.folder import FolderFiles
@@ -47,14 +49,33 @@ def map_records(
     return well_formed(reader.parse(records), counts).selectExpr(*keep, *mapping.columns(reader.values))
 
 
+def map_records_strictly(
+    records: DataFrame, header: str, mapping: Iterable[Sequence[str]], counts: Observation | None = None
+) -> DataFrame:
+    """Like :func:`map_records`, but a malformed record or a value that does not fit fails the job."""
+    mapping = Mapping(mapping)
+    reader = reader_for(header, [(entry.source_path, T.StringType()) for entry in mapping])
+    values = [
+        entry.fitting(f"nullif({text}, '')", from_text(text, entry.data_type))
+        for entry, text in zip(mapping, reader.values)
+    ]
+    failure = "IF(defect IS NULL, defect, raise_error(concat(defect, ': ', line))) AS defect"
+    checked = reader.parse(records).selectExpr("* EXCEPT (defect)", failure)
+    return well_formed(checked, counts).selectExpr(*mapping.columns(values))
+
+
 def convert_table(
-    job_name: str, database: Database, table: str, output: str, mapping: Iterable[Sequence[str]]
+    job_name: str, database: Database, table: str, output: str, mapping: Iterable[Sequence[str]], strict: bool = False
 ) -> ConversionReport:
-    """Append the mapped records of a table to a CSV folder. Any failure is raised, and nothing is retried."""
+    """Append the mapped records of a table to a CSV folder. Any failure is raised, and nothing is retried.
+
+    With ``strict`` the job fails, and writes nothing, instead of leaving out a record or losing a value.
+    """
     definition = database.lookup(table)
     counts = Observation()
     records = table_records(database.spark, definition)
-    write_csv(map_records(records, definition.header, mapping, counts=counts), output)
+    to_rows = map_records_strictly if strict else map_records
+    write_csv(to_rows(records, definition.header, mapping, counts=counts), output)
     read, left_out = counts.get["records"], counts.get["left_out"]
     report = ConversionReport(job_name, definition.file_count, definition.other_files, read - left_out, left_out)
     log.info("%s", report)

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.datasets import DATASETS, Dataset
-from lakesift.functions.csv_text import join_fields, split_fields
+from lakesift.functions.csv_text import split_fields
 from lakesift.functions.sql import literal, named, with_computed
 from lakesift.plans.outputs import output_field, written_files
 from lakesift.plans.routing import is_delivery_of
+from lakesift.sinks.csv import csv_record
 from lakesift.sinks.files import write_files
 from lakesift.sources.fileset import FileSet
 from lakesift.sources.folder import list_folder
@@ -28,9 +29,8 @@ def convert_file_by_file(files: FileSet, output: str, datasets: Sequence[Dataset
         reader = reader_for(dataset.header, dataset.mapping.sources)
         inputs = files.where(is_delivery_of(dataset))
         key = f"concat({literal(dataset.name + '/')}, key, '{_SUFFIX}') AS key"
-        line = join_fields("array(" + ", ".join(f"string({value})" for value in reader.values) + ")")
         rows = well_formed(reader.parse(inputs.records("key")))
-        lines.append(rows.selectExpr(key, "block", "position", f"{line} AS line"))
+        lines.append(rows.selectExpr(key, "block", "position", f"{csv_record(reader.values)} AS line"))
         targets.append(inputs.files.selectExpr(key, f"{literal(dataset.mapping.header)} AS header"))
     write_files(functools.reduce(DataFrame.union, lines), output, functools.reduce(DataFrame.union, targets))
 

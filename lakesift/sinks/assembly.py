@@ -30,7 +30,7 @@ def assemble_files(pieces: DataFrame, source_root: str, root: str, bytes_per_tas
 
     The pieces of a key must follow each other in order within one partition. A null ``source`` adds nothing.
     """
-    with locations.staging_folder(root) as staging:
+    with locations.temporary_folder(root) as staging:
         begin = functools.partial(_begin_files, source_root, root, staging, bytes_per_task)
         left_over, measured = materialize_measured(
             pieces.select("key", "source", "start", "length").mapInArrow(begin, from_arrow_schema(_LEFT_OVER)),

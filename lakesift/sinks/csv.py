@@ -1,11 +1,13 @@
 """The CSV dialect of all outputs: UTF-8, LF, a header in each file, quotes doubled and nothing trimmed."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakesift.functions.casts import NESTED_TYPES
+from lakesift.functions.sql import literals
 from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
 
@@ -33,6 +35,12 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=len(rows.columns) == 1).mode("append").csv(folder)
 
 
+def csv_record(values: Sequence[str]) -> str:
+    """The expression that renders two or more typed values as :func:`write_csv` would, without a line end."""
+    options = literals(part for option in _DIALECT.items() for part in option)
+    return f"to_csv(struct({', '.join(values)}), map({options}))"
+
+
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType, keep_empty_strings: bool = False) -> DataFrame:
     """Read back a folder of one schema. A file with another header is an error rather than misread.
 

@@ -40,7 +40,7 @@ def write_files(lines: DataFrame, root: str, files: DataFrame | None = None) ->
     )
     piece_schema = T.StructType(encoded.schema.fields[:2]).add("source", "string")
     piece_schema = piece_schema.add("start", "long").add("length", "long")
-    with locations.staging_folder(root) as staging:
+    with locations.temporary_folder(root) as staging:
         pieces = encoded.mapInArrow(functools.partial(_stage_pieces, staging), piece_schema)
         if files is not None:
             pieces = pieces.unionByName(files.drop("header"), allowMissingColumns=True)

@@ -12,7 +12,7 @@ from lakesift.sources.listing import Listing, list_tree
 from lakesift.storage import locations
 from lakesift.storage.workspace import materialize, task_count
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BLOCK_LINES = "split(text, '\\n', -1)"
 
 

@@ -119,9 +119,9 @@ def write_text(location: str, text: str) -> None:
 
 
 @contextmanager
-def staging_folder(root: str) -> Iterator[str]:
-    """A new folder below ``root`` that listings skip. It is removed when the block ends."""
-    location = child(root, STAGING_PREFIX + uuid.uuid4().hex)
+def temporary_folder(parent: str, prefix: str = STAGING_PREFIX) -> Iterator[str]:
+    """A new folder below ``parent`` that is removed when the block ends. Listings skip the default prefix."""
+    location = child(parent, prefix + uuid.uuid4().hex)
     system, path = resolve(location)
     system.create_dir(path)
     try:

@@ -1,12 +1,13 @@
 """Scratch space in the cluster's shared checkpoint folder."""
 
 import atexit
+import contextlib
 import functools
 import math
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,10 +20,24 @@ from lakesift.storage import locations
 BYTES_PER_TASK = 128 << 20
 _FILES_PER_TASK = 2000
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """An unused location that every executor can reach. It lasts until the application ends."""
-    return locations.child(_application_folder(_shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
+    folder = _short_lived_folder.get() or _application_folder(_shared_folder(spark))
+    return locations.child(folder, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch space that this thread takes within the block when it ends, as each batch of a stream must."""
+    with locations.temporary_folder(_application_folder(_shared_folder(spark)), "batch-") as folder:
+        earlier = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(earlier)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -71,13 +86,6 @@ def _shared_folder(spark: SparkSession) -> str:
 @functools.cache
 def _application_folder(shared_folder: str) -> str:
     """This run's own subfolder, made on first use and removed at exit."""
-    location = locations.child(shared_folder, f"lakesift-{uuid.uuid4().hex}")
-    system, path = locations.resolve(location)
-    system.create_dir(path)
-
-    @atexit.register
-    def remove_own_folder() -> None:
-        with suppress(OSError):
-            system.delete_dir(path)
-
-    return location
+    until_exit = contextlib.ExitStack()
+    atexit.register(until_exit.close)
+    return until_exit.enter_context(locations.temporary_folder(shared_folder, "lakesift-"))

@@ -13,7 +13,7 @@ from lakesift.sources.fileset import IS_HIDDEN
 from lakesift.sources.folder import FolderFiles
 from lakesift.sources.listing import list_tree
 from lakesift.storage import locations
-from lakesift.storage.workspace import task_count
+from lakesift.storage.workspace import short_lived_scratch, task_count
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 # State that is never evicted must not live on the heap.
@@ -27,9 +27,12 @@ _STATE_DEFAULTS = {
 
 @dataclasses.dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. Without an ``interval`` it works through what has arrived and then stops."""
+    """How a stream takes its input. Without an ``interval`` it works through what has arrived and then stops.
 
-    files_per_batch: int = 10_000
+    Spark looks up all files of a batch again for each one with a bracket in its name, so keep batches moderate.
+    """
+
+    files_per_batch: int = 2000
     interval: str | None = None
 
 
@@ -67,9 +70,14 @@ def watch_feed(spark: SparkSession, folder: str, schema: T.StructType, pace: Pac
 
 def start(stream: DataFrame, state: str, handle_batch: Callable[[DataFrame, str], None], pace: Pace) -> StreamingQuery:
     """Hand each micro-batch and its name to a function. A batch that is replayed has the same name and rows."""
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch(stream.sparkSession):
+            handle_batch(rows, f"batch-{number:012d}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: handle_batch(rows, f"batch-{number:012d}"))
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", locations.child(state, "checkpoint"))
         .trigger(**trigger)
         .start()

@@ -132,6 +132,7 @@ def test_partition_folders_become_one_table(spark, database, root):
     Crawler(database, partitioned=True).crawl(write_tree(root, files))
     expected = [(1, 10.0, "2023", "07"), (2, 2.5, "2024", "old town")]
     assert rows(read_table(database, "fines")) == expected
+    assert rows(read_table(database, "fines", partition={"year": "2024"})) == expected[1:]
     assert spark.sql(f"SHOW PARTITIONS {database.qualify('fines')}").count() == 2
     assert rows(spark.table(database.qualify("fines")).where("ward = '07'")) == expected[:1]
 

@@ -1,5 +1,6 @@
 """Listing, reading and writing real files, with blocks so small that every boundary case occurs."""
 
+import csv
 import datetime
 import math
 import random
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from lakesift.queries.inputs import lake
 from lakesift.sinks.assembly import assemble_files
-from lakesift.sinks.csv import read_csv, write_csv
+from lakesift.sinks.csv import csv_record, read_csv, write_csv
 from lakesift.sinks.files import write_files
 from lakesift.sources.archive import Archive
 from lakesift.sources.folder import list_folder, open_folder
@@ -133,6 +134,9 @@ def test_csv_keeps_awkward_values(spark, root):
     assert_same_rows(read_csv(spark, root, frame.schema, keep_empty_strings=True).collect(), written)
     assert sorted(record["a.b"] for record in csv_records(root)) == sorted(text or "" for text in texts)
 
+    rendered = [line for (line,) in frame.selectExpr(csv_record(["`a.b`", "`a.b`"])).collect()]
+    assert list(csv.reader(rendered)) == [[text or ""] * 2 for text in texts]
+
 
 def test_csv_keeps_the_null_rows_of_a_single_column(spark, root):
     frame = small_frame(spark, [(None,), (" ",), ("x",)], "only string")

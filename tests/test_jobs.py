@@ -1,16 +1,18 @@
 """What the batch jobs leave on disk, also when they are stopped and run again. All deliveries are made up."""
 
+import contextlib
 import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from lakesift.catalog.crawler import Crawler
 from lakesift.cli import main
 from lakesift.datasets import DATASETS, INCIDENTS, WEATHER
 from lakesift.plans import reshape
 from lakesift.plans.bulk import convert_by_entries, convert_tree
-from lakesift.plans.conversion import ConversionReport, convert_dataset, convert_once, declare_dataset
+from lakesift.plans.conversion import ConversionReport, convert_dataset, convert_once, convert_table, declare_dataset
 from lakesift.plans.incremental_load import LoadReport, load_new_files
 from lakesift.plans.ingest import ingest
 from lakesift.plans.per_file import convert_file_by_file
@@ -71,6 +73,25 @@ def test_ingest_reports_what_it_left_out_and_refuses_an_existing_root(database,
     with pytest.raises(FileExistsError):
         ingest(database, landing, root)
 
+    assert ingest(database, landing, root / "again").conversions == run.conversions
+    assert database.lookup(WEATHER.table).root.endswith("again")
+
+
+@pytest.mark.parametrize(
+    ("record", "problem"),
+    [
+        (weather_line("a", bar=""), None),
+        (weather_line("a", rain="0.01"), "rain does not fit long: 0.01"),
+        ("cut,short", "too_few_fields: cut,short"),
+    ],
+)
+def test_a_strict_conversion_fails_instead_of_losing_anything(spark, database, root, tmp_path, record, problem):
+    write_tree(root, {f"{WEATHER.folder}/a": weather_file("b") + record})
+    declare_dataset(database, open_folder(spark, root), WEATHER)
+    with pytest.raises(PySparkException, match=problem) if problem else contextlib.nullcontext():
+        convert_table("strict", database, WEATHER.table, str(tmp_path / "out"), WEATHER.mapping, strict=True)
+    assert len(csv_records(tmp_path / "out")) == (0 if problem else 2)
+
 
 @pytest.mark.parametrize("stage", ["writing", "publishing"])
 def test_a_stopped_run_ends_with_each_record_once(spark, database, landing, root, tmp_path, monkeypatch, stage):
