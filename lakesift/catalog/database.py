@@ -79,7 +79,7 @@ class Database:
         schema, keys = definition.schema, partition_columns(definition)
         for key in keys:
             schema.add(key, "string")
-        location = literal(locations.escape_glob(definition.location))
+        location = literal(definition.location)
         clauses = [f"({schema.toDDL()}) USING {definition.classification}", f"OPTIONS ({_pairs(_options(definition))})"]
         if keys:
             # Created elsewhere and then moved, or Spark would list the tree and reject other tables' folders in it.
@@ -141,11 +141,14 @@ def partition_columns(definition: TableDefinition) -> list[str]:
 
 
 def _options(definition: TableDefinition) -> dict[str, str]:
-    """The reader options with which plain Spark SQL reads the table. A file with another header is an error."""
+    """The reader options with which plain Spark SQL reads the table.
+
+    The location is no pattern, whatever brackets it holds, and a file with another header is an error.
+    """
+    options = definition.file_options | {"__globPaths__": "false"}
     if definition.classification == "json":
-        return definition.file_options | {"allowSingleQuotes": "false"}
-    multiline = str(definition.multiline).lower()
-    return definition.file_options | {"header": "true", "escape": '"', "enforceSchema": "false", "multiLine": multiline}
+        return options | {"allowSingleQuotes": "false"}
+    return options | {"header": "true", "escape": '"', "enforceSchema": "false", "multiLine": str(definition.multiline)}
 
 
 def _properties(definition: TableDefinition) -> dict[str, str]:

@@ -10,14 +10,14 @@ import datetime
 from pyspark.sql import DataFrame, Row
 
 from lakesift.functions.sql import matches, named
-from lakesift.sources.fileset import FOLDER, IS_HIDDEN
+from lakesift.sources.fileset import FOLDER, IS_HIDDEN, IS_UNSEEN_BY_SPARK
 from lakesift.storage import locations
 
 NAMED_FILES = 1000
 
-# Spark skips hidden files, cannot address a colon, unpacks by extension and drops a byte order mark.
+# Besides the files it does not see, Spark cannot address a colon, unpacks by extension and drops a byte order mark.
 _MISREAD_NAME = r"(?i):|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_IS_MISREAD = f"{IS_HIDDEN} OR {matches('key', _MISREAD_NAME)} OR startswith(first_line, '\\uFEFF')"
+_IS_MISREAD = f"{IS_UNSEEN_BY_SPARK} OR {matches('key', _MISREAD_NAME)} OR startswith(first_line, '\\uFEFF')"
 
 
 def table_membership(files: DataFrame) -> DataFrame:
@@ -26,13 +26,14 @@ def table_membership(files: DataFrame) -> DataFrame:
         files = files.selectExpr("*", "CAST(array() AS array<string>) AS partition_keys")
     in_folder = "OVER (PARTITION BY folder)"
     tables = (
-        files.groupBy("table_id", "folder", "header", "classification", "partition_keys")
+        files.selectExpr("*", f"{_IS_MISREAD} AS is_misread")
+        .groupBy("table_id", "folder", "header", "classification", "partition_keys")
         .agg(
             *named(
                 file_count="count(*)",
                 readable_files=f"count_if(first_line IS NOT NULL AND NOT {IS_HIDDEN})",
                 newest_ms="max(modified_ms)",
-                has_misread_file=f"bool_or({_IS_MISREAD})",
+                has_misread_file="bool_or(is_misread)",
             )
         )
         .selectExpr(

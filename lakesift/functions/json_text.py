@@ -18,6 +18,7 @@ _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 # Listed one by one: Java matches a class that mixes ranges and single characters several times more slowly.
 _CONTROL = "".join(rf"\x{code:02x}" for code in range(32))
 _STRING = rf'"(?:[^"\\{_CONTROL}]++|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"'
+# Everything up to the next string that is not a key, and then that string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
 # Fractions, whole numbers that surely fit 32 bits, and those that surely need 64. The backslash keeps the first
@@ -26,7 +27,8 @@ _NUMBER_STAND_INS = {r"[0-9]++\.[0-9E-]++": r"\1.5", "1?[0-9]{1,9}": r"\1", "[0-
 
 # A character beyond the basic plane, written out or as an escaped surrogate.
 _SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]|(?<!\\)(?:\\\\)*+\\u[dD][89abAB]"
-_TWICE_ESCAPED_SURROGATE = r"(?<!\\)((?:\\{4})*+)\\(\\uD[89A-F][0-9A-F]{2})"
+# Such a character as a surrogate pair that was escaped twice, after any backslashes that are text.
+_TWICE_ESCAPED_PAIR = r"(?<!\\)((?:\\{4})*+)\\(\\uD[89AB][0-9A-F]{2})\\(\\uD[C-F][0-9A-F]{2})"
 
 
 def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
@@ -115,7 +117,7 @@ def _text_struct(names: Sequence[str]) -> T.StructType:
 def _unescape_surrogates(parsed: str, parsed_type: T.DataType, line: str) -> str:
     """Undo the escaping of emoji and the like that Spark applies when it renders a nested value as text."""
     not_plain_ascii = f"(octet_length({line}) > length({line}) OR contains({line}, '\\\\u'))"
-    repaired = f"regexp_replace(to_json({parsed}), {literal(_TWICE_ESCAPED_SURROGATE)}, '$1$2')"
+    repaired = f"regexp_replace(to_json({parsed}), {literal(_TWICE_ESCAPED_PAIR)}, '$1$2$3')"
     return (
         f"IF({not_plain_ascii} AND {matches(line, _SUPPLEMENTARY)}, "
         f"from_json({repaired}, {literal(parsed_type.simpleString())}), {parsed})"

@@ -30,7 +30,8 @@ def convert_by_entries(files: FileSet, entries: DataFrame, output: str, part_byt
 
     ``entries`` has a row per ``target``, source ``table_id`` and output column: ``entry_no``, the source ``path``
     (JSON keys, or one lower-case CSV name), ``column_name`` and ``target_type``. A target may draw on several
-    tables with the same output columns. It gets one file for about ``part_bytes`` of input.
+    tables with the same output columns. It gets one file for about ``part_bytes`` of input. Give each run its own
+    ``output``: files of an earlier, larger run would stay next to the new ones.
     """
     plans = materialize(_plan(files.files, entries, part_bytes))
     planned = files.with_files(files.files.join(plans.drop("output_header"), "table_id"))

@@ -87,8 +87,8 @@ def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = small_frame(spark, [], schema)
     for _ in _crawl_in_turn(database, data_dir, present_at(START_OF_2024), LIVE):
         if entry := database.tables().where(is_gauge_table).select("table_name").first():
-            records = table_records(spark, database.lookup(entry.table_name))
-            rows = materialize(map_records(records, header, flat_mapping(schema)))
+            table = database.lookup(entry.table_name)
+            rows = materialize(map_records(table_records(spark, table), table.header, flat_mapping(schema)))
     return rows
 
 

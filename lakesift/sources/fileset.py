@@ -15,6 +15,9 @@ FOLDER = f"left(key, length(key) - length({FILE_NAME}) - 1)"
 IS_RECORD = is_record("line", "header")
 # Markers, checksums and unfinished output, which Spark's own readers skip.
 IS_HIDDEN = matches("key", r"(?:^|/)[._]|\._COPYING_(?:/|\z)")
+# A JVM that was started without a UTF-8 locale also overlooks local files whose names are not ASCII.
+IS_UNSEEN_BY_SPARK = f"""({IS_HIDDEN} OR (octet_length(key) > length(key)
+    AND reflect('java.lang.System', 'getProperty', 'sun.jnu.encoding') != 'UTF-8'))"""
 # A first line that opens a JSON or markup document cannot be the header of a delimited file.
 OPENS_DOCUMENT = matches("first_line", r"^ *+[{\[<]")
 

@@ -46,14 +46,15 @@ class LiveReports:
 
     def _merge(self, rows: DataFrame) -> None:
         """Record ids are rows of their own table, so a report may have any number of versions."""
-        touched = self._seen.merge(rows.select("tamainid", "record_id", "bucket"), DataFrame.distinct)
+        touched = self.reports.partitions_of(rows)
+        self._seen.merge(rows.select("tamainid", "record_id", "bucket"), DataFrame.distinct, touched)
         versions = self._seen.read(touched).groupBy("tamainid").agg(*named(versions="count(*)"))
 
         def newest(candidates: DataFrame) -> DataFrame:
             winners = latest_per_key(candidates, ["tamainid"], first_received_at="min(first_received_at)")
             return winners.drop("versions").join(versions, "tamainid")
 
-        self.reports.merge(rows.selectExpr("*", "received_at AS first_received_at"), newest)
+        self.reports.merge(rows.selectExpr("*", "received_at AS first_received_at"), newest, touched)
 
 
 class LiveWeatherHours:
@@ -78,16 +79,18 @@ class LiveWeatherHours:
         """Merge one batch of feed rows and summarise the months that it touches again."""
         rows = with_reading_time(batch).where(IS_PLACEABLE)
         rows = rows.selectExpr("*", READING_MONTH, f"IF({self._is_late}, record_id, NULL) AS late_id")
+        touched = self._readings.partitions_of(rows)
         late = distinct_records(rows.where("late_id IS NOT NULL"))
         if self._readings.exists():
-            late = late.join(self._readings.read().where("late_id IS NOT NULL"), "late_id", "left_anti")
+            late = late.join(self._readings.read(touched).where("late_id IS NOT NULL"), "late_id", "left_anti")
         self._journal.publish(batch_name, {self.late_records: late.select(*batch.columns).write.parquet})
 
         # Timely versions of a reading compete for one row, while each late record keeps its own.
         key = [*READING_KEY, "late_id"]
-        touched = self._readings.merge(
+        self._readings.merge(
             rows.select(*key, *DELIVERY_ORDER, "tempout", "rain", "hispeed", "reading_month"),
             functools.partial(latest_per_key, key=key),
+            touched,
         )
         timely = "FILTER (WHERE late_id IS NULL)"
         self.hours.replace_partitions(

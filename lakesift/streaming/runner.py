@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakesift.functions.sql import literal
-from lakesift.sources.fileset import IS_HIDDEN
+from lakesift.sources.fileset import IS_UNSEEN_BY_SPARK
 from lakesift.sources.folder import FolderFiles
 from lakesift.sources.listing import list_tree
 from lakesift.storage import locations
@@ -52,11 +52,11 @@ def watch_folder(spark: SparkSession, root: str, subfolder: str, state: str, pac
         f"substr({path}, {len(locations.path_of(root)) + 2}) AS key",
         "length AS size_bytes",
         "unix_millis(modificationTime) AS modified_ms",
-    ).where(f"NOT {IS_HIDDEN}")
+    ).where(f"NOT {IS_UNSEEN_BY_SPARK}")
 
     queue = locations.child(locations.qualified(spark, state), "hidden_files")
     queued = _read_stream(spark, "parquet", queue, visible.schema, pace)
-    hidden = list_tree(spark, root, subfolder).files.where(f"size_bytes > 0 AND {IS_HIDDEN}")
+    hidden = list_tree(spark, root, subfolder).files.where(f"size_bytes > 0 AND {IS_UNSEEN_BY_SPARK}")
     if not hidden.isEmpty():
         known = spark.read.schema(visible.schema).parquet(locations.escape_glob(queue))
         hidden.join(known, "key", "left_anti").write.mode("append").parquet(queue)

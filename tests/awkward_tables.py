@@ -121,6 +121,10 @@ def _lake_files() -> list[tuple]:
         "names/a": ['Ü,"x, ""y""", a.b,`url`,it\'s', "1,2,3,4,5", "1,2,3,4,5", "40000,3000000000,.5,NaN, "],
         "names/b": ["t,T,", "1,2,3"],
         "North [1]/Cams 5%/a": ["p,q"],
+        "at 10:30/a:b": [" ,q", "1,2"],
+        "at 10:30/{x}/a": ["p,q", "1,2"],
+        "_private/.deep/a": ["p,q", "1,2"],
+        "back\\slash ü/a": ["\ufeffp,q", "1,2"],
         "south/cams_5_/_a": ["p,q", "1,2"],
         "parts/y=2024/w=07/a": ["y,n", "1,2", "3"],
         "parts/y=2024/w=a=b c/a": ["y,n", "1,x"],

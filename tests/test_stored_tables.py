@@ -23,7 +23,8 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_other_partitions_stay(spar
         stored.merge(batch, lambda merged: merged.where("IF(id = 5, raise_error('stopped'), true)"))
     assert rows(stored.read()) == [(0, 0), (1, 1), (2, 0), (3, 1)]
 
-    assert stored.merge(batch, lambda merged: merged.distinct()) == ["1"]
+    assert stored.partitions_of(batch) == ["1"]
+    stored.merge(batch, lambda merged: merged.distinct())
     assert rows(stored.read(["1"]), "id") == [(1,), (3,), (5,)]
     assert [stored.partition_folders()[part] == before[part] for part in "01"] == [True, False]
 
