@@ -2,7 +2,6 @@
 
 import dataclasses
 import functools
-import hashlib
 import itertools
 import logging
 import posixpath
@@ -19,7 +18,7 @@ from lakesift.discovery.evidence import collect_evidence
 from lakesift.discovery.schemas import summarize_tables
 from lakesift.discovery.tables import join_partition_folders
 from lakesift.functions.sql import literal, named
-from lakesift.sources.fileset import FileSet
+from lakesift.sources.fileset import FileSet, table_id
 from lakesift.sources.folder import FolderFiles, open_folder
 from lakesift.sources.multiline import MultilineFiles
 from lakesift.storage import locations
@@ -102,8 +101,13 @@ class Crawler:
         """Classified files as this crawler groups and reads them."""
         return arrange_files(folder, self.partitioned, self.multiline)
 
-    def register(self, root: str, subfolder: str, files: FileSet, evidence: DataFrame) -> Crawl:
-        """Bring the catalog in line with all the files of the tree and their evidence."""
+    def register(
+        self, root: str, subfolder: str, files: FileSet, evidence: DataFrame, changed_files: DataFrame | None = None
+    ) -> Crawl:
+        """Bring the catalog in line with all the files of the tree and their evidence.
+
+        Given ``changed_files``, only the tables in their folders are updated.
+        """
         owner = self.name or locations.child(root, subfolder)
         self.database.create()
         found = summarize_tables(table_membership(files.files), evidence)
@@ -113,6 +117,8 @@ class Crawler:
         )
         crawl = Crawl(files, evidence, tables)
         changes = tables.where("registered OR NOT was_deprecated").drop("columns")
+        if changed_files is not None:
+            changes = changes.join(changed_files.select("folder").distinct(), "folder", "left_semi")
         for_each(self.database.spark, functools.partial(self._apply, root, owner), changes.toLocalIterator())
         if self.partitioned:
             self._add_partitions(crawl)
@@ -219,8 +225,3 @@ def declare_table(
         # Fails for a table that others created, whose data a replacement could destroy.
         database.lookup(table)
     database.define(table, definition, replace=exists)
-
-
-def table_id(folder: str, header: str) -> str:
-    """The id that classification gives the files of a folder and header."""
-    return hashlib.md5(f"{folder}\n{header}".encode(), usedforsecurity=False).hexdigest()

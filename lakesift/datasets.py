@@ -1,13 +1,12 @@
 """The two datasets that towns deliver: weather readings as CSV and crash reports as JSON Lines."""
 
 import dataclasses
-from collections.abc import Iterator
 
 from pyspark.sql import types as T
 
-from lakesift.functions.casts import SCALAR_TYPES, type_name_of
+from lakesift.functions.casts import SCALAR_TYPES
 from lakesift.functions.sql import literal
-from lakesift.operators.mapping import Entry, Mapping
+from lakesift.operators.mapping import Mapping, flat_mapping
 
 INPUT_FOLDER = "data/input"
 OUTPUT_FOLDER = "data/output"
@@ -138,26 +137,6 @@ def schema_of(types: dict) -> T.StructType:
     return T.StructType([T.StructField(name, data_type(declared)) for name, declared in types.items()])
 
 
-def flat_mapping(schema: T.StructType, **retyped: str) -> Mapping:
-    """The mapping that keeps every leaf under its dotted path, writes arrays as text and applies ``retyped``."""
-
-    def entries(struct: T.StructType, parents: tuple[str, ...]) -> Iterator[Entry]:
-        for field in struct:
-            path = (*parents, field.name)
-            if isinstance(field.dataType, T.StructType):
-                yield from entries(field.dataType, path)
-                continue
-            name, source_type = ".".join(path), type_name_of(field.dataType)
-            target_type = retyped.get(name, "string" if source_type == "array" else source_type)
-            yield Entry(".".join(map(_quote_dotted, path)), source_type, _quote_dotted(name), target_type)
-
-    return Mapping(entries(schema, ()))
-
-
-def _quote_dotted(name: str) -> str:
-    return f"`{name}`" if "." in name else name
-
-
 WEATHER_TYPES = {name.lower(): type_name for name, type_name in WEATHER_COLUMNS.items()}
 
 WEATHER = Dataset(

@@ -52,7 +52,7 @@ def header_drift(files: FileSet, expected_header: str) -> DataFrame:
 
 
 def detect_delimiters(files: FileSet) -> DataFrame:
-    """The separator of each delimited file, judged on all its records.
+    """The separator of each delimited file, decided on all its records.
 
     A candidate fits if it splits the header into two or more fields and at least half of the records into as
     many. The fitting candidate with the most fields wins; a file that none fits gets nulls.

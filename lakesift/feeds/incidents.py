@@ -16,6 +16,7 @@ from lakesift.functions.times import calendar_day, day_at_time, utc_clock_time
 from lakesift.operators.joins import join_latest_before
 from lakesift.operators.versions import DELIVERY_ORDER, distinct_records, latest_per_key
 from lakesift.storage import locations
+from lakesift.storage.parquet import store_parquet
 
 LISTS = tuple(name for name, declared in REPORT_FIELDS.items() if declared == "array")
 CRASH_DAY = calendar_day("ta_date")
@@ -97,14 +98,12 @@ def store_parent_and_children(feed: DataFrame, output: str) -> DataFrame:
         .selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (place, element_value)")
         .selectExpr("record_id", "list_name", "place + 1 AS element_no", "tamainid", "element_value", "list_size")
     )
-    lists_folder = locations.child(output, "lists")
-    run_all(
+    _, stored_children = run_all(
         feed.sparkSession,
         lambda: parents.write.parquet(locations.child(output, "reports")),
-        lambda: children.write.partitionBy("list_name").parquet(lists_folder),
+        lambda: store_parquet(children, locations.child(output, "lists"), "list_name"),
     )
-    stored = feed.sparkSession.read.schema(children.schema).parquet(locations.escape_glob(lists_folder))
-    return stored.select(*children.columns)
+    return stored_children
 
 
 def disagreements(feed: DataFrame) -> DataFrame:

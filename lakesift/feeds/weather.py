@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lakesift.functions.sql import literals, named, names_where, with_computed
 from lakesift.functions.times import clock_seconds, clock_time, twelve_hour_text
 from lakesift.operators.versions import DELIVERY_ORDER, distinct_records, latest_per_key
-from lakesift.storage import locations
+from lakesift.storage.parquet import store_parquet
 
 # The sixteen points of the compass, clockwise, and the station's mark for calm.
 COMPASS_POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
@@ -55,9 +55,7 @@ def validate_readings(feed: DataFrame, output: str) -> DataFrame:
     checked = with_computed(with_reading_time(distinct_records(feed)), broken_rules=names_where(RULES)).selectExpr(
         *feed.columns, "broken_rules", "IF(array_size(broken_rules) = 0, 'clean', 'quarantine') AS verdict"
     )
-    checked.write.partitionBy("verdict").parquet(output)
-    stored = feed.sparkSession.read.schema(checked.schema).parquet(locations.escape_glob(output))
-    return stored.where("verdict = 'quarantine'").drop("verdict")
+    return store_parquet(checked, output, "verdict").where("verdict = 'quarantine'").drop("verdict")
 
 
 def find_gaps(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Field paths such as ``geo_location.lat``, in which back-quotes make a dot part of a name."""
 
 import re
+from collections.abc import Sequence
 
 from lakesift.functions.sql import literal
 
@@ -13,6 +14,10 @@ def parse_path(text: str) -> tuple[str, ...]:
     return tuple(re.sub(_BACK_QUOTED, r"\1", step) for step in re.findall(_STEP, text + "."))
 
 
+def format_path(names: Sequence[str]) -> str:
+    return ".".join(f"`{name}`" if "." in name else name for name in names)
+
+
 def split_path(text: str) -> str:
     """The names along a path that is held in a column."""
     steps = f"regexp_extract_all(concat({text}, '.'), {literal(_STEP)}, 1)"

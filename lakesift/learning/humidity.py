@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakesift.feeds.weather import with_reading_time
 from lakesift.functions.sql import named
 from lakesift.operators.versions import distinct_records
-from lakesift.storage import locations
+from lakesift.storage.parquet import store_parquet
 from lakesift.storage.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -69,9 +69,8 @@ def fill_humidity(feed: DataFrame, output: str, test_every: int = 5) -> FilledHu
         .selectExpr("*", "coalesce(double(observed), predicted) AS humidity", "observed IS NULL AS is_filled")
         .observe(quality, *named(error="sqrt(avg(IF(split = 'test', pow(predicted - observed, 2), NULL)))"))
     )
-    filled.write.parquet(output)
+    stored = store_parquet(filled, output)
     log.info("humidity: %d examples, error on held-out readings %s", counts["examples"], quality.get["error"])
-    stored = feed.sparkSession.read.schema(filled.schema).parquet(locations.escape_glob(output))
     return FilledHumidity(stored, quality.get["error"])
 
 

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
-edges never grows and long chains need only a few passes. Before each pass, every partition contracts the
+edges never grows and long chains need only a few passes. Before each pass, every partition collapses the
 edges that it happens to hold, which saves most of them.
 """
 
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
     )
     while True:
-        links = materialize(links.hint("rebalance", "parent").mapInArrow(_contract_partition, links.schema))
+        links = materialize(links.hint("rebalance", "parent").mapInArrow(_collapse_partition, links.schema))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component").distinct()
         links = _small_star(materialize(_large_star(links)))
@@ -53,7 +53,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("IF(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one partition's edges by stars around the smallest nodes that they connect."""
     parents, schema = {}, None
 

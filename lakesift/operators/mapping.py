@@ -3,14 +3,14 @@
 import collections
 import csv
 import io
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakesift.functions.casts import SCALAR_TYPES, convert, type_name_of
-from lakesift.functions.paths import parse_path
+from lakesift.functions.paths import format_path, parse_path
 from lakesift.functions.sql import identifier, literal, names_where
 
 
@@ -116,6 +116,22 @@ def apply_mapping(
     return frame.selectExpr(*mapping.columns(values), *report)
 
 
+def flat_mapping(schema: T.StructType, **retyped: str) -> Mapping:
+    """The mapping that keeps every leaf under its dotted path, writes arrays as text and applies ``retyped``."""
+
+    def entries(struct: T.StructType, parents: tuple[str, ...]) -> Iterator[Entry]:
+        for field in struct:
+            path = (*parents, field.name)
+            if isinstance(field.dataType, T.StructType):
+                yield from entries(field.dataType, path)
+                continue
+            name, source_type = ".".join(path), type_name_of(field.dataType)
+            target_type = retyped.get(name, "string" if source_type == "array" else source_type)
+            yield Entry(format_path(path), source_type, format_path([name]), target_type)
+
+    return Mapping(entries(schema, ()))
+
+
 def lower_case_names(frame: DataFrame) -> DataFrame:
     """Give the columns their catalog names, or fail naming the columns that would collide."""
     counts = collections.Counter(name.lower() for name in frame.columns)

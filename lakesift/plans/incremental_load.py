@@ -14,6 +14,7 @@ from lakesift.sinks.csv import write_csv
 from lakesift.sources.folder import list_folder
 from lakesift.storage import locations
 from lakesift.storage.journal import Journal
+from lakesift.storage.parquet import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def load_new_files(spark: SparkSession, dataset: Dataset, landing: str, output:
 
     files = list_folder(spark, landing, recursive=False).where(is_routed_to(dataset))
     if locations.exists(ledger):
-        seen = spark.read.schema("key string").parquet(locations.escape_glob(ledger))
+        seen = read_parquet(spark, "key string", ledger)
         files = files.with_files(files.files.join(seen, "key", "left_anti"))
     files = files.classified().with_columns(converted=dataset.has_layout)
     if files.files.isEmpty():

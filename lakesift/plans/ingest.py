@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lakesift.catalog.crawler import Crawl, Crawler, table_id
+from lakesift.catalog.crawler import Crawl, Crawler
 from lakesift.catalog.database import Database
 from lakesift.catalog.report import describe_columns, describe_tables
 from lakesift.datasets import DATASETS, INPUT_FOLDER, OUTPUT_FOLDER, TABLE_PREFIX, Dataset
@@ -14,7 +14,7 @@ from lakesift.functions.sql import named
 from lakesift.plans.conversion import ConversionReport, convert_dataset, declare_dataset
 from lakesift.plans.outputs import measure_output, open_output
 from lakesift.plans.routing import route_deliveries
-from lakesift.sources.fileset import FileSet
+from lakesift.sources.fileset import FileSet, table_id
 from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
 

@@ -12,14 +12,13 @@ from lakesift.plans.outputs import output_field, written_files
 from lakesift.plans.routing import is_delivery_of
 from lakesift.sinks.csv import csv_record
 from lakesift.sinks.files import write_files
-from lakesift.sources.fileset import FileSet
-from lakesift.sources.folder import list_folder
+from lakesift.sources.folder import FolderFiles, list_folder
 from lakesift.sources.records import reader_for, well_formed
 
 _SUFFIX = ".csv"
 
 
-def convert_file_by_file(files: FileSet, output: str, datasets: Sequence[Dataset] = DATASETS) -> None:
+def convert_file_by_file(files: FolderFiles, output: str, datasets: Sequence[Dataset] = DATASETS) -> None:
     """Write each delivery's rows, in order, to ``<dataset>/<its key>.csv``; just the header if it has none.
 
     The blocks of a large input are converted in parallel, and no row is shuffled.

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesift.functions.sql import named
 from lakesift.operators.running import total_before_by_range
 from lakesift.sinks.files import write_files
-from lakesift.sources.fileset import IS_RECORD, FileSet
-from lakesift.sources.folder import list_folder
+from lakesift.sources.fileset import IS_RECORD
+from lakesift.sources.folder import FolderFiles, list_folder
 from lakesift.storage.workspace import materialize
 
 _PART = "-part"
 
 
-def split_files(files: FileSet, output: str, records_per_part: int) -> None:
+def split_files(files: FolderFiles, output: str, records_per_part: int) -> None:
     """Cut each CSV file, in order, into ``<key>-part0``, ``<key>-part1``, ..., which all repeat the header."""
     if records_per_part < 1:
         raise ValueError("a part must hold at least one record")
@@ -53,7 +53,7 @@ def measure_parts(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def compact_files(files: FileSet, output: str, target_bytes: int) -> DataFrame:
+def compact_files(files: FolderFiles, output: str, target_bytes: int) -> DataFrame:
     """Merge each table's files into bundles of about ``target_bytes`` in a new tree, and describe the bundles.
 
     Files are taken in key order and never split: a file's bundle is the weight of the records before it divided

@@ -15,9 +15,10 @@ from lakesift.plans.conversion import map_records
 from lakesift.plans.routing import is_delivery_of
 from lakesift.sinks.csv import read_csv, write_csv
 from lakesift.sources.fileset import IS_RECORD, FileSet
-from lakesift.sources.records import malformed, reader_for, well_formed
+from lakesift.sources.records import reader_for, well_formed, with_defects
 from lakesift.storage import locations
-from lakesift.storage.workspace import small_frame
+from lakesift.storage.parquet import store_parquet
+from lakesift.storage.workspace import materialize, small_frame
 
 OUTCOMES = ("absent", "converted", "lost_overflow", "lost_fraction", "lost_other")
 
@@ -33,41 +34,30 @@ def convert_with_quarantine(
 
     Good rows go to ``<output>/<dataset>`` with their ``source_file``; both folders must be new. A bad record keeps
     its file, its ``line_place`` from 1 among all lines, and the ``reason``. Afterwards the written rows of every
-    file are checked against a fresh count of its records.
+    file are checked against a separate count of its records.
     """
     spark = files.files.sparkSession
-    good, bad = {}, []
+    good, tallies = {}, []
     for dataset in datasets:
         inputs, folder = files.where(is_delivery_of(dataset)), locations.child(output, dataset.name)
         good[folder] = map_records(inputs.records("key"), dataset.header, dataset.mapping, "key AS source_file")
-        bad.append(
-            malformed(inputs.ranked_lines("key", "header").where(IS_RECORD), dataset.header).selectExpr(
-                "key AS source_file",
-                "line_rank + 1 AS line_place",
-                f"{literal(dataset.name)} AS dataset",
-                "defect AS reason",
-                "line AS line_text",
-            )
-        )
-    rejects = functools.reduce(DataFrame.union, bad)
-    run_all(
+        tallies.append(_tally(inputs, dataset))
+    tally, *_ = run_all(
         spark,
-        lambda: rejects.write.parquet(quarantine),
+        lambda: materialize(functools.reduce(DataFrame.union, tallies)),
         *(functools.partial(write_csv, rows, folder) for folder, rows in good.items()),
     )
-    quarantined = spark.read.schema(rejects.schema).parquet(locations.escape_glob(quarantine))
-    converted = (read_csv(spark, folder, rows.schema) for folder, rows in good.items())
-    reconcile(files.where(is_delivery_of(*datasets)), quarantined, *converted)
+    quarantined = store_parquet(tally.where("reject IS NOT NULL").select("source_file", "reject.*"), quarantine)
+    reconcile(tally, quarantined, *(read_csv(spark, folder, rows.schema) for folder, rows in good.items()))
     return quarantined
 
 
-def reconcile(files: FileSet, *outputs: DataFrame) -> None:
-    """Fail unless each file has as many records as the outputs have rows with it as ``source_file``."""
-    entries = [files.records("key").selectExpr("key", "1 AS change")]
-    entries += [rows.selectExpr("source_file", "-1") for rows in outputs]
-    balances = functools.reduce(DataFrame.union, entries).groupBy("key").agg(*named(missing="sum(change)"))
+def reconcile(tally: DataFrame, *outputs: DataFrame) -> None:
+    """Fail unless each ``source_file`` has as many ``records`` in the tally as it has rows in the outputs."""
+    entries = [tally.select("source_file", "records"), *(rows.selectExpr("source_file", "-1") for rows in outputs)]
+    balances = functools.reduce(DataFrame.union, entries).groupBy("source_file").agg(*named(missing="sum(records)"))
     if unbalanced := balances.where("missing != 0").first():
-        raise ReconciliationError(f"the outputs are {unbalanced.missing} rows short of the records of {unbalanced.key}")
+        raise ReconciliationError(f"the outputs are {unbalanced.missing} rows short for {unbalanced.source_file}")
 
 
 def audit_cast_losses(files: FileSet, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -101,6 +91,14 @@ def audit_cast_losses(files: FileSet, datasets: Sequence[Dataset] = DATASETS) ->
     return all_columns.join(totals, ["dataset", "place"], "left").drop("place").fillna(0)
 
 
+def _tally(files: FileSet, dataset: Dataset) -> DataFrame:
+    """The number of ``records`` per file: one row for all its good ones, and one with a ``reject`` for each other."""
+    records = with_defects(files.ranked_lines("key", "header").where(IS_RECORD), dataset.header)
+    details = f"line_rank + 1 AS line_place, {literal(dataset.name)} AS dataset, defect AS reason, line AS line_text"
+    reject = f"IF(defect IS NULL, NULL, struct({details}))"
+    return records.groupBy(*named(source_file="key", reject=reject)).agg(*named(records="count(*)"))
+
+
 def _outcome(places_of_type: dict[T.DataType, list[str]]) -> str:
     is_kept = " ".join(
         f"WHEN place IN ({', '.join(places)}) THEN {from_text('text', data_type)} IS NOT NULL"

@@ -6,16 +6,18 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.catalog import report
-from lakesift.catalog.crawler import Crawl, Crawler, table_id
+from lakesift.catalog.crawler import Crawl, Crawler
 from lakesift.catalog.database import Database
 from lakesift.catalog.incremental import crawl_incrementally
 from lakesift.catalog.scan import table_records
 from lakesift.concurrency import for_each
-from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX, flat_mapping, schema_of
+from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX, schema_of
 from lakesift.functions.sql import named
 from lakesift.operators.joins import join_summary
+from lakesift.operators.mapping import flat_mapping
 from lakesift.plans.conversion import map_records
 from lakesift.queries.inputs import LIVE, MID_2024, START_OF_2024, extracted, lake, present_at, scratch_database
+from lakesift.sources.fileset import table_id
 from lakesift.storage.workspace import materialize, scratch_location, small_frame
 
 # The header fields of a rain gauge export and the types in which its readers want them.

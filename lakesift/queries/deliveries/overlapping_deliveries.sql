@@ -19,6 +19,7 @@ totals AS (
     FROM members LEFT JOIN held USING (file_name)
     GROUP BY group_name
 )
-SELECT file_name, (SELECT count(DISTINCT line) FROM common WHERE common.file_name = members.file_name) AS shared_records,
+SELECT file_name,
+    (SELECT count(DISTINCT line) FROM common WHERE common.file_name = members.file_name) AS shared_records,
     group_name, group_files, group_records, group_distinct
 FROM members JOIN totals USING (group_name)

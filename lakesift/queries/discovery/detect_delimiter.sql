@@ -18,7 +18,7 @@ widths AS (
     END) AS width
     FROM swapped
 ),
-judged AS (
+scored AS (
     SELECT object_key, name, preference, header_width, count(*) FILTER (line <> first_line) AS record_count,
         count(*) FILTER (line <> first_line AND width = header_width) AS fitting,
         coalesce(header_width > 1 AND 2 * fitting >= record_count, false) AS fits
@@ -29,5 +29,5 @@ judged AS (
 )
 SELECT object_key, if(fits, name, NULL) AS delimiter, if(fits, header_width, NULL)::INT AS field_count, record_count,
     if(fits, fitting, NULL) AS well_formed
-FROM judged
+FROM scored
 QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY fits DESC, header_width DESC, preference) = 1

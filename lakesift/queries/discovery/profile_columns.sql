@@ -1,6 +1,8 @@
 WITH
 -- include live_lake
-distinct_lines AS (SELECT folder, header, count(DISTINCT line) AS line_total FROM records WHERE well_formed GROUP BY ALL)
+distinct_lines AS (
+    SELECT folder, header, count(DISTINCT line) AS line_total FROM records WHERE well_formed GROUP BY ALL
+)
 SELECT folder, header, header_fields.column_no, column_name, count(text) AS filled,
     count(line_no) - count(text) AS null_count, count(DISTINCT text) AS distinct_values,
     max(length(text))::INT AS max_length,

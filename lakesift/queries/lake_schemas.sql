@@ -59,13 +59,13 @@ all_fields AS (
     SELECT crawl_no, folder, header, [column_name], [column_no], data_type, filled, column_name FROM csv_columns
 ),
 top_columns AS (SELECT * FROM all_fields WHERE len(path) = 1),
-judged_tables AS (
+checked_tables AS (
     SELECT found_tables.*, count(path)::INT AS column_count,
         count(path) > 0 AND count(DISTINCT nullif(lower(path[1]), '')) = count(path) AS registered
     FROM found_tables LEFT JOIN top_columns USING (crawl_no, folder, header)
     GROUP BY ALL
 ),
-registered_tables AS (SELECT * FROM judged_tables WHERE registered),
+registered_tables AS (SELECT * FROM checked_tables WHERE registered),
 named_tables AS (
     SELECT *,
         CASE
@@ -75,6 +75,6 @@ named_tables AS (
         END AS table_name
     FROM (
         SELECT *, 'demo_' || regexp_replace(lower(string_split(folder, '/')[-1]), '[^a-z0-9]', '_', 'g') AS base_name
-        FROM judged_tables
+        FROM checked_tables
     )
 ),

@@ -13,7 +13,8 @@ record_totals AS (
     SELECT crawl_no, folder, header, count(*) AS counted, sum(strlen(line)) AS weighed FROM records GROUP BY ALL
 ),
 found_tables AS (
-    SELECT crawl_no, folder, header, classification, count(*) AS file_count, min(key) AS first_key, max(key) AS last_key,
+    SELECT crawl_no, folder, header, classification, count(*) AS file_count,
+        min(key) AS first_key, max(key) AS last_key,
         coalesce(max(counted), 0) AS record_count, coalesce(max(weighed), 0)::BIGINT AS record_bytes
     FROM files LEFT JOIN record_totals USING (crawl_no, folder, header)
     WHERE header IS NOT NULL

@@ -26,5 +26,5 @@ def learn_missing_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_injury_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current crash report's probability of injury, judged from its circumstances alone."""
+    """Each current crash report's probability of injury, estimated from its circumstances alone."""
     return learn_risk(table(spark, data_dir, "crash_incidents"), scratch_location(spark, "risk-model")).scores

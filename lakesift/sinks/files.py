@@ -23,7 +23,7 @@ from lakesift.storage.workspace import task_count
 def write_files(lines: DataFrame, root: str, files: DataFrame | None = None) -> None:
     """Write each ``line`` to the file ``key`` below ``root``, ordered by ``position`` and followed by LF.
 
-    ``block`` names a stretch of consecutive lines of a file that lies in one partition of ``lines``.
+    ``block`` names a stretch of consecutive lines of a file. Their order is kept if it lies in one partition.
 
     ``files`` lists the ``key`` of every file to write, also of those without lines. It may have a ``header`` line
     to write first, and ``cut_bytes`` to leave off at the end, for a file whose last line has no line end.

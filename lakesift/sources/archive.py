@@ -14,6 +14,8 @@ from lakesift.storage.workspace import materialize_measured, task_count
 _BLOCK = "line_no DIV 1024"
 # The blocks of a file are dealt to a bounded number of stripes, which salt the join between files and lines.
 _STRIPE = f"int(pmod(xxhash64({_BLOCK}), 16384))"
+# With less text than this per core, the lines table may have too few row groups to keep the cluster busy.
+_AMPLE_BYTES_PER_CORE = 1 << 30
 
 
 @dataclasses.dataclass(frozen=True)
@@ -47,7 +49,9 @@ class Archive:
             file_count="count(*)",
             byte_count="coalesce(sum(size_bytes), 0)",
         )
-        return _ArchivedFiles(files, self.lines, task_count(files.sparkSession, **totals))
+        spark = files.sparkSession
+        is_ample = totals["byte_count"] >= _AMPLE_BYTES_PER_CORE * task_count(spark)
+        return _ArchivedFiles(files, self.lines, None if is_ample else task_count(spark, **totals))
 
     def extract(self, root: str) -> None:
         """Write the files byte for byte under their keys below ``root``."""
@@ -60,12 +64,19 @@ class Archive:
 
 @dataclasses.dataclass(frozen=True)
 class _ArchivedFiles(FileSet):
+    """With ``spread_over`` the lines are shuffled to that many tasks, so that few row groups are parsed by many.
+
+    Otherwise Spark chooses by size between broadcasting the files and a shuffle on the salted key.
+    """
+
     rows: DataFrame
-    tasks: int
+    spread_over: int | None
 
     def lines(self, *carry: str) -> DataFrame:
         stripes = self.files.selectExpr(*unique("file_id", *carry), "explode(stripes) AS stripe")
-        rows = self.rows.selectExpr("*", f"{_STRIPE} AS stripe").repartition(self.tasks, "file_id", "stripe")
-        return rows.join(stripes.hint("shuffle_hash"), ["file_id", "stripe"]).selectExpr(
+        rows = self.rows.selectExpr("*", f"{_STRIPE} AS stripe")
+        if self.spread_over:
+            rows, stripes = rows.repartition(self.spread_over, "file_id", "stripe"), stripes.hint("shuffle_hash")
+        return rows.join(stripes, ["file_id", "stripe"]).selectExpr(
             *carry, f"{_BLOCK} AS block", "line_no AS position", "line_text AS line"
         )

@@ -1,6 +1,7 @@
 """A set of text files, described by a DataFrame so that it can be filtered and joined before it is read."""
 
 import dataclasses
+import hashlib
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -53,8 +54,7 @@ class FileSet(ABC):
     def lines(self, *carry: str) -> DataFrame:
         """Every ``line`` without its line end.
 
-        ``position`` orders the lines of a file. ``block`` names a stretch of the file of bounded length, and
-        the lines of a block lie in one partition.
+        ``position`` orders the lines of a file. ``block`` names a stretch of the file of bounded length.
         """
 
     def records(self, *carry: str) -> DataFrame:
@@ -98,6 +98,11 @@ def classify(files: DataFrame) -> DataFrame:
     )
 
 
+def table_id(folder: str, header: str) -> str:
+    """The id that :func:`classify` gives the files of a folder and header."""
+    return hashlib.md5(f"{folder}\n{header}".encode(), usedforsecurity=False).hexdigest()
+
+
 def has_column(name: str) -> str:
     """The condition on classified files that they are CSV with a column of this lower-case name."""
     return f"array_contains({column_names('header')}, {literal(name)})"

@@ -20,7 +20,7 @@ BLOCK_LINES = "split(text, '\\n', -1)"
 class FolderFiles(FileSet):
     """Files are read in blocks of bounded size, so a huge file is shared by many tasks and small ones share a task.
 
-    Only the descriptions of the blocks are shuffled, never their content.
+    Only the descriptions of the blocks are shuffled, never their content, and the lines of a block stay together.
     """
 
     root: str

@@ -113,13 +113,15 @@ def typed_records(records: DataFrame, header: str, schema: T.StructType) -> tupl
     return reader.parse(records), [f"{value} AS {identifier(name)}" for value, name in zip(reader.values, schema.names)]
 
 
-def malformed(records: DataFrame, header: str) -> DataFrame:
-    """The records that are not well-formed, each with its ``defect``. No value is converted to find them."""
+def with_defects(records: DataFrame, header: str) -> DataFrame:
+    """Add each record's ``defect``, which is null if it is well-formed, without converting any value."""
     if header:
-        checked = parse_csv(records, str(len(next(csv.reader([header])))))
-    else:
-        checked = with_computed(records, defect=f"IF({json_text.is_object('line')}, NULL, {_NOT_AN_OBJECT})")
-    return checked.where("defect IS NOT NULL").select(*records.columns, "defect")
+        return parse_csv(records, str(len(next(csv.reader([header]))))).drop("fields")
+    return with_computed(records, defect=f"IF({json_text.is_object('line')}, NULL, {_NOT_AN_OBJECT})")
+
+
+def malformed(records: DataFrame, header: str) -> DataFrame:
+    return with_defects(records, header).where("defect IS NOT NULL")
 
 
 def parse_csv(records: DataFrame, field_count: str = "field_count") -> DataFrame:

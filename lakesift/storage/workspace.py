@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakesift.functions.sql import named
 from lakesift.storage import locations
+from lakesift.storage.parquet import store_parquet
 
 BYTES_PER_TASK = 128 << 20
 _FILES_PER_TASK = 2000
@@ -46,9 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     That cuts the lineage, survives the loss of executors and gives the planner the true size of the result,
     so it is broadcast only if it really is small.
     """
-    location = scratch_location(frame.sparkSession, "table")
-    frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(locations.escape_glob(location))
+    return store_parquet(frame, scratch_location(frame.sparkSession, "table"))
 
 
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:

@@ -13,6 +13,7 @@ from lakesift.sources.fileset import IS_UNSEEN_BY_SPARK
 from lakesift.sources.folder import FolderFiles
 from lakesift.sources.listing import list_tree
 from lakesift.storage import locations
+from lakesift.storage.parquet import read_parquet
 from lakesift.storage.workspace import short_lived_scratch, task_count
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -58,7 +59,7 @@ def watch_folder(spark: SparkSession, root: str, subfolder: str, state: str, pac
     queued = _read_stream(spark, "parquet", queue, visible.schema, pace)
     hidden = list_tree(spark, root, subfolder).files.where(f"size_bytes > 0 AND {IS_UNSEEN_BY_SPARK}")
     if not hidden.isEmpty():
-        known = spark.read.schema(visible.schema).parquet(locations.escape_glob(queue))
+        known = read_parquet(spark, visible.schema, queue)
         hidden.join(known, "key", "left_anti").write.mode("append").parquet(queue)
     return FolderFiles(queued.union(visible), root, task_count(spark, pace.files_per_batch))
 

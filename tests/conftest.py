@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any detour through zoned timestamps shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

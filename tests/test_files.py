@@ -79,7 +79,9 @@ def test_records_that_span_lines_survive_any_block_boundary(spark, root, block_b
         assert found[key] == expected.get(key, [])
 
 
-def test_an_archive_and_its_extracted_files_read_alike(spark, root, awkward_tables):
+@pytest.mark.parametrize("ample_bytes", [0, 1 << 30])
+def test_an_archive_and_its_extracted_files_read_alike(spark, root, awkward_tables, monkeypatch, ample_bytes):
+    monkeypatch.setattr("lakesift.sources.archive._AMPLE_BYTES_PER_CORE", ample_bytes)
     archive = lake(spark, awkward_tables)
     archive.extract(root)
     from_rows, from_files = archive.open(), open_folder(spark, root)

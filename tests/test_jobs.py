@@ -162,8 +162,9 @@ def test_the_quarantine_places_bad_records_and_missing_rows_are_noticed(spark, l
         ("weather-1.gz", 4, "too_few_fields"),
     ]
     assert len(csv_records(tmp_path / "good/weather")) == 2
-    with pytest.raises(ReconciliationError, match="incidents.json"):
-        reconcile(files.of_format("json"), rejects.where("dataset = 'incidents'"))
+    tally = files.of_format("json").records("key").selectExpr("key AS source_file", "1 AS records")
+    with pytest.raises(ReconciliationError, match="1 rows short for incidents.json"):
+        reconcile(tally, rejects.where("dataset = 'incidents'"))
 
 
 def test_converting_a_tree_sets_malformed_records_aside_with_their_file(database, root, tmp_path):

@@ -54,7 +54,8 @@ def test_delivered_reports_are_remembered_across_a_restart(spark, root, tmp_path
     assert rows(spark.read.parquet(str(state / "malformed")), "line") == [('{"tamainid"',)]
 
 
-def test_the_catalog_follows_arriving_files(database, root, tmp_path):
+def test_the_catalog_follows_arriving_files(database, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakesift.catalog.incremental._FOLDERS_BEFORE_COMPACTION", 2)
     crawler, state = Crawler(database), tmp_path / "state"
     write_tree(root, {"log/a": '{"n": null}\n'})
     crawl_arrivals(crawler, root, "", str(state)).awaitTermination()
