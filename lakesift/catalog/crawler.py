@@ -18,7 +18,7 @@ from lakesift.discovery.evidence import collect_evidence
 from lakesift.discovery.schemas import summarize_tables
 from lakesift.discovery.tables import join_partition_folders
 from lakesift.functions.sql import literal, named
-from lakesift.sources.fileset import FileSet, table_id
+from lakesift.sources.fileset import IS_HIDDEN, FileSet, table_id
 from lakesift.sources.folder import FolderFiles, open_folder
 from lakesift.sources.multiline import MultilineFiles
 from lakesift.storage import locations
@@ -76,7 +76,8 @@ class Crawler:
     crawled location; a named crawler keeps its tables when the tree moves.
 
     ``table_names`` fixes the names of some tables, by folder and header. ``multiline`` lets quoted CSV fields
-    span lines. ``partitioned`` takes trailing ``name=value`` folders as partitions of one table.
+    span lines. ``partitioned`` takes trailing ``name=value`` folders as partitions of one table. ``skip_hidden``
+    leaves out names that start with ``_`` or ``.``, such as the markers and checksums in a folder that Spark wrote.
     """
 
     database: Database
@@ -85,6 +86,7 @@ class Crawler:
     table_names: Mapping[tuple[str, str], str] = dataclasses.field(default_factory=dict)
     multiline: bool = False
     partitioned: bool = False
+    skip_hidden: bool = False
 
     def crawl(self, root: str, subfolder: str = "") -> Crawl:
         """Read every file in ``subfolder`` of ``root`` once, and only then change the catalog."""
@@ -99,6 +101,8 @@ class Crawler:
 
     def arrange(self, folder: FolderFiles) -> FileSet:
         """Classified files as this crawler groups and reads them."""
+        if self.skip_hidden:
+            folder = folder.where(f"NOT {IS_HIDDEN}")
         return arrange_files(folder, self.partitioned, self.multiline)
 
     def register(

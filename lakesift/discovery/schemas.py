@@ -67,8 +67,14 @@ def summarize_tables(tables: DataFrame, evidence: DataFrame) -> DataFrame:
         found=f"sort_array(collect_list(IF(place < 0, NULL, {typed_field})))",
     )
     gathered = merge_evidence(evidence).groupBy("table_id").agg(*totals)
-    named_field = "struct(field.place, array(name) AS path, field.data_type, field.element_type, field.value_count)"
-    fields = f"IF(header = '', found, zip_with(found, {column_names('header')}, (field, name) -> {named_field}))"
+    # A header whose quote never closes leaves no evidence for its columns when records may span lines.
+    csv_field = """struct(
+        place,
+        array(name) AS path,
+        coalesce(get(found, place).data_type, 'string') AS data_type,
+        string(NULL) AS element_type,
+        coalesce(get(found, place).value_count, 0) AS value_count)"""
+    fields = f"IF(header = '', found, transform({column_names('header')}, (name, place) -> {csv_field}))"
     usable_names = "array_except(transform(columns, field -> lower(field.path[0])), array(''))"
     return (
         with_computed(tables.join(gathered, "table_id"), fields=fields)

@@ -141,7 +141,7 @@ def crawl_converted_output(spark: SparkSession, data_dir: str) -> DataFrame:
     for dataset in DATASETS:
         convert_dataset(database, dataset, output)
     names = {("", dataset.mapping.header): f"{dataset.table}_output" for dataset in DATASETS}
-    crawl = Crawler(database, TABLE_PREFIX, table_names=names, multiline=True).crawl(output)
+    crawl = Crawler(database, TABLE_PREFIX, table_names=names, multiline=True, skip_hidden=True).crawl(output)
     mapped = small_frame(
         spark,
         [(each.name, place, entry.target_type) for each in DATASETS for place, entry in enumerate(each.mapping)],

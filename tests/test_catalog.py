@@ -150,6 +150,17 @@ def test_quoted_line_breaks_stay_inside_their_record(spark, database, root):
     assert rows(read_table(database, "notes")) == rows(spark.table(database.qualify("notes"))) == [(1, "x\n2,y")]
 
 
+def test_binary_junk_does_not_stop_a_crawl_and_checksums_can_be_skipped(database, root):
+    write_tree(root, {"out/part-0.csv": "a,b\n1,2\n"})
+    # Made-up checksum bytes that happen to look like a header with an open quote.
+    (root / "out/.part-0.csv.crc").write_bytes(b'crc\x00\xff,\x93"x\n\x01,\x02')
+
+    Crawler(database, "visible_", name="visible", multiline=True, skip_hidden=True).crawl(root)
+    assert rows(describe_tables(database), "table_name", "record_count") == [("visible_out", 1)]
+    everything = Crawler(database, multiline=True).crawl(root)
+    assert rows(everything.tables, "columns.data_type") == [(["long", "long"],), (["string", "string"],)]
+
+
 def test_an_incremental_crawl_opens_only_new_files_and_forgets_deleted_ones(database, root, tmp_path):
     crawler, state = Crawler(database), str(tmp_path / "state")
     write_tree(root, {"log/kept": '{"n": 1}\n', "log/gone": '{"n": "x", "extra": 1}\n'})
