@@ -97,13 +97,13 @@ class Database:
     def add_partitions(self, table: str, partitions: Iterable[tuple[Sequence[str], str]]) -> None:
         """Register pairs of partition values and existing folder. An empty value is registered as null."""
         definition = self.lookup(table)
-        keys, remaining = partition_columns(definition), iter(partitions)
+        keys = partition_columns(definition)
 
         def clause(values: Sequence[str], folder: str) -> str:
             spec = ", ".join(f"{identifier(k)} = {literal(v) if v else 'NULL'}" for k, v in zip(keys, values))
             return f"PARTITION ({spec}) LOCATION {literal(locations.child(definition.root, folder))}"
 
-        while chunk := list(itertools.islice(remaining, _PARTITIONS_PER_STATEMENT)):
+        for chunk in itertools.batched(partitions, _PARTITIONS_PER_STATEMENT):
             clauses = " ".join(itertools.starmap(clause, chunk))
             self.spark.sql(f"ALTER TABLE {self.qualify(table)} ADD IF NOT EXISTS {clauses}")
 

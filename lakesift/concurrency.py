@@ -16,9 +16,9 @@ def for_each(spark: SparkSession, action: Callable, items: Iterable) -> list:
 
     The threads keep the caller's job group and tags. The first failure is raised.
     """
-    remaining, results = iter(items), []
+    results = []
     with ThreadPoolExecutor(_THREADS) as pool:
-        while chunk := list(itertools.islice(remaining, _ITEMS_IN_FLIGHT)):
+        for chunk in itertools.batched(items, _ITEMS_IN_FLIGHT):
             # One wrapper per item: calls through the same wrapper would share, and corrupt, one set of properties.
             running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in chunk]
             results += [future.result() for future in running]

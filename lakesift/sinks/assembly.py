@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lakesift.storage import locations
 from lakesift.storage.workspace import BYTES_PER_TASK, materialize_measured, task_count
 
+_ROWS_PER_BATCH = 10_000
 _LEFT_OVER = pa.schema(
     dict.fromkeys(("target", "draft", "source"), pa.string()) | dict.fromkeys(("start", "length", "offset"), pa.int64())
 )
@@ -49,8 +50,8 @@ def _begin_files(
     sources = locations.resolve(source_root)
     system, root_path = locations.resolve(root)
     _, staging_path = locations.resolve(staging)
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for key, pieces in itertools.groupby(rows, operator.itemgetter("key")):
+
+    def begin(key: str, pieces: Iterator[dict]) -> Iterator[dict]:
         names = {"target": locations.below(root_path, key), "draft": f"{staging_path}/{uuid.uuid4().hex}"}
         system.create_dir(posixpath.dirname(names["target"]))
         offset, is_complete = 0, True
@@ -60,11 +61,16 @@ def _begin_files(
                     draft.write(_read(*sources, piece))
                 else:
                     is_complete = False
-                    yield pa.RecordBatch.from_pylist([piece | names | {"offset": offset}], _LEFT_OVER)
+                    yield piece | names | {"offset": offset}
                 offset += piece["length"]
         if is_complete:
             system.move(names["draft"], names["target"])
 
+    files = itertools.groupby((row for batch in batches for row in batch.to_pylist()), operator.itemgetter("key"))
+    left_over = (piece for key, pieces in files for piece in begin(key, pieces))
+    for rows in itertools.batched(left_over, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(rows), _LEFT_OVER)
+
 
 def _fill_in(source_root: str, pieces: Iterator[Row]) -> None:
     sources = locations.resolve(source_root)

@@ -11,7 +11,7 @@ from lakesift.sinks.files import write_files
 from lakesift.sources.fileset import FileSet, classify, unique
 from lakesift.storage.workspace import materialize_measured, task_count
 
-_BLOCK = "line_no DIV 1024"
+_BLOCK = "line_no DIV 2048"
 # The blocks of a file are dealt to a bounded number of stripes, which salt the join between files and lines.
 _STRIPE = f"int(pmod(xxhash64({_BLOCK}), 16384))"
 # With less text than this per core, the lines table may have too few row groups to keep the cluster busy.

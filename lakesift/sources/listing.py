@@ -75,7 +75,7 @@ def _visit(root: str, folder_budget: int, batches: Iterator[pa.RecordBatch]) ->
     system, root_path = locations.resolve(root)
     starts = (key for batch in batches for key in batch["key"].to_pylist())
     entries = (entry for start in starts for entry in _walk(system, root_path, start, folder_budget))
-    while rows := list(itertools.islice(entries, _ROWS_PER_BATCH)):
+    for rows in itertools.batched(entries, _ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*rows)), schema=_ENTRY)
 
 

@@ -54,6 +54,23 @@ def test_delivered_reports_are_remembered_across_a_restart(spark, root, tmp_path
     assert rows(spark.read.parquet(str(state / "malformed")), "line") == [('{"tamainid"',)]
 
 
+def test_a_running_stream_takes_up_files_as_they_land(spark, root, tmp_path):
+    output, state, settings_before = tmp_path / "output", tmp_path / "state", spark.conf.getAll
+    stream = convert_new_records(spark, INCIDENTS, root, str(output), str(state), Pace(interval="1 second"))
+    try:
+        assert stream.id in [active.id for active in spark.streams.active]
+        for number in (1, 2):
+            write_tree(tmp_path, {"upload": f'{{"tamainid": 1}}\n{{"tamainid": {number}}}\n'})
+            (tmp_path / "upload").rename(root / f"incidents-{number}")
+            # The first wait may end on a look at the folder that began before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert len(csv_records(output)) == number
+    finally:
+        stream.stop()
+    assert spark.conf.getAll == settings_before
+
+
 def test_the_catalog_follows_arriving_files(database, root, tmp_path, monkeypatch):
     monkeypatch.setattr("lakesift.catalog.incremental._FOLDERS_BEFORE_COMPACTION", 2)
     crawler, state = Crawler(database), tmp_path / "state"
