@@ -5,15 +5,20 @@ edges never grows and long chains need only a few passes. Before each pass, ever
 edges that it happens to hold, which saves most of them.
 """
 
+import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lakesift.functions.sql import named
 from lakesift.operators.joins import join_summary
 from lakesift.storage.workspace import materialize
 
+_BATCHES_AT_ONCE = 400
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with the smallest node of its ``component``.
@@ -32,6 +37,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links)))
 
 
+def smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For links that one task holds between the numbers below ``nodes``: the smallest number each can reach."""
+    roots = np.arange(nodes)
+    while (apart := one != other).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        one, other = roots[one], roots[other]
+    return roots
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent has no other neighbour."""
     both_ways = links.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
@@ -55,18 +72,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one partition's edges by stars around the smallest nodes that they connect."""
-    parents, schema = {}, None
-
-    def root_of(node):
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = node = parents.get(parent, parent)
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for link in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
-            low, high = sorted(map(root_of, link))
-            if low != high:
-                parents[high] = low
-    if parents:
-        yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=schema)
+    for some in itertools.batched(batches, _BATCHES_AT_ONCE):
+        links = pa.Table.from_batches(some)
+        nodes = pa.chunked_array(links["node"].chunks + links["parent"].chunks).unique().sort()
+        roots = smallest_reachable(len(nodes), *(pc.index_in(end, nodes).to_numpy() for end in links.columns))
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch([nodes.take(leaves), nodes.take(roots[leaves])], schema=links.schema)
