@@ -23,7 +23,7 @@ WINDOW_BYTES = 64
 _EXCERPT_CHARS = 512
 _EMBEDDING_SIZE = 8
 _TRAINING_WINDOWS = 96
-_SCORING_WINDOWS = 768
+_SCORING_WINDOWS = 1024
 # ASCII letters and all bytes of longer characters count in the mean; digits, spaces and symbols say little.
 _POOLING_WEIGHT = np.array([byte > 127 or chr(byte).isalpha() for byte in range(PADDING)] + [False], np.float32)
 
@@ -49,7 +49,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, *, sample_rows: int = 8000, hidden: int = 16, steps: int = 250, seed: int = 0
+    labelled: DataFrame, *, sample_rows: int = 8000, hidden: int = 12, steps: int = 250, seed: int = 0
 ) -> LanguageModel:
     """Fit the network to the ``text`` and ``lang`` of at most ``sample_rows`` rows, shared evenly among languages.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesift.llm import bpe
 from lakesift.llm.exact_dedup import find_exact_copies
+from lakesift.llm.jaccard.join import JaccardJoin
 from lakesift.llm.language import identify_languages, train_language_model
 from lakesift.llm.mixing import MixRecipe, plan_mix
 from lakesift.llm.vocabulary import load_ranks
@@ -35,6 +36,11 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(table(spark, data_dir, "documents").withColumn("text_sha256", digest), carry=["text_sha256"])
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the group of near copies that it belongs to."""
+    return JaccardJoin(table(spark, data_dir, "documents")).components()
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes they decode to."""
     ranks = load_ranks()

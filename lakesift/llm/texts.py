@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+# What a row weighs besides its text, which bounds the rows of a block.
+ROW_BYTES = 256
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -33,7 +35,7 @@ def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of about ``limit`` bytes, so that working arrays do not grow with Spark's batch size."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
+    return bounded_slices(pc.binary_length(texts).to_numpy() + np.int64(ROW_BYTES), limit)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
