@@ -7,12 +7,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.functions.sql import let, literals, matches, with_computed
+from lakesift.functions.sql import let, literals, matches
 from lakesift.llm.models.boosting import BoostedTrees
 from lakesift.llm.models.calibration import Calibration, bounded_sample, held_back
 from lakesift.llm.pii.candidates import GENERATORS, KINDS, RULES, SIGNS, Finder, features
 from lakesift.llm.spans import masked, running
-from lakesift.llm.texts import whole_text
 
 
 @dataclass(frozen=True)
@@ -45,10 +44,9 @@ def train_pii_model(
     negative one. At most ``sample_rows`` distinct examples are used. A quarter of them calibrate the scores and
     set each kind's threshold for ``min_recall``. With fewer than four of either class there is no model.
     """
-    texts = _with_signs(labelled.select(whole_text().alias("text"), "findings"))
     shared = "least(finding.end, candidate.end) - greatest(finding.start, candidate.start)"
     covers = f"finding.kind = candidate.kind AND 2 * ({shared}) >= finding.end - finding.start"
-    examples = texts.selectExpr("findings", f"explode({_all_spans(GENERATORS)}) AS candidate").selectExpr(
+    examples = labelled.selectExpr("findings", f"explode({_of_text(_all_spans(GENERATORS))}) AS candidate").selectExpr(
         "xxhash64(candidate) AS identity",
         "candidate.kind",
         f"{features('candidate')} AS inputs",
@@ -74,12 +72,11 @@ def find_pii(docs: DataFrame, model: PiiModel | None) -> DataFrame:
     added unless another span covers it, and of candidates with the same extent the likeliest. Null and empty
     texts have none. Only the text is looked at, so repeated rows agree.
     """
-    texts = _with_signs(docs.select(F.struct("*").alias("row"), whole_text().alias("text")))
     spans = f"transform({_all_spans(RULES)}, span -> struct(span.kind, span.start, span.end, double(NULL) AS score))"
     if model:
         spans = _uncovered(f"concat({spans}, {model.accepted(_all_spans(GENERATORS))})")
-    found = with_computed(texts, pii=_sorted(spans, f"array_position(array({literals(KINDS)}), span.kind)", "span.start"))
-    return found.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "pii"), "pii")
+    spans = _sorted(spans, f"array_position(array({literals(KINDS)}), span.kind)", "span.start")
+    return docs.withColumn("pii", F.expr(_of_text(spans)))
 
 
 def redact_pii(docs: DataFrame, model: PiiModel | None) -> DataFrame:
@@ -87,8 +84,11 @@ def redact_pii(docs: DataFrame, model: PiiModel | None) -> DataFrame:
     return find_pii(docs, model).withColumn("text", F.expr(masked("make_valid_utf8(text)", "pii")))
 
 
-def _with_signs(texts: DataFrame) -> DataFrame:
-    return with_computed(texts, **{name: matches("text", pattern) for name, pattern in SIGNS.items()})
+def _of_text(spans: str) -> str:
+    """Evaluate finders on the row's text, with each sign tested once."""
+    for name, pattern in SIGNS.items():
+        spans = let(name, matches("text", pattern), spans)
+    return let("text", "make_valid_utf8(coalesce(string(text), ''))", spans)
 
 
 def _all_spans(finders: Sequence[Finder]) -> str:
