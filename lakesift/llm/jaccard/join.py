@@ -50,7 +50,7 @@ class JaccardJoin:
         self._tiles = materialize(build_tiles(needed, members, width))
 
     def members(self) -> DataFrame:
-        """For every row: ``doc_id``, ``n_shingles`` and the smallest id with the same set, its ``representative_id``."""
+        """For every row: ``doc_id``, ``n_shingles`` and ``representative_id``, the smallest id with the same set."""
         return _grouped(self._rows.withColumn("component", F.lit(None).cast("bigint"))).selectExpr(
             "doc_id", "size AS n_shingles", "keeper.doc_id AS representative_id"
         )
@@ -63,14 +63,15 @@ class JaccardJoin:
         entries = self._entries.withColumn("component", F.col("tile"))
         links = self._links(index.probe(entries, entries, self._threshold), spanning=False)
         named_sets = self._sets.join(self._representatives(), _SET).select("node", "row_key.doc_id", "size")
-        both = links.join(named_sets, "node").join(named_sets.toDF("other_node", "other_id", "other_size"), "other_node")
+        others = named_sets.toDF("other_node", "other_id", "other_size")
+        both = links.join(named_sets, "node").join(others, "other_node")
         ids = "array_sort(array(doc_id, other_id))"
         return both.selectExpr(
             f"{ids}[0] AS left_id", f"{ids}[1] AS right_id", "overlap / (size + other_size - overlap) AS similarity"
         )
 
     def components(self) -> DataFrame:
-        """For every row: ``doc_id``, ``n_shingles``, the smallest id it can reach (``component_id``), ``component_size``."""
+        """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (its smallest id) and ``component_size``."""
         return self._linked_groups().selectExpr(
             "doc_id", "size AS n_shingles", "keeper.doc_id AS component_id", "group_size AS component_size"
         )
@@ -84,7 +85,8 @@ class JaccardJoin:
         rows = _hashed_texts(self._docs, F.struct("*").alias("row")).selectExpr("row", _ROW_KEY)
         rows = KeyFilter(contested.select("row_key")).mark(rows, "contested")
         winners = rows.where("contested").dropDuplicates(["row_key"])
-        winners = winners.join(contested.where("row_key != keeper").select("row_key").distinct(), "row_key", "left_anti")
+        losers = contested.where("row_key != keeper").select("row_key").distinct()
+        winners = winners.join(losers, "row_key", "left_anti")
         return rows.where("NOT contested").select("row.*").union(winners.select("row.*"))
 
     def _representatives(self) -> DataFrame:

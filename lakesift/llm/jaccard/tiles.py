@@ -88,7 +88,7 @@ class Tile(NamedTuple):
         return np.unique(self.changes[twice])
 
     def _signs_of(self, shingles: np.ndarray) -> np.ndarray:
-        span = np.arange(np.searchsorted(self.changes, shingles[0]), np.searchsorted(self.changes, shingles[-1], "right"))
+        span = np.arange(self.changes.searchsorted(shingles[0]), self.changes.searchsorted(shingles[-1], "right"))
         found = span[_is_in(self.changes[span], shingles)]
         matrix = np.zeros((len(self.nodes), len(shingles)), np.float32)
         matrix[self.owners[found], np.searchsorted(shingles, self.changes[found])] = self.signs[found]
@@ -133,9 +133,11 @@ def _whole_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _store_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = (members.values.flatten() for members in batch["members"])
-        tiles = [Tile.of(nodes.to_numpy(), sizes.to_numpy(), sets.flatten().to_numpy()) for nodes, sizes, sets in columns]
-        yield pa.record_batch({"tile": batch["tile"], "stored": pa.array([tile._asdict() for tile in tiles], _STORED)})
+        stored = []
+        for members in batch["members"]:
+            nodes, sizes, sets = members.values.flatten()
+            stored.append(Tile.of(nodes.to_numpy(), sizes.to_numpy(), sets.flatten().to_numpy())._asdict())
+        yield pa.record_batch({"tile": batch["tile"], "stored": pa.array(stored, _STORED)})
 
 
 def _compare(threshold: Threshold, spanning: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -129,5 +129,6 @@ def _sample(labelled: DataFrame, rows: int, seed: int) -> list[Row]:
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40))
     start = 1 + F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int")
     drawn = labelled.where((draw < F.try_element_at(rates, F.col("lang")) * (1 << 40)) & _has_letter())
-    excerpts = drawn.select(draw.alias("draw"), "lang", F.substring(whole_text(), start, _EXCERPT_CHARS).alias("excerpt"))
+    excerpt = F.substring(whole_text(), start, _EXCERPT_CHARS)
+    excerpts = drawn.select(draw.alias("draw"), "lang", excerpt.alias("excerpt"))
     return excerpts.distinct().orderBy(*excerpts.columns).limit(rows).collect()

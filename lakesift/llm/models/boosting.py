@@ -57,7 +57,8 @@ class BoostedTrees(NamedTuple):
         layout = "array<struct<features array<int>, cuts array<double>, leaves array<double>>>"
         step = f"(node, level) -> 2 * node + int({inputs}[tree.features[node]] > tree.cuts[node])"
         leaf = f"aggregate(sequence(1, {self.depth}), 1, {step}) - {1 << self.depth}"
-        return f"aggregate(from_json({literal(described)}, '{layout}'), 0D, (margin, tree) -> margin + tree.leaves[{leaf}])"
+        trees = f"from_json({literal(described)}, '{layout}')"
+        return f"aggregate({trees}, 0D, (margin, tree) -> margin + tree.leaves[{leaf}])"
 
 
 def _best_splits(
@@ -70,5 +71,6 @@ def _best_splits(
         np.bincount(cells, np.repeat(values, count), width * count * _BINS).reshape(width, count, _BINS).cumsum(axis=2)
         for values in (slopes, curvatures)
     )
-    gains = totals**2 / (weights + _DAMPING) + (totals[..., -1:] - totals) ** 2 / (weights[..., -1:] - weights + _DAMPING)
+    right_totals, right_weights = totals[..., -1:] - totals, weights[..., -1:] - weights
+    gains = totals**2 / (weights + _DAMPING) + right_totals**2 / (right_weights + _DAMPING)
     return np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS)

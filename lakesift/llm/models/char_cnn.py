@@ -31,7 +31,8 @@ class _Layout(NamedTuple):
 
     @classmethod
     def of(cls, examples: Sequence[Example]) -> "_Layout":
-        parts = [part for before, value, after in examples for part in (_EDGE, f"\0{before}", value, f"{after}\0", _EDGE)]
+        padded = ((_EDGE, f"\0{before}", value, f"{after}\0", _EDGE) for before, value, after in examples)
+        parts = [part for example in padded for part in example]
         lengths = np.array([len(part) for part in parts])
         codes = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
         example, place = np.divmod(np.repeat(np.arange(len(parts)), lengths), _REGIONS + 2)

@@ -21,11 +21,13 @@ SIGNS = {
 
 _DIGITS = "regexp_replace(found.value, '[^0-9]+', '')"
 _DOUBLED = "IF(i % 2 = 0, digit, translate(digit, '0123456789', '0246813579'))"
-_LUHN = f"aggregate(transform(split(reverse({_DIGITS}), ''), (digit, i) -> int({_DOUBLED})), 0, (a, b) -> a + b) % 10 = 0"
+_WEIGHTED = f"transform(split(reverse({_DIGITS}), ''), (digit, i) -> int({_DOUBLED}))"
+_LUHN = f"aggregate({_WEIGHTED}, 0, (total, digit) -> total + digit) % 10 = 0"
 
 _AT = r"(?: ?[\[({<] ?(?:at|AT|@) ?[\])}>] ?| (?:at|AT) | ?@ ?)"
 _DOT = r"(?: ?[\[({<] ?(?:dot|DOT|\.) ?[\])}>] ?| (?:dot|DOT) |\.)"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}+\.?"
+_DATE_START = rf"(?:[0-9]{{1,4}}+[./-][0-9]{{1,2}}+[./-]|[0-9]{{1,2}}+ {_MONTH} |{_MONTH} [0-9]{{1,2}}+,? )"
 
 
 class Finder(NamedTuple):
@@ -64,11 +66,7 @@ GENERATORS = (
     Finder("phone", "has_digit", r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,15}(?![0-9])"),
     Finder("ssn", "has_digit", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Finder("iban", "has_digit", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3}+)?"),
-    Finder(
-        "birthdate",
-        "has_digit",
-        rf"(?<![0-9])(?:[0-9]{{1,4}}+[./-][0-9]{{1,2}}+[./-]|[0-9]{{1,2}}+ {_MONTH} |{_MONTH} [0-9]{{1,2}}+,? )[0-9]{{2,4}}+(?![0-9])",
-    ),
+    Finder("birthdate", "has_digit", rf"(?<![0-9]){_DATE_START}[0-9]{{2,4}}+(?![0-9])"),
 )
 
 # Words that announce each kind, and words that announce harmless numbers, in English, German, French and Spanish.

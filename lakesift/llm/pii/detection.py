@@ -26,7 +26,8 @@ class PiiModel:
         score = f"0.5 + 0.5 * tanh(0.5 * ({self.calibration.slope}D * {margin} + {self.calibration.intercept}D))"
         span = f"struct(candidate.kind, candidate.start, candidate.end, {score} AS score)"
         thresholds = ", ".join(f"'{kind}', {threshold}D" for kind, threshold in self.thresholds.items())
-        return f"filter(transform({candidates}, candidate -> {span}), span -> span.score >= map({thresholds})[span.kind])"
+        scored = f"transform({candidates}, candidate -> {span})"
+        return f"filter({scored}, span -> span.score >= map({thresholds})[span.kind])"
 
 
 def train_pii_model(

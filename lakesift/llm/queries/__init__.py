@@ -33,7 +33,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of identical texts, the one that stays, and a digest of the text."""
     digest = F.expr("sha2(coalesce(string(text), ''), 256)")
-    return find_exact_copies(table(spark, data_dir, "documents").withColumn("text_sha256", digest), carry=["text_sha256"])
+    docs = table(spark, data_dir, "documents").withColumn("text_sha256", digest)
+    return find_exact_copies(docs, carry=["text_sha256"])
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

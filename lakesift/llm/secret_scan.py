@@ -23,9 +23,10 @@ from lakesift.llm.models.char_cnn import CharCnn, Example
 from lakesift.llm.models.optimizer import minimize
 from lakesift.llm.texts import text_blocks, text_slices, whole_text
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 # Kind, pattern, and the least length of the pattern's last group. A span is the whole match.
 RULES = (
-    ("assign", re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 8),
+    ("assign", re.compile(_ASSIGNMENT, re.ASCII | re.IGNORECASE), 8),
     ("access", re.compile(r"(AKIA[A-Z0-9]+)"), 16),
     ("hex", re.compile(r"([0-9a-f]{32,})"), 32),
 )

@@ -34,7 +34,8 @@ def masked(text: str, spans: str) -> str:
 
     def between(start: str, end: str) -> str:
         # A leading space keeps the decoder from taking a first character for a byte order mark.
-        return f"substring(decode(concat(X'00000020', substring(wide, int(4 * {start} + 1), int(4 * ({end} - {start})))), 'UTF-32'), 2)"
+        wide_slice = f"concat(X'00000020', substring(wide, int(4 * {start} + 1), int(4 * ({end} - {start}))))"
+        return f"substring(decode({wide_slice}, 'UTF-32'), 2)"
 
     covered = "coalesce(get(reaches, i - 1), 0)"
     piece = f"IF(span.start >= {covered}, concat({between(covered, 'span.start')}, '[', upper(span.kind), ']'), '')"

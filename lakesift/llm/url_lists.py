@@ -47,7 +47,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     changes = log.groupBy("list_name", "pattern", "valid_from").agg(*named(entry=strongest))
     changes = with_next(changes, "valid_from", name="next_change", group=["list_name", "pattern"])
     intervals = changes.where("entry.strength > 1").selectExpr(
-        "list_name", "pattern", "entry.strength = 3 AS blocks", "valid_from", "least(entry.expires_at, next_change) AS valid_to"
+        "list_name",
+        "pattern",
+        "entry.strength = 3 AS blocks",
+        "valid_from",
+        "least(entry.expires_at, next_change) AS valid_to",
     )
     return intervals.where("valid_to IS NULL OR valid_to > valid_from")
 
@@ -64,7 +68,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     time_type = captures.schema["fetched_at"].dataType
     time_type = time_type if isinstance(time_type, T.TimestampNTZType) else T.TimestampType()
     slots, longest = materialize_measured(_slots(intervals, time_type), labels="max(labels)")
-    visit = f"struct({_host('url')} AS host, {_segments('url')} AS segments, CAST(fetched_at AS {time_type.simpleString()}) AS at)"
+    moment = f"CAST(fetched_at AS {time_type.simpleString()})"
+    visit = f"struct({_host('url')} AS host, {_segments('url')} AS segments, {moment} AS at)"
     rows = captures.selectExpr("struct(*) AS row", f"{visit} AS visit")
 
     probes = _probes(rows.select("visit").distinct(), slots, longest["labels"] or 1, time_type)

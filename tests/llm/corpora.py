@@ -29,7 +29,8 @@ _SYLLABLES = {
 
 def documents(spark, rows, schema="doc_id bigint, text string"):
     """The rows over several partitions, with extra columns whose names clash with those of the operators."""
-    return small_frame(spark, rows, schema).repartition(3).selectExpr("*", *(f"'x' AS `{name}`" for name in CLASHING_NAMES))
+    extras = (f"'x' AS `{name}`" for name in CLASHING_NAMES)
+    return small_frame(spark, rows, schema).repartition(3).selectExpr("*", *extras)
 
 
 def prose(chance: random.Random, words: int, lang: str = "en") -> str:

@@ -23,7 +23,8 @@ def test_estimates_hold_between_very_unequal_documents(spark, fraction, error):
     chance = random.Random(11)
     book = prose(chance, 200_000)
     pairs = [(book[-12_000:], book), (book[:9000] + prose(chance, 1400), book), (book, book[:600_000])]
-    for (one, other), found in zip((map(shingles_of, pair) for pair in pairs), compared(spark, pairs, ScaledSketcher(fraction))):
+    for pair, found in zip(pairs, compared(spark, pairs, ScaledSketcher(fraction))):
+        one, other = map(shingles_of, pair)
         assert found == pytest.approx((len(one & other) / len(one | other), len(one & other) / len(one)), abs=error)
 
 

@@ -78,8 +78,8 @@ def test_pairs_and_members_lose_no_link(corpus, join):
 
 
 def test_one_row_of_each_component_survives_whatever_the_ids(spark):
-    listed = [(None, numbered(40)), (7, numbered(41)), (7, numbered(41)), (8, numbered(42)), (8, "one id, another text")]
-    listed += [(None, "no id"), (3, ""), (3, ""), (4, None)]
+    listed = [(None, numbered(40)), (7, numbered(41)), (7, numbered(41)), (8, numbered(42))]
+    listed += [(8, "one id, another text"), (None, "no id"), (3, ""), (3, ""), (4, None)]
     docs = documents(spark, listed)
     survivors = JaccardJoin(docs).survivors()
     assert survivors.columns == docs.columns
@@ -109,7 +109,7 @@ def test_overlaps_derived_from_the_base_are_exact():
     chance = random.Random(4)
     families = [[set(chance.sample(range(6000), chance.choice([1, 2000, 5500]))) for _ in range(n)] for n in (1, 2, 7)]
     tiles = [
-        Tile.of(np.arange(len(sets)), np.array([len(one) for one in sets]), np.concatenate([sorted(one) for one in sets]))
+        Tile.of(np.arange(len(sets)), np.array([*map(len, sets)]), np.concatenate([*map(sorted, sets)]))
         for sets in families
     ]
     for (sets, tile), (other_sets, other) in itertools.product(zip(families, tiles), repeat=2):

@@ -20,7 +20,8 @@ SCHEMA = "doc_id bigint, text string, lang string"
 def labelled():
     """One language is rare, and some rows have nothing to teach."""
     chance = random.Random(5)
-    listed = [(number, prose(chance, 60, lang), lang) for number, lang in enumerate(["en"] * 300 + ["de"] * 60 + ["es"] * 8)]
+    languages = ["en"] * 300 + ["de"] * 60 + ["es"] * 8
+    listed = [(number, prose(chance, 60, lang), lang) for number, lang in enumerate(languages)]
     return [*listed, listed[0], (None, "the thing", "en"), (400, None, "fi"), (401, "123", "fi"), (402, "words", None)]
 
 

@@ -43,7 +43,8 @@ def targets_by_hand(sizes, weights, budget, epochs):
 
 
 def test_each_source_comes_within_a_document_of_its_target(corpus, plan, capsys):
-    source_of, sizes, taken = {doc_id: source for doc_id, _, source in corpus}, collections.Counter(), collections.Counter()
+    source_of = {doc_id: source for doc_id, _, source in corpus}
+    sizes, taken = collections.Counter(), collections.Counter()
     for _, text, source in corpus:
         sizes[source] += len(words_of(text))
     targets = targets_by_hand(sizes, dict(zip(SOURCES, itertools.cycle([5, 2, 1]))), 1.5 * sizes.total(), 2)

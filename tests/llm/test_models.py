@@ -69,5 +69,6 @@ def test_calibration_recovers_the_true_odds_and_meets_the_recall():
     labels = random.random(len(margins)) < sigmoid(0.5 * margins - 1)
     calibration = Calibration.fit(margins, labels, min_recall=0.95)
     assert calibration[:2] == pytest.approx((0.5, -1), abs=0.06)
-    assert np.mean(calibration.probabilities(margins[labels]) >= calibration.threshold) == pytest.approx(0.9501, abs=1e-4)
+    recalled = calibration.probabilities(margins[labels]) >= calibration.threshold
+    assert 0.95 <= recalled.mean() < 0.9502
     assert Calibration.fit(margins, labels, min_recall=0.1).threshold == 0.5

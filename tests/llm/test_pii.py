@@ -19,7 +19,8 @@ def rule_spans_by_hand(text):
         return [int(character) for character in value if character.isdigit()]
 
     def passes_luhn(value):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+        weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+        return sum(sum(divmod(product, 10)) for product in weighted) % 10 == 0
 
     rules = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -27,7 +28,8 @@ def rule_spans_by_hand(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and passes_luhn(value)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, holds in rules for match in re.finditer(pattern, text) if holds(match[0])]
+    found = ((kind, match) for kind, pattern, holds in rules for match in re.finditer(pattern, text) if holds(match[0]))
+    return [(kind, *match.span()) for kind, match in found]
 
 
 def examples(seed, count):
@@ -62,7 +64,7 @@ def test_held_out_data_is_found_and_harmless_numbers_left(spark, model, capsys):
 
 def test_spans_of_the_rules_always_stay(spark, model):
     chance = random.Random(20)
-    parts = ["a", "_", "@", "@b.c", ".", ".1", "1.2", ".255", ".0256", "+", "+1 (", ") ", "-", " ", "0", "4242 4242", "🚧"]
+    parts = [*"a_@.+- 0🚧", "@b.c", ".1", "1.2", ".255", ".0256", "+1 (", ") ", "4242 4242"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(1200)]
     texts += [None, "", texts[0], "a@b.c_d@e.f", "1.2.3.999.1.2.3.4", "4242-4242-4242-4242"]
     found = find_pii(documents(spark, [(None, text) for text in texts]), model).collect()
@@ -73,7 +75,7 @@ def test_spans_of_the_rules_always_stay(spark, model):
 
 def test_very_long_texts_need_neither_quadratic_time_nor_a_deep_stack(spark, model):
     fillings = ["a", "1", "1 ", "1.", "+", "a.", "1:", "x@y.z "]
-    docs = documents(spark, [(number, filling * 40_000 + "; me@example.org") for number, filling in enumerate(fillings)])
+    docs = documents(spark, list(enumerate(filling * 40_000 + "; me@example.org" for filling in fillings)))
     assert rows(redact_pii(docs, model), "right(text, 9)") == [("; [EMAIL]",)] * len(fillings)
 
 

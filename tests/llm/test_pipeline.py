@@ -17,7 +17,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 @pytest.fixture(scope="module")
 def corpus():
     chance = random.Random(21)
-    clean = [(number, prose(chance, 80, lang), lang, f"s{number % 3}", 0) for number, lang in enumerate(["en", "de"] * 15)]
+    clean = [(at, prose(chance, 80, lang), lang, f"s{at % 3}", 0) for at, lang in enumerate(["en", "de"] * 15)]
     planted = [
         (100, clean[0][1], "en", "s0", 0),
         (101, clean[1][1] + " und", "de", "s1", 0),
@@ -43,7 +43,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, tokenize):
     assert kept["source_mix"].keys() <= kept["jaccard_join"].keys()
     assert max(kept["source_mix"].values()) == 2
 
-    expected = [(row.doc_id, tokenize(row.text), hashlib.sha256(row.text.encode()).hexdigest()) for row in docs.collect()]
+    texts = rows(docs, "doc_id", "text")
+    expected = [(doc_id, tokenize(text), hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in texts]
     assert rows(corpus_pipeline.encode_tokens(spark, docs, ""), "doc_id", "ids", "decoded_sha256") == in_order(expected)
 
 

@@ -27,7 +27,8 @@ def examples(seed, count):
     chance = random.Random(seed)
     for _ in range(count):
         lead = chance.choice(["Bearer ", "auth: ", "build ", "request id: "])
-        value = chance.choice(["".join(chance.choices(string.ascii_letters + string.digits, k=28))] * 2 + ["placeholder_1"])
+        scrambled = "".join(chance.choices(string.ascii_letters + string.digits, k=28))
+        value = chance.choice([scrambled, scrambled, "placeholder_1"])
         before = f"{prose(chance, 6)} {lead}"
         is_secret = lead in ("Bearer ", "auth: ") and value != "placeholder_1"
         yield f"{before}{value} {prose(chance, 4)}", [(len(before), len(before) + len(value))] * is_secret

@@ -34,7 +34,8 @@ def replay(log, host, path, moment):
 def test_verdicts_match_a_replay_of_the_log(spark):
     chance = random.Random(14)
     hosts, paths = ["a.test", "www.a.test", "xa.test", "b.test"], ["", "/en", "/en/1", "/enx"]
-    moments = [day(9) + datetime.timedelta(seconds=chance.choice([1, -1]) * 10 ** chance.uniform(-2, 9.5)) for _ in range(90)]
+    distances = [chance.choice([1, -1]) * 10 ** chance.uniform(-2, 9.5) for _ in range(90)]
+    moments = [day(9) + datetime.timedelta(seconds=seconds) for seconds in distances]
     log = [
         (
             chance.choice(["spam", "malware", None]),
@@ -48,7 +49,8 @@ def test_verdicts_match_a_replay_of_the_log(spark):
     visits = [(chance.choice(hosts), chance.choice(paths), chance.choice(moments)) for _ in range(500)]
     captures = [(number, f"https://{host}{path}?q=1", moment) for number, (host, path, moment) in enumerate(visits)]
     with settings(spark, MANY_PARTITIONS):
-        judged = judge_captures(documents(spark, captures, CAPTURES), validity_intervals(documents(spark, log * 2, LOG)))
+        intervals = validity_intervals(documents(spark, log * 2, LOG))
+        judged = judge_captures(documents(spark, captures, CAPTURES), intervals)
     expected = [(number, *replay(log, *visit)) for number, visit in enumerate(visits)]
     assert rows(judged, "page_id", "blocked", "active_entries") == in_order(expected)
 
@@ -59,11 +61,14 @@ def test_a_log_becomes_intervals(spark):
         ("spam", "a.test/en", "remove", day(3), None),
         ("spam", "a.test/en", "block", day(5), day(6)),
         ("spam", "a.test/en", "allow", day(7), None),
-        *[("spam", *odd, None) for odd in [(None, "block", day(1)), ("/en", "block", day(1)), ("a.test", None, day(1))]],
+        ("spam", None, "block", day(1), None),
+        ("spam", "/en", "block", day(1), None),
+        ("spam", "a.test", None, day(1), None),
         ("spam", "a.test", "block", None, None),
     ]
     expected = [(True, day(1), day(3)), (True, day(5), day(6)), (False, day(7), None)]
-    assert rows(validity_intervals(documents(spark, log, LOG))) == in_order(("spam", "a.test/en", *row) for row in expected)
+    intervals = validity_intervals(documents(spark, log, LOG))
+    assert rows(intervals) == in_order(("spam", "a.test/en", *row) for row in expected)
 
 
 @pytest.mark.parametrize("time_type", ["timestamp_ntz", "timestamp"])
@@ -79,10 +84,12 @@ def test_odd_captures_keep_their_rows_and_columns(spark, time_type):
         (None, day(2), False),
     ] * 2
     captures = documents(spark, [(None, *case) for case in cases], f"{CAPTURES}, expected boolean")
-    captures = captures.selectExpr("* EXCEPT (fetched_at)", f"CAST(fetched_at AS {time_type})", "1 AS visit", "2 AS Pattern")
+    clashing = ("1 AS visit", "2 AS Pattern")
+    captures = captures.selectExpr("* EXCEPT (fetched_at)", f"CAST(fetched_at AS {time_type})", *clashing)
     log = documents(spark, [("spam", "a.test", "block", day(1), None)], LOG).drop("expires_at")
     judged = judge_captures(captures, validity_intervals(log))
-    assert rows(judged, "blocked = expected", "blocked = (pattern <=> 'a.test')", "visit") == [(True, True, 1)] * len(cases)
+    found = rows(judged, "blocked = expected", "blocked = (pattern <=> 'a.test')", "visit")
+    assert found == [(True, True, 1)] * len(cases)
 
 
 def test_no_entries_and_no_captures(spark):
