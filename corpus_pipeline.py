@@ -37,12 +37,12 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar documents, that with the smallest id. Texts without words are in no group."""
+    """Keep the row with the smallest id of each group of similar documents. Texts without words are in no group."""
     return JaccardJoin(docs.select(DOCUMENT_COLUMNS)).survivors()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the standard mix takes it. Null is a source; texts without words are not taken."""
+    """Return each document as often as the standard mix takes it, so none without words. Null is a source too."""
     return mix(docs.select(DOCUMENT_COLUMNS), STANDARD_MIX).select(DOCUMENT_COLUMNS)
 
 
