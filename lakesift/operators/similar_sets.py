@@ -9,19 +9,26 @@ Three reductions keep the work near the number of sets:
 * Any other close pair must share a *rare* item, which by definition few sets hold.
 
 Both remaining joins use prefix filtering (Chaudhuri et al., ICDE 2006): with the rarest items first, two close
-sets share an item among their first few.
+sets share an item among their first few. The classes that hold a common item are cut into tiles, and two tiles
+are compared as bit matrices. Each pair counts under its first shared item only, and nothing leaves the
+comparison but one row per class, so no list of pairs ever exists.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.functions.sql import named
-from lakesift.operators.components import connected_components
+from lakesift.operators.components import connected_components, smallest_reachable
 from lakesift.operators.joins import join_summary
 from lakesift.storage.workspace import materialize
 
 RARE_HOLDERS = 32
 
+_CLASSES_PER_TILE = 1000
+_ITEMS_AT_ONCE = 2048
+
 
 def group_similar_sets(members: DataFrame, percent: int, rare_holders: int = RARE_HOLDERS) -> DataFrame:
     """Add ``close_members`` and ``family`` to rows that have a string ``member_id`` and distinct ``items``.
@@ -76,11 +83,47 @@ def _distinct_sets(members: DataFrame, rare_holders: int) -> DataFrame:
 
 
 def _class_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Ordered pairs of classes, a class with itself included, whose common items alone make them close."""
+    """Edges that span the classes which common items alone make close, a class with itself included.
+
+    A class's ``other_weight`` over all its rows adds up to the weight of the classes close to it.
+    """
     classes = sets.groupBy("class_id", "size", "common").agg(*named(weight="sum(weight)"))
     common_in_prefix = f"greatest({_prefix_length(percent)} - (size - array_size(common)), 0)"
-    indexed = classes.selectExpr("*", "class_id AS node", f"explode(slice(common, 1, {common_in_prefix})) AS item")
-    return _links(indexed, _is_close(_shared("common"), "a.size", "b.size", percent))
+    indexed = classes.selectExpr("*", f"posexplode(slice(common, 1, {common_in_prefix})) AS (place, item)")
+    lists = indexed.groupBy("item").agg(*named(tiles=f"count(*) DIV {_CLASSES_PER_TILE} + 1"))
+    meeting = ["item", "low_tile", "high_tile"]
+    return (
+        join_summary(indexed, lists, ["item"])
+        .selectExpr("*", "pmod(xxhash64(class_id), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS met_tile")
+        .selectExpr("*", "least(tile, met_tile) AS low_tile", "greatest(tile, met_tile) AS high_tile")
+        .repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), *meeting)
+        .groupBy(*meeting)
+        .applyInArrow(lambda met: _compare_tiles(met, percent), "node string, other string, other_weight bigint")
+    )
+
+
+def _compare_tiles(classes: pa.Table, percent: int) -> pa.Table:
+    sizes, weights, places, tiles = (classes[name].to_numpy() for name in ("size", "weight", "place", "tile"))
+    one, other = (np.flatnonzero(tiles == classes[name][0].as_py()) for name in ("low_tile", "high_tile"))
+    common = classes["common"].combine_chunks()
+    items, owners = common.flatten().dictionary_encode().indices.to_numpy(), common.value_parent_indices().to_numpy()
+    is_earlier = np.arange(len(items)) - np.searchsorted(owners, owners) < places[owners]
+
+    def shared(chosen: np.ndarray | bool) -> np.ndarray:
+        counts = np.zeros((len(one), len(other)), np.int32)
+        for first in range(0, items.max() + 1, _ITEMS_AT_ONCE):
+            now = chosen & (items >= first) & (items < first + _ITEMS_AT_ONCE)
+            held = np.zeros((len(classes), min(items.max() + 1 - first, _ITEMS_AT_ONCE)), np.float32)
+            held[owners[now], items[now] - first] = 1
+            counts += (held[one] @ held[other].T).astype(np.int32)
+        return counts
+
+    close = ((100 + percent) * shared(True) >= percent * (sizes[one, None] + sizes[other])) & (shared(is_earlier) == 0)
+    totals = np.zeros(len(classes), np.int64)
+    totals[one], totals[other] = close @ weights[other], weights[one] @ close
+    rows, columns = np.nonzero(close)
+    roots, names = smallest_reachable(len(classes), one[rows], other[columns]), classes["class_id"]
+    return pa.table({"node": names, "other": names.take(roots), "other_weight": totals}).filter(totals > 0)
 
 
 def _rare_item_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -88,11 +131,8 @@ def _rare_item_links(sets: DataFrame, percent: int) -> DataFrame:
     indexed = sets.selectExpr("*", "set_id AS node", f"explode(slice(rare, 1, {_prefix_length(percent)})) AS item")
     on_common_items = _is_close(_shared("common"), "a.size", "b.size", percent)
     on_all_items = _is_close(f"({_shared('common')} + {_shared('rare')})", "a.size", "b.size", percent)
-    return _links(indexed, f"a.node != b.node AND {on_all_items} AND NOT {on_common_items}")
-
-
-def _links(indexed: DataFrame, condition: str) -> DataFrame:
-    pairs = indexed.alias("a").join(indexed.hint("merge").alias("b"), F.expr(f"a.item = b.item AND {condition}"))
+    is_link = f"a.item = b.item AND a.node != b.node AND {on_all_items} AND NOT {on_common_items}"
+    pairs = indexed.alias("a").join(indexed.hint("merge").alias("b"), F.expr(is_link))
     return pairs.selectExpr("a.node", "b.node AS other", "b.weight AS other_weight").distinct()
 
 

@@ -4,6 +4,7 @@ import collections
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from lakesift.functions.sql import named
@@ -37,7 +38,9 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
 
 
 @pytest.mark.parametrize("rare_holders", [0, 4, 1000])
-def test_similar_sets_match_a_comparison_of_all_pairs(spark, rare_holders):
+def test_similar_sets_match_a_comparison_of_all_pairs(spark, monkeypatch, rare_holders):
+    monkeypatch.setattr("lakesift.operators.similar_sets._CLASSES_PER_TILE", 4)
+    monkeypatch.setattr("lakesift.operators.similar_sets._ITEMS_AT_ONCE", 5)
     chance = random.Random(11)
     sets = [set(), set(), {"x"}, {"x"}]
     for _ in range(120):
@@ -67,6 +70,18 @@ def test_variants_of_one_layout_are_counted_without_their_pairs(spark):
     assert rows(found, "close_members", "count") == [(19_999, 20_000)]
 
 
+def test_thousands_of_mixes_of_optional_columns_are_counted_exactly(spark):
+    chance = random.Random(12)
+    held = np.array([chance.sample([1] * 5 + [0] * 15, 20) for _ in range(5000)], np.float32)
+    shared = [f"shared{number}" for number in range(30)]
+    listed = [(str(number), [*shared, *map(str, np.flatnonzero(row))]) for number, row in enumerate(held)]
+    found = group_similar_sets(small_frame(spark, listed, "member_id string, items array<string>"), 80)
+    # With 30 shared names, two of the five optional ones in common make 32 of 38.
+    partners = (held @ held.T >= 2).sum(axis=1) - 1
+    assert dict(rows(found, "int(member_id)", "close_members")) == dict(enumerate(partners))
+    assert found.select("family").distinct().count() == 1
+
+
 def test_running_totals_carry_over_between_ranges(spark):
     records = [(number % 7 // 5, f"k{number:03d}", number % 11) for number in range(300)]
     frame = small_frame(spark, records, "owner int, key string, weight int")
