@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 
 from lakesift.catalog.database import Database
 from lakesift.catalog.definition import Field, TableDefinition, fields_of, reachable_fields
-from lakesift.catalog.membership import file_selection, table_membership
-from lakesift.concurrency import for_each
+from lakesift.catalog.membership import file_measures, manifest_rows, table_membership
+from lakesift.concurrency import for_each, run_all
 from lakesift.discovery.evidence import collect_evidence
+from lakesift.discovery.headers import with_separators
 from lakesift.discovery.schemas import summarize_tables
 from lakesift.discovery.tables import join_partition_folders
 from lakesift.functions.sql import literal, named
@@ -22,7 +23,7 @@ from lakesift.sources.fileset import IS_HIDDEN, FileSet, table_id
 from lakesift.sources.folder import FolderFiles, open_folder
 from lakesift.sources.multiline import MultilineFiles
 from lakesift.storage import locations
-from lakesift.storage.workspace import materialize_measured, small_frame
+from lakesift.storage.workspace import materialize, materialize_measured, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ class Crawl:
 
 @dataclasses.dataclass(frozen=True)
 class Crawler:
-    """Registers each dataset of a tree as an external table named ``table_prefix`` plus its last folder name.
+    """Registers each dataset of a tree as a table named ``table_prefix`` plus its last folder name.
 
     A later crawl updates changed definitions under the same names, flags tables whose data has vanished and
     restores them when it returns. It touches only the tables it owns. The owner is ``name``, or by default the
@@ -78,6 +79,7 @@ class Crawler:
     ``table_names`` fixes the names of some tables, by folder and header. ``multiline`` lets quoted CSV fields
     span lines. ``partitioned`` takes trailing ``name=value`` folders as partitions of one table. ``skip_hidden``
     leaves out names that start with ``_`` or ``.``, such as the markers and checksums in a folder that Spark wrote.
+    ``detect_separators`` also finds the tables with semicolons, tabs or pipes, at the price of a second read.
     """
 
     database: Database
@@ -87,6 +89,7 @@ class Crawler:
     multiline: bool = False
     partitioned: bool = False
     skip_hidden: bool = False
+    detect_separators: bool = False
 
     def crawl(self, root: str, subfolder: str = "") -> Crawl:
         """Read every file in ``subfolder`` of ``root`` once, and only then change the catalog."""
@@ -103,7 +106,11 @@ class Crawler:
         """Classified files as this crawler groups and reads them."""
         if self.skip_hidden:
             folder = folder.where(f"NOT {IS_HIDDEN}")
-        return arrange_files(folder, self.partitioned, self.multiline)
+        if self.detect_separators:
+            folder = folder.with_files(materialize(with_separators(folder)))
+        if self.partitioned:
+            folder = folder.with_files(join_partition_folders(folder.files))
+        return MultilineFiles.of(folder) if self.multiline else folder
 
     def register(
         self, root: str, subfolder: str, files: FileSet, evidence: DataFrame, changed_files: DataFrame | None = None
@@ -114,7 +121,7 @@ class Crawler:
         """
         owner = self.name or locations.child(root, subfolder)
         self.database.create()
-        found = summarize_tables(table_membership(files.files), evidence)
+        found = summarize_tables(table_membership(files.files, root), evidence)
         tables, counts = materialize_measured(
             self._compare_with_catalog(found, root, owner),
             **{status: f"count_if(status = '{status}')" for status in STATUSES},
@@ -123,7 +130,9 @@ class Crawler:
         changes = tables.where("registered OR NOT was_deprecated").drop("columns")
         if changed_files is not None:
             changes = changes.join(changed_files.select("folder").distinct(), "folder", "left_semi")
-        for_each(self.database.spark, functools.partial(self._apply, root, owner), changes.toLocalIterator())
+        relisted = changes.where("registered AND NOT files_digest <=> known_digest")
+        manifest = self.database.add_manifest(manifest_rows(files.files).join(relisted, "table_id", "left_semi"))
+        for_each(self.database.spark, functools.partial(self._apply, root, owner, manifest), changes.toLocalIterator())
         if self.partitioned:
             self._add_partitions(crawl)
         log.info("crawled %s into %s: %s", locations.child(root, subfolder), self.database.name, counts)
@@ -135,7 +144,11 @@ class Crawler:
         """Give each table its status and its name. A table that is already registered keeps its name."""
         catalog = self.database.tables()
         known = catalog.where(catalog.owner == owner).selectExpr(
-            "table_id", "table_name AS known_name", "deprecated AS was_deprecated", "definition AS known_definition"
+            "table_id",
+            "table_name AS known_name",
+            "deprecated AS was_deprecated",
+            "definition AS known_definition",
+            "files_digest AS known_digest",
         )
         status = """CASE
             WHEN registered IS NOT TRUE THEN IF(known_name IS NULL, 'unregistered', 'deprecated')
@@ -170,9 +183,10 @@ class Crawler:
             .selectExpr("* EXCEPT (is_taken, fixed_name)", f"IF(registered, {new_name}, NULL) AS new_name")
         )
 
-    def _apply(self, root: str, owner: str, table: Row) -> None:
+    def _apply(self, root: str, owner: str, manifest: str, table: Row) -> None:
+        known = table.known_definition and TableDefinition.from_json(table.known_definition)
         if table.status == "deprecated":
-            self.database.deprecate(table.table_name)
+            self.database.deprecate(table.table_name, known)
             return
         definition = TableDefinition(
             owner=owner,
@@ -183,14 +197,17 @@ class Crawler:
             fields=reachable_fields(Field(field.path, field.data_type, field.element_type) for field in table.fields),
             partition_keys=table.partition_keys,
             multiline=self.multiline,
+            separator=table.separator,
+            manifest=known.manifest if table.files_digest == table.known_digest else manifest,
+            files_digest=table.files_digest,
+            file_count=table.file_count,
+            file_bytes=table.file_bytes,
+            files_beyond_spark=table.files_beyond_spark,
             record_count=table.record_count,
             record_bytes=table.record_bytes,
-            **file_selection(table),
         )
-        if table.status == "kept" and table.known_definition == definition.to_json() and not table.partition_keys:
-            self.database.refresh(table.table_name)
-            return
-        self.database.define(table.table_name, definition, replace=table.status != "created")
+        if table.status != "kept" or definition != known:
+            self.database.define(table.table_name, definition, replaced=known)
 
     def _add_partitions(self, crawl: Crawl) -> None:
         names = crawl.tables.where("registered").select("table_id", "table_name")
@@ -200,12 +217,6 @@ class Crawler:
             self.database.add_partitions(table, ((row.partition_values, row.partition_folder) for row in of_table))
 
 
-def arrange_files(folder: FolderFiles, partitioned: bool, multiline: bool) -> FileSet:
-    if partitioned:
-        folder = folder.with_files(join_partition_folders(folder.files))
-    return MultilineFiles.of(folder) if multiline else folder
-
-
 def declare_table(
     database: Database, table: str, files: FolderFiles, folder: str, header: str, schema: T.StructType, owner: str = ""
 ) -> None:
@@ -213,19 +224,12 @@ def declare_table(
 
     ``owner`` names a crawler that is to maintain the table from now on.
     """
-    in_folder = files.files.where(files.files.folder == folder)
-    member = table_membership(in_folder).where(f"header = {literal(header)}").first()
-    if member is None:
-        # No file name holds a slash, so this pattern matches nothing.
-        selection = {"file_options": {"pathGlobFilter": "/"}, "other_files": in_folder.count()}
-    else:
-        selection = file_selection(member)
-    definition = TableDefinition(
-        owner, table_id(folder, header), files.root, folder, header, fields_of(schema), **selection
+    # The lookup fails for a table that others created, whose data a replacement could destroy.
+    replaced = database.lookup(table) if database.has_table(table) else None
+    own = manifest_rows(files.files).where(f"table_id = '{table_id(folder, header)}'")
+    manifest, measures = run_all(
+        database.spark, lambda: database.add_manifest(own), own.agg(*named(**file_measures(files.root))).first
     )
+    definition = TableDefinition(owner, table_id(folder, header), files.root, folder, header, fields_of(schema))
     locations.make_folder(definition.location)
-    exists = database.has_table(table)
-    if exists:
-        # Fails for a table that others created, whose data a replacement could destroy.
-        database.lookup(table)
-    database.define(table, definition, replace=exists)
+    database.define(table, dataclasses.replace(definition, manifest=manifest, **measures.asDict()), replaced)

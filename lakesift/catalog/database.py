@@ -1,31 +1,46 @@
-"""Table definitions in Spark's catalog, as ordinary external tables with properties."""
+"""Table definitions in Spark's catalog.
+
+Spark's external tables cover a folder, but a dataset is only some of a folder's files. A table is therefore a
+view: an external *source* table over the folder, restricted to the files in the table's manifest. Sources and
+manifests live in a companion database. Replacing the view switches schema, files and statistics in one step.
+"""
 
 import dataclasses
 import datetime
+import hashlib
 import itertools
 import re
+import threading
+import urllib.parse
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakesift.catalog.definition import TableDefinition
-from lakesift.functions.sql import identifier, literal
+from lakesift.catalog.membership import MANIFEST_COLUMNS
+from lakesift.functions.sql import column_list, identifier, literal
+from lakesift.sources.text import is_beyond_spark, scanned_key
 from lakesift.storage import locations
 from lakesift.storage.workspace import scratch_location, small_frame
 
 # Stored as hexadecimal text: Spark hides property values that contain words such as "url" or "token", which
-# headers and file names may well do.
+# headers and folder names may well do.
 _DEFINITION = "lakesift.definition"
 _DEPRECATED = "lakesift.deprecated"
 _UPDATED_AT = "lakesift.updatedAt"
 
 _DEFINITION_COLUMNS = (
-    "owner string, table_id string, root string, folder string, header string, partition_keys array<string>, "
-    "fields array<struct<path: array<string>, data_type: string>>, "
-    "file_count bigint, record_count bigint, record_bytes bigint"
+    "owner string, table_id string, root string, folder string, header string, separator string, multiline boolean, "
+    "partition_keys array<string>, fields array<struct<path: array<string>, data_type: string>>, "
+    "columns array<struct<column_name: string, data_type: string, full_type: string>>, manifest string, "
+    "files_digest bigint, file_count bigint, file_bytes bigint, record_count bigint, record_bytes bigint"
 )
+# A location is no pattern, whatever brackets it holds.
+_PLAIN_LOCATION = {"__globPaths__": "false"}
 _PARTITIONS_PER_STATEMENT = 100
+_setting_up = threading.Lock()
 
 
 @dataclasses.dataclass(frozen=True)
@@ -66,89 +81,135 @@ class Database:
             f"string(unhex({value_of(_DEFINITION)})) AS definition",
         ).selectExpr("*", f"inline_outer(array(from_json(definition, {literal(_DEFINITION_COLUMNS)})))")
 
+    def live_tables(self) -> DataFrame:
+        """The :meth:`tables` of raw files whose data has not vanished."""
+        return self.tables().where("definition IS NOT NULL AND NOT deprecated")
+
     def lookup(self, table: str) -> TableDefinition:
         """The definition of a table; a deprecated one has no files. An unknown name is an error."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualify(table)}").collect())
         if _DEFINITION not in properties:
             raise LookupError(f"{self.name}.{table} was not registered by a crawl or declared over raw files")
         definition = TableDefinition.from_json(bytes.fromhex(properties[_DEFINITION]).decode())
-        return dataclasses.replace(definition, file_count=0) if _DEPRECATED in properties else definition
-
-    def define(self, table: str, definition: TableDefinition, replace: bool = False) -> None:
-        """Create a table. The session catalog cannot retype columns, so replacing drops the old entry first."""
-        schema, keys = definition.schema, partition_columns(definition)
-        for key in keys:
-            schema.add(key, "string")
-        location = literal(definition.location)
-        clauses = [f"({schema.toDDL()}) USING {definition.classification}", f"OPTIONS ({_pairs(_options(definition))})"]
-        if keys:
-            # Created elsewhere and then moved, or Spark would list the tree and reject other tables' folders in it.
-            nowhere = literal(scratch_location(self.spark, "no-files"))
-            clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, keys))}) LOCATION {nowhere}")
+        return dataclasses.replace(definition, manifest="", file_count=0) if _DEPRECATED in properties else definition
+
+    def manifests(self) -> DataFrame:
+        """The files of every ``manifest`` and ``table_id``. A definition names the manifest that is current for it."""
+        return self.spark.table(self._manifests)
+
+    def add_manifest(self, files: DataFrame) -> str:
+        """Store the files of some tables beside the catalog, where they last as long as it does."""
+        home = urllib.parse.unquote(self.spark.catalog.getDatabase(identifier(self.name)).locationUri)
+        folder, manifest = locations.child(home, "lakesift-manifests"), uuid.uuid4().hex
+        with _setting_up:
+            self._companion.create(folder)
+            self.spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {self._manifests} ({MANIFEST_COLUMNS}, manifest string) USING parquet
+                OPTIONS ({_pairs(_PLAIN_LOCATION)}) PARTITIONED BY (manifest) LOCATION {literal(folder)}
+            """)
+        files.hint("rebalance", "table_id").write.parquet(locations.child(folder, f"manifest={manifest}"))
+        self.spark.sql(f"ALTER TABLE {self._manifests} ADD PARTITION (manifest = '{manifest}')")
+        return manifest
+
+    def source_of(self, table: str, definition: TableDefinition) -> str:
+        """The external table beneath a table. Without partitions it stays while only files and statistics change."""
+        partitions = definition.files_digest if definition.partition_keys else None
+        layout = (definition.location, definition.schema.json(), _options(definition), partitions)
+        return self._companion.qualify(f"{table}_{hashlib.sha256(repr(layout).encode()).hexdigest()[:12]}")
+
+    def define(self, table: str, definition: TableDefinition, replaced: TableDefinition | None = None) -> None:
+        """Create a table, or change it from the definition it had. If that fails, the old definition still stands."""
+        source, old_source = self.source_of(table, definition), replaced and self.source_of(table, replaced)
+        if source == old_source:
+            self.spark.catalog.refreshTable(source)
         else:
-            clauses.append(f"LOCATION {location}")
-        clauses.append(f"TBLPROPERTIES ({_pairs(_properties(definition))})")
-        if replace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(table)}")
-        self.spark.sql(f"CREATE TABLE {self.qualify(table)} {' '.join(clauses)}")
-        if keys:
-            self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET LOCATION {location}")
+            self._create_source(source, definition)
+        self.spark.sql(f"""
+            CREATE {"OR REPLACE" if replaced else ""} VIEW {self.qualify(table)}
+            TBLPROPERTIES ({_pairs(_properties(definition))})
+            AS SELECT * FROM {source} WHERE {self._is_own_file(definition)}
+        """)
+        if old_source not in (None, source):
+            self.spark.sql(f"DROP TABLE IF EXISTS {old_source}")
 
     def add_partitions(self, table: str, partitions: Iterable[tuple[Sequence[str], str]]) -> None:
         """Register pairs of partition values and existing folder. An empty value is registered as null."""
         definition = self.lookup(table)
-        keys = partition_columns(definition)
 
         def clause(values: Sequence[str], folder: str) -> str:
-            spec = ", ".join(f"{identifier(k)} = {literal(v) if v else 'NULL'}" for k, v in zip(keys, values))
+            pairs = zip(definition.partition_columns, values)
+            spec = ", ".join(f"{identifier(key)} = {literal(value) if value else 'NULL'}" for key, value in pairs)
             return f"PARTITION ({spec}) LOCATION {literal(locations.child(definition.root, folder))}"
 
         for chunk in itertools.batched(partitions, _PARTITIONS_PER_STATEMENT):
             clauses = " ".join(itertools.starmap(clause, chunk))
-            self.spark.sql(f"ALTER TABLE {self.qualify(table)} ADD IF NOT EXISTS {clauses}")
+            self.spark.sql(f"ALTER TABLE {self.source_of(table, definition)} ADD IF NOT EXISTS {clauses}")
 
-    def add_parquet_table(self, table: str, location: str, schema: T.StructType, partition_column: str) -> DataFrame:
-        """Register a partitioned Parquet folder as a new external table and return the table."""
+    def add_parquet_table(self, table: str, location: str, schema: T.StructType, *partition_by: str) -> DataFrame:
+        """Register a Parquet folder as a new external table and return the table."""
+        partitioning = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})" if partition_by else ""
         self.spark.sql(f"""
-            CREATE TABLE {self.qualify(table)} ({schema.toNullable().toDDL()}) USING parquet
-            PARTITIONED BY ({identifier(partition_column)})
-            LOCATION {literal(locations.qualified(self.spark, location))}
+            CREATE TABLE {self.qualify(table)} ({column_list(schema)}) USING parquet OPTIONS ({_pairs(_PLAIN_LOCATION)})
+            {partitioning} LOCATION {literal(locations.qualified(self.spark, location))}
         """)
-        self.spark.catalog.recoverPartitions(self.qualify(table))
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.qualify(table))
         return self.spark.table(self.qualify(table))
 
-    def refresh(self, table: str) -> None:
-        """Forget the session's cached list of the table's files."""
-        self.spark.catalog.refreshTable(self.qualify(table))
+    def forget_external_table(self, table: str) -> None:
+        """Take an external table's entry out of the catalog. Any other is refused, because its data would go too."""
+        if not self.has_table(table):
+            return
+        if self.spark.catalog.getTable(self.qualify(table)).tableType != "EXTERNAL":
+            raise LookupError(f"{self.name}.{table} is not an external table")
+        self.spark.sql(f"DROP TABLE {self.qualify(table)}")
 
-    def deprecate(self, table: str) -> None:
+    def deprecate(self, table: str, definition: TableDefinition) -> None:
         """Flag a table whose data has vanished. Defining it again clears the flag."""
         properties = {_DEPRECATED: "true", _UPDATED_AT: _now()}
-        self.spark.sql(f"ALTER TABLE {self.qualify(table)} SET TBLPROPERTIES ({_pairs(properties)})")
-        self.refresh(table)
+        self.spark.sql(f"ALTER VIEW {self.qualify(table)} SET TBLPROPERTIES ({_pairs(properties)})")
+        self.spark.catalog.refreshTable(self.source_of(table, definition))
 
+    @property
+    def _companion(self) -> "Database":
+        return Database(self.spark, f"{self.name}__sources")
 
-def partition_columns(definition: TableDefinition) -> list[str]:
-    """The column names of the partition keys. A key whose name is taken gets a suffix."""
-    taken = {field.path[0].lower() for field in definition.fields}
-    names = []
-    for name in definition.partition_keys:
-        while name.lower() in taken:
-            name += "_partition"
-        taken.add(name.lower())
-        names.append(name)
-    return names
+    @property
+    def _manifests(self) -> str:
+        return self._companion.qualify("manifests")
 
+    def _create_source(self, source: str, definition: TableDefinition) -> None:
+        keys, location = definition.partition_columns, literal(definition.location)
+        place = f"LOCATION {location}"
+        if keys:
+            # Created elsewhere and then moved, or Spark would list the tree and reject other tables' folders in it.
+            nowhere = literal(scratch_location(self.spark, "no-files"))
+            place = f"PARTITIONED BY ({', '.join(map(identifier, keys))}) LOCATION {nowhere}"
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {source} ({column_list(definition.full_schema)})
+            USING {definition.classification} OPTIONS ({_pairs(_options(definition))}) {place}
+        """)
+        if keys:
+            self.spark.sql(f"ALTER TABLE {source} SET LOCATION {location}")
 
-def _options(definition: TableDefinition) -> dict[str, str]:
-    """The reader options with which plain Spark SQL reads the table.
+    def _is_own_file(self, definition: TableDefinition) -> str:
+        """The view's condition. Where Spark's readers cannot give all of the table, it fails instead."""
+        if definition.files_beyond_spark or "_metadata" in map(str.lower, definition.full_schema.names):
+            refusal = "'Spark SQL cannot select the files of this table; use lakesift.catalog.scan.read_table'"
+            return f"(SELECT IF(id = 0, raise_error({refusal}), true) FROM range(1))"
+        key = scanned_key(definition.root)
+        own = f"manifest = {literal(definition.manifest)} AND table_id = {literal(definition.table_id)}"
+        is_listed = f"{key} IN (SELECT key FROM {self._manifests} WHERE {own})"
+        return f"NOT {is_beyond_spark(definition.root, key)} AND {is_listed}"
 
-    The location is no pattern, whatever brackets it holds, and a file with another header is an error.
-    """
-    options = definition.file_options | {"__globPaths__": "false"}
+
+def _options(definition: TableDefinition) -> dict[str, str]:
+    """The reader options of a source. Without the recursive lookup, ``name=value`` subfolders would be partitions."""
+    options = _PLAIN_LOCATION | {"recursiveFileLookup": str(not definition.partition_keys)}
     if definition.classification == "json":
         return options | {"allowSingleQuotes": "false"}
-    return options | {"header": "true", "escape": '"', "enforceSchema": "false", "multiLine": str(definition.multiline)}
+    options |= {"header": "true", "escape": '"'}
+    return options | {"sep": definition.separator, "multiLine": str(definition.multiline)}
 
 
 def _properties(definition: TableDefinition) -> dict[str, str]:

@@ -25,9 +25,8 @@ class Field:
 class TableDefinition:
     """The files of ``folder`` below ``root`` that have ``header``, which is empty for JSON Lines.
 
-    ``owner`` names the crawler that maintains the table. ``file_options`` restrict Spark's readers to the table's
-    files, and ``file_options_are_exact`` says whether they select exactly those. ``other_files`` counts the files
-    of the folder that are not part of the table.
+    ``owner`` names the crawler that maintains the table and ``manifest`` the stored list of its files.
+    ``files_beyond_spark`` counts those that Spark's own readers would skip or misread.
     """
 
     owner: str
@@ -38,10 +37,12 @@ class TableDefinition:
     fields: list[Field]
     partition_keys: list[str] = dataclasses.field(default_factory=list)
     multiline: bool = False
-    file_options: dict[str, str] = dataclasses.field(default_factory=dict)
-    file_options_are_exact: bool = False
+    separator: str = ","
+    manifest: str = ""
+    files_digest: int = 0
     file_count: int = 0
-    other_files: int = 0
+    file_bytes: int = 0
+    files_beyond_spark: int = 0
     record_count: int | None = None
     record_bytes: int | None = None
 
@@ -61,11 +62,11 @@ class TableDefinition:
             members[tuple(field.path[:-1])].append(field)
 
         def struct_at(path: tuple[str, ...]) -> T.StructType:
-            # The catalog cannot hold members that differ only in case; the first one stands.
-            by_name = {}
-            for field in members[path]:
-                by_name.setdefault(field.path[-1].lower(), T.StructField(field.path[-1], type_of(field)))
-            return T.StructType(list(by_name.values()))
+            # The catalog cannot hold members that differ only in case, so the later ones get a suffix.
+            struct, keys = T.StructType(), [field.path[-1] for field in members[path]]
+            for field, key, name in zip(members[path], keys, _told_apart(keys, "_")):
+                struct.add(name, type_of(field), metadata={"key": key} if name != key else None)
+            return struct
 
         def type_of(field: Field) -> T.DataType:
             if field.data_type == "struct":
@@ -76,12 +77,28 @@ class TableDefinition:
 
         return struct_at(())
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The column names of the partition keys. A key whose name is taken gets a suffix."""
+        names = [field.path[0] for field in self.fields if len(field.path) == 1]
+        return _told_apart([*names, *self.partition_keys], "_partition")[len(names) :]
+
+    @property
+    def full_schema(self) -> T.StructType:
+        return T.StructType([*self.schema, *(T.StructField(name, T.StringType()) for name in self.partition_columns)])
+
     def to_json(self) -> str:
-        return json.dumps(dataclasses.asdict(self), separators=(",", ":"))
+        """The members, and for reports the ``columns`` that follow from them."""
+        columns = [
+            {"column_name": each.name, "data_type": type_name_of(each.dataType), "full_type": _spelled(each.dataType)}
+            for each in self.full_schema
+        ]
+        return json.dumps(dataclasses.asdict(self) | {"columns": columns}, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Self:
         values = json.loads(text)
+        del values["columns"]
         return cls(**values | {"fields": [Field(**field) for field in values["fields"]]})
 
 
@@ -102,3 +119,21 @@ def fields_of(schema: T.StructType, parent: tuple[str, ...] = ()) -> list[Field]
         if isinstance(data_type, T.StructType):
             fields += fields_of(data_type, path)
     return fields
+
+
+def _told_apart(names: list[str], suffix: str) -> list[str]:
+    """The names, with the suffix added to any that equals an earlier one in lower case until it is free."""
+    reserved, distinct = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in distinct:
+            while name.lower() in reserved or name.lower() in distinct:
+                name += suffix
+        distinct[name.lower()] = name
+    return list(distinct.values())
+
+
+def _spelled(data_type: T.DataType) -> str:
+    if not isinstance(data_type, T.StructType):
+        return data_type.simpleString()
+    members = (f"`{field.name.replace('`', '``')}`:{_spelled(field.dataType)}" for field in data_type)
+    return f"struct<{','.join(members)}>"

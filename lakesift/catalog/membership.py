@@ -1,80 +1,36 @@
-"""Restricting a catalog table to its own files, in folders that also hold other layouts.
+"""Which files a table has. The list is a stored manifest, so the same rule holds for one file and for millions."""
 
-A table of few files names them in ``pathGlobFilter``. A larger one that has its folder to itself takes the files
-that are not newer than the crawl. In the remaining cases, and inside partition folders, Spark's options cannot
-express the table, and the library's scans select its files by their first line instead.
-"""
+from pyspark.sql import DataFrame
 
-import datetime
+from lakesift.functions.sql import named
+from lakesift.sources.text import is_beyond_spark
 
-from pyspark.sql import DataFrame, Row
+MANIFEST_COLUMNS = "table_id string, key string, size_bytes bigint, partition_values array<string>"
 
-from lakesift.functions.sql import matches, named
-from lakesift.sources.fileset import FOLDER, IS_HIDDEN, IS_UNSEEN_BY_SPARK
-from lakesift.storage import locations
+_NO_LEVELS = "CAST(array() AS array<string>)"
+_DEFAULTS = {"partition_keys": _NO_LEVELS, "partition_values": _NO_LEVELS, "separator": "','"}
 
-NAMED_FILES = 1000
 
-# Besides the files it does not see, Spark cannot address a colon, unpacks by extension and drops a byte order mark.
-_MISREAD_NAME = r"(?i):|\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
-_IS_MISREAD = f"{IS_UNSEEN_BY_SPARK} OR {matches('key', _MISREAD_NAME)} OR startswith(first_line, '\\uFEFF')"
+def table_membership(files: DataFrame, root: str) -> DataFrame:
+    """One row per table of the classified files, with :func:`file_measures`."""
+    table = ["table_id", "folder", "header", "classification", "separator", "partition_keys"]
+    return _members(files).groupBy(*table).agg(*named(**file_measures(root)))
 
 
-def table_membership(files: DataFrame) -> DataFrame:
-    """One row per table of the classified files, with the facts that :func:`file_selection` needs."""
-    if "partition_keys" not in files.columns:
-        files = files.selectExpr("*", "CAST(array() AS array<string>) AS partition_keys")
-    in_folder = "OVER (PARTITION BY folder)"
-    tables = (
-        files.selectExpr("*", f"{_IS_MISREAD} AS is_misread")
-        .groupBy("table_id", "folder", "header", "classification", "partition_keys")
-        .agg(
-            *named(
-                file_count="count(*)",
-                readable_files=f"count_if(first_line IS NOT NULL AND NOT {IS_HIDDEN})",
-                newest_ms="max(modified_ms)",
-                has_misread_file="bool_or(is_misread)",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (readable_files)",
-            f"sum(file_count) {in_folder} - file_count AS other_files",
-            f"sum(readable_files) {in_folder} > readable_files AS shares_folder",
-        )
-    )
-    # Each task passes on at most this many names per table. The list is used only where it is complete.
-    names = (
-        files.where("table_id IS NOT NULL")
-        .selectExpr("table_id", "file_name", "row_number() OVER (PARTITION BY table_id ORDER BY file_name) AS place")
-        .where(f"place <= {NAMED_FILES}")
-        .groupBy("table_id")
-        .agg(*named(file_names="sort_array(collect_set(file_name))"))
-    )
-    ancestors = "transform(steps, (step, at) -> array_join(slice(steps, 1, at), '/'))"
-    above_partitions = (
-        files.where(f"contains({FOLDER}, '=')")
-        .selectExpr(f"split({FOLDER}, '/') AS steps")
-        .selectExpr(f"explode({ancestors}) AS folder", "true AS is_above_partitions")
-        .distinct()
-    )
-    return tables.join(names, "table_id").join(above_partitions, "folder", "left")
-
-
-def file_selection(table: Row) -> dict:
-    """The members of a table's definition that say which files it has."""
-    is_named = table.file_count <= NAMED_FILES
-    if is_named:
-        patterns = (locations.escape_glob(name).replace(",", r"\,") for name in table.file_names)
-        options = {"pathGlobFilter": "{" + ",".join(pattern.replace("^", r"\^") for pattern in patterns) + "}"}
-    else:
-        limit = datetime.datetime.fromtimestamp(0, datetime.UTC) + datetime.timedelta(milliseconds=table.newest_ms + 1)
-        options = {"modifiedBefore": limit.isoformat(), "timeZone": "UTC"}
-    if table.is_above_partitions:
-        # Otherwise Spark would take the name=value folders of other tables for partitions of this one.
-        options["recursiveFileLookup"] = "true"
+def file_measures(root: str) -> dict[str, str]:
+    """The aggregates over a table's files that its definition holds. The digest changes when the files do."""
     return {
-        "file_options": options,
-        "file_options_are_exact": (is_named or not table.shares_folder) and not table.has_misread_file,
-        "file_count": table.file_count,
-        "other_files": table.other_files,
+        "file_count": "count(*)",
+        "file_bytes": "coalesce(sum(size_bytes), 0)",
+        "files_digest": "coalesce(bit_xor(xxhash64(key, size_bytes)), 0)",
+        "files_beyond_spark": f"count_if({is_beyond_spark(root)})",
     }
+
+
+def manifest_rows(files: DataFrame) -> DataFrame:
+    return _members(files).select("table_id", "key", "size_bytes", "partition_values")
+
+
+def _members(files: DataFrame) -> DataFrame:
+    missing = (f"{value} AS {name}" for name, value in _DEFAULTS.items() if name not in files.columns)
+    return files.where("table_id IS NOT NULL").selectExpr("*", *missing)

@@ -1,33 +1,40 @@
 """Record counts and sizes for a quick crawl that reads a bounded number of bytes from each file."""
 
-import dataclasses
-
 from pyspark.sql import DataFrame
 
 from lakesift.discovery.tables import group_tables
 from lakesift.functions.sql import named
+from lakesift.sources import fetch
 from lakesift.sources.fileset import IS_RECORD
 from lakesift.sources.folder import BLOCK_LINES, FolderFiles
 
+# How far beyond a window is read at a time to reach the end of its last line.
+_READ_AHEAD_BYTES = 512
+
 
-def estimate_table_sizes(files: FolderFiles, windows_per_file: int = 64, window_bytes: int = 8 << 10) -> DataFrame:
+def estimate_table_sizes(files: FolderFiles, windows_per_file: int = 64, window_bytes: int = 4 << 10) -> DataFrame:
     """Estimate each table's record count and mean record size; its file count and bytes are exact.
 
     A file is cut into windows, and the windows into ``windows_per_file`` equal strata. One window of each stratum
     is read and stands for all of them. A line belongs to the window in which it starts, so long lines are not
-    favoured. The window is picked by a hash, so estimates repeat, and a small file is read completely.
+    favoured. The window is picked by a hash, so estimates repeat, and each file is opened once. A file that
+    the windows would half cover anyway is read in one go.
     """
-    files = dataclasses.replace(files.in_tables(), block_bytes=window_bytes)
+    files = files.in_tables()
+    length = f"IF(size_bytes <= {2 * windows_per_file * window_bytes}, size_bytes, {window_bytes})"
     windows = (
-        files.files.selectExpr("key", "table_id", "header", f"(size_bytes - 1) DIV {window_bytes} + 1 AS windows")
+        files.files.selectExpr("key", "table_id", "header", "size_bytes", f"{length} AS length")
+        .repartition(files.tasks)
+        .selectExpr("*", "(size_bytes - 1) DIV length + 1 AS windows")
         .selectExpr("*", f"least(windows, {windows_per_file}) AS strata")
         .selectExpr("*", "explode(sequence(0, strata - 1)) AS stratum")
         .selectExpr("*", "stratum * windows DIV strata AS first_window")
         .selectExpr("*", "(stratum + 1) * windows DIV strata - first_window AS weight")
-        .selectExpr("*", f"(first_window + pmod(xxhash64(key, stratum), weight)) * {window_bytes} AS block")
+        .selectExpr("*", "(first_window + pmod(xxhash64(key, stratum), weight)) * length AS start")
+        .select("key", "start", "length", "table_id", "header", "weight")
     )
     estimates = (
-        files.read(windows.select("key", "block", "table_id", "header", "weight"))
+        fetch.with_text(windows, files.root, fetch.read_block, "start", "length", buffer_bytes=_READ_AHEAD_BYTES)
         .selectExpr("table_id", "header", "weight", f"explode({BLOCK_LINES}) AS line")
         .where(IS_RECORD)
         .groupBy("table_id")

@@ -18,11 +18,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lakesift.concurrency import for_each
 from lakesift.functions import json_text, kinds
-from lakesift.functions.csv_text import is_blank
-from lakesift.functions.sql import let, named
+from lakesift.functions.csv_text import is_blank, split_in
+from lakesift.functions.sql import let, named, with_computed
 from lakesift.sources.fileset import FileSet, unique
-from lakesift.sources.records import parse_csv
 from lakesift.storage.workspace import materialize_measured
 
 # Levels of JSON nesting that one pass opens. Deeper objects are carried over to another pass.
@@ -31,8 +31,8 @@ _LEVELS_PER_PASS = 4
 
 def collect_evidence(files: FileSet, by: Sequence[str] = ("table_id",)) -> DataFrame:
     """The stored evidence of all CSV and JSON Lines files. A JSON field may have several rows, each of one kind."""
-    first_pass = csv_evidence(files, by).unionByName(_first_json_pass(files, by), allowMissingColumns=True)
-    return _follow_deep_objects(first_pass, by)
+    of_csv, of_json = for_each(files.files.sparkSession, lambda plan: plan(files, by), (csv_evidence, _first_json_pass))
+    return _follow_deep_objects(of_csv.unionByName(of_json, allowMissingColumns=True), by)
 
 
 def json_evidence(files: FileSet, by: Sequence[str] = ("table_id",)) -> DataFrame:
@@ -42,27 +42,32 @@ def json_evidence(files: FileSet, by: Sequence[str] = ("table_id",)) -> DataFram
 
 def csv_evidence(files: FileSet, by: Sequence[str] = ("table_id",)) -> DataFrame:
     """The evidence of the CSV files alone."""
-    return evidence_of_csv_lines(files.of_format("csv").lines(*unique(*by, "header", "field_count")), by)
+    return evidence_of_csv_lines(files.of_format("csv").lines(*unique(*by, *files.layout)), by)
 
 
 def evidence_of_csv_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A header counts as a row of nulls, so columns without any value are present too."""
+    """A header counts as a row of nulls, so columns without any value are present too.
+
+    Records are counted by their row of kinds first, so only the distinct rows are taken apart into cells.
+    """
     field_kinds = f"""CASE
         WHEN line = header THEN array_repeat({kinds.NULL}, field_count)
-        WHEN defect IS NULL THEN transform(fields, field -> {kinds.csv_kind("field")})
+        WHEN array_size(fields) = field_count THEN transform(fields, field -> {kinds.csv_kind("field")})
         ELSE array()
     END"""
     record_kind = f"IF(line = header, {kinds.NULL}, {kinds.OBJECT})"
-    cells = parse_csv(lines.where(f"NOT {is_blank('line')}")).selectExpr(
-        *by, "IF(line = header, 0, octet_length(line)) AS size", f"concat(array({record_kind}), {field_kinds}) AS cells"
+    cells = (
+        with_computed(lines.where(f"NOT {is_blank('line')}"), fields=split_in(lines, "line"))
+        .groupBy(*by, *named(cells=f"concat(array({record_kind}), {field_kinds})"))
+        .agg(*named(copies="count(*)", size="sum(IF(line = header, 0, octet_length(line)))"))
     )
     return (
-        cells.selectExpr(*by, "size", "posexplode(cells) AS (cell, kind)")
+        cells.selectExpr(*by, "copies", "size", "posexplode(cells) AS (cell, kind)")
         .groupBy(*by, "cell")
         .agg(
             *named(
                 kinds="bit_or(kind)",
-                value_count=f"count_if(kind != {kinds.NULL})",
+                value_count=f"sum(IF(kind = {kinds.NULL}, 0, copies))",
                 byte_count="sum(IF(cell = 0, size, 0))",
             )
         )

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 
 from lakesift.discovery.tables import group_tables
-from lakesift.functions.csv_text import column_names, is_record, split_fields
+from lakesift.functions.csv_text import DELIMITERS, column_names, is_record, split_fields
 from lakesift.functions.sql import literal, named, with_computed
-from lakesift.sources.fileset import OPENS_DOCUMENT, FileSet
-
-# Candidate separators, in the order that settles a tie.
-DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
+from lakesift.sources.fileset import OPENS_DOCUMENT, FileSet, table_id_in
 
 
 def header_names(files: FileSet) -> DataFrame:
@@ -82,6 +79,21 @@ def detect_delimiters(files: FileSet) -> DataFrame:
     )
 
 
+def with_separators(files: FileSet) -> DataFrame:
+    """The classified files with their ``separator``. Those with another than the comma become CSV tables too."""
+    marks = " ".join(f"WHEN '{name}' THEN {literal(separator)}" for name, separator in DELIMITERS.items())
+    others = detect_delimiters(files).where("delimiter != 'comma'")
+    others = others.selectExpr("key", f"CASE delimiter {marks} END AS mark", "field_count AS width")
+    detected = files.files.join(others, "key", "left").selectExpr(
+        "* EXCEPT (mark, width, field_count, classification, header, table_id)",
+        "coalesce(mark, ',') AS separator",
+        "coalesce(width, field_count) AS field_count",
+        "IF(mark IS NULL, classification, 'csv') AS classification",
+        "IF(mark IS NULL, header, first_line) AS header",
+    )
+    return detected.selectExpr("*", f"{table_id_in(detected)} AS table_id")
+
+
 def _fitting_candidate(name: str, preference: int) -> str:
     """A struct that sorts the better candidate last, or null if the candidate does not fit."""
     result = f"{name}_width AS field_count, {preference}, '{name}' AS delimiter, {name}_fits AS well_formed"

@@ -74,7 +74,7 @@ def summarize_tables(tables: DataFrame, evidence: DataFrame) -> DataFrame:
         coalesce(get(found, place).data_type, 'string') AS data_type,
         string(NULL) AS element_type,
         coalesce(get(found, place).value_count, 0) AS value_count)"""
-    fields = f"IF(header = '', found, transform({column_names('header')}, (name, place) -> {csv_field}))"
+    fields = f"IF(header = '', found, transform({column_names('header', tables)}, (name, place) -> {csv_field}))"
     usable_names = "array_except(transform(columns, field -> lower(field.path[0])), array(''))"
     return (
         with_computed(tables.join(gathered, "table_id"), fields=fields)

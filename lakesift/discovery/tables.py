@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lakesift.functions import json_text
 from lakesift.functions.csv_text import split_fields
 from lakesift.functions.sql import literal, named, with_computed
-from lakesift.sources.fileset import FileSet
+from lakesift.sources.fileset import FileSet, table_id_in
 
 # The trailing folder names that hold "=" after at least one other character.
 _PARTITION_LEVELS = r"(?:/[^/=][^/=]*+=[^/]*+)++\z"
@@ -57,6 +57,6 @@ def join_partition_folders(files: DataFrame) -> DataFrame:
             f"transform({levels}, level -> substring_index(level, '=', 1)) AS partition_keys",
             f"transform({levels}, level -> substr(level, instr(level, '=') + 1)) AS partition_values",
         )
-        .selectExpr("*", "md5(concat(concat_ws('//', folder, partition_keys), '\\n', header)) AS table_id")
+        .selectExpr("*", f"{table_id_in(files, "concat_ws('//', folder, partition_keys)")} AS table_id")
         .drop("suffix")
     )

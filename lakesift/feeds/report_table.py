@@ -23,12 +23,12 @@ class ReportTable:
     """One row per ``tamainid`` with all report fields, and where and when its version came from.
 
     ``action`` says how the row got there: ``kept`` from the feed, ``inserted`` or ``updated`` by a delivery.
-    ``buckets`` must stay the same for the life of the table; a merge rewrites only the buckets it touches.
+    ``buckets`` must stay the same for the life of the table; a merge searches only the buckets it touches.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         location = locations.qualified(spark, location)
-        self.reports = VersionedTable(spark, locations.child(location, "reports"), "bucket")
+        self.reports = VersionedTable(spark, locations.child(location, "reports"), "bucket", ["tamainid"])
         self.set_aside = locations.child(location, "set_aside")
         self._journal = Journal(spark, locations.child(location, "journal"))
         self._bucket = bucket_of("tamainid", buckets)
@@ -37,7 +37,7 @@ class ReportTable:
         """Fill a new table with the latest version of each report in the typed feed."""
         if self.reports.exists():
             raise FileExistsError("the report table has already been started")
-        self.reports.replace_partitions(
+        self.reports.upsert(
             latest_per_key(feed.where("tamainid IS NOT NULL"), ["tamainid"]).selectExpr(
                 *_FIELDS,
                 "received_at AS version_at",

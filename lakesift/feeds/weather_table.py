@@ -19,7 +19,7 @@ class WeatherTable:
 
     def __init__(self, spark: SparkSession, location: str):
         location = locations.qualified(spark, location)
-        self.readings = VersionedTable(spark, locations.child(location, "readings"), "reading_month")
+        self.readings = VersionedTable(spark, locations.child(location, "readings"), "reading_month", READING_KEY)
         self.quarantine = locations.child(location, "quarantine")
         self._journal = Journal(spark, locations.child(location, "journal"))
 

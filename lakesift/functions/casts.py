@@ -22,6 +22,11 @@ def type_name_of(data_type: T.DataType) -> str:
     return "int" if isinstance(data_type, T.IntegerType) else data_type.typeName()
 
 
+def source_key(field: T.StructField) -> str:
+    """The key that a struct member has in the data. It is the member's name unless that had to be changed."""
+    return field.metadata.get("key", field.name)
+
+
 def from_text(text: str, target: T.DataType) -> str:
     """Read a value of the scalar type ``target`` from text."""
     if isinstance(target, T.StringType):

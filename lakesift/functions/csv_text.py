@@ -6,8 +6,13 @@ and handles every layout of a tree in a single scan, so it splits lines with the
 
 import re
 
+from pyspark.sql import DataFrame
+
 from lakesift.functions.sql import let, literal, matches
 
+# The separators in use, in the order that settles a tie.
+DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
+
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
@@ -39,9 +44,17 @@ def split_fields(line: str, separator: str = ",") -> str:
     END"""
 
 
-def column_names(header: str) -> str:
+def split_in(rows: DataFrame | None, line: str) -> str:
+    """:func:`split_fields` by each row's ``separator`` if the rows have that column, and else by commas."""
+    if rows is None or "separator" not in rows.columns:
+        return split_fields(line)
+    choices = (f"WHEN {literal(separator)} THEN {split_fields(line, separator)}" for separator in DELIMITERS.values())
+    return f"CASE separator {' '.join(choices)} END"
+
+
+def column_names(header: str, rows: DataFrame | None = None) -> str:
     """The catalog names of a header's fields: unquoted and in lower case, otherwise unchanged."""
-    return f"transform({split_fields(header)}, raw_name -> lower(raw_name))"
+    return f"transform({split_in(rows, header)}, raw_name -> lower(raw_name))"
 
 
 def join_fields(fields: str) -> str:

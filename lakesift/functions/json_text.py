@@ -1,7 +1,7 @@
 """Reading JSON Lines records as text with Spark's JSON parser.
 
-Members are taken as text: a string gives its content, any other value its compact JSON. Types are applied
-afterwards, one value at a time, so a value that does not fit spoils nothing else in its record.
+Members are taken as text: a string gives its content, any other value its compact JSON with numbers as they
+were written. Types are applied afterwards, one value at a time, so a value that does not fit spoils nothing else.
 """
 
 import json
@@ -30,6 +30,17 @@ _SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]|(?<!\\)(?:\\\\)*+\\u[dD][89abAB]"
 # Such a character as a surrogate pair that was escaped twice, after any backslashes that are text.
 _TWICE_ESCAPED_PAIR = r"(?<!\\)((?:\\{4})*+)\\(\\uD[89AB][0-9A-F]{2})\\(\\uD[C-F][0-9A-F]{2})"
 
+_FRACTION = r"-?+(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_NUMBER_TO_KEEP = rf"(?:{_FRACTION}|-0)(?=\s*+[,\]}}])"
+_NEXT_NUMBER_TO_KEEP = rf'\G((?:{_STRING}|[^"0-9-]++|(?!{_NUMBER_TO_KEEP})[-+.0-9eE]++)*+)({_NUMBER_TO_KEEP})'
+# A number that the way through a double would change: with many digits, tiny, with a last zero or an exponent.
+_RESPELLED_NUMBER = (
+    r"[:,\[]\s*+(?=[-0-9])"
+    r"(?:-0(?![.0-9])|-?+(?:[.0-9]{17}|[0-9]{8,}+\.|0\.000|[0-9]++\.[0-9]+0(?![0-9])|[.0-9]++[eE]))"
+)
+_KEPT = "lakesift-number-5f0c:"
+_QUOTED_NUMBER = rf'\\"{_KEPT}([^\\]++)\\"|{_KEPT}'
+
 
 def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
     """The members of a line as text, or null unless the line is exactly one valid JSON object.
@@ -47,13 +58,14 @@ def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
         result_type = _text_struct([f"_{place}" for place in range(len(keys))])
     marker = f"string(xxhash64({line}))"
     opening, before_marker = literal('{"lakesift_items":['), literal(",{" + json.dumps(keys[0] if keys else "_0") + ":")
-    text = f"concat({opening}, {line}, {before_marker}, {marker}, '}}]}}')"
+    protected = f"IF(is_delicate, {_with_numbers_quoted(line)}, {line})"
+    text = f"concat({opening}, {protected}, {before_marker}, {marker}, '}}]}}')"
     parsed = f"from_json({text}, {literal(_envelope(parsed_type).json())}, {_STRICT})"
     renamed = f"CAST({parsed} AS {_envelope(result_type).simpleString()})"
     items = "envelope.lakesift_items"
     is_valid = f"envelope.error IS NULL AND array_size({items}) = 2 AND get({items}, 1)['_0'] = {marker}"
-    found = _unescape_surrogates(f"{items}[0]", result_type, line)
-    return let("envelope", renamed, f"IF({is_valid}, {found}, NULL)")
+    found = f"IF(is_delicate, {_restored(f'{items}[0]', result_type)}, {items}[0])"
+    return let("is_delicate", _is_delicate(line), let("envelope", renamed, f"IF({is_valid}, {found}, NULL)"))
 
 
 def is_object(line: str) -> str:
@@ -63,7 +75,12 @@ def is_object(line: str) -> str:
 
 def members(text: str) -> str:
     """The members of a nested object as a map of texts, in document order."""
-    return _unescape_surrogates(f"from_json({text}, 'map<string,string>')", _TEXT_MAP, text)
+    return _parse_nested(text, _TEXT_MAP)
+
+
+def outlined_members(text: str) -> str:
+    """The members of an outlined value, or null if it is no object. Only their first characters are dependable."""
+    return f"from_json(IF(startswith({text}, '{{'), {text}, NULL), 'map<string,string>')"
 
 
 def member(text: str, key: str) -> str:
@@ -73,7 +90,7 @@ def member(text: str, key: str) -> str:
 
 def elements(text: str) -> str:
     """The elements of a nested array as texts."""
-    return _unescape_surrogates(f"from_json({text}, 'array<string>')", T.ArrayType(T.StringType()), text)
+    return _parse_nested(text, T.ArrayType(T.StringType()))
 
 
 def outline(line: str) -> str:
@@ -114,11 +131,25 @@ def _text_struct(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def _unescape_surrogates(parsed: str, parsed_type: T.DataType, line: str) -> str:
-    """Undo the escaping of emoji and the like that Spark applies when it renders a nested value as text."""
-    not_plain_ascii = f"(octet_length({line}) > length({line}) OR contains({line}, '\\\\u'))"
-    repaired = f"regexp_replace(to_json({parsed}), {literal(_TWICE_ESCAPED_PAIR)}, '$1$2$3')"
-    return (
-        f"IF({not_plain_ascii} AND {matches(line, _SUPPLEMENTARY)}, "
-        f"from_json({repaired}, {literal(parsed_type.simpleString())}), {parsed})"
-    )
+def _parse_nested(text: str, parsed_type: T.DataType) -> str:
+    schema = literal(parsed_type.simpleString())
+    carefully = _restored(f"from_json({_with_numbers_quoted(text)}, {schema})", parsed_type)
+    return f"IF({_is_delicate(text)}, {carefully}, from_json({text}, {schema}))"
+
+
+def _is_delicate(text: str) -> str:
+    """Whether Spark would change something when it renders values as text: it respells numbers and escapes emoji."""
+    not_plain_ascii = f"(octet_length({text}) > length({text}) OR contains({text}, '\\\\u'))"
+    return f"({matches(text, _RESPELLED_NUMBER)} OR {not_plain_ascii} AND {matches(text, _SUPPLEMENTARY)})"
+
+
+def _with_numbers_quoted(text: str) -> str:
+    """Turn fractions into marked strings. That neither mends broken JSON nor breaks sound JSON."""
+    return f"""regexp_replace({text}, {literal(_NEXT_NUMBER_TO_KEEP)}, '$1"{_KEPT}$2"')"""
+
+
+def _restored(parsed: str, parsed_type: T.DataType) -> str:
+    """Take the marks and quotes off those numbers again, and undo the escaping."""
+    unescaped = f"regexp_replace(to_json({parsed}), {literal(_TWICE_ESCAPED_PAIR)}, '$1$2$3')"
+    unquoted = f"regexp_replace({unescaped}, {literal(_QUOTED_NUMBER)}, '$1')"
+    return f"from_json({unquoted}, {literal(parsed_type.simpleString())})"

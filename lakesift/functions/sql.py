@@ -1,7 +1,10 @@
 """Quoting and naming helpers for composing Spark SQL expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def literal(text: str) -> str:
@@ -16,8 +19,28 @@ def literals(texts) -> str:
 
 
 def identifier(name: str) -> str:
-    """A column or table name, quoted so that dots and spaces belong to it."""
-    return "`" + name.replace("`", "``") + "`"
+    """A column or table name, quoted so that dots and spaces belong to it.
+
+    Spark expands ``${...}`` anywhere in SQL text, even inside quotes, so such a name is passed as a literal.
+    """
+    quoted = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
+
+
+def field_at(path: Sequence[str]) -> str:
+    """A column, or a member nested in it."""
+    return identifier(path[0]) + "".join(f"[{literal(name)}]" for name in path[1:])
+
+
+def column_list(schema: T.StructType) -> str:
+    """The column definitions for ``CREATE TABLE``, safe for names that come from data."""
+
+    def spelled(data_type: T.DataType) -> str:
+        if isinstance(data_type, T.ArrayType):
+            return f"array<{spelled(data_type.elementType)}>"
+        return f"struct<{column_list(data_type)} >" if isinstance(data_type, T.StructType) else data_type.simpleString()
+
+    return ", ".join(f"{identifier(field.name)} {spelled(field.dataType)}" for field in schema)
 
 
 def matches(text: str, pattern: str) -> str:

@@ -7,6 +7,26 @@ from pyspark.sql import DataFrame
 from lakesift.functions.sql import named
 from lakesift.functions.times import clock_seconds
 
+BROADCAST_BYTES = 256 << 20
+
+
+def row_bytes(*columns: str) -> str:
+    """A generous measure of what some columns of a row take up in a hash table."""
+    return f"(octet_length(string(struct({', '.join(columns)}))) + 64L)"
+
+
+def join_measured(rows: DataFrame, details: DataFrame, on: Sequence[str], detail_bytes: int) -> DataFrame:
+    """Broadcast the details if their measured size allows it. Otherwise shuffle, with hot keys split."""
+    if detail_bytes <= BROADCAST_BYTES:
+        return rows.join(details.hint("broadcast"), list(on))
+    return join_summary(rows, details, on)
+
+
+def rows_matching(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """A semi or anti join in which nulls match each other."""
+    wrapped = f"struct({', '.join(on)}) AS join_key"
+    return rows.selectExpr("*", wrapped).join(others.selectExpr(wrapped), "join_key", how).drop("join_key")
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach a per-key aggregate, which may be of any size, to rows whose keys may be skewed.

@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lakesift.functions.casts import SCALAR_TYPES, convert, type_name_of
+from lakesift.functions.casts import SCALAR_TYPES, convert, source_key, type_name_of
 from lakesift.functions.paths import format_path, parse_path
-from lakesift.functions.sql import identifier, literal, names_where
+from lakesift.functions.sql import field_at, identifier, literal, names_where
 
 
 class MappingError(ValueError):
@@ -119,15 +119,15 @@ def apply_mapping(
 def flat_mapping(schema: T.StructType, **retyped: str) -> Mapping:
     """The mapping that keeps every leaf under its dotted path, writes arrays as text and applies ``retyped``."""
 
-    def entries(struct: T.StructType, parents: tuple[str, ...]) -> Iterator[Entry]:
+    def entries(struct: T.StructType, parents: tuple[T.StructField, ...]) -> Iterator[Entry]:
         for field in struct:
-            path = (*parents, field.name)
+            path = (*parents, field)
             if isinstance(field.dataType, T.StructType):
                 yield from entries(field.dataType, path)
                 continue
-            name, source_type = ".".join(path), type_name_of(field.dataType)
+            name, source_type = ".".join(step.name for step in path), type_name_of(field.dataType)
             target_type = retyped.get(name, "string" if source_type == "array" else source_type)
-            yield Entry(format_path(path), source_type, format_path([name]), target_type)
+            yield Entry(format_path([source_key(step) for step in path]), source_type, format_path([name]), target_type)
 
     return Mapping(entries(schema, ()))
 
@@ -151,7 +151,7 @@ def _resolve(schema: T.StructType, entry: Entry, strict: bool) -> tuple[str, T.D
         data_type = data_type[name].dataType
     if strict and type_name_of(data_type) != entry.source_type:
         raise MappingError(f"the source {entry.source} is {data_type.simpleString()}, not {entry.source_type}")
-    return ".".join(map(identifier, entry.source_path)), data_type
+    return field_at(entry.source_path), data_type
 
 
 def _clashing_targets(entries: Sequence[Entry]) -> list[str]:

@@ -1,7 +1,7 @@
 """Converting any number of tables in a single Spark job.
 
-A job per table would make the run time grow with the number of tables, whatever their size. Here the mappings
-are data: they are joined to the files, and one expression applies each file's mapping to its records.
+The mappings are data: they are joined to the files, one expression applies each file's mapping to its records,
+and Spark's writer sorts the lines into a folder per target.
 """
 
 import dataclasses
@@ -10,59 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.catalog.crawler import Crawl, Crawler
 from lakesift.discovery.schemas import default_mappings
-from lakesift.functions import json_text
-from lakesift.functions.casts import SCALAR_TYPES, from_text
-from lakesift.functions.csv_text import column_names, join_fields, split_fields
+from lakesift.functions.csv_text import column_names, join_fields
 from lakesift.functions.sql import named, with_computed
-from lakesift.operators.joins import join_summary
-from lakesift.plans.outputs import FILLED_FIELDS, written_files, written_rows
-from lakesift.sinks.files import write_files
-from lakesift.sources.fileset import FileSet
-from lakesift.sources.folder import list_folder
+from lakesift.plans.outputs import FILLED_FIELDS, written_rows
+from lakesift.sinks.csv import write_csv_folders
+from lakesift.sources.fileset import IS_HIDDEN, FileSet
+from lakesift.sources.folder import FolderFiles, list_folder
+from lakesift.sources.layouts import records_with_values
 from lakesift.storage.workspace import materialize
 
 CONVERTED, MALFORMED = "converted", "malformed"
-PART_BYTES = 128 << 20
 
 
-def convert_by_entries(files: FileSet, entries: DataFrame, output: str, part_bytes: int = PART_BYTES) -> None:
-    """Write ``converted/<target>/`` for each target, and its malformed records to ``malformed/<target>/``.
+def convert_by_entries(files: FileSet, entries: DataFrame, output: str, apart_by: str | None = None) -> None:
+    """Append to ``tree=converted/target=<target>/``, and malformed records to the same below ``tree=malformed``.
 
     ``entries`` has a row per ``target``, source ``table_id`` and output column: ``entry_no``, the source ``path``
     (JSON keys, or one lower-case CSV name), ``column_name`` and ``target_type``. A target may draw on several
-    tables with the same output columns. It gets one file for about ``part_bytes`` of input. Give each run its own
-    ``output``: files of an earlier, larger run would stay next to the new ones.
+    tables with the same output columns. ``apart_by`` is a column of the files that gives one more level of folders;
+    without it, a target that gets no rows still gets a file with its header.
     """
-    plans = materialize(_plan(files.files, entries, part_bytes))
-    planned = files.with_files(files.files.join(plans.drop("output_header"), "table_id"))
-    records = with_computed(
-        planned.records("key", "field_count", "target", "parts", "sources"),
-        fields=f"IF(field_count IS NULL, NULL, {split_fields('line')})",
-        members=f"IF(field_count IS NULL, {json_text.parse_object('line')}, NULL)",
-        outline=f"IF(field_count IS NULL, {json_text.outline_if_ambiguous('line')}, NULL)",
+    plans, levels = materialize(_plan(files, entries)), ["target", apart_by] if apart_by else ["target"]
+    planned = files.with_files(files.files.join(plans, "table_id"))
+    lines = records_with_values(planned, "key", "output_header", *levels).selectExpr(
+        f"IF(values IS NULL, '{MALFORMED}', '{CONVERTED}') AS tree",
+        *levels,
+        "IF(values IS NULL, 'key,line', output_header) AS header",
+        f"{join_fields('coalesce(values, array(key, line))')} AS line",
     )
-    is_well_formed = "members IS NOT NULL OR array_size(fields) = field_count"
-    tree = f"IF({is_well_formed}, '{CONVERTED}', '{MALFORMED}')"
-    lines = records.selectExpr(
-        f"{_part_key(tree, 'pmod(xxhash64(key, block), parts)')} AS key",
-        "xxhash64(key, block) AS block",
-        "(xxhash64(key), position) AS position",
-        f"{join_fields(f'IF({is_well_formed}, {_converted_values()}, array(key, line))')} AS line",
-    )
-    targets = (
-        plans.select("target", "output_header", "parts")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .selectExpr("*", f"stack(2, '{CONVERTED}', output_header, '{MALFORMED}', 'key,line') AS (tree, header)")
-        .selectExpr(f"{_part_key('tree', 'part')} AS key", "header")
-    )
-    write_files(lines, output, targets)
+    write_csv_folders(lines, output, "tree", *levels)
+    if not apart_by:
+        bare = plans.join(converted_files(plans.sparkSession, output).files, "target", "left_anti")
+        bare = bare.selectExpr(f"'{CONVERTED}' AS tree", "target", "output_header AS header", "string(NULL) AS line")
+        write_csv_folders(bare.distinct(), output, "tree", "target")
+
+
+def converted_files(spark: SparkSession, output: str, *levels: str) -> FolderFiles:
+    """The files of converted rows, with their ``target`` and the values of any further folder levels."""
+    values = {level: f"regexp_extract(key, '/{level}=([^/]*)', 1)" for level in ("target", *levels)}
+    return list_folder(spark, output, f"tree={CONVERTED}").where(f"NOT {IS_HIDDEN}").with_columns(**values)
 
 
-def converted_rows(spark: SparkSession, output: str) -> DataFrame:
-    """The rows that :func:`convert_by_entries` wrote, as ``target`` and ``fields``."""
-    files = list_folder(spark, output, CONVERTED).with_columns(target="split_part(key, '/', 2)")
-    return written_rows(written_files(files), "target")
+def converted_rows(entries: DataFrame, output: str) -> DataFrame:
+    """The rows that :func:`convert_by_entries` wrote, as ``target`` and ``fields`` padded to the widest target."""
+    widths = entries.groupBy("target").agg(*named(width="count(DISTINCT entry_no)"))
+    (widest,) = widths.selectExpr("max(width)").first()
+    return written_rows(converted_files(entries.sparkSession, output), widest, "target")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -78,13 +71,16 @@ class TreeConversion:
         """Rows and filled cells per converted table, measured on the written CSV."""
         widths = self.mappings.groupBy("target").agg(*named(column_count="int(count(*))"))
         measured = (
-            converted_rows(self.mappings.sparkSession, self.output)
+            converted_rows(self.mappings, self.output)
+            .groupBy("target", *named(filled=FILLED_FIELDS))
+            .count()
+            .join(widths, "target")
             .groupBy("target")
             .agg(
                 *named(
-                    rows_written="count(*)",
-                    filled_cells=f"sum({FILLED_FIELDS})",
-                    complete_rows="count_if(NOT array_contains(fields, ''))",
+                    rows_written="sum(count)",
+                    filled_cells="sum(count * filled)",
+                    complete_rows="sum(IF(filled = column_count, count, 0))",
                 )
             )
         )
@@ -95,48 +91,31 @@ class TreeConversion:
 def convert_tree(crawler: Crawler, root: str, subfolder: str, output: str) -> TreeConversion:
     """Crawl a tree and flatten every registered table by its default mapping, to a folder named after the table."""
     crawl = crawler.crawl(root, subfolder)
-    names = crawl.tables.selectExpr("table_id", "table_name AS target")
-    mappings = materialize(default_mappings(crawl.tables).join(names, "table_id"))
-    convert_by_entries(crawl.files, mappings.selectExpr("*", "array_join(path, '.') AS column_name"), output)
+    mappings = table_mappings(crawl)
+    convert_by_entries(crawl.files, mappings, output)
     return TreeConversion(crawl, mappings, output)
 
 
-def _plan(files: DataFrame, entries: DataFrame, part_bytes: int) -> DataFrame:
+def table_mappings(crawl: Crawl) -> DataFrame:
+    """The entries that flatten every registered table to a target of its own name."""
+    names = crawl.tables.selectExpr("table_id", "table_name AS target")
+    entries = default_mappings(crawl.tables).join(names, "table_id")
+    return materialize(entries.selectExpr("*", "array_join(path, '.') AS column_name"))
+
+
+def _plan(files: FileSet, entries: DataFrame) -> DataFrame:
     """Per target and table: the header to write, and for each output column where its value lies."""
-    tables = files.groupBy("table_id", "header").agg(*named(size_bytes="sum(size_bytes)"))
+    tables = files.files.select("table_id", *files.layout).distinct()
     source = "struct(entry.path, int(array_position(names, entry.path[0])) - 1 AS place, entry.type)"
-    plans = (
+    return (
         entries.groupBy("target", "table_id")
         .agg(*named(entries="sort_array(collect_list(struct(entry_no, path, column_name, target_type AS type)))"))
         .join(tables, "table_id")
-        .transform(with_computed, names=column_names("header"))
+        .transform(with_computed, names=column_names("header", tables))
         .selectExpr(
             "target",
             "table_id",
-            "size_bytes",
             f"transform(entries, entry -> {source}) AS sources",
             f"{join_fields('entries.column_name')} AS output_header",
         )
     )
-    parts = plans.groupBy("target").agg(*named(parts=f"sum(size_bytes) DIV {part_bytes} + 1"))
-    return join_summary(plans, parts, ["target"]).drop("size_bytes")
-
-
-def _converted_values() -> str:
-    """The output fields of a well-formed record, as texts."""
-
-    def follow(keys: str, start: str) -> str:
-        return f"aggregate({keys}, {start}, (parent, step) -> {json_text.member('parent', 'step')})"
-
-    text = f"""CASE
-        WHEN members IS NULL THEN get(fields, source.place)
-        WHEN array_size(source.path) = 1 THEN members[source.path[0]]
-        WHEN outline IS NULL OR {follow("source.path", "outline")} IS NOT NULL
-        THEN {follow("slice(source.path, 2, array_size(source.path))", "members[source.path[0]]")}
-    END"""
-    typed = " ".join(f"WHEN '{name}' THEN string({from_text('text', target)})" for name, target in SCALAR_TYPES.items())
-    return f"zip_with(transform(sources, source -> {text}), sources.type, (text, type) -> CASE type {typed} END)"
-
-
-def _part_key(tree: str, part: str) -> str:
-    return f"concat({tree}, '/', target, '/part-', {part}, '.csv')"

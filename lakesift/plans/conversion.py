@@ -15,11 +15,13 @@ from pyspark.sql import types as T
 from lakesift.catalog.crawler import declare_table
 from lakesift.catalog.database import Database
 from lakesift.catalog.scan import table_records
+from lakesift.concurrency import run_all
 from lakesift.datasets import DATASETS, Dataset
 from lakesift.functions.casts import from_text
 from lakesift.operators.mapping import Mapping
 from lakesift.sinks.csv import write_csv
 from lakesift.sources.folder import FolderFiles
+from lakesift.sources.listing import list_tree
 from lakesift.sources.records import reader_for, well_formed
 from lakesift.storage.journal import Journal
 
@@ -28,7 +30,7 @@ log = logging.getLogger(__name__)
 
 @dataclasses.dataclass(frozen=True)
 class ConversionReport:
-    """Files are left out if they lie in the table's folder with another layout, records if they are malformed."""
+    """Files are left out if they lie in the table's folder but are not its own, records if they are malformed."""
 
     job_name: str
     files_read: int
@@ -38,23 +40,32 @@ class ConversionReport:
 
 
 def map_records(
-    records: DataFrame, header: str, mapping: Iterable[Sequence[str]], *keep: str, counts: Observation | None = None
+    records: DataFrame,
+    header: str,
+    mapping: Iterable[Sequence[str]],
+    *keep: str,
+    counts: Observation | None = None,
+    separator: str = ",",
 ) -> DataFrame:
     """The well-formed records of one layout, mapped, after the expressions in ``keep``.
 
     ``header`` is empty for JSON Lines. ``counts`` receives the numbers of ``records`` and of those ``left_out``.
     """
     mapping = Mapping(mapping)
-    reader = reader_for(header, mapping.sources)
+    reader = reader_for(header, mapping.sources, separator)
     return well_formed(reader.parse(records), counts).selectExpr(*keep, *mapping.columns(reader.values))
 
 
 def map_records_strictly(
-    records: DataFrame, header: str, mapping: Iterable[Sequence[str]], counts: Observation | None = None
+    records: DataFrame,
+    header: str,
+    mapping: Iterable[Sequence[str]],
+    counts: Observation | None = None,
+    separator: str = ",",
 ) -> DataFrame:
     """Like :func:`map_records`, but a malformed record or a value that does not fit fails the job."""
     mapping = Mapping(mapping)
-    reader = reader_for(header, [(entry.source_path, T.StringType()) for entry in mapping])
+    reader = reader_for(header, [(entry.source_path, T.StringType()) for entry in mapping], separator)
     values = [
         entry.fitting(f"nullif({text}, '')", from_text(text, entry.data_type))
         for entry, text in zip(mapping, reader.values)
@@ -73,11 +84,17 @@ def convert_table(
     """
     definition = database.lookup(table)
     counts = Observation()
-    records = table_records(database.spark, definition)
+    records = table_records(database, definition)
     to_rows = map_records_strictly if strict else map_records
-    write_csv(to_rows(records, definition.header, mapping, counts=counts), output)
+    rows = to_rows(records, definition.header, mapping, counts=counts, separator=definition.separator)
+    _, folder = run_all(
+        database.spark,
+        lambda: write_csv(rows, output),
+        lambda: list_tree(database.spark, definition.location, recursive=bool(definition.partition_keys)),
+    )
+    other_files = folder.file_count - definition.file_count
     read, left_out = counts.get["records"], counts.get["left_out"]
-    report = ConversionReport(job_name, definition.file_count, definition.other_files, read - left_out, left_out)
+    report = ConversionReport(job_name, definition.file_count, other_files, read - left_out, left_out)
     log.info("%s", report)
     return report
 

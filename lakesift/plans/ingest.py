@@ -14,7 +14,8 @@ from lakesift.functions.sql import named
 from lakesift.plans.conversion import ConversionReport, convert_dataset, declare_dataset
 from lakesift.plans.outputs import measure_output, open_output
 from lakesift.plans.routing import route_deliveries
-from lakesift.sources.fileset import FileSet, table_id
+from lakesift.sources.fileset import table_id
+from lakesift.sources.folder import FolderFiles
 from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
 
@@ -33,7 +34,7 @@ class Ingest:
     tables: DataFrame
     columns: DataFrame
     conversions: list[ConversionReport]
-    output: FileSet
+    output: FolderFiles
 
     @property
     def unrouted_files(self) -> DataFrame:

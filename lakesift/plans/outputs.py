@@ -1,13 +1,16 @@
 """Reading a folder that several conversions share. Its files are told apart by their headers."""
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from lakesift.concurrency import for_each
 from lakesift.datasets import DATASETS, Dataset
 from lakesift.functions.csv_text import split_fields
-from lakesift.functions.sql import literal, named, with_computed
-from lakesift.sources.fileset import IS_HIDDEN, FileSet
+from lakesift.functions.sql import literal, named
+from lakesift.sinks.csv import DIALECT
+from lakesift.sources.fileset import IS_HIDDEN
 from lakesift.sources.folder import FolderFiles, list_folder
 from lakesift.sources.multiline import MultilineFiles
 from lakesift.storage.workspace import small_frame
@@ -15,14 +18,29 @@ from lakesift.storage.workspace import small_frame
 FILLED_FIELDS = "array_size(array_remove(fields, ''))"
 
 
-def written_files(files: FolderFiles) -> FileSet:
-    """Files as this library writes them: quoted fields may span lines, and a CR is part of a value."""
-    return MultilineFiles.of(files, keep_returns=True)
+def written_rows(files: FolderFiles, width: int | None, *carry: str) -> DataFrame:
+    """The rows below the header of files that this library wrote, as ``width`` ``fields`` that are never null."""
+    names = [f"_{place}" for place in range(width or 1)]
 
+    def by_spark(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        rows = reader.options(**DIALECT, multiLine=True).csv(paths, ", ".join(f"{name} string" for name in names))
+        return rows.selectExpr(f"array({', '.join(f"coalesce({name}, '')" for name in names)}) AS fields")
 
-def written_rows(files: FileSet, *carry: str) -> DataFrame:
-    """The rows below the header of each written file, as ``fields``."""
-    return with_computed(files.lines(*carry).where("position > 0"), fields=split_fields("line"))
+    def by_lines(rest: FolderFiles) -> DataFrame:
+        rows = MultilineFiles.of(rest, keep_returns=True).ranked_lines(*carry).where("line_rank > 0")
+        return rows.selectExpr(*carry, f"{split_fields('line')} AS fields")
+
+    return files.scan(carry, by_spark, by_lines)
+
+
+def dataset_rows(files: FolderFiles, datasets: Sequence[Dataset], *carry: str) -> DataFrame:
+    """The :func:`written_rows` of files that each hold one ``dataset``, with that column."""
+
+    def rows_of(dataset: Dataset) -> DataFrame:
+        rows = written_rows(files.where(f"dataset = {literal(dataset.name)}"), len(dataset.mapping), *carry)
+        return rows.selectExpr(f"{literal(dataset.name)} AS dataset", "*")
+
+    return functools.reduce(DataFrame.union, for_each(files.files.sparkSession, rows_of, datasets))
 
 
 def dataset_by_header(datasets: Sequence[Dataset] = DATASETS) -> str:
@@ -39,31 +57,26 @@ def output_field(columns: dict[str, str], datasets: Sequence[Dataset] = DATASETS
     return f"get(fields, CASE dataset {' '.join(places)} END)"
 
 
-def open_output(spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS) -> FileSet:
+def open_output(spark: SparkSession, folder: str, datasets: Sequence[Dataset] = DATASETS) -> FolderFiles:
     """The data files that are in the folder now, each with its ``dataset``."""
     files = list_folder(spark, folder).where(f"NOT {IS_HIDDEN}").classified()
-    return written_files(files.with_columns(dataset=dataset_by_header(datasets)).where("dataset IS NOT NULL"))
+    return files.with_columns(dataset=dataset_by_header(datasets)).where("dataset IS NOT NULL")
 
 
-def measure_output(files: FileSet, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def measure_output(files: FolderFiles, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """``file_count``, ``row_count`` and ``filled_cells`` of each dataset, also of one without output."""
     nothing = small_frame(files.files.sparkSession, [(dataset.name,) for dataset in datasets], "dataset string")
     return (
-        with_computed(files.lines("dataset"), fields=split_fields("line"))
-        .selectExpr("dataset", "position = 0 AS is_header", f"{FILLED_FIELDS} AS filled")
+        dataset_rows(files, datasets)
+        .selectExpr("dataset", f"{FILLED_FIELDS} AS filled")
+        .unionByName(files.files.select("dataset", "key"), allowMissingColumns=True)
         .unionByName(nothing, allowMissingColumns=True)
         .groupBy("dataset")
-        .agg(
-            *named(
-                file_count="count_if(is_header)",
-                row_count="count_if(NOT is_header)",
-                filled_cells="sum(IF(NOT is_header, filled, 0))",
-            )
-        )
+        .agg(*named(file_count="count(key)", row_count="count(filled)", filled_cells="coalesce(sum(filled), 0)"))
     )
 
 
-def rows_per_day(files: FileSet, day_columns: dict[str, str], datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def rows_per_day(files: FolderFiles, day_columns: dict[str, str], datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Count the written rows by dataset and by the unchecked ``yyyy-MM-dd`` part of each dataset's day column."""
     day = f"left({output_field(day_columns, datasets)}, 10)"
-    return written_rows(files, "dataset").groupBy("dataset", *named(day_text=day)).agg(*named(row_count="count(*)"))
+    return dataset_rows(files, datasets).groupBy("dataset", *named(day_text=day)).agg(*named(row_count="count(*)"))

@@ -1,14 +1,13 @@
 """Converting so that each input file gives exactly one output file."""
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesift.concurrency import for_each
 from lakesift.datasets import DATASETS, Dataset
-from lakesift.functions.csv_text import split_fields
-from lakesift.functions.sql import literal, named, with_computed
-from lakesift.plans.outputs import output_field, written_files
+from lakesift.functions.sql import literal, named
+from lakesift.plans.outputs import dataset_rows, output_field
 from lakesift.plans.routing import is_delivery_of
 from lakesift.sinks.csv import csv_record
 from lakesift.sinks.files import write_files
@@ -23,15 +22,16 @@ def convert_file_by_file(files: FolderFiles, output: str, datasets: Sequence[Dat
 
     The blocks of a large input are converted in parallel, and no row is shuffled.
     """
-    lines, targets = [], []
-    for dataset in datasets:
+
+    def convert(dataset: Dataset) -> None:
         reader = reader_for(dataset.header, dataset.mapping.sources)
         inputs = files.where(is_delivery_of(dataset))
         key = f"concat({literal(dataset.name + '/')}, key, '{_SUFFIX}') AS key"
         rows = well_formed(reader.parse(inputs.records("key")))
-        lines.append(rows.selectExpr(key, "block", "position", f"{csv_record(reader.values)} AS line"))
-        targets.append(inputs.files.selectExpr(key, f"{literal(dataset.mapping.header)} AS header"))
-    write_files(functools.reduce(DataFrame.union, lines), output, functools.reduce(DataFrame.union, targets))
+        lines = rows.selectExpr(key, "block", "position", f"{csv_record(reader.values)} AS line")
+        write_files(lines, output, inputs.files.selectExpr(key), dataset.mapping.header)
+
+    for_each(files.files.sparkSession, convert, datasets)
 
 
 def measure_file_outputs(spark: SparkSession, output: str, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -41,16 +41,17 @@ def measure_file_outputs(spark: SparkSession, output: str, datasets: Sequence[Da
         dataset="substring_index(key, '/', 1)",
         input_key=f"substr(left(key, length(key) - {len(_SUFFIX)}), instr(key, '/') + 1)",
     )
+    measured = dataset_rows(files, datasets, "key").selectExpr("key", f"nullif({time}, '') AS time").groupBy("key")
+    measured = measured.agg(*named(row_count="count(*)", earliest="min(time)", latest="max(time)"))
     return (
-        with_computed(written_files(files).lines("input_key", "dataset"), fields=split_fields("line"))
-        .selectExpr("input_key", "dataset", "position", f"IF(position > 0, nullif({time}, ''), NULL) AS time")
+        files.files.join(measured, "key", "left")
         .groupBy("input_key", "dataset")
         .agg(
             *named(
-                output_files="int(count_if(position = 0))",
-                rows_written="count_if(position > 0)",
-                min_time="min(time)",
-                max_time="max(time)",
+                output_files="int(count(*))",
+                rows_written="coalesce(sum(row_count), 0)",
+                min_time="min(earliest)",
+                max_time="max(latest)",
             )
         )
     )

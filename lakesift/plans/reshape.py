@@ -6,8 +6,8 @@ from lakesift.functions.sql import named
 from lakesift.operators.running import total_before_by_range
 from lakesift.sinks.files import write_files
 from lakesift.sources.fileset import IS_RECORD
-from lakesift.sources.folder import FolderFiles, list_folder
-from lakesift.storage.workspace import materialize
+from lakesift.sources.folder import FolderFiles, open_folder
+from lakesift.storage.workspace import BYTES_PER_TASK, materialize
 
 _PART = "-part"
 
@@ -32,9 +32,8 @@ def split_files(files: FolderFiles, output: str, records_per_part: int) -> None:
 def measure_parts(spark: SparkSession, output: str) -> DataFrame:
     """The size and the first and last record of every written part."""
     return (
-        list_folder(spark, output)
-        .lines("key")
-        .where("position > 0")
+        open_folder(spark, output)
+        .records("key")
         .groupBy(
             *named(
                 source_key=f"regexp_replace(key, '{_PART}[0-9]+$', '')",
@@ -71,7 +70,7 @@ def compact_files(files: FolderFiles, output: str, target_bytes: int) -> DataFra
     )
     bundle_key = "concat_ws('/', nullif(folder, ''), format_string('%s-%012d.%s', table_id, bundle_no, classification))"
     planned = materialize(
-        files.files.join(placed.select("key", "weight_before"), "key")
+        files.files.join(placed.select("key", "weight", "weight_before"), "key")
         .selectExpr("*", f"weight_before DIV {target_bytes} AS bundle_no")
         .selectExpr("*", f"{bundle_key} AS bundle_key")
     )
@@ -79,19 +78,20 @@ def compact_files(files: FolderFiles, output: str, target_bytes: int) -> DataFra
         *named(source_files="count(*)", first_key="min(key)", last_key="max(key)")
     )
     bundles = bundles.withColumnRenamed("bundle_key", "key")
-    lines = files.with_files(planned).records("bundle_key", "weight_before")
-    write_files(
-        lines.selectExpr(
-            "bundle_key AS key", "(weight_before, block) AS block", "(weight_before, position) AS position", "line"
-        ),
-        output,
-        bundles.select("key", "header"),
-    )
-    measured = (
-        list_folder(lines.sparkSession, output)
-        .lines("key")
-        .where("position > 0 OR endswith(key, '.json')")
-        .groupBy("key")
-        .agg(*named(record_count="count(*)", record_bytes="sum(octet_length(line))"))
-    )
-    return bundles.join(measured, "key")
+    write_files(_bundle_lines(files.with_files(planned)), output)
+    written = open_folder(planned.sparkSession, output).records("key").groupBy("key")
+    return bundles.join(written.agg(*named(record_count="count(*)", record_bytes="sum(octet_length(line))")), "key")
+
+
+def _bundle_lines(planned: FolderFiles) -> DataFrame:
+    """Headers and records, brought together in stretches of a size that suits a task.
+
+    Neighbouring small files form one stretch, so most bundles are written in one go. A large file keeps its blocks.
+    """
+    headers = planned.files.where("header != ''").groupBy("bundle_key", "header")
+    headers = headers.agg(*named(first_file="min_by(struct(weight, weight_before), weight_before)"))
+    headers = headers.selectExpr("bundle_key", "first_file.*", "0L AS block", "-1L AS position", "header AS line")
+    lines = planned.records("bundle_key", "weight", "weight_before").unionByName(headers)
+    stretch = f"IF(weight < {BYTES_PER_TASK}, array(weight_before DIV {BYTES_PER_TASK}), array(weight_before, block))"
+    place = [f"{stretch} AS block", "(weight_before, position) AS position"]
+    return lines.selectExpr("bundle_key AS key", *place, "line").repartition(planned.tasks, "key", "block")

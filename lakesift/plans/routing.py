@@ -50,12 +50,12 @@ def route_deliveries(spark: SparkSession, landing: str, root: str, routes: Route
     is_done = "coalesce(copied_bytes = size_bytes AND copied_ms >= modified_ms, false)"
     pieces = (
         planned.with_files(with_copies().where(f"dataset IS NOT NULL AND NOT {is_done}"))
-        .blocks("target_key")
+        .byte_ranges("target_key")
         .selectExpr(
             "target_key AS key",
             "key AS source",
             "block AS start",
-            f"least(size_bytes - block, {listed.block_bytes}) AS length",
+            f"least(size_bytes - block, {listed.range_bytes}) AS length",
         )
     )
     assemble_files(pieces.repartition(listed.tasks, "key").sortWithinPartitions("key", "start"), listed.root, root)

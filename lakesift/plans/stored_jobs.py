@@ -39,7 +39,7 @@ class JobRun:
         ``total`` sums the values of a numeric column and the lengths of those of a string column.
         """
         columns = (
-            converted_rows(self.entries.sparkSession, self.output)
+            converted_rows(self.entries, self.output)
             .selectExpr("target", "posexplode(fields) AS (place, text)")
             .groupBy("target", "place", "text")
             .count()

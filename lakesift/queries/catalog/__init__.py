@@ -1,6 +1,7 @@
 """Crawling the bucket into the catalog, following it over time, and reading the catalog back."""
 
 import functools
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,28 @@ from lakesift.catalog import report
 from lakesift.catalog.crawler import Crawl, Crawler
 from lakesift.catalog.database import Database
 from lakesift.catalog.incremental import crawl_incrementally
-from lakesift.catalog.scan import table_records
+from lakesift.catalog.scan import read_table_as, read_tables
 from lakesift.concurrency import for_each
 from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX, schema_of
-from lakesift.functions.sql import named
+from lakesift.functions.csv_text import DELIMITERS
+from lakesift.functions.sql import literal, literals, named
 from lakesift.operators.joins import join_summary
-from lakesift.operators.mapping import flat_mapping
-from lakesift.plans.conversion import map_records
-from lakesift.queries.inputs import LIVE, MID_2024, START_OF_2024, extracted, lake, present_at, scratch_database
-from lakesift.sources.fileset import table_id
+from lakesift.plans.publish import publish_tables
+from lakesift.queries.inputs import (
+    LIVE,
+    MID_2024,
+    START_OF_2024,
+    bucket_crawler,
+    extracted,
+    lake,
+    present_at,
+    scratch_database,
+    snapshots,
+)
 from lakesift.storage.workspace import materialize, scratch_location, small_frame
 
+log = logging.getLogger(__name__)
+
 # The header fields of a rain gauge export and the types in which its readers want them.
 _GAUGE_COLUMNS = {
     "GaugeID": "long",
@@ -29,6 +41,16 @@ _GAUGE_COLUMNS = {
     "Battery": "double",
     "Status": "string",
 }
+# The same for the parking tickets, and the partitions that three readers ask for.
+_TICKET_COLUMNS = {
+    "TicketNo": "long",
+    "IssuedAt": "string",
+    "Street": "string",
+    "PostCode": "long",
+    "Fine": "double",
+    "Paid": "string",
+}
+_TICKET_READS = ("year = '2024'", "ward IN ('old town', '7')", "year = '2023' AND ward = 'east'")
 
 
 def crawl_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +105,60 @@ def recrawl_deprecate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rain gauge table by name after each of two crawls, and return the second reading."""
-    database, header = scratch_database(spark), ",".join(_GAUGE_COLUMNS)
-    schema = schema_of({name.lower(): type_name for name, type_name in _GAUGE_COLUMNS.items()})
-    is_gauge_table = f"table_id = '{table_id(f'{INPUT_FOLDER}/rain_gauges', header)}'"
+    database, schema = scratch_database(spark), schema_of({name.lower(): kind for name, kind in _GAUGE_COLUMNS.items()})
     rows = small_frame(spark, [], schema)
     for _ in _crawl_in_turn(database, data_dir, present_at(START_OF_2024), LIVE):
-        if entry := database.tables().where(is_gauge_table).select("table_name").first():
-            table = database.lookup(entry.table_name)
-            rows = materialize(map_records(table_records(spark, table), table.header, flat_mapping(schema)))
+        if table := _table_name(database, "rain_gauges", _GAUGE_COLUMNS):
+            rows = materialize(read_table_as(database, table, schema))
     return rows
 
 
+def scan_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three reads of the parking tickets, each of which opens only the files of the years and wards it asks for."""
+    database, keys = scratch_database(spark), ("year", "ward")
+    Crawler(database, TABLE_PREFIX, partitioned=True).crawl(extracted(lake(spark, data_dir)), INPUT_FOLDER)
+    schema = schema_of(dict.fromkeys(keys, "string") | {name.lower(): kind for name, kind in _TICKET_COLUMNS.items()})
+    reads = [small_frame(spark, [], schema)]
+    if table := _table_name(database, "parking_tickets", _TICKET_COLUMNS, *keys):
+        reads = for_each(spark, lambda partitions: read_table_as(database, table, schema, partitions), _TICKET_READS)
+    numbered = (rows.selectExpr(f"{number} AS read_no", "*") for number, rows in enumerate(reads, 1))
+    return functools.reduce(DataFrame.union, numbered)
+
+
+def scan_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all semicolon, tab and pipe tables, split and typed as the catalog says."""
+    database = scratch_database(spark)
+    root = extracted(lake(spark, data_dir))
+    crawl = Crawler(database, TABLE_PREFIX, detect_separators=True).crawl(root, INPUT_FOLDER)
+    tables = database.live_tables().where("separator != ','")
+    records = read_tables(database, tables)
+    if log.isEnabledFor(logging.INFO):
+        log.info("left out %d malformed records", records.where("values IS NULL").count())
+        for table in crawl.unregistered_tables.toLocalIterator():
+            log.info("could not register %s", table)
+
+    def values_of(type_name: str) -> str:
+        chosen = f"filter(values, (value, place) -> columns[place].data_type = '{type_name}')"
+        return f"CAST({chosen} AS array<{type_name}>) AS {type_name}_values"
+
+    names = " ".join(f"WHEN {literal(separator)} THEN '{name}'" for name, separator in DELIMITERS.items())
+    return join_summary(records.where("values IS NOT NULL"), tables, ["table_name"]).selectExpr(
+        "folder",
+        "header",
+        f"CASE separator {names} END AS delimiter",
+        f"{report.COLUMN_TYPES} AS column_types",
+        *map(values_of, ("long", "double", "string")),
+    )
+
+
+def publish_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every crawled table as Parquet in its catalog types, and measure each stored leaf."""
+    source = scratch_database(spark)
+    _crawl(spark, data_dir, source)
+    publication = publish_tables(source, scratch_database(spark), scratch_location(spark, "published"))
+    return publication.leaf_measures().drop("table_name")
+
+
 def discover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register ``name=value`` folders as partitions of one table each, and report the partitions."""
     root = extracted(lake(spark, data_dir))
@@ -114,8 +179,8 @@ def discover_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the crawl of the start of 2024 by opening only the files that were added since."""
-    crawler, state = _bucket_crawler(scratch_database(spark)), scratch_location(spark, "crawl-state")
-    earlier, now = _snapshots(spark, data_dir, present_at(START_OF_2024), LIVE)
+    crawler, state = bucket_crawler(scratch_database(spark)), scratch_location(spark, "crawl-state")
+    earlier, now = snapshots(spark, data_dir, present_at(START_OF_2024), LIVE)
     crawl_incrementally(crawler, earlier, INPUT_FOLDER, state)
     crawl, file_changes = crawl_incrementally(crawler, now, INPUT_FOLDER, state)
     tables = crawl.found_tables.select("table_id", "record_count", "record_bytes", "columns")
@@ -131,15 +196,12 @@ def _crawl(spark: SparkSession, data_dir: str, database: Database) -> Crawl:
     return Crawler(database, TABLE_PREFIX).crawl(extracted(lake(spark, data_dir)), INPUT_FOLDER)
 
 
-def _bucket_crawler(database: Database) -> Crawler:
-    """Named, so that it keeps its tables from one snapshot of the bucket to the next."""
-    return Crawler(database, TABLE_PREFIX, name="bucket")
-
-
-def _snapshots(spark: SparkSession, data_dir: str, *states: str) -> list[str]:
-    return for_each(spark, lambda state: extracted(lake(spark, data_dir, state)), states)
+def _table_name(database: Database, folder: str, columns: dict[str, str], *partition_keys: str) -> str | None:
+    found = database.tables().where(f"folder = '{INPUT_FOLDER}/{folder}' AND header = {literal(','.join(columns))}")
+    entry = found.where(f"partition_keys = array({literals(partition_keys)})").select("table_name").first()
+    return entry and entry.table_name
 
 
 def _crawl_in_turn(database: Database, data_dir: str, *states: str) -> Iterator[Crawl]:
-    for root in _snapshots(database.spark, data_dir, *states):
-        yield _bucket_crawler(database).crawl(root, INPUT_FOLDER)
+    for root in snapshots(database.spark, data_dir, *states):
+        yield bucket_crawler(database).crawl(root, INPUT_FOLDER)

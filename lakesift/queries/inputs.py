@@ -4,9 +4,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesift.catalog.crawler import Crawler
 from lakesift.catalog.database import Database
 from lakesift.concurrency import for_each
-from lakesift.datasets import INPUT_FOLDER, Dataset
+from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX, Dataset
 from lakesift.functions.sql import literals
 from lakesift.plans.conversion import declare_dataset
 from lakesift.plans.routing import routed_dataset
@@ -67,6 +68,16 @@ def extracted(archive: Archive) -> str:
     return root
 
 
+def snapshots(spark: SparkSession, data_dir: str, *states: str) -> list[str]:
+    """The roots of one tree for each state of the bucket."""
+    return for_each(spark, lambda state: extracted(lake(spark, data_dir, state)), states)
+
+
+def bucket_crawler(database: Database) -> Crawler:
+    """Named, so that it keeps its tables from one snapshot of the bucket to the next."""
+    return Crawler(database, TABLE_PREFIX, name="bucket")
+
+
 def real_files(archive: Archive) -> FolderFiles:
     return open_folder(archive.files.sparkSession, extracted(archive))
 

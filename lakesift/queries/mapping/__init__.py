@@ -11,11 +11,15 @@ from lakesift.discovery.renames import suggest_renames
 from lakesift.discovery.schemas import default_mappings, summarize_tables
 from lakesift.discovery.tables import group_tables
 from lakesift.feeds.incidents import LISTS
+from lakesift.functions.sql import named
 from lakesift.operators.mapping import apply_mapping
 from lakesift.plans.bulk import convert_tree
+from lakesift.plans.outputs import FILLED_FIELDS
 from lakesift.plans.stored_jobs import StoredJobs
-from lakesift.queries.inputs import extracted, lake, scratch_database, table
-from lakesift.storage.workspace import scratch_location
+from lakesift.plans.sync import SyncedOutput
+from lakesift.queries import inputs
+from lakesift.queries.inputs import LIVE, START_OF_2024, extracted, lake, present_at, scratch_database, table
+from lakesift.storage.workspace import materialize, scratch_location
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +92,32 @@ def convert_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_tree(crawler, root, INPUT_FOLDER, scratch_location(spark, "output")).summary.drop("target")
 
 
+def sync_converted_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the output of the start of 2024 up to date, and measure what that changed in each table's rows."""
+    output = SyncedOutput(spark, scratch_location(spark, "output"))
+    crawler, measured = inputs.bucket_crawler(scratch_database(spark)), []
+    for root in inputs.snapshots(spark, data_dir, present_at(START_OF_2024), LIVE):
+        actions = output.sync(crawler, root, INPUT_FOLDER)
+        parts = output.rows().groupBy("part").agg(*named(row_count="count(*)", filled=f"sum({FILLED_FIELDS})"))
+        measured.append(materialize(parts.join(output.ledger().select("part", "table_id", "key"), "part")))
+    before, after = measured
+    changes = (
+        before.selectExpr("key", "table_id", "row_count AS earlier_count")
+        .join(after, ["key", "table_id"], "full")
+        .groupBy("table_id")
+        .agg(
+            *named(
+                rows_before="sum(earlier_count)",
+                rows_removed="sum(IF(row_count IS NULL, earlier_count, 0))",
+                rows_added="sum(IF(earlier_count IS NULL, row_count, 0))",
+                rows_after="sum(row_count)",
+                filled_cells="sum(filled)",
+            )
+        )
+    )
+    return actions.join(changes, "table_id", "left").drop("table_id").fillna(0)
+
+
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which new column continues which old one where a folder's header changed, and the entries to repair."""
     return _stored_jobs(spark, data_dir).affected_by(suggest_renames(lake(spark, data_dir).open(), "created_at"))

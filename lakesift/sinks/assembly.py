@@ -26,15 +26,20 @@ _LEFT_OVER = pa.schema(
 )
 
 
-def assemble_files(pieces: DataFrame, source_root: str, root: str, bytes_per_task: int = BYTES_PER_TASK) -> None:
-    """Write each ``key`` below ``root`` from its pieces: ``length`` bytes at ``start`` of a ``source`` file.
+def assemble_files(
+    pieces: DataFrame, source_root: str, root: str, bytes_per_task: int = BYTES_PER_TASK, opening: bytes = b""
+) -> None:
+    """Write each ``key`` below ``root``: the ``opening``, then ``length`` bytes at ``start`` of each ``source`` file.
 
     The pieces of a key must follow each other in order within one partition. A null ``source`` adds nothing.
+    Where ``is_whole`` says that the source is a draft of the entire file, it is renamed instead of copied.
     """
+    is_whole = "is_whole" if "is_whole" in pieces.columns else "false AS is_whole"
+    pieces = pieces.selectExpr("key", "source", "start", "length", is_whole)
     with locations.temporary_folder(root) as staging:
-        begin = functools.partial(_begin_files, source_root, root, staging, bytes_per_task)
+        begin = functools.partial(_begin_files, source_root, root, staging, bytes_per_task, opening)
         left_over, measured = materialize_measured(
-            pieces.select("key", "source", "start", "length").mapInArrow(begin, from_arrow_schema(_LEFT_OVER)),
+            pieces.mapInArrow(begin, from_arrow_schema(_LEFT_OVER)),
             byte_count="sum(length)",
         )
         if measured["byte_count"] is not None:
@@ -44,19 +49,23 @@ def assemble_files(pieces: DataFrame, source_root: str, root: str, bytes_per_tas
 
 
 def _begin_files(
-    source_root: str, root: str, staging: str, bytes_per_task: int, batches: Iterator[pa.RecordBatch]
+    source_root: str, root: str, staging: str, bytes_per_task: int, opening: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write each file as far as one task should, and pass on the pieces that are left over."""
     sources = locations.resolve(source_root)
     system, root_path = locations.resolve(root)
     _, staging_path = locations.resolve(staging)
 
-    def begin(key: str, pieces: Iterator[dict]) -> Iterator[dict]:
+    def begin(key: str, is_whole: bool | None, pieces: Iterator[dict]) -> Iterator[dict]:
         names = {"target": locations.below(root_path, key), "draft": f"{staging_path}/{uuid.uuid4().hex}"}
         system.create_dir(posixpath.dirname(names["target"]))
-        offset, is_complete = 0, True
+        pieces = filter(operator.itemgetter("source"), pieces)
+        if is_whole:
+            _name_draft(system, f"{sources[1]}/{next(pieces)['source']}", names["target"])
+            return
         with system.open_output_stream(names["draft"], compression=None) as draft:
-            for piece in filter(operator.itemgetter("source"), pieces):
+            offset, is_complete = draft.write(opening), True
+            for piece in pieces:
                 if offset < bytes_per_task or not isinstance(system, fs.LocalFileSystem):
                     draft.write(_read(*sources, piece))
                 else:
@@ -66,8 +75,9 @@ def _begin_files(
         if is_complete:
             system.move(names["draft"], names["target"])
 
-    files = itertools.groupby((row for batch in batches for row in batch.to_pylist()), operator.itemgetter("key"))
-    left_over = (piece for key, pieces in files for piece in begin(key, pieces))
+    described = (row for batch in batches for row in batch.to_pylist())
+    files = itertools.groupby(described, operator.itemgetter("key", "is_whole"))
+    left_over = (piece for file, pieces in files for piece in begin(*file, pieces))
     for rows in itertools.batched(left_over, _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(rows), _LEFT_OVER)
 
@@ -81,11 +91,14 @@ def _fill_in(source_root: str, pieces: Iterator[Row]) -> None:
 
 
 def _name_drafts(files: Iterator[Row]) -> None:
-    system = fs.LocalFileSystem()
     for draft, target in files:
-        # An earlier attempt of this task may have named it already.
-        if system.get_file_info(draft).is_file or not system.get_file_info(target).is_file:
-            system.move(draft, target)
+        _name_draft(fs.LocalFileSystem(), draft, target)
+
+
+def _name_draft(system: fs.FileSystem, draft: str, target: str) -> None:
+    # An earlier attempt of this task may have named it already.
+    if system.get_file_info(draft).is_file or not system.get_file_info(target).is_file:
+        system.move(draft, target)
 
 
 def _read(system: fs.FileSystem, source_path: str, piece: dict | Row) -> bytes:

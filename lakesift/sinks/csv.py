@@ -1,9 +1,12 @@
 """The CSV dialect of all outputs: UTF-8, LF, a header in each file, quotes doubled and nothing trimmed."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesift.functions.casts import NESTED_TYPES
@@ -11,7 +14,7 @@ from lakesift.functions.sql import literals
 from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
 
-_DIALECT = {
+DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -32,12 +35,24 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     if nested:
         raise ValueError(f"CSV cannot hold the nested columns {nested}; flatten them with a mapping first")
     # With one column, an unquoted null or blank value would be a blank line and the row would be lost.
-    rows.write.options(**_DIALECT, quoteAll=len(rows.columns) == 1).mode("append").csv(folder)
+    rows.write.options(**DIALECT, quoteAll=len(rows.columns) == 1).mode("append").csv(folder)
+
+
+def write_csv_folders(lines: DataFrame, root: str, *by: str) -> None:
+    """Add rendered CSV records of any number of schemas to ``name=value`` folders below ``root``, in one job.
+
+    Spark's CSV writer takes one schema, so this uses its text writer, whose files end in ``.txt``. The first
+    ``line`` that a task has for a folder takes the folder's ``header`` with it. A null line writes just that.
+    """
+    opening = lines.withColumn("header", F.when(_is_first_in_task(F.xxhash64(*by)), F.col("header")))
+    ordered = opening.sortWithinPartitions(*by, F.col("header").isNull())
+    writer = ordered.select(*by, F.concat_ws("\n", "header", "line")).write.option("maxRecordsPerFile", 0)
+    writer.mode("append").partitionBy(*by).text(locations.qualified(lines.sparkSession, root))
 
 
 def csv_record(values: Sequence[str]) -> str:
     """The expression that renders two or more typed values as :func:`write_csv` would, without a line end."""
-    options = literals(part for option in _DIALECT.items() for part in option)
+    options = literals(part for option in DIALECT.items() for part in option)
     return f"to_csv(struct({', '.join(values)}), map({options}))"
 
 
@@ -49,8 +64,20 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType, keep_empty_
     folder = locations.qualified(spark, folder)
     if not locations.exists(folder):
         return small_frame(spark, [], schema)
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=False)
     if keep_empty_strings:
         # Spark nulls every field equal to this marker, quoted or not, so it must be text that no file holds.
         reader = reader.option("nullValue", uuid.uuid4().hex)
     return reader.csv(locations.escape_glob(folder))
+
+
+def _is_first_in_task(group: Column) -> Column:
+    @F.arrow_udf("boolean")
+    def is_first_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(0, np.int64)
+        for batch in batches:
+            groups, firsts = np.unique(batch, return_index=True)
+            yield pa.array(np.isin(np.arange(len(batch)), firsts[~np.isin(groups, seen)]))
+            seen = np.union1d(seen, groups)
+
+    return is_first_in_task.asNondeterministic()(group)

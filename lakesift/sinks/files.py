@@ -1,10 +1,11 @@
 """Writing text files whose names and line order are given by the data.
 
 Spark's writers choose file names themselves, and could fill one file only by sorting all of it in one task.
-Here every task sorts and encodes the blocks it already holds and stages their bytes. The files are then put
-together from those pieces, so only the descriptions of the pieces are grouped by file.
+Here every task writes the blocks it holds as drafts. A draft that turns out to be a whole file just gets its
+name. Only a file that spans several drafts is copied together, from descriptions of its pieces.
 """
 
+import contextlib
 import functools
 import uuid
 from collections.abc import Iterator
@@ -17,57 +18,56 @@ from pyspark.sql import types as T
 
 from lakesift.sinks.assembly import assemble_files
 from lakesift.storage import locations
-from lakesift.storage.workspace import task_count
+from lakesift.storage.workspace import materialize_measured, task_count
 
+_OF_FILE = "OVER (PARTITION BY key)"
 
-def write_files(lines: DataFrame, root: str, files: DataFrame | None = None) -> None:
+
+def write_files(lines: DataFrame, root: str, files: DataFrame | None = None, header: str = "") -> None:
     """Write each ``line`` to the file ``key`` below ``root``, ordered by ``position`` and followed by LF.
 
     ``block`` names a stretch of consecutive lines of a file. Their order is kept if it lies in one partition.
+    ``header`` is a line that every file starts with.
 
-    ``files`` lists the ``key`` of every file to write, also of those without lines. It may have a ``header`` line
-    to write first, and ``cut_bytes`` to leave off at the end, for a file whose last line has no line end.
+    ``files`` lists the ``key`` of every file to write, also of those without lines. It may have ``cut_bytes`` to
+    leave off at the end, for a file whose last line has no line end.
     """
     spark = lines.sparkSession
-    root = locations.qualified(spark, root)
-    lines = lines.select("key", "block", "position", "line").sortWithinPartitions("key", "position")
-    if files is not None and "header" in files.columns:
-        # A header has no position, and nulls sort first.
-        headers = files.where("header != ''").selectExpr("key", "header AS line")
-        lines = lines.unionByName(headers, allowMissingColumns=True)
-    encoded = lines.selectExpr(
+    root, opening = locations.qualified(spark, root), f"{header}\n".encode() if header else b""
+    encoded = lines.sortWithinPartitions("key", "position").selectExpr(
         "key", "position", "xxhash64(key, block) AS stretch", "CAST(concat(line, '\\n') AS binary) AS content"
     )
-    piece_schema = T.StructType(encoded.schema.fields[:2]).add("source", "string")
-    piece_schema = piece_schema.add("start", "long").add("length", "long")
+    schema = T.StructType(encoded.schema.fields[:2]).add("source", "string").add("start", "long").add("length", "long")
     with locations.temporary_folder(root) as staging:
-        pieces = encoded.mapInArrow(functools.partial(_stage_pieces, staging), piece_schema)
+        pieces = encoded.mapInArrow(functools.partial(_write_drafts, staging, opening), schema)
         if files is not None:
-            pieces = pieces.unionByName(files.drop("header"), allowMissingColumns=True)
-        pieces = pieces.repartition(task_count(spark), "key")
-        if "cut_bytes" in pieces.columns:
-            is_last = "position = max(position) OVER (PARTITION BY key)"
-            shortened = f"length - IF({is_last}, max(cut_bytes) OVER (PARTITION BY key), 0) AS length"
-            pieces = pieces.selectExpr("* EXCEPT (length)", shortened)
-        assemble_files(pieces.sortWithinPartitions("key", "position"), staging, root)
+            pieces = pieces.unionByName(files, allowMissingColumns=True)
+        pieces, size = materialize_measured(pieces, file_count="count(*)", byte_count="coalesce(sum(length), 0)")
+        cut = f"max(cut_bytes) {_OF_FILE}" if "cut_bytes" in pieces.columns else "0"
+        pieces = pieces.repartition(task_count(spark, **size), "key").selectExpr(
+            "* EXCEPT (length)",
+            f"length - IF(position = max(position) {_OF_FILE}, {cut}, 0) AS length",
+            f"min(source) {_OF_FILE} = max(source) {_OF_FILE} AND {cut} = 0 AS is_whole",
+        )
+        assemble_files(pieces.sortWithinPartitions("key", "position"), staging, root, opening=opening)
 
 
-def _stage_pieces(staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append a partition's lines to one staged file and describe where each stretch of them went."""
+def _write_drafts(staging: str, opening: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each stretch of lines to a draft that starts as its file does, and describe where the lines went."""
     system, staging_path = locations.resolve(staging)
-    name = uuid.uuid4().hex
-    with system.open_output_stream(f"{staging_path}/{name}", compression=None) as target:
+    current = name = draft = None
+    with contextlib.ExitStack() as open_draft:
         for batch in filter(len, batches):
-            content, stretch = batch["content"], batch["stretch"].to_numpy()
-            firsts = np.flatnonzero(np.r_[True, stretch[1:] != stretch[:-1]])
-            lengths = np.add.reduceat(pc.binary_length(content).to_numpy().astype(np.int64), firsts)
-            starts = target.tell() + np.cumsum(lengths) - lengths
-            as_one_list = pa.ListArray.from_arrays([0, len(content)], content)
-            target.write(pc.binary_join(as_one_list, pa.scalar(b"", content.type))[0].as_buffer())
-            yield (
-                batch.select(["key", "position"])
-                .take(firsts)
-                .append_column("source", pa.repeat(name, len(firsts)))
-                .append_column("start", pa.array(starts))
-                .append_column("length", pa.array(lengths))
-            )
+            content, stretches = batch["content"], batch["stretch"].to_numpy()
+            firsts = np.flatnonzero(np.r_[True, stretches[1:] != stretches[:-1]])
+            runs = pa.ListArray.from_arrays(np.r_[firsts, len(content)], content)
+            pieces = []
+            for stretch, text in zip(stretches[firsts], pc.binary_join(runs, pa.scalar(b"", content.type))):
+                if stretch != current:
+                    open_draft.close()
+                    current, name = stretch, uuid.uuid4().hex
+                    draft = open_draft.enter_context(system.open_output_stream(f"{staging_path}/{name}"))
+                    draft.write(opening)
+                pieces.append((name, draft.tell(), draft.write(text.as_buffer())))
+            columns = [*batch.select(["key", "position"]).take(firsts).columns, *map(pa.array, zip(*pieces))]
+            yield pa.record_batch(columns, ["key", "position", "source", "start", "length"])

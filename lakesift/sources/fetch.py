@@ -1,29 +1,35 @@
-"""Fetching bytes for the rows of a DataFrame that name files.
+"""Fetching bytes for the rows of a DataFrame that name files, where Spark's sources have no way to.
 
-Spark's file sources take a path or a list of paths. A crawl instead holds a table of files, chosen by joins,
-and needs each file's header next to all its lines. These helpers only move the bytes; splitting and parsing
-stay in the JVM.
+That is the first line or a sample of a file, and the content of the few files whose names Spark skips. These
+helpers only move the bytes; splitting and parsing stay in the JVM.
 """
 
+import contextlib
 import functools
 import io
 from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakesift.storage import locations
 
-_BUFFER_BYTES = 64 << 10
+_BUFFER_BYTES = 8 << 10
 _BATCH_BYTES = 8 << 20
 
 
-def with_text(rows: DataFrame, root: str, read: Callable[..., bytes | None], *arguments: str) -> DataFrame:
-    """Add a ``text`` column: what ``read`` returns for the open file ``key`` and the ``arguments`` columns."""
+def with_text(
+    rows: DataFrame, root: str, read: Callable[..., bytes | None], *arguments: str, buffer_bytes: int = _BUFFER_BYTES
+) -> DataFrame:
+    """Add a ``text`` column: what ``read`` returns for the open file ``key`` and the ``arguments`` columns.
+
+    A file stays open for as long as its rows follow each other.
+    """
     schema = T.StructType([*rows.schema, T.StructField("content", T.BinaryType())])
-    fetched = rows.mapInArrow(functools.partial(_fetch, root, read, arguments), schema)
+    fetched = rows.mapInArrow(functools.partial(_fetch, root, read, arguments, buffer_bytes), schema)
     return fetched.selectExpr(*rows.columns, "CAST(content AS string) AS text")
 
 
@@ -57,22 +63,37 @@ def read_first_records(source: BinaryIO, count: int) -> bytes | None:
     return b"\n".join(records) or None
 
 
+def has_layout(root: str, key: str, header: str) -> bool:
+    """Whether a file starts with this header or, for an empty one, with a JSON object."""
+    with _open(*locations.resolve(root), key, _BUFFER_BYTES) as source:
+        first = read_first_line(source) or b""
+    return first == header.encode() if header else first.lstrip(b" ").startswith(b"{")
+
+
 def _filled_lines(source: BinaryIO) -> Iterator[bytes]:
     lines = (line.removesuffix(b"\r\n").removesuffix(b"\n") for line in source)
     return (line for line in lines if line.strip(b" \t"))
 
 
+def _open(system: fs.FileSystem, root_path: str, key: str, buffer_bytes: int) -> BinaryIO:
+    return io.BufferedReader(system.open_input_file(f"{root_path}/{key}"), buffer_bytes)
+
+
 def _fetch(
-    root: str, read: Callable[..., bytes | None], arguments: Sequence[str], batches: Iterator[pa.RecordBatch]
+    root: str, read: Callable, arguments: Sequence[str], buffer_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, root_path = locations.resolve(root)
-    for batch in batches:
-        contents, held_bytes = [], 0
-        for done, (key, *values) in enumerate(zip(*(batch[name].to_pylist() for name in ("key", *arguments))), 1):
-            with io.BufferedReader(system.open_input_file(f"{root_path}/{key}"), _BUFFER_BYTES) as source:
+    tree, open_key, source = locations.resolve(root), None, None
+    with contextlib.ExitStack() as open_file:
+        for batch in batches:
+            contents, held_bytes = [], 0
+            for done, (key, *values) in enumerate(zip(*(batch[name].to_pylist() for name in ("key", *arguments))), 1):
+                if key != open_key:
+                    open_file.close()
+                    open_key, source = key, open_file.enter_context(_open(*tree, key, buffer_bytes))
+                source.seek(0)
                 contents.append(read(source, *values))
-            held_bytes += len(contents[-1] or b"")
-            if held_bytes >= _BATCH_BYTES or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held_bytes = [], 0
+                held_bytes += len(contents[-1] or b"")
+                if held_bytes >= _BATCH_BYTES or done == batch.num_rows:
+                    rows = batch.slice(done - len(contents), len(contents))
+                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    contents, held_bytes = [], 0

@@ -15,10 +15,8 @@ FILE_NAME = "substring_index(key, '/', -1)"
 FOLDER = f"left(key, length(key) - length({FILE_NAME}) - 1)"
 IS_RECORD = is_record("line", "header")
 # Markers, checksums and unfinished output, which Spark's own readers skip.
-IS_HIDDEN = matches("key", r"(?:^|/)[._]|\._COPYING_(?:/|\z)")
-# A JVM that was started without a UTF-8 locale also overlooks local files whose names are not ASCII.
-IS_UNSEEN_BY_SPARK = f"""({IS_HIDDEN} OR (octet_length(key) > length(key)
-    AND reflect('java.lang.System', 'getProperty', 'sun.jnu.encoding') != 'UTF-8'))"""
+HIDDEN_NAME = r"(?:^|/)[._]|\._COPYING_(?:/|\z)"
+IS_HIDDEN = matches("key", HIDDEN_NAME)
 # A first line that opens a JSON or markup document cannot be the header of a delimited file.
 OPENS_DOCUMENT = matches("first_line", r"^ *+[{\[<]")
 
@@ -50,6 +48,11 @@ class FileSet(ABC):
         """The CSV and JSON Lines files; empty and unrecognised files belong to no table."""
         return self.where("table_id IS NOT NULL")
 
+    @property
+    def layout(self) -> list[str]:
+        """The columns that say how a file's lines are read. Without a ``separator``, CSV has commas."""
+        return [name for name in ("header", "field_count", "separator") if name in self.files.columns]
+
     @abstractmethod
     def lines(self, *carry: str) -> DataFrame:
         """Every ``line`` without its line end.
@@ -94,10 +97,16 @@ def classify(files: DataFrame) -> DataFrame:
         with_computed(files, field_count=f"IF({OPENS_DOCUMENT}, NULL, {width})")
         .selectExpr("*", f"{FOLDER} AS folder", f"{FILE_NAME} AS file_name", f"{classification} AS classification")
         .selectExpr("*", "CASE classification WHEN 'csv' THEN first_line WHEN 'json' THEN '' END AS header")
-        .selectExpr("*", "md5(concat(folder, '\\n', header)) AS table_id")
+        .selectExpr("*", f"{table_id_in(files)} AS table_id")
     )
 
 
+def table_id_in(files: DataFrame, place: str = "folder") -> str:
+    """The id of a file's table, from its place, its header and any separator other than a comma."""
+    separator = "IF(separator = ',', '', concat('\\n', separator))" if "separator" in files.columns else "''"
+    return f"md5(concat({place}, '\\n', header, {separator}))"
+
+
 def table_id(folder: str, header: str) -> str:
     """The id that :func:`classify` gives the files of a folder and header."""
     return hashlib.md5(f"{folder}\n{header}".encode(), usedforsecurity=False).hexdigest()

@@ -2,97 +2,151 @@
 
 import dataclasses
 import functools
-from typing import Self
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from lakesift.sources import fetch
+from lakesift.functions.sql import named
+from lakesift.operators.joins import BROADCAST_BYTES, join_measured, row_bytes
+from lakesift.sources import fetch, text
 from lakesift.sources.fileset import FileSet, classify, unique
 from lakesift.sources.listing import Listing, list_tree
 from lakesift.storage import locations
-from lakesift.storage.workspace import materialize, task_count
+from lakesift.storage.workspace import BYTES_PER_TASK, materialize, materialize_measured, task_count
 
-BLOCK_BYTES = 2 << 20
 BLOCK_LINES = "split(text, '\\n', -1)"
 
+_FETCH_BYTES = 2 << 20
+
+SparkSource = Callable[[DataFrameReader, list[str]], DataFrame]
+
+
+class _Selection(NamedTuple):
+    """The files that Spark's sources can read, whether there are others, and the size of the columns to carry."""
+
+    paths: list[str]
+    has_others: bool
+    carried_bytes: int
+
 
 @dataclasses.dataclass(frozen=True)
 class FolderFiles(FileSet):
-    """Files are read in blocks of bounded size, so a huge file is shared by many tasks and small ones share a task.
+    """Lines come from Spark's text source, so a huge file is shared by many tasks and small ones share a task.
 
-    Only the descriptions of the blocks are shuffled, never their content, and the lines of a block stay together.
+    A ``block`` is one of Spark's splits. Only the files that Spark would skip or misread are fetched through Arrow
+    instead. Per-file columns are broadcast to the lines if they measure small enough, and shuffled otherwise.
     """
 
     root: str
     tasks: int
-    largest_bytes: int | None = None
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int = BYTES_PER_TASK
 
     @classmethod
-    def from_listing(cls, root: str, listing: Listing, block_bytes: int = BLOCK_BYTES) -> Self:
+    def from_listing(cls, root: str, listing: Listing, block_bytes: int = BYTES_PER_TASK) -> Self:
         spark = listing.files.sparkSession
         tasks = task_count(spark, listing.file_count, listing.total_bytes)
-        return cls(listing.files, locations.qualified(spark, root), tasks, listing.largest_bytes, block_bytes)
+        return cls(listing.files, locations.qualified(spark, root), tasks, block_bytes)
 
     def classified(self) -> Self:
         """Read the first line of each file and store what :func:`classify` makes of it."""
         first_lines = fetch.with_text(self.files.repartition(self.tasks), self.root, fetch.read_first_line)
-        files = classify(first_lines.withColumnRenamed("text", "first_line"))
-        return self.with_files(files if files.isStreaming else materialize(files))
+        return self.with_files(materialize(classify(first_lines.withColumnRenamed("text", "first_line"))))
 
-    def blocks(self, *carry: str) -> DataFrame:
-        """One row per block, with the file's ``key`` and ``size_bytes`` and the block's offset as ``block``."""
-        offsets = f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {self.block_bytes}L)) AS block"
-        return self.files.selectExpr(*unique("key", "size_bytes", *carry), offsets)
+    def lines(self, *carry: str, keep_returns: bool = False) -> DataFrame:
+        """``keep_returns`` is for files written with LF, in which a CR is data."""
+        return self._lines(self._select(carry), carry, keep_returns)
 
-    def read(self, blocks: DataFrame, keep_returns: bool = False) -> DataFrame:
-        """Add the ``text`` of the lines that start in each block, or null if none does."""
-        read = functools.partial(fetch.read_block, length=self.block_bytes, keep_returns=keep_returns)
-        return fetch.with_text(blocks.repartition(self.tasks), self.root, read, "block")
+    def ranked_lines(self, *carry: str, where: str = "true") -> DataFrame:
+        """A first pass counts the lines of each block, and the second numbers them where they are read."""
+        selection = self._select(carry)
+        if selection.carried_bytes > BROADCAST_BYTES:
+            return super().ranked_lines(*carry, where=where)
+        lines = self._lines(selection, unique("key", *carry)).where(where).selectExpr("*", f"{text.ROW_IN_TASK} AS row")
+        blocks = lines.groupBy("key", "block").agg(*named(first_row="min(row)", kept="count(*)"))
+        shift = "sum(kept) OVER (PARTITION BY key ORDER BY block) - kept - first_row AS shift"
+        shifts, size = materialize_measured(blocks.selectExpr("key", "block", shift), bytes=f"sum({row_bytes('key')})")
+        ranked = join_measured(lines, shifts, ["key", "block"], size["bytes"] or 0)
+        return ranked.selectExpr(*carry, "block", "position", "row + shift AS line_rank", "line")
+
+    def first_records(self, count: int, *carry: str) -> DataFrame:
+        files = self.in_tables().files.select(*unique("key", *carry)).repartition(self.tasks)
+        heads = fetch.with_text(files, self.root, functools.partial(fetch.read_first_records, count=count))
+        return heads.selectExpr(*carry, f"explode({BLOCK_LINES}) AS line")
+
+    def scan(self, carry: Sequence[str], source: SparkSource, otherwise: Callable[[Self], DataFrame]) -> DataFrame:
+        """Read with one of Spark's file sources, and the files that it cannot read ``otherwise``."""
+        return self._scan(self._select(carry), carry, source, otherwise)
 
     @property
-    def has_split_files(self) -> bool:
-        """Whether some file may have more than one block."""
-        return self.largest_bytes is None or self.largest_bytes > self.block_bytes
+    def range_bytes(self) -> int:
+        return min(self.block_bytes, _FETCH_BYTES)
+
+    def byte_ranges(self, *carry: str) -> DataFrame:
+        """One row for each ``range_bytes`` of a file, with its ``key``, ``size_bytes`` and the offset as ``block``."""
+        offsets = f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {self.range_bytes}L)) AS block"
+        return self.files.selectExpr(*unique("key", "size_bytes", *carry), offsets)
 
-    def lines(self, *carry: str) -> DataFrame:
+    def fetched_lines(self, *carry: str, keep_returns: bool = False) -> DataFrame:
+        """:meth:`lines` by the slower way that reaches any file."""
+        ranges = self.byte_ranges(*carry).repartition(self.tasks, "key", "block")
+        ranges = ranges if ranges.isStreaming else ranges.sortWithinPartitions("key", "block")
+        read = functools.partial(fetch.read_block, length=self.range_bytes, keep_returns=keep_returns)
         return (
-            self.read(self.blocks(*carry))
+            fetch.with_text(ranges, self.root, read, "block")
             .selectExpr(*carry, "block", f"posexplode({BLOCK_LINES}) AS (place, line)")
             .selectExpr(*carry, "block", "block + place AS position", "line")
         )
 
-    def ranked_lines(self, *carry: str, where: str = "true") -> DataFrame:
-        """A first pass counts the lines of the blocks that have a successor; the second numbers them."""
-        kept = f"filter({BLOCK_LINES}, line -> {where})"
-        blocks = self.blocks(*carry)
-        lines_before = "0L"
-        if self.has_split_files:
-            has_successor = f"block + {self.block_bytes} < size_bytes"
-            counted = self.read(blocks.where(has_successor)).selectExpr(*blocks.columns, f"array_size({kept}) AS kept")
-            blocks = counted.unionByName(blocks.where(f"NOT {has_successor}"), allowMissingColumns=True)
-            lines_before = "coalesce(sum(kept) OVER (PARTITION BY key ORDER BY block), 0) - coalesce(kept, 0)"
-        return (
-            self.read(blocks.selectExpr("*", f"{lines_before} AS lines_before"))
-            .selectExpr(*carry, "block", "lines_before", f"posexplode({kept}) AS (place, line)")
-            .selectExpr(*carry, "block", "block + place AS position", "lines_before + place AS line_rank", "line")
-        )
-
-    def first_records(self, count: int, *carry: str) -> DataFrame:
-        files = self.in_tables().files.select(*unique("key", *carry)).repartition(self.tasks)
-        heads = fetch.with_text(files, self.root, functools.partial(fetch.read_first_records, count=count))
-        return heads.selectExpr(*carry, f"explode({BLOCK_LINES}) AS line")
+    def _lines(self, selection: _Selection, carry: Sequence[str], keep_returns: bool = False) -> DataFrame:
+        def source(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+            # A task has fewer rows than twice the bytes of a split, so positions rise from block to block.
+            return reader.text(paths, lineSep="\n").selectExpr(
+                "_metadata.file_block_start AS block",
+                f"2 * _metadata.file_block_start + {text.ROW_IN_TASK} AS position",
+                f"{'value' if keep_returns else text.WITHOUT_RETURN} AS line",
+            )
+
+        return self._scan(selection, carry, source, lambda rest: rest.fetched_lines(*carry, keep_returns=keep_returns))
+
+    def _scan(
+        self, selection: _Selection, carry: Sequence[str], source: SparkSource, otherwise: Callable[[Self], DataFrame]
+    ) -> DataFrame:
+        if not selection.paths:
+            return otherwise(self if selection.has_others else self.where("false"))
+        spark = self.files.sparkSession
+        reader = text.scanning_session(spark, self.block_bytes).read.options(**text.WITHOUT_CHECKSUMS)
+        rows = source(reader, selection.paths)
+        result = [*carry, *rows.columns]
+        rows = text.adopt(spark, rows.selectExpr("*", f"{text.scanned_key(self.root)} AS key"))
+        if set(carry) - {"key"}:
+            rows = join_measured(rows, self.files.select(*unique("key", *carry)), ["key"], selection.carried_bytes)
+        rows = rows.select(*result)
+        return rows.unionByName(otherwise(self.where(self._is_misread()))) if selection.has_others else rows
+
+    def _select(self, carry: Sequence[str]) -> _Selection:
+        size = f"{row_bytes(*unique('key', *carry))} AS size"
+        files = self.files.selectExpr("key", f"NOT {self._is_misread()} AS is_ordinary", size).toArrow()
+        keys = files["key"].filter(files["is_ordinary"]).to_pylist()
+        paths = [locations.escape_glob(locations.child(self.root, key)) for key in sorted(keys)]
+        return _Selection(paths, len(paths) < len(files), pc.sum(files["size"], min_count=0).as_py())
+
+    def _is_misread(self) -> str:
+        """Spark also drops a byte order mark, which is known once the files are classified."""
+        has_mark = "startswith(first_line, '\\uFEFF') IS TRUE" if "first_line" in self.files.columns else "false"
+        return f"({text.is_beyond_spark(self.root)} OR {has_mark})"
 
 
 def list_folder(
-    spark: SparkSession, root: str, subfolder: str = "", recursive: bool = True, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, root: str, subfolder: str = "", recursive: bool = True, block_bytes: int = BYTES_PER_TASK
 ) -> FolderFiles:
     """The files in ``subfolder`` of ``root``, not yet opened. Keys are relative to ``root``."""
     return FolderFiles.from_listing(root, list_tree(spark, root, subfolder, recursive), block_bytes)
 
 
 def open_folder(
-    spark: SparkSession, root: str, subfolder: str = "", recursive: bool = True, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, root: str, subfolder: str = "", recursive: bool = True, block_bytes: int = BYTES_PER_TASK
 ) -> FolderFiles:
     """The files in ``subfolder`` of ``root``, classified by their content."""
     return list_folder(spark, root, subfolder, recursive, block_bytes).classified()

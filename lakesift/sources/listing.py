@@ -31,7 +31,6 @@ class Listing(NamedTuple):
     files: DataFrame
     file_count: int
     total_bytes: int
-    largest_bytes: int
 
 
 def list_tree(
@@ -55,7 +54,6 @@ def list_tree(
             folders="count_if(is_folder)",
             files="count(size_bytes)",
             total="coalesce(sum(size_bytes), 0)",
-            largest="coalesce(max(size_bytes), 0)",
         )
         passes.append(entries)
         totals.append(measured)
@@ -67,7 +65,6 @@ def list_tree(
         functools.reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder"),
         sum(measured["files"] for measured in totals),
         sum(measured["total"] for measured in totals),
-        max(measured["largest"] for measured in totals),
     )
 
 

@@ -1,8 +1,8 @@
 """CSV files whose quoted fields span lines, read in parallel.
 
-Spark's ``multiLine`` option gives each file to one task. Here a first pass counts the quotes of every block,
-which tells whether a block starts inside a quoted field. Blocks are then cut into records independently, and
-only the records that cross a block boundary are shuffled.
+Spark's ``multiLine`` option gives each file to one task. Here a record is found by counting: it runs from a line
+with an odd number of quotes to the next such line. A first pass finds the files that have any. Only their lines
+are shuffled, block by block, to count the odd lines before each.
 """
 
 import dataclasses
@@ -10,24 +10,22 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from lakesift.functions.sql import literal, matches, named, with_computed
+from lakesift.functions.sql import named
+from lakesift.operators.running import total_before
 from lakesift.sources.fileset import FileSet, unique
 from lakesift.sources.folder import FolderFiles
+from lakesift.storage.workspace import materialize
 
-# One record and its line end; the last one of a block may stop inside its quotes.
-_NEXT_RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+")*+(?:"[^"]*)?)\n'
-# Text that starts inside quotes and reaches the end of that record.
-_ENDS_OPEN_RECORD = r'^[^"]*+"(?:[^"\n]++|"[^"]*+")*+(?:\n|\z)'
-_QUOTES = """(octet_length(text) - octet_length(replace(text, '"')))"""
-_EARLIER = "OVER (PARTITION BY key ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_ODD = """(octet_length(line) - octet_length(replace(line, '"'))) % 2"""
+_BROKEN_QUOTING = '""?'
 
 
 @dataclasses.dataclass(frozen=True)
 class MultilineFiles(FileSet):
     """A file set in which a ``line`` takes in following lines until it holds an even number of quotes.
 
-    A record that is still open at the end of its file is malformed whatever follows, so it is represented by
-    its part in the block where it starts. ``keep_returns`` is for files written with LF, where a CR is data.
+    A record that is still open at the end of its file is malformed whatever follows, so it is represented by its
+    first line behind a mark that no split accepts. ``keep_returns`` is for files written with LF, where a CR is data.
     """
 
     source: FolderFiles
@@ -38,53 +36,21 @@ class MultilineFiles(FileSet):
         return cls(source.files, source, keep_returns)
 
     def lines(self, *carry: str) -> DataFrame:
-        blocks = self.source.with_files(self.files).blocks(*carry)
-        result = [*carry, "block", "block + place AS position", "line"]
-        if not self.source.has_split_files:
-            return self._cut(blocks.selectExpr("*", "false AS starts_open")).selectExpr(*result)
-        blocks = self._with_quote_state(blocks)
-        continues = "(starts_open AND place = 0)"
-        is_continued = "(ends_open AND is_last AND block < last_closing_block)"
-        whole = self._cut(blocks).where(f"NOT {continues} AND NOT {is_continued}")
-        fragments = self._cut(blocks.where("(starts_open OR ends_open) AND block <= last_closing_block"))
+        counts = self._single_lines(self.files, "key").groupBy("key").agg(*named(odd_lines=f"sum({_ODD})"))
+        files = materialize(self.files.join(counts, "key"))
+        lines = self._single_lines(files.where("odd_lines > 0"), *unique("key", "odd_lines", *carry))
+        lines = lines.selectExpr("*", f"{_ODD} AS odd")
+        lines = total_before(lines, "odd", name="odd_before", group="key", block="block", order="position")
+        spans_lines = "(odd = 1 OR odd_before % 2 = 1)"
+        text = f"concat(IF(size(parts) = 1, '{_BROKEN_QUOTING}', ''), array_join(parts.line, '\\n'))"
         joined = (
-            fragments.where(f"{continues} OR {is_continued}")
-            .groupBy(*unique("key", *carry), *named(first_block=f"IF({continues}, open_since, block)"))
-            .agg(*named(parts="sort_array(collect_list(struct(block, place, line)))"))
-            .selectExpr(
-                *carry, "first_block AS block", "parts[0].place AS place", "array_join(parts.line, '\\n') AS line"
-            )
+            lines.where(f"{spans_lines} AND odd_before < odd_lines")
+            .groupBy(*unique("key", *carry), *named(record_no="odd_before DIV 2"))
+            .agg(*named(block="min(block)", parts="sort_array(collect_list(struct(position, line)))"))
+            .selectExpr(*carry, "block", "parts[0].position AS position", f"{text} AS line")
         )
-        return whole.selectExpr(*result).union(joined.selectExpr(*result))
+        plain = self._single_lines(files.where("odd_lines = 0"), *carry)
+        return plain.union(lines.where(f"NOT {spans_lines}").select(*plain.columns)).union(joined)
 
-    def _with_quote_state(self, blocks: DataFrame) -> DataFrame:
-        """Tell each block whether it starts and ends inside quotes, and where the record open at its start began."""
-        return (
-            self.source.read(blocks, self.keep_returns)
-            .where("text IS NOT NULL")
-            .selectExpr(*blocks.columns, f"{_QUOTES} AS quotes", f"{matches('text', _ENDS_OPEN_RECORD)} AS closes")
-            .selectExpr("*", f"coalesce(sum(quotes) {_EARLIER}, 0) % 2 = 1 AS starts_open")
-            .selectExpr(
-                *blocks.columns,
-                "starts_open",
-                "starts_open != (quotes % 2 = 1) AS ends_open",
-                f"max(IF(closes OR NOT starts_open, block, NULL)) {_EARLIER} AS open_since",
-                "max(IF(starts_open AND closes, block, -1)) OVER (PARTITION BY key) AS last_closing_block",
-            )
-        )
-
-    def _cut(self, blocks: DataFrame) -> DataFrame:
-        """One row per record, or part of a record, of each block."""
-        reopened = """concat(IF(starts_open, '"', ''), text, '\\n')"""
-        texts = self.source.read(blocks, self.keep_returns)
-        return (
-            with_computed(texts, records=f"regexp_extract_all({reopened}, {literal(_NEXT_RECORD)}, 1)")
-            .selectExpr(*blocks.columns, "records", "array_size(records) AS record_count")
-            .selectExpr(*blocks.columns, "record_count", "posexplode(records) AS (place, record)")
-            .selectExpr(
-                *blocks.columns,
-                "place",
-                "place = record_count - 1 AS is_last",
-                "IF(starts_open AND place = 0, substr(record, 2), record) AS line",
-            )
-        )
+    def _single_lines(self, files: DataFrame, *carry: str) -> DataFrame:
+        return self.source.with_files(files).lines(*carry, keep_returns=self.keep_returns)

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import types as T
 
 from lakesift.functions import json_text
-from lakesift.functions.casts import from_text
+from lakesift.functions.casts import from_text, source_key
 from lakesift.functions.csv_text import column_names, split_fields
 from lakesift.functions.numbers import PLAIN_NUMBER
 from lakesift.functions.sql import identifier, let, literal, literals, matches, named, with_computed
@@ -19,8 +20,8 @@ FieldPath = Sequence[str]
 Wanted = Sequence[tuple[FieldPath, T.DataType]]
 
 _NOT_AN_OBJECT = "'not_json_object'"
-# A text field that Spark's CSV parser hands over as it stands, unless it holds the parser's end-of-record mark.
-_PLAIN_TEXT = r'[^,"\r\x00]*+'
+# Spark's CSV parser hands over a text field without these as it stands, unless it holds its end-of-record mark.
+_NOT_PLAIN = r'"\r\x00'
 _END_MARK = literal(chr(0xFFFF))
 # The regular expression engine recurses once per field.
 _WIDEST_PLAIN_RECORD = 500
@@ -46,10 +47,10 @@ class CsvReader(RecordReader):
     Spark's CSV parser, which agrees with the strict rules on them and is faster than checking field by field.
     """
 
-    def __init__(self, header: str, wanted: Wanted):
-        names = [name.lower() for name in next(csv.reader([header]))]
+    def __init__(self, header: str, wanted: Wanted, separator: str = ","):
+        names = [name.lower() for name in next(csv.reader([header], delimiter=separator))]
         places = {name: place for place, name in reversed(list(enumerate(names)))}
-        self._width = len(names)
+        self._width, self._separator = len(names), separator
         self._wanted = [(places.get(".".join(path), -1), data_type) for path, data_type in wanted]
         self.values = [f"typed._{number}" for number in range(len(wanted))]
 
@@ -57,17 +58,21 @@ class CsvReader(RecordReader):
         typed = self._strictly_parsed()
         if self._width <= _WIDEST_PLAIN_RECORD:
             typed = f"IF({self._is_plain()}, {self._plainly_parsed()}, {typed})"
-        defect = let("fields", split_fields("line"), _csv_defect(str(self._width)))
+        defect = let("fields", self._fields(), _csv_defect(str(self._width)))
         return with_computed(records, typed=typed).selectExpr("*", f"IF(typed IS NULL, {defect}, NULL) AS defect")
 
+    def _fields(self) -> str:
+        return split_fields("line", self._separator)
+
     def _strictly_parsed(self) -> str:
         values = _numbered(from_text(field_text(str(place)), data_type) for place, data_type in self._wanted)
-        return let("fields", split_fields("line"), f"IF(array_size(fields) = {self._width}, {values}, NULL)")
+        return let("fields", self._fields(), f"IF(array_size(fields) = {self._width}, {values}, NULL)")
 
     def _is_plain(self) -> str:
         numeric = {place for place, data_type in self._wanted if isinstance(data_type, T.NumericType)}
-        fields = (f"(?:{PLAIN_NUMBER})?+" if place in numeric else _PLAIN_TEXT for place in range(self._width))
-        return matches("line", "^" + ",".join(fields) + r"\z") + f" AND NOT contains(line, {_END_MARK})"
+        gap = re.escape(self._separator)
+        fields = (f"(?:{PLAIN_NUMBER})?+" if at in numeric else f"[^{gap}{_NOT_PLAIN}]*+" for at in range(self._width))
+        return matches("line", "^" + gap.join(fields) + r"\z") + f" AND NOT contains(line, {_END_MARK})"
 
     def _plainly_parsed(self) -> str:
         as_text = {place for place, data_type in self._wanted if not isinstance(data_type, T.DoubleType)}
@@ -80,36 +85,77 @@ class CsvReader(RecordReader):
             return f"double({field})" if isinstance(data_type, T.DoubleType) else from_text(field, data_type)
 
         schema = ", ".join(f"_{place} {'double' if place in doubles else 'string'}" for place in range(self._width))
-        return let("parsed", f"from_csv(line, '{schema}')", _numbered(itertools.starmap(value, self._wanted)))
+        parsed = f"from_csv(line, '{schema}', map('sep', {literal(self._separator)}))"
+        return let("parsed", parsed, _numbered(itertools.starmap(value, self._wanted)))
 
 
 class JsonReader(RecordReader):
-    """Members go by their exact key. The parser skips the top-level keys that no wanted path starts with."""
+    """Members go by their exact key. The parser skips the top-level keys that no wanted path starts with.
+
+    Each nested object on the way to a wanted value is parsed once, into a column of its own. Arrays hold scalars.
+    """
 
     def __init__(self, wanted: Wanted):
         self._keys = unique(*(path[0] for path, _ in wanted))
-        self.values = [
-            _json_value(f"members._{self._keys.index(key)}", json_text.member("outline", literal(key)), rest, as_type)
-            for (key, *rest), as_type in wanted
-        ]
+        self._objects: dict[tuple[str, ...], str] = {}
+        self.values = [self._value(tuple(path), as_type) for path, as_type in wanted]
 
     def parse(self, records: DataFrame) -> DataFrame:
         parsed = with_computed(
             records,
             members=json_text.parse_object("line", self._keys),
-            outline=json_text.outline_if_ambiguous("line"),
+            outline=let("outlined", json_text.outline_if_ambiguous("line"), json_text.outlined_members("outlined")),
         )
+        for _, level in itertools.groupby(sorted(self._objects, key=len), len):
+            columns = {}
+            for path in level:
+                columns[self._objects[path]] = self._if_opens(path, "{", json_text.members(self._text(path)))
+                columns[f"{self._objects[path]}_outline"] = json_text.outlined_members(self._outline(path))
+            parsed = with_computed(parsed, **columns)
         return parsed.selectExpr("*", f"IF(members IS NULL, {_NOT_AN_OBJECT}, NULL) AS defect")
 
-
-def reader_for(header: str, wanted: Wanted) -> RecordReader:
+    def _value(self, path: tuple[str, ...], data_type: T.DataType) -> str:
+        if isinstance(data_type, T.StructType):
+            values = (self._value((*path, source_key(field)), field.dataType) for field in data_type)
+            members = ", ".join(f"{literal(name)}, {value}" for name, value in zip(data_type.names, values))
+            return self._if_opens(path, "{", f"named_struct({members})")
+        if isinstance(data_type, T.ArrayType):
+            items = json_text.elements(self._text(path))
+            if not isinstance(data_type.elementType, T.StringType):
+                items = f"transform({items}, item -> {from_text('item', data_type.elementType)})"
+            return self._if_opens(path, "[", items)
+        return from_text(self._text(path), data_type)
+
+    def _object(self, path: tuple[str, ...]) -> str:
+        """The column for the members of a nested object, noting that it and those above it must be parsed."""
+        if len(path) > 1:
+            self._object(path[:-1])
+        return self._objects.setdefault(path, f"object_{len(self._objects)}")
+
+    def _text(self, path: tuple[str, ...]) -> str:
+        if len(path) == 1:
+            return f"members._{self._keys.index(path[0])}"
+        return f"{self._object(path[:-1])}[{literal(path[-1])}]"
+
+    def _outline(self, path: tuple[str, ...]) -> str:
+        holder = "outline" if len(path) == 1 else f"{self._object(path[:-1])}_outline"
+        return f"{holder}[{literal(path[-1])}]"
+
+    def _if_opens(self, path: tuple[str, ...], bracket: str, value: str) -> str:
+        """The outline, where there is one, unmasks a string that looks like an object or array."""
+        return f"IF(startswith(coalesce({self._outline(path)}, {self._text(path)}), '{bracket}'), {value}, NULL)"
+
+
+def reader_for(header: str, wanted: Wanted, separator: str = ",") -> RecordReader:
     """The reader for a table's header, which is empty for JSON Lines."""
-    return CsvReader(header, wanted) if header else JsonReader(wanted)
+    return CsvReader(header, wanted, separator) if header else JsonReader(wanted)
 
 
-def typed_records(records: DataFrame, header: str, schema: T.StructType) -> tuple[DataFrame, list[str]]:
+def typed_records(
+    records: DataFrame, header: str, schema: T.StructType, separator: str = ","
+) -> tuple[DataFrame, list[str]]:
     """The parsed records, and the select list that gives the schema's columns from them."""
-    reader = reader_for(header, [((field.name,), field.dataType) for field in schema])
+    reader = reader_for(header, [((field.name,), field.dataType) for field in schema], separator)
     return reader.parse(records), [f"{value} AS {identifier(name)}" for value, name in zip(reader.values, schema.names)]
 
 
@@ -120,10 +166,6 @@ def with_defects(records: DataFrame, header: str) -> DataFrame:
     return with_computed(records, defect=f"IF({json_text.is_object('line')}, NULL, {_NOT_AN_OBJECT})")
 
 
-def malformed(records: DataFrame, header: str) -> DataFrame:
-    return with_defects(records, header).where("defect IS NOT NULL")
-
-
 def parse_csv(records: DataFrame, field_count: str = "field_count") -> DataFrame:
     """Add the ``fields`` of each line and its ``defect`` against the expected number of fields."""
     return with_computed(records, fields=split_fields("line")).selectExpr("*", f"{_csv_defect(field_count)} AS defect")
@@ -181,29 +223,3 @@ def _csv_defect(field_count: str) -> str:
 
 def _numbered(values: Iterable[str]) -> str:
     return "named_struct(" + ", ".join(f"'_{number}', {value}" for number, value in enumerate(values)) + ")"
-
-
-def _json_value(text: str, outline: str, path: FieldPath, data_type: T.DataType, depth: int = 0) -> str:
-    """Convert the value at ``path`` below ``text``. Its ``outline``, where there is one, unmasks strings."""
-
-    def if_opens(bracket: str, value: str) -> str:
-        return f"IF(startswith(coalesce({outline}, {text}), '{bracket}'), {value}, NULL)"
-
-    def inner(key: str, rest: FieldPath, inner_type: T.DataType) -> str:
-        inner_text, inner_outline = (json_text.member(parent, literal(key)) for parent in (text, outline))
-        return _json_value(inner_text, inner_outline, rest, inner_type, depth)
-
-    if path:
-        return if_opens("{", inner(path[0], path[1:], data_type))
-    if isinstance(data_type, T.StructType):
-        fields = ", ".join(f"{literal(field.name)}, {inner(field.name, (), field.dataType)}" for field in data_type)
-        return if_opens("{", f"named_struct({fields})")
-    if isinstance(data_type, T.ArrayType):
-        items = json_text.elements(text)
-        if not isinstance(data_type.elementType, T.StringType):
-            item, index = f"item_{depth}", f"index_{depth}"
-            item_outline = f"get({json_text.elements(outline)}, {index})"
-            converted = _json_value(item, item_outline, (), data_type.elementType, depth + 1)
-            items = f"transform({items}, ({item}, {index}) -> {converted})"
-        return if_opens("[", items)
-    return from_text(text, data_type)

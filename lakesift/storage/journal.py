@@ -39,20 +39,18 @@ class Journal:
 
         ``writers`` maps each target folder to a function that writes its new files to the folder it is given.
         """
-        status = self.status(step)
-        must_write = status in ("new", "failed")
-        if must_write:
-            self._stage(step, writers)
-        if status != "finished":
-            self._finish(step)
-        return must_write
+        self.recover()
+        if self.status(step) == "finished":
+            return False
+        self._stage(step, writers)
+        self._finish(step)
+        return True
 
     def recover(self) -> None:
-        """Finish the steps that were stopped while their files were being moved."""
-        finished = set(locations.visible_names(self._entry("finished")))
-        for step in locations.visible_names(self._entry("staged")):
-            if step not in finished:
-                self._finish(step)
+        """Finish a step that was stopped while its files were being moved. Only the latest can have been."""
+        latest = self._entry("latest")
+        if locations.exists(latest) and self.status(step := locations.read_text(latest)) == "staged":
+            self._finish(step)
 
     def _stage(self, step: str, writers: Mapping[str, Writer]) -> None:
         staged = {target: self._entry("staging", uuid.uuid4().hex) for target in writers}
@@ -63,6 +61,7 @@ class Journal:
             locations.write_text(self._entry("failed", step), type(error).__name__)
             raise
         moves = {folder: locations.qualified(self._spark, target) for target, folder in staged.items()}
+        locations.write_text(self._entry("latest"), step)
         locations.write_text(self._entry("staged", step), json.dumps(moves))
 
     def _finish(self, step: str) -> None:

@@ -1,20 +1,23 @@
 """Converting deliveries continuously as they land, exactly once across restarts."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakesift.datasets import Dataset
 from lakesift.functions.csv_text import is_record
-from lakesift.functions.sql import literal
-from lakesift.plans.conversion import map_records
+from lakesift.functions.sql import literal, named
 from lakesift.plans.routing import is_routed_to
 from lakesift.sinks.csv import write_csv
-from lakesift.sources.folder import BLOCK_LINES
-from lakesift.sources.records import malformed
+from lakesift.sources import fetch
+from lakesift.sources.records import reader_for
 from lakesift.storage import locations
-from lakesift.storage.journal import Journal
+from lakesift.storage.journal import Journal, Writer
 from lakesift.storage.workspace import materialize
-from lakesift.streaming.runner import Pace, large_state_defaults, start, watch_folder
+from lakesift.streaming.runner import Pace, WatchedFolder, large_state_defaults
 
 
 def convert_arrivals(
@@ -25,22 +28,16 @@ def convert_arrivals(
     Malformed records go to ``<state>/malformed``, and files with another layout are listed in
     ``<state>/other_files``. The three outputs of a batch are published as one journal step.
     """
-    arrivals = watch_folder(spark, landing, "", state, pace).where(is_routed_to(dataset))
-    journal = Journal(spark, locations.child(state, "journal"))
+    folder, journal = WatchedFolder(spark, landing, "", state, pace), Journal(spark, locations.child(state, "journal"))
+    arrivals = folder.files().where(is_routed_to(dataset))
 
     def convert(batch: DataFrame, name: str) -> None:
         files = arrivals.with_files(batch).classified()
-        records = files.where(dataset.has_layout).records("key")
-        rows = map_records(records, dataset.header, dataset.mapping, "key AS file_name")
-        others = files.files.where(f"NOT {dataset.has_layout}").select("key", "classification", "first_line")
-        writers = {
-            output: lambda folder: write_csv(rows, folder),
-            locations.child(state, "malformed"): malformed(records, dataset.header).hint("rebalance").write.parquet,
-            locations.child(state, "other_files"): others.hint("rebalance").write.parquet,
-        }
-        journal.publish(name, writers)
+        writers = _writers(files.where(dataset.has_layout).records("key"), dataset, output, state, "key AS file_name")
+        others = files.files.where(f"NOT {dataset.has_layout}").select("key", "classification", "header")
+        journal.publish(name, writers | {locations.child(state, "other_files"): others.hint("rebalance").write.parquet})
 
-    return start(arrivals.files, state, convert, pace)
+    return folder.start(arrivals.files, convert)
 
 
 def convert_new_records(
@@ -48,29 +45,48 @@ def convert_new_records(
 ) -> StreamingQuery:
     """Like :func:`convert_arrivals`, but a line that was delivered before, however long ago, adds nothing.
 
-    Spark's state store keeps a SHA-256 digest per distinct line. Repeats are first dropped within each block,
-    so a line that is sent millions of times does not flood one partition of the state.
+    Spark's state store keeps a SHA-256 digest per distinct line.
     """
-    arrivals = watch_folder(spark, landing, "", state, pace).where(is_routed_to(dataset))
-    arrivals = arrivals.classified().where(dataset.has_layout)
+    folder, journal = WatchedFolder(spark, landing, "", state, pace), Journal(spark, locations.child(state, "journal"))
     unseen = (
-        arrivals.read(arrivals.blocks())
-        .selectExpr("key", f"explode(array_distinct({BLOCK_LINES})) AS line")
+        folder.lines(is_routed_to(dataset))
         .where(is_record("line", literal(dataset.header)))
         .selectExpr("*", "unhex(sha2(line, 256)) AS digest")
+        .where(_goes_to_state(folder.root, dataset.header))
         .dropDuplicates(["digest"])
-        .drop("digest")
     )
-    journal = Journal(spark, locations.child(state, "journal"))
 
     def convert(batch: DataFrame, name: str) -> None:
-        # Runs for a replayed batch too: the state advances only when the batch is computed in full.
-        records = materialize(batch)
-        writers = {
-            output: lambda folder: write_csv(map_records(records, dataset.header, dataset.mapping), folder),
-            locations.child(state, "malformed"): malformed(records, dataset.header).write.parquet,
-        }
-        journal.publish(name, writers)
+        # The records are stored for a replayed batch too: the state advances only when it is computed in full.
+        journal.publish(name, _writers(batch, dataset, output, state))
 
     with large_state_defaults(spark):
-        return start(unseen, state, convert, pace)
+        return folder.start(unseen, convert)
+
+
+def _writers(records: DataFrame, dataset: Dataset, output: str, state: str, *keep: str) -> dict[str, Writer]:
+    """Parse the records once, for both the converted rows and the malformed ones."""
+    reader = reader_for(dataset.header, dataset.mapping.sources)
+    values = {f"value_{place}": value for place, value in enumerate(reader.values)}
+    columns = named(line="IF(defect IS NULL, NULL, line)", **values)
+    parsed = materialize(reader.parse(records).select("key", "defect", *columns))
+    rows = parsed.where("defect IS NULL").selectExpr(*keep, *dataset.mapping.columns(list(values)))
+    rejects = parsed.where("defect IS NOT NULL").select("key", "line", "defect").hint("rebalance")
+    return {output: lambda folder: write_csv(rows, folder), locations.child(state, "malformed"): rejects.write.parquet}
+
+
+def _goes_to_state(root: str, header: str) -> Column:
+    """True for a line whose file has the wanted layout, unless the same batch of rows already had that line.
+
+    A stream of lines does not say how their file began, so its first line is looked up. Dropping repeats early
+    keeps a line that is sent millions of times from flooding one partition of the state. Python sees no record.
+    """
+
+    @F.arrow_udf("boolean")
+    def goes_to_state(keys: pa.Array, digests: pa.Array) -> pa.Array:
+        fitting = [key for key in keys.unique().to_pylist() if fetch.has_layout(root, key, header)]
+        rows = np.flatnonzero(pc.is_in(keys, pa.array(fitting, keys.type)))
+        _, firsts = np.unique(digests.take(rows).dictionary_encode().indices, return_index=True)
+        return pa.array(np.isin(np.arange(len(keys)), rows[firsts]))
+
+    return goes_to_state("key", "digest")

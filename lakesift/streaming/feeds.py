@@ -14,21 +14,27 @@ from lakesift.feeds.weather import IS_PLACEABLE, READING_KEY, USABLE_RAIN, USABL
 from lakesift.feeds.weather_table import READING_MONTH
 from lakesift.functions.sql import named
 from lakesift.functions.times import hour_start
+from lakesift.operators.joins import rows_matching
 from lakesift.operators.versions import DELIVERY_ORDER, distinct_records, latest_per_key
 from lakesift.storage import locations
 from lakesift.storage.journal import Journal
 from lakesift.storage.versioned import DEFAULT_BUCKETS, VersionedTable, bucket_of
 from lakesift.streaming.runner import Pace, start
 
+_VERSION_KEY = ["tamainid", "record_id"]
+_HOUR_KEY = ["town_id", "hour_start"]
+# Timely versions of a reading compete for one row, while each late record keeps its own.
+_RECORD_KEY = [*READING_KEY, "late_id"]
+
 
 class LiveReports:
     """``reports`` holds the latest version of each crash report, its ``versions`` and ``first_received_at``."""
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         self._location = locations.qualified(spark, location)
-        self.reports = VersionedTable(spark, locations.child(self._location, "reports"), "bucket")
+        self.reports = VersionedTable(spark, locations.child(self._location, "reports"), "bucket", ["tamainid"])
         self.set_aside = locations.child(self._location, "set_aside")
-        self._seen = VersionedTable(spark, locations.child(self._location, "seen_records"), "bucket")
+        self._seen = VersionedTable(spark, locations.child(self._location, "seen_records"), "bucket", _VERSION_KEY)
         self._journal = Journal(spark, locations.child(self._location, "journal"))
         self._bucket = bucket_of("tamainid", buckets)
 
@@ -47,8 +53,9 @@ class LiveReports:
     def _merge(self, rows: DataFrame) -> None:
         """Record ids are rows of their own table, so a report may have any number of versions."""
         touched = self.reports.partitions_of(rows)
-        self._seen.merge(rows.select("tamainid", "record_id", "bucket"), DataFrame.distinct, touched)
-        versions = self._seen.read(touched).groupBy("tamainid").agg(*named(versions="count(*)"))
+        self._seen.merge(rows.select(*_VERSION_KEY, "bucket"), DataFrame.distinct, touched)
+        seen = rows_matching(self._seen.read(touched), rows, ["tamainid"])
+        versions = seen.groupBy("tamainid").agg(*named(versions="count(*)"))
 
         def newest(candidates: DataFrame) -> DataFrame:
             winners = latest_per_key(candidates, ["tamainid"], first_received_at="min(first_received_at)")
@@ -66,9 +73,9 @@ class LiveWeatherHours:
 
     def __init__(self, spark: SparkSession, location: str, late_after_hours: int = 48):
         self._location = locations.qualified(spark, location)
-        self.hours = VersionedTable(spark, locations.child(self._location, "hours"), "reading_month")
+        self.hours = VersionedTable(spark, locations.child(self._location, "hours"), "reading_month", _HOUR_KEY)
         self.late_records = locations.child(self._location, "late_records")
-        self._readings = VersionedTable(spark, locations.child(self._location, "readings"), "reading_month")
+        self._readings = VersionedTable(spark, f"{self._location}/readings", "reading_month", _RECORD_KEY)
         self._journal = Journal(spark, locations.child(self._location, "journal"))
         self._is_late = f"received_at > reading_at + INTERVAL {late_after_hours} HOURS"
 
@@ -76,26 +83,25 @@ class LiveWeatherHours:
         return start(feed, self._location, self.update, pace)
 
     def update(self, batch: DataFrame, batch_name: str) -> None:
-        """Merge one batch of feed rows and summarise the months that it touches again."""
+        """Merge one batch of feed rows and summarise the hours that it touches again."""
         rows = with_reading_time(batch).where(IS_PLACEABLE)
         rows = rows.selectExpr("*", READING_MONTH, f"IF({self._is_late}, record_id, NULL) AS late_id")
+        rows = rows.selectExpr("*", f"{hour_start('reading_at')} AS hour_start")
         touched = self._readings.partitions_of(rows)
         late = distinct_records(rows.where("late_id IS NOT NULL"))
         if self._readings.exists():
             late = late.join(self._readings.read(touched).where("late_id IS NOT NULL"), "late_id", "left_anti")
         self._journal.publish(batch_name, {self.late_records: late.select(*batch.columns).write.parquet})
 
-        # Timely versions of a reading compete for one row, while each late record keeps its own.
-        key = [*READING_KEY, "late_id"]
         self._readings.merge(
-            rows.select(*key, *DELIVERY_ORDER, "tempout", "rain", "hispeed", "reading_month"),
-            functools.partial(latest_per_key, key=key),
+            rows.select(*_RECORD_KEY, *DELIVERY_ORDER, "tempout", "rain", "hispeed", "hour_start", "reading_month"),
+            functools.partial(latest_per_key, key=_RECORD_KEY),
             touched,
         )
         timely = "FILTER (WHERE late_id IS NULL)"
-        self.hours.replace_partitions(
-            self._readings.read(touched)
-            .groupBy("reading_month", "town_id", *named(hour_start=hour_start("reading_at")))
+        self.hours.upsert(
+            rows_matching(self._readings.read(touched), rows, _HOUR_KEY)
+            .groupBy("reading_month", *_HOUR_KEY)
             .agg(
                 *named(
                     readings=f"count(*) {timely}",

@@ -2,21 +2,26 @@
 
 import contextlib
 import dataclasses
+import logging
+import threading
+import time
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakesift.functions.sql import literal
-from lakesift.sources.fileset import IS_UNSEEN_BY_SPARK
+from lakesift.sources import text
 from lakesift.sources.folder import FolderFiles
 from lakesift.sources.listing import list_tree
 from lakesift.storage import locations
 from lakesift.storage.parquet import read_parquet
 from lakesift.storage.workspace import short_lived_scratch, task_count
 
+log = logging.getLogger(__name__)
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_LISTED_FILE = "key string, size_bytes bigint, modified_ms bigint"
 # State that is never evicted must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,43 +30,79 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 
 @dataclasses.dataclass(frozen=True)
 class Pace:
     """How a stream takes its input. Without an ``interval`` it works through what has arrived and then stops.
 
     Spark looks up all files of a batch again for each one with a bracket in its name, so keep batches moderate.
+    A running stream looks for the files that Spark cannot see every ``rescan_seconds``.
     """
 
     files_per_batch: int = 2000
     interval: str | None = None
+    rescan_seconds: float = 60
 
 
-def watch_folder(spark: SparkSession, root: str, subfolder: str, state: str, pace: Pace) -> FolderFiles:
-    """The files that appear in a tree, as a stream of names and sizes whose content is read in blocks.
+class WatchedFolder:
+    """The files that appear in a tree, each of which must appear complete.
 
-    A file must appear complete. Spark's file stream passes over names that start with ``_`` or ``.``; such files
-    are queued under ``state`` whenever the stream starts, so it ends with the same files as a batch job.
+    Spark's file stream passes over or misreads some names, such as those that start with ``_`` or ``.``. A listing
+    of our own queues such files under ``state``, so a stream sees the same files as a batch job.
     """
-    root = locations.qualified(spark, root)
-    # Spark looks up the files of a batch with one task each, unless the source's session says otherwise.
-    listing_session = spark.newSession()
-    listing_session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
-    arrivals = _read_stream(listing_session, "binaryFile", locations.child(root, subfolder), _BINARY_FILE, pace)
-    path = f"regexp_replace(path, {literal('^[^/]*+(?://[^/]*+)?+')}, '')"
-    visible = arrivals.selectExpr(
-        f"substr({path}, {len(locations.path_of(root)) + 2}) AS key",
-        "length AS size_bytes",
-        "unix_millis(modificationTime) AS modified_ms",
-    ).where(f"NOT {IS_UNSEEN_BY_SPARK}")
-
-    queue = locations.child(locations.qualified(spark, state), "hidden_files")
-    queued = _read_stream(spark, "parquet", queue, visible.schema, pace)
-    hidden = list_tree(spark, root, subfolder).files.where(f"size_bytes > 0 AND {IS_UNSEEN_BY_SPARK}")
-    if not hidden.isEmpty():
-        known = read_parquet(spark, visible.schema, queue)
-        hidden.join(known, "key", "left_anti").write.mode("append").parquet(queue)
-    return FolderFiles(queued.union(visible), root, task_count(spark, pace.files_per_batch))
+
+    def __init__(self, spark: SparkSession, root: str, subfolder: str, state: str, pace: Pace):
+        self.root = locations.qualified(spark, root)
+        self._spark, self._subfolder, self._state, self._pace = spark, subfolder, state, pace
+        self._queue = locations.child(locations.qualified(spark, state), "hidden_files")
+        self._is_queued = text.is_beyond_spark(self.root)
+
+    def files(self) -> FolderFiles:
+        """A stream of names and sizes. Each batch reads the content it needs."""
+        columns = ("length AS size_bytes", "unix_millis(modificationTime) AS modified_ms")
+        queued = self._queued()
+        return queued.with_files(queued.files.union(self._visible("binaryFile", _BINARY_FILE, *columns)))
+
+    def lines(self, of_files: str) -> DataFrame:
+        """A stream of the ``key`` and every ``line`` of the files whose key meets a condition."""
+        visible = self._visible("text", "value string", f"{text.WITHOUT_RETURN} AS line").where(of_files)
+        return self._queued().where(of_files).fetched_lines("key").select("key", "line").union(visible)
+
+    def start(self, stream: DataFrame, handle_batch: BatchHandler) -> StreamingQuery:
+        """:func:`start` a stream over this folder, and keep its queue filled for as long as it runs."""
+        self._fill_queue()
+        query = start(stream, self._state, handle_batch, self._pace)
+        if self._pace.interval:
+            threading.Thread(target=self._keep_filling, args=[query], daemon=True).start()
+        return query
+
+    def _visible(self, source: str, schema: str, *columns: str) -> DataFrame:
+        folder = locations.child(self.root, self._subfolder)
+        options = text.WITHOUT_CHECKSUMS | {"lineSep": "\n"}
+        rows = _read_stream(text.scanning_session(self._spark), source, folder, schema, self._pace, **options)
+        return rows.selectExpr(f"{text.scanned_key(self.root)} AS key", *columns).where(f"NOT {self._is_queued}")
+
+    def _queued(self) -> FolderFiles:
+        queued = _read_stream(self._spark, "parquet", self._queue, _LISTED_FILE, self._pace)
+        return FolderFiles(queued, self.root, task_count(self._spark, self._pace.files_per_batch))
+
+    def _fill_queue(self) -> None:
+        with short_lived_scratch(self._spark):
+            found = list_tree(self._spark, self.root, self._subfolder).files.where(self._is_queued)
+            unknown = found.join(read_parquet(self._spark, _LISTED_FILE, self._queue), "key", "left_anti")
+            if not unknown.where("size_bytes > 0").isEmpty():
+                unknown.write.mode("append").parquet(self._queue)
+
+    def _keep_filling(self, query: StreamingQuery) -> None:
+        time.sleep(self._pace.rescan_seconds)
+        while query.isActive:
+            try:
+                self._fill_queue()
+            except Exception:
+                log.exception("could not list %s; trying again later", self.root)
+            time.sleep(self._pace.rescan_seconds)
 
 
 def watch_feed(spark: SparkSession, folder: str, schema: T.StructType, pace: Pace) -> DataFrame:
@@ -69,7 +110,7 @@ def watch_feed(spark: SparkSession, folder: str, schema: T.StructType, pace: Pac
     return _read_stream(spark, "parquet", locations.qualified(spark, folder), schema, pace)
 
 
-def start(stream: DataFrame, state: str, handle_batch: Callable[[DataFrame, str], None], pace: Pace) -> StreamingQuery:
+def start(stream: DataFrame, state: str, handle_batch: BatchHandler, pace: Pace) -> StreamingQuery:
     """Hand each micro-batch and its name to a function. A batch that is replayed has the same name and rows."""
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -99,9 +140,11 @@ def large_state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _read_stream(session: SparkSession, source: str, folder: str, schema: T.StructType | str, pace: Pace) -> DataFrame:
+def _read_stream(
+    session: SparkSession, source: str, folder: str, schema: T.StructType | str, pace: Pace, **options: str
+) -> DataFrame:
     """No file is too old: one that is moved into the folder keeps its modification time."""
     locations.make_folder(folder)
-    reader = session.readStream.format(source).schema(schema)
+    reader = session.readStream.format(source).schema(schema).options(**options)
     reader = reader.options(maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
     return reader.load(locations.escape_glob(folder))

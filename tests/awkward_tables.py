@@ -94,6 +94,7 @@ def _landing_files() -> list[tuple]:
 
 def _lake_files() -> list[tuple]:
     gauges, complaints = "GaugeID,ReadAt,Rain,Tips,Battery,Status", "TicketID,OpenedAt,Street,Details,Status"
+    tickets = "TicketNo,IssuedAt,Street,PostCode,Fine,Paid"
     deep = '{"a":{"b":{"c":{"d":{"e":{"f":{"g":{"h":{"i":%s},"z":[]}}}}}}}}'
     nested = [
         '{"id": 1, "p": {"y": 1, "x": {"k.k": 2147483648}}, "mix": {"in": 1}, "none": null, "hollow": {}}',
@@ -134,6 +135,12 @@ def _lake_files() -> list[tuple]:
         "separators/semicolon": ['a;"b;c";d,e', "1;2;3", "1;2"],
         "separators/tab": ["a\tb", "1", "2", "3\t4"],
         "separators/pipe": ["a|b"],
+        "separators/typed": ["N;Rain;Level", "1;0,5;2.5", ";1;"],
+        "separators/nameless": ["a||b", "1|2|3"],
+        "parking_tickets/year=2024/ward=7/a": [tickets, "1,t,s,007,2.5,", "2.0,t,,x,3,no", "cut"],
+        "parking_tickets/year=2023/ward=07/_a": [tickets, "3,t,s,1,N/A,yes"],
+        "parking_tickets/year=2023/ward=east/a": [tickets, "9007199254740993,t,s,1,1,yes"],
+        "parking_tickets/year=2024/a": [tickets, "5,t,s,1,1,yes"],
         "separators/broken": ['"a,b', "1,2"],
         "separators/list": [" [1,2]"],
         "separators/markup": ["<a>,</a>"],

@@ -7,6 +7,7 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql.pandas.types import from_arrow_schema
 
 TABLES = (
     "landing_files",
@@ -34,7 +35,7 @@ def read_tree(root) -> dict[str, str]:
 def csv_records(folder) -> list[dict]:
     """The records of all visible CSV files in a folder, read without Spark."""
     records = []
-    for path in sorted(Path(folder).glob("[!._]*.csv")):
+    for path in sorted(Path(folder).glob("[!._]*.*")):
         with path.open(newline="", encoding="utf-8") as source:
             records += csv.DictReader(source)
     return records
@@ -67,6 +68,13 @@ def assert_matches_statement(result, statement: str, data_dir: str) -> None:
     assert_same_rows(([row[name] for name in expected.columns] for row in result), expected.fetchall())
 
 
+def assert_has_columns_of_statement(schema, statement: str, data_dir: str) -> None:
+    """The statement's columns must be there in its order and its types. It may leave out columns with free values."""
+    stated = from_arrow_schema(duckdb_over(data_dir).sql(statement).limit(0).to_arrow_table().schema, True)
+    found = [field.simpleString() for field in schema if field.name in stated.names]
+    assert found == [field.simpleString() for field in stated]
+
+
 @contextlib.contextmanager
 def settings(spark, values: dict):
     earlier = {name: spark.conf.get(name, None) for name in values}

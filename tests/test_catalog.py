@@ -1,19 +1,22 @@
 """Crawling trees that change in place, and reading the tables back by name."""
 
+import os
+import re
+
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Observation, Row
 
-from lakesift.catalog import membership
 from lakesift.catalog.crawler import Crawler, declare_table
 from lakesift.catalog.database import Database
 from lakesift.catalog.incremental import crawl_incrementally
 from lakesift.catalog.report import column_changes, describe_columns, describe_tables
-from lakesift.catalog.scan import read_table
+from lakesift.catalog.scan import read_table, read_table_as
 from lakesift.datasets import schema_of
+from lakesift.operators.mapping import flat_mapping
+from lakesift.plans.conversion import convert_table
 from lakesift.sources.folder import open_folder
-from tests.helpers import plan_of, read_tree, rows, write_tree
+from tests.helpers import csv_records, in_order, plan_of, read_tree, rows, write_tree
 
 
 def changed_tables(crawl):
@@ -50,17 +53,76 @@ def test_each_table_covers_only_its_own_files(spark, database, root, capsys):
     assert read_tree(root) == files
 
 
-def test_tables_too_large_to_name_their_files_stay_exact(spark, database, root, monkeypatch):
-    monkeypatch.setattr(membership, "NAMED_FILES", 1)
-    parts = {"a": "p,q\n1,2\n", "b": "p,q\n3,4\n"}
-    write_tree(root / "alone", parts | {"_SUCCESS": ""})
-    write_tree(root / "shared", parts | {"c": "q,p\n8,9\n"})
-    Crawler(database, table_names={("shared", "p,q"): "main"}).crawl(root)
-    write_tree(root, {"alone/late": "q,p\n8,9\n"})
+def test_a_table_is_its_crawled_files_at_any_number_of_them(spark, database, root, capsys):
+    counts = {"fewer": 1000, "more": 1001}
+    for folder, count in counts.items():
+        own = {f"part-{number}.csv": f"p,q\n{number},0\n" for number in range(count)}
+        write_tree(root / folder, own | {"other.json": '{"p": -1}\n', "year=2024/part-0.csv": "p,q\n-2,0\n"})
+    Crawler(database, "raw_", table_names={(folder, "p,q"): folder for folder in counts}).crawl(root)
+
+    plans = []
+    for folder, count in counts.items():
+        for number in range(10):
+            os.utime(root / folder / f"part-{number}.csv", (4e9, 4e9))
+        write_tree(root / folder, {"moved-in.csv": "q,p\n0,-3\n", "not-packed.gz": "text"})
+        os.utime(root / folder / "moved-in.csv", (0, 0))
+        expected = in_order((number, 0) for number in range(count))
+        assert rows(table := read_table(database, folder)) == rows(spark.table(database.qualify(folder))) == expected
+        plans.append(re.findall(r"(?m)^[ :+*()\d-]*([A-Z]\w+)", plan_of(table, capsys)))
+    assert plans[0] == plans[1] and plans[0][-1] == "FileScan"
+
+
+def test_names_that_look_like_variables_stay_as_they_are(spark, database, root, tmp_path):
+    files = {
+        "cost/a": "cost_${usd},b\n1,2\n",
+        "both/a": "${first},${last}\n1,2\n",
+        "home/a": '{"${env:HOME}": 1, "in": {"${env:PATH}": 2}}\n',
+    }
+    names = {"cost": ["cost_${usd}", "b"], "both": ["${first}", "${last}"], "home": ["${env:HOME}", "in"]}
+    Crawler(database).crawl(write_tree(root, files))
+    described = rows(describe_columns(database), "table_name", "column_name")
+    assert described == in_order((table, name) for table in names for name in names[table])
+    for table, (first, second) in names.items():
+        strict, plain = read_table(database, table), spark.table(database.qualify(table))
+        assert strict.columns == plain.columns == [first, second] and rows(strict) == rows(plain)
+        convert_table("job", database, table, str(tmp_path / table), flat_mapping(database.lookup(table).schema))
+        assert csv_records(tmp_path / table) == [{first: "1", "in.${env:PATH}" if table == "home" else second: "2"}]
+
+
+def test_nested_members_that_differ_only_in_case_both_stay(database, root):
+    Crawler(database).crawl(write_tree(root, {"points/a": '{"g": {"x": 1, "X": 2}}\n'}))
+    assert read_table(database, "points").first().g.asDict() == {"x": 1, "X_": 2}
+
+
+def test_plain_sql_refuses_a_table_of_which_it_would_miss_files(spark, database, root):
+    Crawler(database).crawl(write_tree(root, {"rain/a": "a,b\n1,2\n", "rain/_b": "a,b\n3,4\n"}))
+    assert rows(read_table(database, "rain")) == [(1, 2), (3, 4)]
+    with pytest.raises(Exception, match="use lakesift.catalog.scan.read_table"):
+        spark.table(database.qualify("rain")).collect()
 
-    assert [database.lookup(name).file_options_are_exact for name in ("alone", "main")] == [True, False]
-    assert rows(read_table(database, "alone")) == rows(read_table(database, "main")) == [(1, 2), (3, 4)]
-    assert rows(spark.table(database.qualify("alone"))) == [(1, 2), (3, 4)]
+
+def test_a_failed_replacement_keeps_the_old_table_and_new_files_drop_none(spark, database, root, monkeypatch):
+    Crawler(database).crawl(write_tree(root, {"rain/a": "a,b\n1,2\n"}))
+    source = database.source_of("rain", database.lookup("rain"))
+    spark.sql(f"ALTER TABLE {source} SET TBLPROPERTIES ('note' = 'still here')")
+    Crawler(database).crawl(write_tree(root, {"rain/b": "a,b\n3,4\n"}))
+    assert ("note", "still here") in rows(spark.sql(f"SHOW TBLPROPERTIES {source}"))
+
+    definition = database.lookup("rain")
+    monkeypatch.setattr(Database, "_is_own_file", lambda *_: "no_such_column")
+    with pytest.raises(PySparkException):
+        Crawler(database).crawl(write_tree(root, {"rain/c": "a,b\nx,y\n"}))
+    assert database.lookup("rain") == definition
+    assert rows(read_table(database, "rain")) == rows(spark.table(database.qualify("rain"))) == [(1, 2), (3, 4)]
+
+
+def test_a_reader_gets_fractions_only_if_the_catalog_type_has_them(spark, database, root):
+    wanted, crawler = schema_of({"rain": "double", "tips": "long"}), Crawler(database, name="gauges")
+    files = open_folder(spark, write_tree(root, {"rain/a": "Rain,Tips\n0.25,1.0\n1,2\n"}))
+    declare_table(database, "rain", files, "rain", "Rain,Tips", schema_of({"rain": "long", "tips": "long"}), "gauges")
+    assert rows(read_table_as(database, "rain", wanted)) == [(1.0, 2), (None, None)]
+    crawler.crawl(root)
+    assert rows(read_table_as(database, "rain", wanted)) == [(0.25, None), (1.0, 2)]
 
 
 def test_a_table_is_updated_deprecated_and_restored_under_one_name(spark, database, root):
@@ -132,17 +194,27 @@ def test_partition_folders_become_one_table(spark, database, root):
     Crawler(database, partitioned=True).crawl(write_tree(root, files))
     expected = [(1, 10.0, "2023", "07"), (2, 2.5, "2024", "old town")]
     assert rows(read_table(database, "fines")) == expected
-    assert rows(read_table(database, "fines", partition={"year": "2024"})) == expected[1:]
-    assert spark.sql(f"SHOW PARTITIONS {database.qualify('fines')}").count() == 2
+    assert rows(read_table(database, "fines", partitions="year = '2024'")) == expected[1:]
+    assert spark.sql(f"SHOW PARTITIONS {database.source_of('fines', database.lookup('fines'))}").count() == 2
     assert rows(spark.table(database.qualify("fines")).where("ward = '07'")) == expected[:1]
-
-    # Spark applies no file filter inside partition folders, so plain SQL must refuse the note, not misread it.
-    with pytest.raises(Py4JJavaError, match="CSV header"):
-        spark.table(database.qualify("fines")).collect()
-    (root / "fines/year=2024/ward=old town/notes").unlink()
-    database.refresh("fines")
     assert rows(spark.table(database.qualify("fines"))) == expected
 
+    # A filtered read does not even look for the files of other partitions.
+    (root / "fines/year=2023/ward=07/a").unlink()
+    assert rows(read_table(database, "fines", partitions="ward IN ('old town', '7')")) == expected[1:]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_table(database, "fines")
+
+
+def test_the_separator_is_stored_reported_and_used(spark, database, root, tmp_path):
+    write_tree(root, {"levels/a": 'Gauge;Level;Note\n1;0,5;"a;b"\n2;1;\n'})
+    Crawler(database, detect_separators=True).crawl(root)
+    assert rows(describe_tables(database), "table_name", "field_delimiter") == [("levels", ";")]
+    expected = [(1, "0,5", "a;b"), (2, "1", None)]
+    assert rows(read_table(database, "levels")) == rows(spark.table(database.qualify("levels"))) == expected
+    convert_table("job", database, "levels", str(tmp_path / "out"), [("level", "string", "level", "string")])
+    assert csv_records(tmp_path / "out") == [{"level": "0,5"}, {"level": "1"}]
+
 
 def test_quoted_line_breaks_stay_inside_their_record(spark, database, root):
     Crawler(database, multiline=True).crawl(write_tree(root, {"notes/a": 'n,text\n1,"x\n2,y"\n'}))

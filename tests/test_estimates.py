@@ -1,6 +1,7 @@
 """Results that cannot be stated exactly: estimates against the truth, and models against held-out rows."""
 
 import bisect
+import io
 import math
 import random
 import statistics
@@ -16,6 +17,7 @@ from lakesift.learning.injury_risk import learn_risk
 from lakesift.queries import discovery, learning, mapping
 from lakesift.queries.inputs import table
 from lakesift.queries.statements import duckdb_sql
+from lakesift.sources import fetch
 from lakesift.sources.folder import open_folder
 from tests.helpers import assert_same_rows, duckdb_over, rows, write_tree
 
@@ -43,6 +45,25 @@ def test_sampled_windows_estimate_files_whose_lines_grow(spark, root):
         assert found[name].estimated_record_size == pytest.approx(mean_size, rel=0.1)
 
 
+def test_an_estimate_opens_a_file_once_and_reads_a_fraction_of_it(spark, root, monkeypatch):
+    text = csv_text("n,text", [(number, "x" * 90) for number in range(40_000)])
+    files = open_folder(spark, write_tree(root, {"a": text}))
+    opens, bytes_read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class CountedFile(io.FileIO):
+        def readinto(self, buffer):
+            bytes_read.add(count := super().readinto(buffer))
+            return count
+
+    def counted_open(_, root_path, key, buffer_bytes):
+        opens.add(1)
+        return io.BufferedReader(CountedFile(f"{root_path}/{key}"), buffer_bytes)
+
+    monkeypatch.setattr(fetch, "_open", counted_open)
+    assert rows(estimate_table_sizes(files), "estimated_records") == [(pytest.approx(40_000, rel=0.02),)]
+    assert opens.value == 1 and 0 < bytes_read.value < len(text) / 10
+
+
 def test_estimates_of_small_files_are_exact(spark, awkward_tables):
     exact = f"SELECT folder, header, record_count, avg_record_size FROM ({duckdb_sql(discovery.table_statistics)})"
     estimates = discovery.estimate_record_counts(spark, awkward_tables).drop("file_count", "size_bytes")

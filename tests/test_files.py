@@ -8,7 +8,10 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from lakesift.datasets import schema_of
+from lakesift.discovery.evidence import csv_evidence
 from lakesift.queries.inputs import lake
+from lakesift.sinks import assembly
 from lakesift.sinks.assembly import assemble_files
 from lakesift.sinks.csv import csv_record, read_csv, write_csv
 from lakesift.sinks.files import write_files
@@ -16,9 +19,10 @@ from lakesift.sources.archive import Archive
 from lakesift.sources.folder import list_folder, open_folder
 from lakesift.sources.listing import list_tree
 from lakesift.sources.multiline import MultilineFiles
+from lakesift.sources.records import scan_csv, scan_json
 from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
-from tests.helpers import assert_same_rows, csv_records, in_order, read_tree, rows, settings, write_tree
+from tests.helpers import assert_same_rows, csv_records, in_order, plan_of, read_tree, rows, settings, write_tree
 
 TEXTS = {
     "lf": "h,i\n\n1,é\n  \n" + "x" * 40 + "\nh,i\n2,🚧\n",
@@ -45,7 +49,7 @@ def test_listing_fans_out_over_a_deep_tree(spark, root):
     write_tree(root, files | {"in_old/a": "", f"in/{locations.STAGING_PREFIX}1/draft": "x"})
     listing = list_tree(spark, root, "in", folders_per_visit=2)
     assert rows(listing.files, "key", "size_bytes") == in_order((key, len(text)) for key, text in files.items())
-    assert listing[1:] == (12, 12, 2)
+    assert listing[1:] == (12, 12)
     assert list_tree(spark, root, "in", recursive=False).files.isEmpty()
     assert list_tree(spark, root, "missing").files.isEmpty()
 
@@ -58,6 +62,26 @@ def test_lines_and_ranks_do_not_depend_on_the_block_size(spark, root, block_byte
     assert rows(files.ranked_lines("key", where="line != ''"), "key", "line_rank", "line") == in_order(ranked)
 
 
+def test_file_columns_too_large_to_broadcast_give_the_same_ranks(spark, root, monkeypatch, capsys):
+    files = open_folder(spark, write_tree(root, TEXTS), block_bytes=16)
+    expected = rows(files.ranked_lines("key", "header"), "key", "header", "line_rank", "line")
+    for module in ("sources.folder", "operators.joins"):
+        monkeypatch.setattr(f"lakesift.{module}.BROADCAST_BYTES", 0)
+    assert "Broadcast" not in plan_of(files.lines("header"), capsys)
+    assert rows(files.ranked_lines("key", "header"), "key", "header", "line_rank", "line") == expected
+
+
+def test_only_files_that_spark_cannot_read_go_through_python(spark, root, capsys):
+    files = open_folder(spark, write_tree(root, TEXTS | {"a b+%41.json": '{"a": 3}'}))
+    schema, ordinary = schema_of({"a": "long"}), files.where("key != '_hidden.gz'")
+    for scan in (scan_csv(files, schema), scan_json(ordinary, schema), csv_evidence(files)):
+        plan = plan_of(scan, capsys)
+        assert "FileScan text" in plan and "Arrow" not in plan
+    both = scan_json(files, schema, "key")
+    assert "MapInArrow" in plan_of(both, capsys)
+    assert rows(both.distinct()) == [("_hidden.gz", 1), ("_hidden.gz", 2), ("a b+%41.json", 3)]
+
+
 @pytest.mark.parametrize("block_bytes", [1, 5, 23, 4096])
 def test_records_that_span_lines_survive_any_block_boundary(spark, root, block_bytes):
     chance = random.Random(3)
@@ -94,15 +118,27 @@ def test_an_archive_and_its_extracted_files_read_alike(spark, root, awkward_tabl
 
 def test_a_file_is_put_together_from_the_blocks_of_many_tasks(spark, root):
     lines = spark.range(1000).selectExpr("'a/big' AS key", "id DIV 50 AS block", "id AS position", "string(id) AS line")
-    listed = [("a/big", "n", 1), ("only header", "n", 0), ("nothing", None, 0)]
-    files = small_frame(spark, listed, "key string, header string, cut_bytes int")
+    files = small_frame(spark, [("a/big", 1), ("only header", 0)], "key string, cut_bytes int")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         for _ in range(2):
-            write_files(lines.repartition(5, "block"), root, files)
+            write_files(lines.repartition(5, "block"), root, files, header="n")
+    write_files(lines.limit(0), root, small_frame(spark, [("nothing",)], "key string"))
     big = "\n".join(["n", *map(str, range(1000))])
     assert read_tree(root) == {"a/big": big, "only header": "n\n", "nothing": ""}
 
 
+def test_a_file_that_one_task_holds_is_written_once(spark, root, monkeypatch):
+    def refuse(*_):
+        raise OSError("a draft was read again")
+
+    # The tasks get the helpers as they are now, so any copying fails the job.
+    monkeypatch.setattr(assembly, "_read", refuse)
+    lines = spark.range(90).selectExpr("string(id % 3) AS key", "0 AS block", "id AS position", "string(id) AS line")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        write_files(lines.repartition("key"), root, header="n")
+    assert read_tree(root) == {str(key): "n\n" + "".join(f"{at}\n" for at in range(key, 90, 3)) for key in range(3)}
+
+
 def test_extracted_files_have_the_line_ends_that_the_archive_records(spark, root):
     listed = [(1, "lf", False, True), (2, "crlf", True, True), (3, "open lf", False, False), (4, "open", True, False)]
     files = small_frame(spark, listed, "file_id long, key string, crlf boolean, final_newline boolean")

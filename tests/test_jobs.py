@@ -16,12 +16,15 @@ from lakesift.plans.conversion import ConversionReport, convert_dataset, convert
 from lakesift.plans.incremental_load import LoadReport, load_new_files
 from lakesift.plans.ingest import ingest
 from lakesift.plans.per_file import convert_file_by_file
+from lakesift.plans.publish import MALFORMED_TABLE, publish_tables
 from lakesift.plans.routing import route_deliveries
 from lakesift.plans.stored_jobs import StoredJobs
+from lakesift.plans.sync import SyncedOutput
 from lakesift.plans.validation import ReconciliationError, convert_with_quarantine, reconcile
-from lakesift.queries.inputs import lake, table
+from lakesift.queries.inputs import lake, scratch_database, table
 from lakesift.sources.folder import open_folder
 from lakesift.storage.journal import Journal
+from lakesift.storage.versioned import CommitLog
 from tests.awkward_tables import weather_line
 from tests.helpers import csv_records, in_order, read_tree, rows, write_tree
 
@@ -170,18 +173,52 @@ def test_the_quarantine_places_bad_records_and_missing_rows_are_noticed(spark, l
 def test_converting_a_tree_sets_malformed_records_aside_with_their_file(database, root, tmp_path):
     write_tree(root, {"air/a": '{"pm2.5": 1, "at": {"lat": 2}, "flags": []}\n{"cut, "\n', "soil/a": "t,T\n"})
     run = convert_tree(Crawler(database), root, "", str(tmp_path / "out"))
-    assert csv_records(tmp_path / "out/converted/air") == [{"pm2.5": "1", "at.lat": "2", "flags": "[]"}]
-    assert csv_records(tmp_path / "out/malformed/air") == [{"key": "air/a", "line": '{"cut, "'}]
+    assert csv_records(tmp_path / "out/tree=converted/target=air") == [{"pm2.5": "1", "at.lat": "2", "flags": "[]"}]
+    assert csv_records(tmp_path / "out/tree=malformed/target=air") == [{"key": "air/a", "line": '{"cut, "'}]
     assert rows(run.crawl.unregistered_tables, "folder") == [("soil",)]
 
 
 def test_a_large_table_is_converted_into_many_files(spark, root, tmp_path):
-    files = open_folder(spark, write_tree(root, {"a": "n,m\n" + "1,2\n" * 500}), block_bytes=100)
+    files = open_folder(spark, write_tree(root, {"a": "n,m\n" + "1,2\n" * 500}), block_bytes=410)
     entry = ("1 AS entry_no", "array('m') AS path", "'x' AS column_name", "'double' AS target_type")
     entries = files.files.selectExpr("'t' AS target", "table_id", *entry)
-    convert_by_entries(files, entries, tmp_path / "out", part_bytes=500)
-    assert len(read_tree(tmp_path / "out/converted/t")) == 5
-    assert csv_records(tmp_path / "out/converted/t") == [{"x": "2.0"}] * 500
+    convert_by_entries(files, entries, tmp_path / "out")
+    assert len(list(tmp_path.glob("out/tree=converted/target=t/part-*"))) == 5
+    assert csv_records(tmp_path / "out/tree=converted/target=t") == [{"x": "2.0"}] * 500
+
+
+def test_synced_output_follows_the_files_even_after_a_stop(spark, database, root, tmp_path, monkeypatch):
+    crawler, output = Crawler(database), SyncedOutput(spark, tmp_path / "out")
+    files = dict.fromkeys(("steady/a", "patched/a", "patched/b", "widened/a", "gone/a"), "n,m\n1,2\n")
+    output.sync(crawler, write_tree(root, files))
+    first_parts = output.ledger()
+
+    for key in ("patched/b", "gone/a"):
+        (root / key).unlink()
+    write_tree(root, {"patched/c": "n,m\n3,4\n", "widened/b": "n,m\n0.5,6\n", "new/a": "n,m\n7,8\n"})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CommitLog, "append", stop)
+        output.sync(crawler, root)
+    assert output.rows().count() == len(files)
+
+    actions = {"steady": "unchanged", "patched": "patched", "widened": "rebuilt", "gone": "withdrawn", "new": "created"}
+    assert dict(rows(output.sync(crawler, root), "folder", "action")) == actions
+    assert rows(output.rows(), "concat_ws(',', target, fields)") == [
+        (line,) for line in ("new,7,8", "patched,1,2", "patched,3,4", "steady,1,2", "widened,0.5,6", "widened,1.0,2")
+    ]
+    assert rows(output.ledger().intersect(first_parts), "key") == [("patched/a",), ("steady/a",)]
+    assert output.withdrawn_files().files.count() == 3 + 4
+
+
+def test_publishing_again_replaces_the_tables(spark, database, root, tmp_path):
+    Crawler(database).crawl(write_tree(root, {"air/a": '{"at": {"lat": 2, "none": {}}, "flags": [1]}\n{"cut"\n'}))
+    target = scratch_database(spark)
+    for _ in range(2):
+        publish_tables(database, target, str(tmp_path / "published"))
+    published = spark.table(target.qualify("air"))
+    assert published.schema.simpleString() == "struct<at:struct<lat:int>,flags:array<int>>"
+    assert rows(published, "at.lat", "flags") == [(2, [1])]
+    assert rows(spark.table(target.qualify(MALFORMED_TABLE))) == [("air", "air/a", '{"cut"')]
 
 
 def test_a_refused_stored_job_does_not_stop_the_others(spark, awkward_tables, tmp_path):
@@ -191,10 +228,10 @@ def test_a_refused_stored_job_does_not_stop_the_others(spark, awkward_tables, tm
     assert rows(outcomes.where("outcome != 'written'"), "job_name", "outcome") == in_order(
         [("twice", "refused"), ("bad type", "refused"), ("gone", "no_input"), ("draft", "no_entries")]
     )
-    assert len(list((tmp_path / "all/converted").iterdir())) == 3
+    assert len(list((tmp_path / "all/tree=converted").iterdir())) == 3
 
     jobs.only("nested").run(files, str(tmp_path / "one"))
-    (folder,) = (tmp_path / "one/converted").iterdir()
+    (folder,) = (tmp_path / "one/tree=converted").iterdir()
     assert list(csv_records(folder)[0]) == ["p.k", "whole", "inner", "id", "s"]
     with pytest.raises(LookupError):
         jobs.only("unheard of")

@@ -1,4 +1,4 @@
-"""Every query that has a DuckDB statement gives that statement's rows, on the sample and on awkward tables."""
+"""Every query that has a DuckDB statement gives its columns and rows, on the sample and on awkward tables."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +7,7 @@ import pytest
 
 from lakesift.queries import catalog, conversion, deliveries, discovery, feeds, mapping, streams
 from lakesift.queries.statements import duckdb_sql
-from tests.helpers import assert_matches_statement
+from tests.helpers import assert_has_columns_of_statement, assert_matches_statement
 
 QUERIES = [
     query
@@ -22,7 +22,8 @@ def results(request, spark):
     """The selected cases run a few at a time, because on tables this small each leaves most cores idle."""
 
     def run(query, data_dir):
-        return query(spark, data_dir).collect()
+        result = query(spark, data_dir)
+        return result.schema, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
@@ -36,4 +37,6 @@ def results(request, spark):
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(request, results, query, tables):
-    assert_matches_statement(results[query, tables].result(), duckdb_sql(query), request.getfixturevalue(tables))
+    schema, found = results[query, tables].result()
+    assert_has_columns_of_statement(schema, duckdb_sql(query), request.getfixturevalue(tables))
+    assert_matches_statement(found, duckdb_sql(query), request.getfixturevalue(tables))

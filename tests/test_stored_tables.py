@@ -11,13 +11,14 @@ from lakesift.feeds.weather_table import WeatherTable
 from lakesift.queries.inputs import table
 from lakesift.sources.folder import open_folder
 from lakesift.storage.versioned import VersionedTable
+from lakesift.streaming.feeds import LiveReports, LiveWeatherHours
 from tests.helpers import assert_same_rows, rows, write_tree
 
 
 def test_a_stopped_merge_leaves_the_earlier_table_and_other_partitions_stay(spark, root):
-    stored = VersionedTable(spark, root, "part")
-    stored.replace_partitions(spark.range(4).selectExpr("id", "int(id % 2) AS part"))
-    before, batch = stored.partition_folders(), spark.range(5, 6).selectExpr("id", "1 AS part")
+    stored = VersionedTable(spark, root, "part", ["id"])
+    stored.upsert(spark.range(4).selectExpr("id", "int(id % 2) AS part"))
+    before, batch = stored.layers(), spark.range(5, 6).selectExpr("id", "1 AS part")
 
     with pytest.raises(PySparkException, match="stopped"):
         stored.merge(batch, lambda merged: merged.where("IF(id = 5, raise_error('stopped'), true)"))
@@ -26,7 +27,33 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_other_partitions_stay(spar
     assert stored.partitions_of(batch) == ["1"]
     stored.merge(batch, lambda merged: merged.distinct())
     assert rows(stored.read(["1"]), "id") == [(1,), (3,), (5,)]
-    assert [stored.partition_folders()[part] == before[part] for part in "01"] == [True, False]
+    assert [stored.layers()[part] == before[part] for part in "01"] == [True, False]
+
+
+def test_many_small_updates_are_compacted_without_rewriting_the_large_layer(spark, root, monkeypatch):
+    monkeypatch.setattr("lakesift.storage.versioned._LAYERS_BEFORE_COMPACTION", 3)
+    stored = VersionedTable(spark, root, "part", ["id"])
+    stored.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS id", "0 AS part", "0 AS version"))
+    (large,) = stored.layers()["0"]
+    for version in range(1, 6):
+        stored.upsert(spark.range(6 - version).selectExpr("nullif(id, 0) AS id", "0 AS part", f"{version} AS version"))
+    assert stored.layers()["0"][0] == large and len(stored.layers()["0"]) <= 3
+    assert dict(rows(stored.read().where("version > 0"), "id", "version")) == {None: 5, 1: 4, 2: 3, 3: 2, 4: 1}
+    assert stored.read().count() == 20_000
+
+
+def test_a_small_batch_writes_no_more_rows_than_it_has(spark, sample_tables, tmp_path):
+    for feed_name, take, folder in (
+        ("crash_incidents", LiveReports(spark, tmp_path / "crashes").upsert, "crashes/reports"),
+        ("weather_readings", LiveWeatherHours(spark, tmp_path / "weather").update, "weather/hours"),
+    ):
+        feed = table(spark, sample_tables, feed_name)
+        batch = feed.where("pmod(xxhash64(record_id), 100) = 0")
+        take(feed, "all")
+        take(batch, "some")
+        updates = sorted(tmp_path.glob(f"{folder}/data/*"))
+        first, second = (spark.read.parquet(str(update)).count() for update in updates)
+        assert 0 < second <= batch.count() < first / 10
 
 
 def test_weather_batches_may_repeat_and_come_in_any_order(spark, awkward_tables, tmp_path):

@@ -1,5 +1,7 @@
 """Streams in small batches, with restarts that replay the last batch. All deliveries are made up."""
 
+import time
+
 import pytest
 
 from lakesift.catalog.crawler import Crawler
@@ -56,7 +58,8 @@ def test_delivered_reports_are_remembered_across_a_restart(spark, root, tmp_path
 
 def test_a_running_stream_takes_up_files_as_they_land(spark, root, tmp_path):
     output, state, settings_before = tmp_path / "output", tmp_path / "state", spark.conf.getAll
-    stream = convert_new_records(spark, INCIDENTS, root, str(output), str(state), Pace(interval="1 second"))
+    pace = Pace(interval="1 second", rescan_seconds=1)
+    stream = convert_new_records(spark, INCIDENTS, root, str(output), str(state), pace)
     try:
         assert stream.id in [active.id for active in spark.streams.active]
         for number in (1, 2):
@@ -66,6 +69,13 @@ def test_a_running_stream_takes_up_files_as_they_land(spark, root, tmp_path):
             stream.processAllAvailable()
             stream.processAllAvailable()
             assert len(csv_records(output)) == number
+
+        write_tree(tmp_path, {"upload": '{"tamainid": 3}\n'})
+        (tmp_path / "upload").rename(root / "_incidents")
+        deadline = time.monotonic() + 120
+        while len(csv_records(output)) < 3 and time.monotonic() < deadline:
+            stream.processAllAvailable()
+        assert len(csv_records(output)) == 3
     finally:
         stream.stop()
     assert spark.conf.getAll == settings_before
