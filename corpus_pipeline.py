@@ -18,8 +18,8 @@ from lakesift.queries.inputs import table
 from lakesift.storage.workspace import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-# Below one half, so that a document written in two known languages stays.
-MIN_LANGUAGE_SCORE = 0.45
+# Well below one half, so that a document written in two known languages stays.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
