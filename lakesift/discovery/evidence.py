@@ -97,7 +97,7 @@ def merge_evidence(evidence: DataFrame, by: Sequence[str] = ("table_id",)) -> Da
 
 
 def _first_json_pass(files: FileSet, by: Sequence[str]) -> DataFrame:
-    members = let("outline", json_text.outline("line"), json_text.parse_object("outline"))
+    members = let("outline", json_text.outline("line"), json_text.parse_object("outline", verbatim=()))
     records = files.of_format("json").records(*by)
     objects = records.selectExpr(*by, f"{members} AS members", "1L AS copies", "octet_length(line) AS size")
     return _open_objects(objects, by)

@@ -19,7 +19,7 @@ def schema_families(files: FileSet, percent: int = 70) -> DataFrame:
     json_names = (
         files.of_format("json")
         .records("table_id")
-        .selectExpr("table_id", f"explode(map_keys({json_text.parse_object('line')})) AS name")
+        .selectExpr("table_id", f"explode(map_keys({json_text.parse_object('line', verbatim=())})) AS name")
         .distinct()
         .groupBy("table_id")
         .agg(*named(json_names="collect_set(lower(name))"))

@@ -18,7 +18,7 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 def is_blank(line: str) -> str:
     """True for a line of nothing but spaces and tabs."""
-    return matches(line, r"^[ \t]*+\z")
+    return f"(ltrim(' \\t', {line}) = '')"
 
 
 def is_record(line: str, header: str) -> str:

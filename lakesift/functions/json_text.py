@@ -1,18 +1,19 @@
 """Reading JSON Lines records as text with Spark's JSON parser.
 
-Members are taken as text: a string gives its content, any other value its compact JSON with numbers as they
+Members are taken as text: a string gives its content, any other value its compact JSON with fractions as they
 were written. Types are applied afterwards, one value at a time, so a value that does not fit spoils nothing else.
 """
 
 import json
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import types as T
 
 from lakesift.functions.sql import let, literal, matches
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_NO_ERROR_COLUMN = "map('columnNameOfCorruptRecord', 'lakesift_error')"
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 
 # Listed one by one: Java matches a class that mixes ranges and single characters several times more slowly.
@@ -31,22 +32,20 @@ _SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]|(?<!\\)(?:\\\\)*+\\u[dD][89abAB]"
 _TWICE_ESCAPED_PAIR = r"(?<!\\)((?:\\{4})*+)\\(\\uD[89AB][0-9A-F]{2})\\(\\uD[C-F][0-9A-F]{2})"
 
 _FRACTION = r"-?+(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_NUMBER_TO_KEEP = rf"(?:{_FRACTION}|-0)(?=\s*+[,\]}}])"
+_NUMBER_TO_KEEP = rf"{_FRACTION}(?=\s*+[,\]}}])"
 _NEXT_NUMBER_TO_KEEP = rf'\G((?:{_STRING}|[^"0-9-]++|(?!{_NUMBER_TO_KEEP})[-+.0-9eE]++)*+)({_NUMBER_TO_KEEP})'
 # A number that the way through a double would change: with many digits, tiny, with a last zero or an exponent.
-_RESPELLED_NUMBER = (
-    r"[:,\[]\s*+(?=[-0-9])"
-    r"(?:-0(?![.0-9])|-?+(?:[.0-9]{17}|[0-9]{8,}+\.|0\.000|[0-9]++\.[0-9]+0(?![0-9])|[.0-9]++[eE]))"
-)
+_RESPELLED_NUMBER = r"[:,\[]\s*+-?+(?=\d)(?:[.\d]{17}|\d{8,}+\.|0\.000|\d++\.\d+0(?!\d)|[.\d]++[eE])"
 _KEPT = "lakesift-number-5f0c:"
 _QUOTED_NUMBER = rf'\\"{_KEPT}([^\\]++)\\"|{_KEPT}'
 
 
-def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
+def parse_object(line: str, keys: Sequence[str] | None = None, verbatim: Collection[str] | None = None) -> str:
     """The members of a line as text, or null unless the line is exactly one valid JSON object.
 
     With ``keys`` the result is a struct whose fields ``_0``, ``_1``, ... hold those members; without, a map
-    of all members in document order.
+    of all members in document order. Spark respells fractions, which takes a second parse to undo; ``verbatim``
+    limits that to the keys whose text matters.
 
     Spark's parser recovers from errors inside a value and ignores whatever follows the first one. So the line is
     parsed inside an envelope that reports errors, and must be followed directly by a marker with its own hash.
@@ -58,19 +57,24 @@ def parse_object(line: str, keys: Sequence[str] | None = None) -> str:
         result_type = _text_struct([f"_{place}" for place in range(len(keys))])
     marker = f"string(xxhash64({line}))"
     opening, before_marker = literal('{"lakesift_items":['), literal(",{" + json.dumps(keys[0] if keys else "_0") + ":")
-    protected = f"IF(is_delicate, {_with_numbers_quoted(line)}, {line})"
-    text = f"concat({opening}, {protected}, {before_marker}, {marker}, '}}]}}')"
+    text = f"concat({opening}, {line}, {before_marker}, {marker}, '}}]}}')"
     parsed = f"from_json({text}, {literal(_envelope(parsed_type).json())}, {_STRICT})"
     renamed = f"CAST({parsed} AS {_envelope(result_type).simpleString()})"
     items = "envelope.lakesift_items"
     is_valid = f"envelope.error IS NULL AND array_size({items}) = 2 AND get({items}, 1)['_0'] = {marker}"
-    found = f"IF(is_delicate, {_restored(f'{items}[0]', result_type)}, {items}[0])"
-    return let("is_delicate", _is_delicate(line), let("envelope", renamed, f"IF({is_valid}, {found}, NULL)"))
+    has_fraction = "true"
+    if verbatim is not None:
+        texts = f"concat_ws(''{''.join(f', {items}[0]._{keys.index(key)}' for key in verbatim)})"
+        has_fraction = let("texts", texts, "contains(texts, '.') OR contains(texts, 'Infinity')")
+    again = f"from_json({_with_numbers_quoted(line)}, {literal(parsed_type.json())}, {_NO_ERROR_COLUMN})"
+    carefully = _restored(f"CAST({again} AS {result_type.simpleString()})", result_type)
+    found = f"IF({_is_delicate(line, has_fraction)}, {carefully}, {items}[0])"
+    return let("envelope", renamed, f"IF({is_valid}, {found}, NULL)")
 
 
 def is_object(line: str) -> str:
     """Whether a line is exactly one valid JSON object. Its members are skipped rather than read."""
-    return f"({parse_object(line, ['_0'])} IS NOT NULL)"
+    return f"({parse_object(line, ['_0'], verbatim=())} IS NOT NULL)"
 
 
 def members(text: str) -> str:
@@ -119,7 +123,7 @@ def shape(text: str) -> str:
 
 def outline_if_ambiguous(line: str) -> str:
     """The outline of the rare line in which a string could pass for an object or array, else null."""
-    openings = " OR ".join(f"contains({line}, {literal(opening)})" for opening in ('"{', '"[', '"\\u00'))
+    openings = " OR ".join(f"contains({line}, {literal(opening)})" for opening in ('"{', '"[', "\\u00"))
     return f"IF({openings}, ltrim(' \\t', {outline(line)}), NULL)"
 
 
@@ -137,10 +141,11 @@ def _parse_nested(text: str, parsed_type: T.DataType) -> str:
     return f"IF({_is_delicate(text)}, {carefully}, from_json({text}, {schema}))"
 
 
-def _is_delicate(text: str) -> str:
+def _is_delicate(text: str, has_fraction: str = "true") -> str:
     """Whether Spark would change something when it renders values as text: it respells numbers and escapes emoji."""
     not_plain_ascii = f"(octet_length({text}) > length({text}) OR contains({text}, '\\\\u'))"
-    return f"({matches(text, _RESPELLED_NUMBER)} OR {not_plain_ascii} AND {matches(text, _SUPPLEMENTARY)})"
+    is_respelled = f"{has_fraction} AND {matches(text, _RESPELLED_NUMBER)}"
+    return f"({is_respelled} OR {not_plain_ascii} AND {matches(text, _SUPPLEMENTARY)})"
 
 
 def _with_numbers_quoted(text: str) -> str:

@@ -52,14 +52,18 @@ class CsvReader(RecordReader):
         places = {name: place for place, name in reversed(list(enumerate(names)))}
         self._width, self._separator = len(names), separator
         self._wanted = [(places.get(".".join(path), -1), data_type) for path, data_type in wanted]
-        self.values = [f"typed._{number}" for number in range(len(wanted))]
+        as_text = {place for place, data_type in self._wanted if not isinstance(data_type, T.DoubleType)}
+        self._doubles = {place for place, _ in self._wanted} - as_text
+        plain_values = itertools.starmap(_plain_value, self._wanted)
+        self.values = [f"IF(plain IS NULL, checked._{number}, {value})" for number, value in enumerate(plain_values)]
 
     def parse(self, records: DataFrame) -> DataFrame:
-        typed = self._strictly_parsed()
-        if self._width <= _WIDEST_PLAIN_RECORD:
-            typed = f"IF({self._is_plain()}, {self._plainly_parsed()}, {typed})"
+        schema = ", ".join(f"_{at} {'double' if at in self._doubles else 'string'}" for at in range(self._width))
+        by_spark = f"from_csv(line, '{schema}', map('sep', {literal(self._separator)}))"
+        parsed = with_computed(records, plain=f"IF({self._is_plain()}, {by_spark}, NULL)")
+        parsed = with_computed(parsed, checked=f"IF(plain IS NULL, {self._strictly_parsed()}, NULL)")
         defect = let("fields", self._fields(), _csv_defect(str(self._width)))
-        return with_computed(records, typed=typed).selectExpr("*", f"IF(typed IS NULL, {defect}, NULL) AS defect")
+        return with_computed(parsed, defect=f"IF(plain IS NULL AND checked IS NULL, {defect}, NULL)")
 
     def _fields(self) -> str:
         return split_fields("line", self._separator)
@@ -69,25 +73,13 @@ class CsvReader(RecordReader):
         return let("fields", self._fields(), f"IF(array_size(fields) = {self._width}, {values}, NULL)")
 
     def _is_plain(self) -> str:
+        if self._width > _WIDEST_PLAIN_RECORD:
+            return "false"
         numeric = {place for place, data_type in self._wanted if isinstance(data_type, T.NumericType)}
         gap = re.escape(self._separator)
         fields = (f"(?:{PLAIN_NUMBER})?+" if at in numeric else f"[^{gap}{_NOT_PLAIN}]*+" for at in range(self._width))
         return matches("line", "^" + gap.join(fields) + r"\z") + f" AND NOT contains(line, {_END_MARK})"
 
-    def _plainly_parsed(self) -> str:
-        as_text = {place for place, data_type in self._wanted if not isinstance(data_type, T.DoubleType)}
-        doubles = {place for place, _ in self._wanted} - as_text
-
-        def value(place: int, data_type: T.DataType) -> str:
-            field = f"parsed._{place}" if place >= 0 else "string(NULL)"
-            if isinstance(data_type, T.IntegralType):
-                return f"IF(contains({field}, '.'), NULL, try_cast({field} AS {data_type.simpleString()}))"
-            return f"double({field})" if isinstance(data_type, T.DoubleType) else from_text(field, data_type)
-
-        schema = ", ".join(f"_{place} {'double' if place in doubles else 'string'}" for place in range(self._width))
-        parsed = f"from_csv(line, '{schema}', map('sep', {literal(self._separator)}))"
-        return let("parsed", parsed, _numbered(itertools.starmap(value, self._wanted)))
-
 
 class JsonReader(RecordReader):
     """Members go by their exact key. The parser skips the top-level keys that no wanted path starts with.
@@ -98,12 +90,13 @@ class JsonReader(RecordReader):
     def __init__(self, wanted: Wanted):
         self._keys = unique(*(path[0] for path, _ in wanted))
         self._objects: dict[tuple[str, ...], str] = {}
+        self._verbatim = unique(*(path[0] for path, as_type in wanted if "string" in as_type.simpleString()))
         self.values = [self._value(tuple(path), as_type) for path, as_type in wanted]
 
     def parse(self, records: DataFrame) -> DataFrame:
         parsed = with_computed(
             records,
-            members=json_text.parse_object("line", self._keys),
+            members=json_text.parse_object("line", self._keys, self._verbatim),
             outline=let("outlined", json_text.outline_if_ambiguous("line"), json_text.outlined_members("outlined")),
         )
         for _, level in itertools.groupby(sorted(self._objects, key=len), len):
@@ -221,5 +214,12 @@ def _csv_defect(field_count: str) -> str:
     END"""
 
 
+def _plain_value(place: int, data_type: T.DataType) -> str:
+    field = f"plain._{place}" if place >= 0 else "string(NULL)"
+    if isinstance(data_type, T.IntegralType):
+        return f"IF(contains({field}, '.'), NULL, try_cast({field} AS {data_type.simpleString()}))"
+    return f"double({field})" if isinstance(data_type, T.DoubleType) else from_text(field, data_type)
+
+
 def _numbered(values: Iterable[str]) -> str:
     return "named_struct(" + ", ".join(f"'_{number}', {value}" for number, value in enumerate(values)) + ")"

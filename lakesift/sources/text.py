@@ -6,6 +6,7 @@ list, so no other file is opened, and tie each row back to its file through the
 
 import functools
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +27,14 @@ _OPENING_COST_BYTES = 256 << 10
 
 
 def scanned_key(root: str) -> str:
-    """In a file scan: the path of the row's file below ``root``."""
-    uri, folder = "_metadata.file_path", posixpath.normpath(locations.path_of(root) or "/").rstrip("/") + "/"
-
-    def below_root(path: str) -> str:
-        return f"substr({path}, locate({literal(folder)}, {path}, instr({path}, '://') + 3) + {len(folder)})"
-
-    return f"IF(contains({uri}, '%'), {below_root(f"url_decode(replace({uri}, '+', '%2B'))")}, {below_root(uri)})"
+    """In a file scan: the path of the row's file below ``root``. It is cut at a byte offset, which is quick."""
+    uri, path = "_metadata.file_path", locations.path_of(root)
+    system = "file:" if root.startswith("file:") else root.removesuffix(path)
+    # Spark fills in the default host where a location names none.
+    system_bytes = len(system) if re.fullmatch("file:|.+://.+", system) else f"length(substring_index({uri}, '/', 3))"
+    start = f"{system_bytes} + {len(posixpath.normpath(path or '/').rstrip('/').encode()) + 2}"
+    decoded = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
+    return f"string(substring(binary({decoded}), {start}))"
 
 
 def is_beyond_spark(root: str, key: str = "key") -> str:

@@ -108,7 +108,7 @@ def test_flattening_loses_no_value(database, tree, documents, tmp_path):
 
     for folder, records in documents.items():
         leaves = [(path, data_type) for path, _, data_type, _ in fields_by_hand(records) if data_type != "struct"]
-        found = csv_records(tmp_path / "out/converted" / folder)
+        found = csv_records(tmp_path / f"out/tree=converted/target={folder}")
         assert list(found[0]) == [".".join(path) for path, _ in leaves]
         values = [
             [float(text) if text and leaf[1] == "double" else text for text, leaf in zip(row.values(), leaves)]

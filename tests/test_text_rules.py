@@ -145,11 +145,11 @@ def test_members_are_compact_json_text_with_unescaped_characters(spark):
     assert evaluate(spark, f"{json_text.parse_object('text', ['K', 'k'])}._1", lines) == expected
 
 
-def test_numbers_keep_the_text_they_were_written_in(spark):
-    written = ["0.0001", "1e400", "1.50", "2.0", "-0", "-0.5E+3", "12345678.5", "0.12345678901234567890123", "35.78"]
+def test_fractions_keep_the_text_they_were_written_in(spark):
+    written = ["0.0001", "1e400", "1.50", "2.0", "-0.0", "-0.5E+3", "12345678.5", "0.12345678901234567890123", "35.78"]
     values = [*written, *(f'{{"a":[{number}],"s":":{number},"}}' for number in written)]
     lines = [f'{{"k": {value} }}' for value in values]
-    assert evaluate(spark, f"{json_text.parse_object('text', ['k'])}._0", lines) == values
+    assert evaluate(spark, f"{json_text.parse_object('text', ['k'], verbatim=['k'])}._0", lines) == values
     assert evaluate(spark, f"{json_text.parse_object('text')}['k']", lines) == values
     assert evaluate(spark, f"{json_text.elements('text')}[0]", [f"[{value}]" for value in values]) == values
 
