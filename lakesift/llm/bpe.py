@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lakesift.functions.sql import literal, named, with_computed
-from lakesift.llm.texts import ids_and_texts, list_array, text_blocks
+from lakesift.llm.texts import BLOCK_BYTES, bounded_slices, ids_and_texts, list_array, releasing, text_blocks
 from lakesift.llm.vocabulary import ID_BYTES, LOOKAHEAD, SETTLING, SPLIT_PATTERN, PieceEncoder, Ranks
 
 CHUNK_CHARS = 32_768
@@ -69,13 +69,21 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     by_id = {rank: token for token, rank in ranks.items()}
     tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-    @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
+    def lengths_of(lists: pa.Array) -> np.ndarray:
+        return lists.value_lengths().fill_null(0).to_numpy()
+
+    def of_block(lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
         known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-        joined = pc.binary_join(list_array(tokens.take(known), lists.value_lengths().fill_null(0).to_numpy()), b"")
+        joined = pc.binary_join(list_array(tokens.take(known), lengths_of(lists)), b"")
         return pc.if_else(lists.is_valid(), joined, None)
 
+    @F.arrow_udf("binary")
+    @releasing
+    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from (of_block(lists[part]) for part in bounded_slices(lengths_of(lists), BLOCK_BYTES // ID_BYTES))
+
     return token_bytes(ids)
 
 
@@ -92,6 +100,7 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame
     return chunks.groupBy(*chunks.columns).agg(*named(repeats="count(*)"))
 
 
+@releasing
 def _encode_texts(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(ranks)
     for block in text_blocks(batches):
@@ -99,6 +108,7 @@ def _encode_texts(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield _encoded_batch(block["doc_id"], packed)
 
 
+@releasing
 def _encode_chunks(ranks: Ranks, chunk_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(ranks)
     for block in text_blocks(batches):
@@ -130,6 +140,7 @@ def _encode_between_seams(encoder: PieceEncoder, chunk_chars: int, offset: int,
     }
 
 
+@releasing
 def _stitch_texts(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(ranks)
     for batch in batches:

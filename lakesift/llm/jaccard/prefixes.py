@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lakesift.functions.sql import named
 from lakesift.llm.jaccard.threshold import Threshold
 from lakesift.llm.shingles import ShingleSets, shingle_sets
-from lakesift.llm.texts import expand_ranges, list_array, offsets_of, text_blocks
+from lakesift.llm.texts import expand_ranges, list_array, offsets_of, release_memory, releasing, text_blocks
 from lakesift.storage.workspace import materialize_measured
 
 _BLOCK_BYTES = 4 << 20
@@ -82,14 +82,15 @@ def shared_prefixes(texts: DataFrame, survey: Survey, width: int, threshold: Thr
     # Sorted, a task that is run again forms the same blocks, whatever order its rows arrive in.
     asked = texts.sortWithinPartitions("text_hash").select("text")
     asked = asked.mapInArrow(functools.partial(_ask, width, buckets, survey.common, survey.levels), cell)
-    answered = asked.groupBy("route").applyInArrow(_answer, cell)
+    answered = asked.groupBy("route").applyInArrow(lambda cells: _alone(_answer(cells)), cell)
     prefixes = answered.groupBy("block").applyInArrow(
-        lambda cells: _cut_prefixes(cells, threshold),
+        lambda cells: _alone(_cut_prefixes(cells, threshold)),
         "digest bigint, size bigint, family bigint, first_position bigint, terms array<bigint>",
     )
     return prefixes.dropDuplicates(["digest", "size"])
 
 
+@releasing
 def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block's often repeated shingles ride on its first row."""
     for block in text_blocks(batches, _BLOCK_BYTES):
@@ -109,6 +110,7 @@ def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
+@releasing
 def _ask(
     width: int, buckets: int, common: np.ndarray, levels: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -177,6 +179,12 @@ def _cut_prefixes(cells: pa.Table, threshold: Threshold) -> pa.Table:
     )
 
 
+def _alone(result: pa.Table) -> pa.Table:
+    """A group's result, with the working arrays that led to it released."""
+    release_memory()
+    return result
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     """A count on a logarithmic scale that fits a byte."""
     return np.minimum(_LEVELS_PER_DOUBLING * np.log2(counts), 127).astype(np.int8)

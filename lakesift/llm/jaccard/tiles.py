@@ -20,7 +20,7 @@ from lakesift.functions.sql import named
 from lakesift.llm.jaccard.threshold import Threshold
 from lakesift.llm.key_filter import KeyFilter
 from lakesift.llm.shingles import shingle_sets
-from lakesift.llm.texts import text_blocks
+from lakesift.llm.texts import releasing, text_blocks
 from lakesift.operators.components import smallest_reachable
 from lakesift.operators.joins import join_summary
 from lakesift.storage.workspace import materialize
@@ -125,12 +125,14 @@ def links_between(tiles: DataFrame, pairs: DataFrame, threshold: Threshold, *, s
     return loaded.select("stored", "other_stored").mapInArrow(functools.partial(_compare, threshold, spanning), _LINKS)
 
 
+@releasing
 def _whole_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         sets = shingle_sets(block["text"], width).distinct()
         yield pa.record_batch({"digest": sets.digests(), "size": sets.sizes, "shingles": sets.to_arrow()})
 
 
+@releasing
 def _store_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         stored = []
@@ -140,6 +142,7 @@ def _store_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"tile": batch["tile"], "stored": pa.array(stored, _STORED)})
 
 
+@releasing
 def _compare(threshold: Threshold, spanning: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found, waiting = [], 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakesift.llm.models.gru import PADDING, ByteGru
 from lakesift.llm.models.optimizer import minimize
-from lakesift.llm.texts import expand_ranges, raw_bytes, whole_text
+from lakesift.llm.texts import expand_ranges, raw_bytes, releasing, whole_text
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -100,6 +100,7 @@ def _best_language(model: LanguageModel) -> Column:
         return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
 
     @F.arrow_udf("language string, score double")
+    @releasing
     def best_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = pa.array([*model.languages, UNDETERMINED])
         for texts in batches:

@@ -1,6 +1,8 @@
 """Handing texts to tasks, and working there on whole Arrow buffers a bounded block at a time."""
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,24 @@ def ids_and_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *more)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers alive, and with them all they held."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def releasing(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a function that works through a partition :func:`release_memory` when it is done."""
+
+    @functools.wraps(task)
+    def run_and_release(*arguments):
+        yield from task(*arguments)
+        release_memory()
+
+    return run_and_release
+
+
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``. A heavier item is a slice of its own."""
     totals, start = offsets_of(weights), 0

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lakesift.llm.texts import text_slices, whole_text
+from lakesift.llm.texts import releasing, text_slices, whole_text
 from lakesift.llm.vocabulary import LOOKAHEAD, SPLIT_PATTERN, PieceEncoder, Ranks
 
 LEAF_PIECES = 32
@@ -85,6 +85,7 @@ def count_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """
 
     @F.arrow_udf(from_arrow_type(_TREE))
+    @releasing
     def count_tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(ranks)
         for texts in batches:
@@ -105,6 +106,7 @@ def apply_edits(counted: DataFrame, edits: Column | str, ranks: Ranks) -> DataFr
     """
 
     @F.arrow_udf(from_arrow_type(_EDITED))
+    @releasing
     def edit_and_count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(ranks)
         for columns in batches:
