@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.sql import named
 from lakesift.llm.jaccard import index
-from lakesift.llm.jaccard.prefixes import shared_prefixes, survey_sets
+from lakesift.llm.jaccard.prefixes import shared_prefixes, take_census
 from lakesift.llm.jaccard.threshold import Threshold
 from lakesift.llm.jaccard.tiles import TILE_SETS, assign_tiles, build_tiles, links_between, links_within
 from lakesift.llm.key_filter import KeyFilter
@@ -36,9 +36,9 @@ class JaccardJoin:
     ):
         self._docs, self._threshold = docs, Threshold.of(similarity)
         texts = _hashed_texts(docs)
-        survey = survey_sets(texts, width)
-        self._rows = survey.rows.selectExpr("*", _ROW_KEY)
-        prefixes = shared_prefixes(texts, survey, width, self._threshold)
+        census = take_census(texts, width)
+        self._rows = census.rows.selectExpr("*", _ROW_KEY)
+        prefixes = shared_prefixes(texts, census, width, self._threshold)
         prefixes = materialize(prefixes.withColumn("node", F.monotonically_increasing_id()))
         self._sets = materialize(assign_tiles(prefixes, tile_sets))
         self._entries = materialize(index.crossing_lists(self._sets))

@@ -52,7 +52,7 @@ _CELL = pa.schema(
 )
 
 
-class Survey(NamedTuple):
+class Census(NamedTuple):
     """``rows`` has the ``digest`` and ``size`` of every row's set; ``common`` is sorted and ``levels`` follow it."""
 
     rows: DataFrame
@@ -61,27 +61,28 @@ class Survey(NamedTuple):
     levels: np.ndarray
 
 
-def survey_sets(texts: DataFrame, width: int) -> Survey:
+def take_census(texts: DataFrame, width: int) -> Census:
     schema = "doc_id bigint, text_hash bigint, digest bigint, size bigint, repeated array<bigint>, counts array<bigint>"
-    rows, total = materialize_measured(texts.mapInArrow(functools.partial(_survey, width), schema), size="sum(size)")
+    described = texts.mapInArrow(functools.partial(_describe_sets, width), schema)
+    rows, total = materialize_measured(described, size="sum(size)")
     shingle_count = total["size"] or 0
     counted = rows.selectExpr("inline(arrays_zip(repeated, counts))").groupBy("repeated").agg(*named(n="sum(counts)"))
     common = counted.where(F.col("n") > shingle_count // _COMMON_LIMIT).toArrow().sort_by("repeated")
     levels = _level(common["n"].to_numpy())
-    return Survey(rows.drop("repeated", "counts"), shingle_count, common["repeated"].to_numpy(), levels)
+    return Census(rows.drop("repeated", "counts"), shingle_count, common["repeated"].to_numpy(), levels)
 
 
-def shared_prefixes(texts: DataFrame, survey: Survey, width: int, threshold: Threshold) -> DataFrame:
+def shared_prefixes(texts: DataFrame, census: Census, width: int, threshold: Threshold) -> DataFrame:
     """For each distinct set that may have a partner: the ``terms`` of its prefix from ``first_position`` on.
 
     Its ``family`` is the first term among the most frequent in its prefix. Near copies mostly agree on that.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, math.ceil(survey.shingle_count / _SHINGLES_PER_BUCKET))
+    buckets = max(partitions, math.ceil(census.shingle_count / _SHINGLES_PER_BUCKET))
     cell = from_arrow_schema(_CELL)
     # Sorted, a task that is run again forms the same blocks, whatever order its rows arrive in.
     asked = texts.sortWithinPartitions("text_hash").select("text")
-    asked = asked.mapInArrow(functools.partial(_ask, width, buckets, survey.common, survey.levels), cell)
+    asked = asked.mapInArrow(functools.partial(_ask, width, buckets, census.common, census.levels), cell)
     answered = asked.groupBy("route").applyInArrow(lambda cells: _alone(_answer(cells)), cell)
     prefixes = answered.groupBy("block").applyInArrow(
         lambda cells: _alone(_cut_prefixes(cells, threshold)),
@@ -91,7 +92,7 @@ def shared_prefixes(texts: DataFrame, survey: Survey, width: int, threshold: Thr
 
 
 @releasing
-def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block's often repeated shingles ride on its first row."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         sets = shingle_sets(block["text"], width)
