@@ -96,17 +96,16 @@ def _describe_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     """A block's often repeated shingles ride on its first row."""
     for block in text_blocks(batches, _BLOCK_BYTES):
         sets = shingle_sets(block["text"], width)
-        shingles, counts = np.unique(sets.hashes, return_counts=True)
-        often = counts >= _COMMON_IN_BLOCK
-        lengths = np.pad([often.sum()], (0, len(block) - 1))
+        shingles, counts = _repeated(sets.hashes, _COMMON_IN_BLOCK)
+        lengths = np.pad([len(shingles)], (0, len(block) - 1))
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "text_hash": block["text_hash"],
                 "digest": sets.digests(),
                 "size": sets.sizes,
-                "repeated": list_array(shingles[often], lengths),
-                "counts": list_array(counts[often], lengths),
+                "repeated": list_array(shingles, lengths),
+                "counts": list_array(counts, lengths),
             }
         )
 
@@ -146,11 +145,11 @@ def _answer(cells: pa.Table) -> pa.Table:
     at_home = pc.equal(cells["bucket"], _HOME)
     asked = cells.filter(pc.invert(at_home))
     residues = _flat(asked["residues"])
-    numbers = pc.dictionary_encode(residues).indices.to_numpy()
-    counts = np.bincount(numbers)[numbers]
-    shared = counts > 1
+    repeated, counts = _repeated(residues, 2)
+    numbers = pc.index_in(residues, pa.array(repeated)).fill_null(-1).to_numpy()
+    shared = numbers >= 0
     lengths = np.diff(offsets_of(shared)[offsets_of(_lengths(asked["residues"]))])
-    answers = (_flat(asked["owners"])[shared], residues[shared], _level(counts[shared]))
+    answers = (_flat(asked["owners"])[shared], residues[shared], _level(counts)[numbers[shared]])
     columns = [*asked.columns[:3], *(list_array(values, lengths) for values in answers), *asked.columns[6:]]
     return pa.concat_tables([cells.filter(at_home), pa.table(columns, schema=cells.schema).filter(lengths > 0)])
 
@@ -186,6 +185,13 @@ def _alone(result: pa.Table) -> pa.Table:
     return result
 
 
+def _repeated(values: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur at least so many times, and how often."""
+    ordered, gap = np.sort(values), times - 1
+    repeated, beyond_gap = np.unique(ordered[gap:][ordered[gap:] == ordered[:-gap]], return_counts=True)
+    return repeated, beyond_gap + gap
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     """A count on a logarithmic scale that fits a byte."""
     return np.minimum(_LEVELS_PER_DOUBLING * np.log2(counts), 127).astype(np.int8)

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakesift.llm.texts import expand_ranges, list_array, offsets_of, raw_bytes
+from lakesift.llm.texts import expand_ranges, list_array, offsets_of, raw_bytes, text_slices
 
 SHINGLE_WORDS = 5
 
+_SLICE_BYTES = 256 << 10
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
@@ -41,6 +42,12 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> ShingleSets:
+    """The sets of one or more texts. They are hashed a slice at a time, whose working arrays fit a cache."""
+    slices = (_sets_of_slice(texts[part], width) for part in text_slices(texts, _SLICE_BYTES))
+    return ShingleSets(*map(np.concatenate, zip(*slices)))
+
+
+def _sets_of_slice(texts: pa.Array, width: int) -> ShingleSets:
     words, word_counts = _word_hashes(texts)
     # Zeros after each text keep its shingles from reaching into the next, and fill up a short text's only one.
     starts = offsets_of(word_counts + width)
