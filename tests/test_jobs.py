@@ -237,7 +237,7 @@ def test_a_refused_stored_job_does_not_stop_the_others(spark, awkward_tables, tm
         jobs.only("unheard of")
 
 
-def test_the_command_line_crawls_and_converts(database, root, tmp_path, capsys):
+def test_the_command_line_crawls_and_converts(spark, database, root, tmp_path, capsys):
     def run(*arguments):
         main([str(argument) for argument in arguments])
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
@@ -249,3 +249,7 @@ def test_the_command_line_crawls_and_converts(database, root, tmp_path, capsys):
     (report,) = run("convert", "job", database.name, "raw_rain", tmp_path / "out", "--mapping", tmp_path / "map.json")
     assert (report["rows_written"], report["records_left_out"]) == (1, 1)
     assert csv_records(tmp_path / "out") == [{"inches": "0.5"}]
+    assert run("read", database.name, "raw_rain") == [{"report": "record", "row": {"gauge": 1, "rain": 0.5}}]
+    (published,) = run("publish", database.name, scratch_database(spark).name, tmp_path / "published")
+    (synced,) = run("sync", root, database.name, tmp_path / "synced", "--prefix", "raw_")
+    assert (published["table_name"], synced["action"]) == ("raw_rain", "created")
