@@ -8,10 +8,9 @@ stretch is put together from the chunks' loose ends and encoded whole. The ids t
 chunk size. A text that fits one chunk has no seam and is encoded where it is read.
 """
 
-import bisect
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from lakesift.functions.sql import literal, named, with_computed
+from lakesift.llm.pretokens import LOOKAHEAD, SETTLING, SPLIT_PATTERN, Splitter
 from lakesift.llm.texts import BLOCK_BYTES, bounded_slices, ids_and_texts, list_array, releasing, text_blocks
-from lakesift.llm.vocabulary import ID_BYTES, LOOKAHEAD, SETTLING, SPLIT_PATTERN, PieceEncoder, Ranks
+from lakesift.llm.vocabulary import ID_BYTES, PieceEncoder, Ranks
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 128
@@ -41,24 +41,35 @@ _PART = pa.struct(
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, *, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    docs: DataFrame,
+    ranks: Ranks,
+    *,
+    round_trip: bool = False,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every row, repeated rows and null ids included.
 
     Null and empty texts have no ids, and the spellings of special tokens are ordinary text. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. ``round_trip`` adds the ids' ``decoded`` bytes as :func:`decode` gives them,
+    without the second Python worker per task that calling it on the result would take.
     """
     if not SETTLING + LOOKAHEAD <= overlap_chars <= chunk_chars:
         raise ValueError(f"the overlap must lie between {SETTLING + LOOKAHEAD} characters and the chunk size")
+
+    def finished(rows: DataFrame, task: Callable) -> DataFrame:
+        if round_trip:
+            return rows.mapInArrow(functools.partial(_then_decode, task, ranks), f"{_ENCODED}, decoded binary")
+        return rows.mapInArrow(functools.partial(task, ranks), _ENCODED)
+
     texts = ids_and_texts(docs)
     fits = F.octet_length("text") <= chunk_chars
-    whole = texts.where(fits).mapInArrow(functools.partial(_encode_texts, ranks), _ENCODED)
     parts = _chunks(texts.where(~fits), chunk_chars, overlap_chars).mapInArrow(
         functools.partial(_encode_chunks, ranks, chunk_chars),
         f"doc_id bigint, digest string, repeats bigint, part {from_arrow_type(_PART).simpleString()}",
     )
     gathered = parts.groupBy("doc_id", "digest", "repeats").agg(*named(parts="sort_array(collect_list(part))"))
-    return whole.union(gathered.mapInArrow(functools.partial(_stitch_texts, ranks), _ENCODED))
+    return finished(texts.where(fits), _encode_texts).union(finished(gathered, _stitch_texts))
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
@@ -66,27 +77,40 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
 
     No ids give no bytes. A null list, or one that holds a null or unknown id, gives null.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-
-    def lengths_of(lists: pa.Array) -> np.ndarray:
-        return lists.value_lengths().fill_null(0).to_numpy()
-
-    def of_block(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-        joined = pc.binary_join(list_array(tokens.take(known), lengths_of(lists)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+    tokens = _tokens_by_id(ranks)
 
     @F.arrow_udf("binary")
     @releasing
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield from (of_block(lists[part]) for part in bounded_slices(lengths_of(lists), BLOCK_BYTES // ID_BYTES))
+            for part in bounded_slices(_lengths(lists), BLOCK_BYTES // ID_BYTES):
+                yield _decode_block(tokens, lists[part])
 
     return token_bytes(ids)
 
 
+def _tokens_by_id(ranks: Ranks) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def _decode_block(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    flat = lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
+    joined = pc.binary_join(list_array(tokens.take(known), _lengths(lists)), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
+def _then_decode(task: Callable, ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens = _tokens_by_id(ranks)
+    for encoded in task(ranks, batches):
+        yield encoded.append_column("decoded", _decode_block(tokens, encoded["ids"]))
+
+
 def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """One row per chunk, dealt out by content. The chunks of repeated rows are counted instead of repeated."""
     cut = f"regexp_extract_all(text, {literal(f'(?s).{{1,{chunk_chars}}}+')}, 0)"
@@ -102,39 +126,41 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame
 
 @releasing
 def _encode_texts(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(ranks)
+    splitter, encoder = Splitter(), PieceEncoder(ranks)
     for block in text_blocks(batches):
-        packed = [encoder.encode(SPLIT_PATTERN.findall(text)) for text in block["text"].to_pylist()]
-        yield _encoded_batch(block["doc_id"], packed)
+        pieces = splitter.split(block["text"])
+        ids, offsets = encoder.encode_block(pieces.values)
+        yield pa.record_batch({"doc_id": block["doc_id"], "ids": list_array(ids, np.diff(offsets[pieces.firsts]))})
 
 
 @releasing
 def _encode_chunks(ranks: Ranks, chunk_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(ranks)
+    encode_chunk = functools.partial(_encode_between_seams, Splitter(), PieceEncoder(ranks), chunk_chars)
     for block in text_blocks(batches):
         chunks = block.select(["offset", "text", "is_last"]).to_pylist()
-        parts = pa.array([_encode_between_seams(encoder, chunk_chars, **chunk) for chunk in chunks], _PART)
+        parts = pa.array([encode_chunk(**chunk) for chunk in chunks], _PART)
         yield block.select(["doc_id", "digest", "repeats"]).append_column("part", parts)
 
 
-def _encode_between_seams(encoder: PieceEncoder, chunk_chars: int, offset: int, text: str, is_last: bool) -> dict:
+def _encode_between_seams(
+    splitter: Splitter, encoder: PieceEncoder, chunk_chars: int, offset: int, text: str, is_last: bool
+) -> dict:
     """The ids from a chunk's first settled boundary to the next chunk's, or as far as its own can be trusted.
 
     ``lead`` and ``trail`` are the loose ends before ``start`` and after ``stop``.
     """
-    pieces = SPLIT_PATTERN.findall(text)
-    bounds = [0, *itertools.accumulate(map(len, pieces))]
-    first, last = bisect.bisect_left(bounds, SETTLING if offset else 0), len(pieces)
+    pieces, bounds, _ = splitter.split(pa.array([text], pa.string()))
+    first, last = bounds.searchsorted(SETTLING if offset else 0), len(pieces)
     if not is_last:
-        trusted = bisect.bisect_right(bounds, len(text) - LOOKAHEAD) - 1
-        last = min(bisect.bisect_left(bounds, chunk_chars + SETTLING), trusted)
+        trusted = bounds.searchsorted(len(text) - LOOKAHEAD, "right") - 1
+        last = min(bounds.searchsorted(chunk_chars + SETTLING), trusted)
     if first >= last:
         return {"offset": offset, "lead": text, "start": offset, "ids": b"", "stop": offset, "trail": ""}
     return {
         "offset": offset,
         "lead": text[: bounds[first] + LOOKAHEAD],
         "start": offset + bounds[first],
-        "ids": encoder.encode(pieces[first:last]),
+        "ids": encoder.encode_block(pieces[first:last])[0].tobytes(),
         "stop": offset + bounds[last],
         "trail": text[bounds[last] :],
     }
@@ -145,8 +171,9 @@ def _stitch_texts(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     encoder = PieceEncoder(ranks)
     for batch in batches:
         for row, repeats in enumerate(batch["repeats"].to_pylist()):
-            packed = b"".join(_stitch(encoder, batch["parts"][row].as_py()))
-            yield from itertools.repeat(_encoded_batch(batch["doc_id"][row : row + 1], [packed]), repeats)
+            ids = np.frombuffer(b"".join(_stitch(encoder, batch["parts"][row].as_py())), np.int32)
+            encoded = pa.record_batch({"doc_id": batch["doc_id"][row : row + 1], "ids": list_array(ids, [len(ids)])})
+            yield from itertools.repeat(encoded, repeats)
 
 
 def _stitch(encoder: PieceEncoder, parts: list[dict]) -> Iterator[bytes]:
@@ -161,8 +188,3 @@ def _stitch(encoder: PieceEncoder, parts: list[dict]) -> Iterator[bytes]:
             yield part["ids"]
             encoded_to, known_to, loose = part["stop"], part["stop"] + len(part["trail"]), [part["trail"]]
     yield encoder.encode(SPLIT_PATTERN.findall("".join(loose)))
-
-
-def _encoded_batch(doc_ids: pa.Array, packed: list[bytes]) -> pa.RecordBatch:
-    ids = list_array(np.frombuffer(b"".join(packed), np.int32), [len(one) // ID_BYTES for one in packed])
-    return pa.record_batch({"doc_id": doc_ids, "ids": ids})

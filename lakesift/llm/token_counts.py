@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from lakesift.llm.pretokens import LOOKAHEAD, SPLIT_PATTERN
 from lakesift.llm.texts import releasing, text_slices, whole_text
-from lakesift.llm.vocabulary import LOOKAHEAD, SPLIT_PATTERN, PieceEncoder, Ranks
+from lakesift.llm.vocabulary import PieceEncoder, Ranks
 
 LEAF_PIECES = 32
 # Leaves that insertions make this many times fuller are split.

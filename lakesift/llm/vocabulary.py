@@ -7,15 +7,11 @@ from array import array
 from collections.abc import Iterable
 from pathlib import Path
 
-import regex
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
-# Splits text into pre-tokens: contractions, words, numbers, symbols and white space.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# The pattern never looks back, and where a pre-token ends depends on at most this many characters after it.
-LOOKAHEAD = 2
-# A split begun in the middle of a text can be wrong only about a contraction, so it is right from this offset on.
-SETTLING = 4
+from lakesift.llm.texts import raw_bytes
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 ID_BYTES = array("i").itemsize
@@ -46,6 +42,14 @@ class PieceEncoder(dict):
     def encode(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))
 
+    def encode_block(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many pre-tokens end to end, with the offsets of each one's. Repeats are looked up once."""
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        data, offsets = raw_bytes(packed.take(numbered.indices))
+        return data.view(np.int32), offsets // ID_BYTES
+
     def count(self, pieces: Iterable[str]) -> int:
         return len(self.encode(pieces)) // ID_BYTES
 

@@ -7,7 +7,6 @@ import string
 import duckdb
 import tiktoken
 
-from lakesift.llm.vocabulary import SPLIT_PATTERN
 from lakesift.queries.statements import duckdb_sql
 from lakesift.storage.workspace import small_frame
 from tests.helpers import assert_same_rows
@@ -19,6 +18,8 @@ CLASHING_NAMES = (
     *("item", "queue", "words", "repeats", "offset", "cuts", "score", "span", "found", "has_digit", "i", "a.b"),
 )
 
+# The split pattern that belongs to the rank files.
+_PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = {
     "en": "th er ing wh ou ed sh ly the and",
@@ -54,7 +55,7 @@ def shingles_of(text: str | None, width: int = 5) -> frozenset:
 
 
 def library_tokenizer(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("whole", pat_str=_PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def assert_query_matches_statement(spark, query, data_dir: str) -> None:

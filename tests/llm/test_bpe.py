@@ -29,6 +29,12 @@ def test_very_long_texts_and_pre_tokens_make_the_round_trip(spark, ranks, tokeni
     assert [row.ids == tokenize(text) and row.decoded == text.encode() for row, text in zip(found, texts)] == [True] * 4
 
 
+def test_the_round_trip_decodes_whole_and_stitched_texts(spark, ranks, tokenize):
+    listed = [(1, None), (2, ""), (3, "it's short"), *[(4, "long enough for seams 🚧 " * 9)] * 2]
+    found = bpe.encode(documents(spark, listed), ranks, round_trip=True, chunk_chars=32, overlap_chars=8)
+    assert rows(found) == in_order((doc_id, tokenize(text or ""), (text or "").encode()) for doc_id, text in listed)
+
+
 def test_the_heap_merges_as_the_library_does(ranks, tokenize):
     chance = random.Random(9)
     for _ in range(300):
