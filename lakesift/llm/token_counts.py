@@ -6,16 +6,18 @@ the end of an old leaf again, and corrects the sums above the leaves it replaced
 they are stored with the corpus and later edits need no shuffle.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lakesift.llm.pretokens import LOOKAHEAD, SPLIT_PATTERN
-from lakesift.llm.texts import releasing, text_slices, whole_text
+from lakesift.llm.pretokens import LOOKAHEAD, SPLIT_PATTERN, Pieces, Splitter
+from lakesift.llm.texts import expand_ranges, list_array, offsets_of, releasing, text_slices, whole_text
 from lakesift.llm.vocabulary import PieceEncoder, Ranks
 
 LEAF_PIECES = 32
@@ -88,12 +90,9 @@ def count_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_TREE))
     @releasing
     def count_tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(ranks)
+        splitter, encoder = Splitter(), PieceEncoder(ranks)
         for texts in batches:
-            blocks = (texts[part].to_pylist() for part in text_slices(texts))
-            yield pa.concat_arrays(
-                [pa.array([vars(CountTree.of_text(text, encoder)) for text in block], _TREE) for block in blocks]
-            )
+            yield from (_trees_of(splitter.split(texts[part]), encoder) for part in text_slices(texts))
 
     return _with_total(docs.withColumn("count_tree", count_tree(whole_text())))
 
@@ -110,16 +109,44 @@ def apply_edits(counted: DataFrame, edits: Column | str, ranks: Ranks) -> DataFr
     @releasing
     def edit_and_count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(ranks)
-        for columns in batches:
-            blocks = (zip(*(column[part].to_pylist() for column in columns)) for part in text_slices(columns[0]))
-            yield pa.concat_arrays([pa.array([_edit(encoder, *row) for row in block], _EDITED) for block in blocks])
+        for texts, trees, changes in batches:
+            for part in text_slices(texts):
+                block = zip(texts[part].to_pylist(), _loaded(trees[part]), changes[part].to_pylist())
+                yield pa.array([_edit(encoder, *row) for row in block], _EDITED)
 
     edited = edit_and_count(whole_text(), "count_tree", edits)
     return _with_total(counted.withColumns({field.name: edited[field.name] for field in _EDITED}))
 
 
-def _edit(encoder: PieceEncoder, text: str, stored: dict | None, edits: list[dict | None] | None) -> dict:
-    tree = CountTree(**stored) if stored else CountTree.of_text(text, encoder)
+def _trees_of(pieces: Pieces, encoder: PieceEncoder) -> pa.Array:
+    """The trees of a block of texts. A node spans a run of pre-tokens, so its sums are differences of offsets."""
+    _, token_offsets = encoder.encode_block(pieces.values)
+    counts = np.diff(pieces.firsts)
+    capacities = 1 << _bit_lengths(counts // LEAF_PIECES)
+    nodes = expand_ranges(0, 2 * capacities)
+    first, count, capacity = (np.repeat(values, 2 * capacities) for values in (pieces.firsts[:-1], counts, capacities))
+    leaves_below = 2 * capacity >> _bit_lengths(np.maximum(nodes, 1))
+    start, stop = (
+        first + np.clip((edge * leaves_below - capacity) * LEAF_PIECES, 0, count) for edge in (nodes, nodes + 1)
+    )
+    sums = ((offsets[stop] - offsets[start]).astype(np.int32) for offsets in (pieces.bounds, token_offsets))
+    return pa.StructArray.from_arrays([list_array(values, 2 * capacities) for values in sums], fields=list(_TREE))
+
+
+def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    return np.frexp(values)[1].astype(np.int64)
+
+
+def _loaded(trees: pa.Array) -> Iterator[CountTree | None]:
+    def as_lists(sums: pa.Array) -> Iterator[list[int]]:
+        values, offsets = sums.flatten().to_numpy(), offsets_of(sums.value_lengths().fill_null(0).to_numpy())
+        return (values[start:stop].tolist() for start, stop in itertools.pairwise(offsets.tolist()))
+
+    return (CountTree(chars, tokens) if chars else None for chars, tokens in zip(*map(as_lists, trees.flatten())))
+
+
+def _edit(encoder: PieceEncoder, text: str, tree: CountTree | None, edits: list[dict | None] | None) -> dict:
+    tree = tree or CountTree.of_text(text, encoder)
     if tree.chars[1] != len(text):
         raise ValueError("a text has changed since it was counted")
     reencoded = 0

@@ -33,6 +33,23 @@ def test_a_tree_stays_exact_through_any_series_of_edits(ranks, tokenize, monkeyp
             assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
 
 
+def test_stored_trees_have_exact_sums_and_follow_edits(spark, ranks, tokenize):
+    chance = random.Random(11)
+    texts = [awkward_text(chance, chance.randrange(300)) for _ in range(200)] + [" a" * size for size in range(130)]
+    edits = [(chance.randint(0, len(text)), chance.choice([0, 3, 400]), awkward_text(chance, 3)) for text in texts]
+    listed = [(doc_id, text, [edit]) for doc_id, (text, edit) in enumerate(zip(texts, edits))]
+    stored = materialize(count_tokens(documents(spark, listed, SCHEMA), ranks))
+    for row in stored.collect():
+        assert (row.count_tree.chars[1], row.n_tokens) == (len(row.text), len(tokenize(row.text)))
+        for sums in row.count_tree:
+            assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
+
+    edited = [text[:start] + inserted + text[start + deleted :] for _, text, [(start, deleted, inserted)] in listed]
+    some_lost = stored.withColumn("count_tree", F.expr("IF(doc_id % 7 = 0, NULL, count_tree)"))
+    found = rows(apply_edits(some_lost, "edits", ranks), "doc_id", "text", "n_tokens")
+    assert found == in_order((doc_id, text, len(tokenize(text))) for doc_id, text in enumerate(edited))
+
+
 def test_an_edit_of_a_very_long_stored_text_encodes_only_its_surroundings(spark, ranks, tokenize):
     text = prose(random.Random(10), 200_000)
     stored = materialize(count_tokens(documents(spark, [(1, text, [(700_000, 5, " it's new")])], SCHEMA), ranks))
