@@ -20,6 +20,7 @@ from lakesift.storage import locations
 from lakesift.storage.workspace import materialize_measured, task_count
 
 FOLDERS_PER_VISIT = 256
+LOOKUPS_PER_FOLDER = 10_000
 
 _ROWS_PER_BATCH = 10_000
 _ENTRY = pa.schema({"key": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_ms": pa.int64()})
@@ -39,51 +40,60 @@ def list_tree(
     subfolder: str = "",
     recursive: bool = True,
     folders_per_visit: int = FOLDERS_PER_VISIT,
+    lookups_per_folder: int = LOOKUPS_PER_FOLDER,
 ) -> Listing:
     """List the files in ``subfolder`` of ``root`` without opening them. A missing folder holds no files.
 
     A task walks a limited number of folders and hands the rest back, and those are spread over the cluster
-    for the next pass. So a small tree takes one job and a large one fans out.
+    for the next pass. It does the same with the files of a large folder whose sizes must be looked up one by one.
+    So a small tree takes one job and a large one fans out, be it deep or flat.
     """
-    visit = functools.partial(_visit, locations.qualified(spark, root), folders_per_visit if recursive else 1)
-    pending = spark.range(0, 1, 1, 1).selectExpr(f"{literal(subfolder.strip('/'))} AS key")
+    folder_budget = folders_per_visit if recursive else 1
+    visit = functools.partial(_visit, locations.qualified(spark, root), folder_budget, lookups_per_folder)
+    is_pending = "size_bytes IS NULL" if recursive else "size_bytes IS NULL AND NOT is_folder"
+    pending = spark.range(0, 1, 1, 1).selectExpr(f"{literal(subfolder.strip('/'))} AS key", "true AS is_folder")
     passes, totals = [], []
     while True:
         entries, measured = materialize_measured(
             pending.mapInArrow(visit, from_arrow_schema(_ENTRY)),
-            folders="count_if(is_folder)",
+            pending=f"count_if({is_pending})",
             files="count(size_bytes)",
             total="coalesce(sum(size_bytes), 0)",
         )
         passes.append(entries)
         totals.append(measured)
-        if not recursive or not measured["folders"]:
+        if not measured["pending"]:
             break
-        tasks = min(measured["folders"], task_count(spark, file_count=measured["folders"]))
-        pending = entries.where("is_folder").select("key").repartition(tasks)
+        tasks = min(measured["pending"], task_count(spark, file_count=measured["pending"]))
+        pending = entries.where(is_pending).select("key", "is_folder").repartition(tasks)
     return Listing(
-        functools.reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder"),
+        functools.reduce(DataFrame.union, passes).where("size_bytes IS NOT NULL").drop("is_folder"),
         sum(measured["files"] for measured in totals),
         sum(measured["total"] for measured in totals),
     )
 
 
-def _visit(root: str, folder_budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _visit(root: str, folder_budget: int, lookups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root_path = locations.resolve(root)
-    starts = (key for batch in batches for key in batch["key"].to_pylist())
-    entries = (entry for start in starts for entry in _walk(system, root_path, start, folder_budget))
+
+    def entries_of(key: str, is_folder: bool) -> Iterator[tuple]:
+        if is_folder:
+            return _walk(system, root_path, key, folder_budget, lookups)
+        return ((key, *entry[1:]) for entry in locations.entries_at(system, [locations.child(root_path, key)]))
+
+    entries = (entry for batch in batches for row in batch.to_pylist() for entry in entries_of(**row))
     for rows in itertools.batched(entries, _ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*rows)), schema=_ENTRY)
 
 
-def _walk(system: fs.FileSystem, root_path: str, start: str, folder_budget: int) -> Iterator[tuple]:
+def _walk(system: fs.FileSystem, root_path: str, start: str, folder_budget: int, lookups: int) -> Iterator[tuple]:
     """The files of up to ``folder_budget`` folders, followed by the folders that were not reached."""
     waiting = [start]
     for _ in range(folder_budget):
         if not waiting:
             return
         folder = waiting.pop()
-        for entry in locations.folder_entries(system, locations.child(root_path, folder)):
+        for entry in locations.folder_entries(system, locations.child(root_path, folder), lookups):
             key = posixpath.join(folder, entry.name)
             if not entry.is_folder:
                 yield key, False, entry.size_bytes, entry.modified_ms

@@ -14,7 +14,9 @@ from lakesift.functions.sql import named
 from lakesift.operators.running import total_before
 from lakesift.sources.fileset import FileSet, unique
 from lakesift.sources.folder import FolderFiles
-from lakesift.storage.workspace import materialize
+from lakesift.storage.workspace import materialize_measured
+
+MAX_RECORD_BYTES = 256 << 20
 
 _ODD = """(octet_length(line) - octet_length(replace(line, '"'))) % 2"""
 _BROKEN_QUOTING = '""?'
@@ -26,10 +28,14 @@ class MultilineFiles(FileSet):
 
     A record that is still open at the end of its file is malformed whatever follows, so it is represented by its
     first line behind a mark that no split accepts. ``keep_returns`` is for files written with LF, where a CR is data.
+
+    Two stray quotes make one record of everything between them. Records are therefore measured before any task
+    gathers them, and one of more than ``max_record_bytes`` is an error that names its file.
     """
 
     source: FolderFiles
     keep_returns: bool = False
+    max_record_bytes: int = MAX_RECORD_BYTES
 
     @classmethod
     def of(cls, source: FolderFiles, keep_returns: bool = False) -> Self:
@@ -37,20 +43,29 @@ class MultilineFiles(FileSet):
 
     def lines(self, *carry: str) -> DataFrame:
         counts = self._single_lines(self.files, "key").groupBy("key").agg(*named(odd_lines=f"sum({_ODD})"))
-        files = materialize(self.files.join(counts, "key"))
+        at_risk = f"count_if(odd_lines > 1 AND size_bytes > {self.max_record_bytes})"
+        files, found = materialize_measured(self.files.join(counts, "key"), at_risk=at_risk)
         lines = self._single_lines(files.where("odd_lines > 0"), *unique("key", "odd_lines", *carry))
         lines = lines.selectExpr("*", f"{_ODD} AS odd")
         lines = total_before(lines, "odd", name="odd_before", group="key", block="block", order="position")
         spans_lines = "(odd = 1 OR odd_before % 2 = 1)"
         text = f"concat(IF(size(parts) = 1, '{_BROKEN_QUOTING}', ''), array_join(parts.line, '\\n'))"
+        spanning = lines.where(f"{spans_lines} AND odd_before < odd_lines")
+        spanning = spanning.selectExpr("*", "odd_before DIV 2 AS record_no")
+        if found["at_risk"]:
+            self._refuse_oversized(spanning)
         joined = (
-            lines.where(f"{spans_lines} AND odd_before < odd_lines")
-            .groupBy(*unique("key", *carry), *named(record_no="odd_before DIV 2"))
+            spanning.groupBy(*unique("key", *carry), "record_no")
             .agg(*named(block="min(block)", parts="sort_array(collect_list(struct(position, line)))"))
             .selectExpr(*carry, "block", "parts[0].position AS position", f"{text} AS line")
         )
         plain = self._single_lines(files.where("odd_lines = 0"), *carry)
         return plain.union(lines.where(f"NOT {spans_lines}").select(*plain.columns)).union(joined)
 
+    def _refuse_oversized(self, spanning: DataFrame) -> None:
+        sizes = spanning.groupBy("key", "record_no").agg(*named(size="sum(octet_length(line) + 1) - 1"))
+        if record := sizes.where(f"size > {self.max_record_bytes}").first():
+            raise ValueError(f"{record.key} has a record of {record.size} bytes; it may hold a stray quote")
+
     def _single_lines(self, files: DataFrame, *carry: str) -> DataFrame:
         return self.source.with_files(files).lines(*carry, keep_returns=self.keep_returns)

@@ -4,11 +4,12 @@ A location is a Hadoop-style URI whose path is not percent-encoded. Whole-file o
 API for go through Arrow's file systems; a ``file:`` location must be mounted on every node.
 """
 
+import itertools
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
@@ -83,12 +84,26 @@ def make_folder(location: str) -> None:
     system.create_dir(path)
 
 
-def folder_entries(system: fs.FileSystem, path: str) -> Iterator[FolderEntry]:
-    """The files and subfolders directly in a folder; none if it does not exist."""
-    if isinstance(system, fs.LocalFileSystem):
-        infos = _stream_mounted_folder(system, path)
-    else:
-        infos = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+def folder_entries(system: fs.FileSystem, path: str, lookups: int | None = None) -> Iterator[FolderEntry]:
+    """The files and subfolders directly in a folder; none if it does not exist.
+
+    A mounted file system lists only names and takes a request for each size. After ``lookups`` of those, the
+    remaining files come without size and time, for :func:`entries_at` to fill in elsewhere.
+    """
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from _entries(system.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+    elif os.path.isdir(path):
+        with os.scandir(path) as listed:
+            yield from entries_at(system, (entry.path for entry in itertools.islice(listed, lookups)))
+            yield from (FolderEntry(entry.name, entry.is_dir(), None, None) for entry in listed)
+
+
+def entries_at(system: fs.FileSystem, paths: Iterable[str]) -> Iterator[FolderEntry]:
+    """The file or folder at each path that has one."""
+    return _entries(map(system.get_file_info, paths))
+
+
+def _entries(infos: Iterable[fs.FileInfo]) -> Iterator[FolderEntry]:
     for info in infos:
         if info.type == fs.FileType.Directory:
             yield FolderEntry(info.base_name, True, None, None)
@@ -129,10 +144,3 @@ def temporary_folder(parent: str, prefix: str = STAGING_PREFIX) -> Iterator[str]
     finally:
         with suppress(OSError):
             system.delete_dir(path)
-
-
-def _stream_mounted_folder(system: fs.FileSystem, path: str) -> Iterator[fs.FileInfo]:
-    if os.path.isdir(path):
-        with os.scandir(path) as entries:
-            for entry in entries:
-                yield system.get_file_info(entry.path)

@@ -54,6 +54,27 @@ def test_listing_fans_out_over_a_deep_tree(spark, root):
     assert list_tree(spark, root, "missing").files.isEmpty()
 
 
+@pytest.mark.parametrize("recursive", [False, True])
+def test_the_sizes_in_a_large_flat_folder_are_looked_up_by_several_tasks(spark, root, recursive):
+    flat = {f"in/_file {number}": "x" * number for number in range(30)}
+    deeper = {f"in/sub{number}/file": "xy" for number in range(5)}
+    listing = list_tree(spark, write_tree(root, flat | deeper), "in", recursive, lookups_per_folder=2)
+    expected = {key: len(text) for key, text in (flat | deeper if recursive else flat).items()}
+    assert rows(listing.files.where("modified_ms > 0"), "key", "size_bytes") == in_order(expected.items())
+    assert listing[1:] == (len(expected), sum(expected.values()))
+    assert len(listing.files.inputFiles()) > 2
+
+
+def test_a_record_between_two_stray_quotes_is_measured_before_it_is_gathered(spark, root):
+    # Made-up damage: two inch marks, far apart.
+    record = '1,5" pipe\n' + "2,plain\n" * 20 + '3,7" pipe'
+    folder = list_folder(spark, write_tree(root, {"stray": f"n,text\n{record}\n"}))
+    fitting = MultilineFiles(folder.files, folder, max_record_bytes=len(record))
+    assert lines_by_file(fitting.lines("key")) == {"stray": ["n,text", record]}
+    with pytest.raises(ValueError, match=f"stray has a record of {len(record)} bytes"):
+        MultilineFiles(folder.files, folder, max_record_bytes=len(record) - 1).lines("key")
+
+
 @pytest.mark.parametrize("block_bytes", [1, 3, 16, 4096])
 def test_lines_and_ranks_do_not_depend_on_the_block_size(spark, root, block_bytes):
     files = list_folder(spark, write_tree(root, TEXTS), block_bytes=block_bytes)
