@@ -57,17 +57,24 @@ def suggest_renames(files: FileSet, arrival: str, min_score: float = MIN_SCORE)
     )
 
 
-def _changed_columns(files: FileSet, arrival: str) -> DataFrame:
-    """The columns on only one side of each header change. First lines that are mostly numbers are data."""
+def header_history(files: FileSet, arrival: str) -> DataFrame:
+    """Each folder's headers with their ``names`` and ``first_seen``. First lines of mostly numbers are data."""
     mostly_numbers = f"2 * array_size(filter(names, name -> {is_decimal('name')})) >= array_size(names)"
-    previous = "lag(struct(table_id, header, names)) OVER (PARTITION BY folder ORDER BY first_seen, header)"
-    sides = "stack(2, 'old', old.table_id, old.names, names, 'new', table_id, names, old.names)"
     return (
         files.of_format("csv")
         .files.groupBy("table_id", "folder", "header")
         .agg(*named(first_seen=f"min({arrival})"))
         .transform(with_computed, names=column_names("header"))
         .where(f"NOT {mostly_numbers}")
+    )
+
+
+def _changed_columns(files: FileSet, arrival: str) -> DataFrame:
+    """The columns on only one side of each header change."""
+    previous = "lag(struct(table_id, header, names)) OVER (PARTITION BY folder ORDER BY first_seen, header)"
+    sides = "stack(2, 'old', old.table_id, old.names, names, 'new', table_id, names, old.names)"
+    return (
+        header_history(files, arrival)
         .selectExpr("*", f"{previous} AS old", "header AS new_header")
         .where("old IS NOT NULL")
         .selectExpr("folder", "old.header AS old_header", "new_header", f"{sides} AS (side, table_id, own, other)")

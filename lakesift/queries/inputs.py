@@ -21,6 +21,7 @@ START_OF_2024 = "TIMESTAMP_NTZ '2024-01-01 00:00:00'"
 MID_2024 = "TIMESTAMP_NTZ '2024-07-01 00:00:00'"
 
 LIVE = "deleted_at IS NULL"
+EXPORT_FOLDER = "data/exports"
 
 _LINES = "file_id bigint, line_no bigint, line_text string"
 _FILES = "file_id bigint, crlf boolean, final_newline boolean"
@@ -61,6 +62,13 @@ def lake(spark: SparkSession, data_dir: str, state: str = LIVE) -> Archive:
     return Archive(files, table(spark, data_dir, "lake_lines"))
 
 
+def exports(spark: SparkSession, data_dir: str) -> Archive:
+    """The live files of the second bucket, which holds a folder of CSV exports for each town."""
+    files = table(spark, data_dir, "export_files").withColumnRenamed("object_key", "key")
+    files = files.where(f"startswith(key, '{EXPORT_FOLDER}/') AND NOT endswith(key, '/') AND {LIVE}")
+    return Archive(files, table(spark, data_dir, "export_lines"))
+
+
 def extracted(archive: Archive) -> str:
     """The root of a new folder tree with the archive's files."""
     root = scratch_location(archive.files.sparkSession, "files")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesift.catalog.crawler import Crawler
 from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX
 from lakesift.discovery.evidence import collect_evidence
+from lakesift.discovery.lineage import column_lineage, under_current_names
 from lakesift.discovery.renames import suggest_renames
 from lakesift.discovery.schemas import default_mappings, summarize_tables
 from lakesift.discovery.tables import group_tables
@@ -123,5 +124,17 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_jobs(spark, data_dir).affected_by(suggest_renames(lake(spark, data_dir).open(), "created_at"))
 
 
+def trace_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of each town's earlier export headers is called now, or that it was dropped."""
+    return column_lineage(inputs.exports(spark, data_dir).open(), "created_at").drop("table_id")
+
+
+def scan_evolving_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export records as JSON under their folder's newest column names, with dropped columns set aside."""
+    files = inputs.exports(spark, data_dir).open()
+    records = under_current_names(files, column_lineage(files, "created_at"), "folder", "key")
+    return records.select("folder", *named(object_key="key", current="to_json(current)", dropped="to_json(dropped)"))
+
+
 def _stored_jobs(spark: SparkSession, data_dir: str) -> StoredJobs:
     return StoredJobs(table(spark, data_dir, "mapping_jobs"), table(spark, data_dir, "mapping_entries"))
