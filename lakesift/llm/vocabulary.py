@@ -9,15 +9,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
-from lakesift.llm.texts import raw_bytes
+from lakesift.llm.texts import offsets_of, raw_bytes
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 ID_BYTES = array("i").itemsize
 
 _CACHED_PIECES = 300_000
 _LONG_PIECE_BYTES = 256
+# Keeps pre-tokens apart that are merged in one call. One that holds it is merged on its own.
+_SEPARATOR = "\0"
 
 Ranks = dict[bytes, int]
 
@@ -37,16 +40,19 @@ class PieceEncoder(dict):
     def __init__(self, ranks: Ranks):
         super().__init__()
         self._ranks = ranks
-        self._merger = None
+        self._merger = self._token_bytes = None
 
     def encode(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))
 
     def encode_block(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of many pre-tokens end to end, with the offsets of each one's. Repeats are looked up once."""
+        """The ids of many pre-tokens end to end, with the offsets of each one's. Repeats are merged once."""
         numbered = pieces.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        distinct = numbered.dictionary.cast(pa.string())
+        is_long = pc.greater(pc.binary_length(distinct), _LONG_PIECE_BYTES)
+        singly = pc.or_(is_long, pc.match_substring(distinct, _SEPARATOR))
+        others = pa.array([self[piece] for piece in distinct.filter(singly).to_pylist()], pa.large_binary())
+        packed = pc.replace_with_mask(self._merge_together(pc.if_else(singly, "", distinct)), singly, others)
         data, offsets = raw_bytes(packed.take(numbered.indices))
         return data.view(np.int32), offsets // ID_BYTES
 
@@ -54,15 +60,30 @@ class PieceEncoder(dict):
         return len(self.encode(pieces)) // ID_BYTES
 
     def __missing__(self, piece: str) -> bytes:
-        if len(raw := piece.encode()) > _LONG_PIECE_BYTES:
+        if len(raw := piece.encode()) > _LONG_PIECE_BYTES or _SEPARATOR in piece:
             return array("i", merge_by_rank(raw, self._ranks)).tobytes()
-        if self._merger is None:
-            self._merger = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+        self._prepare()
         if len(self) >= _CACHED_PIECES:
             self.clear()
         ids = self[piece] = array("i", self._merger.encode_ordinary(piece)).tobytes()
         return ids
 
+    def _merge_together(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of short pre-tokens. The lengths of the tokens tell where those of one pre-token end."""
+        self._prepare()
+        separated, _ = raw_bytes(pc.binary_join_element_wise(pieces, "", _SEPARATOR))
+        ids = self._merger.encode_to_numpy(separated.tobytes().decode(), disallowed_special=()).astype(np.int32)
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), raw_bytes(pieces)[1]) * ID_BYTES
+        return pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+
+    def _prepare(self) -> None:
+        """Build the tables on first use, which spares a task without rows the time."""
+        if self._merger is None:
+            whole = f"[^{_SEPARATOR}]+"
+            self._merger = tiktoken.Encoding("piece", pat_str=whole, mergeable_ranks=self._ranks, special_tokens={})
+            self._token_bytes = np.zeros(self._merger.n_vocab, np.int32)
+            self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+
 
 def merge_by_rank(piece: bytes, ranks: Ranks) -> list[int]:
     """Join the neighbours with the lowest rank, leftmost first, until none can be joined.

@@ -36,6 +36,14 @@ def test_no_pre_token_reaches_beyond_its_text(texts):
     assert split_together(texts) == list(map(SPLIT_PATTERN.findall, texts))
 
 
+@pytest.mark.parametrize("texts", [[""], ["\0"], ["a" * 300], ["a\0\0b !\0", "", "b" * 300 + " b", "<|endoftext|>"]])
+def test_pre_tokens_that_are_merged_singly_keep_their_place(ranks, tokenize, texts):
+    pieces = Splitter().split(pa.array(texts))
+    ids, offsets = PieceEncoder(ranks).encode_block(pieces.values)
+    by_text = [ids[start:stop].tolist() for start, stop in itertools.pairwise(offsets[pieces.firsts])]
+    assert by_text == list(map(tokenize, texts))
+
+
 def test_every_character_gets_the_ids_of_the_library(ranks, tokenize):
     # A contraction is one token after a letter or a number, and falls apart after a symbol.
     points = itertools.chain(range(0xD800), range(0xE000, sys.maxunicode + 1))
