@@ -48,8 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``ids`` and ``n_tokens``, with a digest of what they decode to. A null text is empty."""
-    ranks = load_ranks()
-    encoded = bpe.encode(docs, ranks).withColumn("decoded", bpe.decode("ids", ranks))
+    encoded = bpe.encode(docs, load_ranks(), round_trip=True)
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
