@@ -19,7 +19,10 @@ FILLED_FIELDS = "array_size(array_remove(fields, ''))"
 
 
 def written_rows(files: FolderFiles, width: int | None, *carry: str) -> DataFrame:
-    """The rows below the header of files that this library wrote, as ``width`` ``fields`` that are never null."""
+    """The rows below the header of files that this library wrote, as ``width`` ``fields`` that are never null.
+
+    Fields may span lines, so Spark's CSV source reads each file in one task. Large files are read by lines instead.
+    """
     names = [f"_{place}" for place in range(width or 1)]
 
     def by_spark(reader: DataFrameReader, paths: list[str]) -> DataFrame:
@@ -28,9 +31,10 @@ def written_rows(files: FolderFiles, width: int | None, *carry: str) -> DataFram
 
     def by_lines(rest: FolderFiles) -> DataFrame:
         rows = MultilineFiles.of(rest, keep_returns=True).ranked_lines(*carry).where("line_rank > 0")
-        return rows.selectExpr(*carry, f"{split_fields('line')} AS fields")
+        padded = f"concat({split_fields('line')}, array_repeat('', {len(names)}))"
+        return rows.selectExpr(*carry, f"slice({padded}, 1, {len(names)}) AS fields")
 
-    return files.scan(carry, by_spark, by_lines)
+    return files.scan_whole(carry, by_spark, by_lines)
 
 
 def dataset_rows(files: FolderFiles, datasets: Sequence[Dataset], *carry: str) -> DataFrame:

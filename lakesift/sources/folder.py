@@ -19,15 +19,17 @@ from lakesift.storage.workspace import BYTES_PER_TASK, materialize, materialize_
 BLOCK_LINES = "split(text, '\\n', -1)"
 
 _FETCH_BYTES = 2 << 20
+# The size, in blocks, of the largest file that one task may be given to read whole.
+_BLOCKS_READ_WHOLE = 8
 
 SparkSource = Callable[[DataFrameReader, list[str]], DataFrame]
 
 
 class _Selection(NamedTuple):
-    """The files that Spark's sources can read, whether there are others, and the size of the columns to carry."""
+    """The files for Spark's source, the condition for the others if any, and the size of the columns to carry."""
 
     paths: list[str]
-    has_others: bool
+    others: str | None
     carried_bytes: int
 
 
@@ -75,9 +77,12 @@ class FolderFiles(FileSet):
         heads = fetch.with_text(files, self.root, functools.partial(fetch.read_first_records, count=count))
         return heads.selectExpr(*carry, f"explode({BLOCK_LINES}) AS line")
 
-    def scan(self, carry: Sequence[str], source: SparkSource, otherwise: Callable[[Self], DataFrame]) -> DataFrame:
-        """Read with one of Spark's file sources, and the files that it cannot read ``otherwise``."""
-        return self._scan(self._select(carry), carry, source, otherwise)
+    def scan_whole(
+        self, carry: Sequence[str], source: SparkSource, otherwise: Callable[[Self], DataFrame]
+    ) -> DataFrame:
+        """Read with a Spark source that cannot split a file, and ``otherwise`` those too large or odd for it."""
+        too_large = f"size_bytes > {_BLOCKS_READ_WHOLE * self.block_bytes}"
+        return self._scan(self._select(carry, unless=too_large), carry, source, otherwise)
 
     @property
     def range_bytes(self) -> int:
@@ -114,7 +119,7 @@ class FolderFiles(FileSet):
         self, selection: _Selection, carry: Sequence[str], source: SparkSource, otherwise: Callable[[Self], DataFrame]
     ) -> DataFrame:
         if not selection.paths:
-            return otherwise(self if selection.has_others else self.where("false"))
+            return otherwise(self if selection.others else self.where("false"))
         spark = self.files.sparkSession
         reader = text.scanning_session(spark, self.block_bytes).read.options(**text.WITHOUT_CHECKSUMS)
         rows = source(reader, selection.paths)
@@ -123,14 +128,15 @@ class FolderFiles(FileSet):
         if set(carry) - {"key"}:
             rows = join_measured(rows, self.files.select(*unique("key", *carry)), ["key"], selection.carried_bytes)
         rows = rows.select(*result)
-        return rows.unionByName(otherwise(self.where(self._is_misread()))) if selection.has_others else rows
+        return rows.unionByName(otherwise(self.where(selection.others))) if selection.others else rows
 
-    def _select(self, carry: Sequence[str]) -> _Selection:
-        size = f"{row_bytes(*unique('key', *carry))} AS size"
-        files = self.files.selectExpr("key", f"NOT {self._is_misread()} AS is_ordinary", size).toArrow()
+    def _select(self, carry: Sequence[str], unless: str = "false") -> _Selection:
+        size, is_other = f"{row_bytes(*unique('key', *carry))} AS size", f"({self._is_misread()} OR {unless})"
+        files = self.files.selectExpr("key", f"NOT {is_other} AS is_ordinary", size).toArrow()
         keys = files["key"].filter(files["is_ordinary"]).to_pylist()
         paths = [locations.escape_glob(locations.child(self.root, key)) for key in sorted(keys)]
-        return _Selection(paths, len(paths) < len(files), pc.sum(files["size"], min_count=0).as_py())
+        others = is_other if len(paths) < len(files) else None
+        return _Selection(paths, others, pc.sum(files["size"], min_count=0).as_py())
 
     def _is_misread(self) -> str:
         """Spark also drops a byte order mark, which is known once the files are classified."""

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from lakesift.datasets import schema_of
 from lakesift.discovery.evidence import csv_evidence
+from lakesift.plans.outputs import written_rows
 from lakesift.queries.inputs import lake
 from lakesift.sinks import assembly
 from lakesift.sinks.assembly import assemble_files
@@ -206,3 +207,11 @@ def test_csv_keeps_the_null_rows_of_a_single_column(spark, root):
 def test_csv_refuses_nested_columns(spark, root):
     with pytest.raises(ValueError, match="tags"):
         write_csv(spark.range(1).selectExpr("id", "array(id) AS tags"), str(root))
+
+
+def test_a_large_output_file_is_read_back_in_blocks_with_the_same_rows(spark, root, capsys):
+    large = "n,note\n" + "".join(f'{number},"two\n""lines"""\n{number},\n' for number in range(40))
+    files = list_folder(spark, write_tree(root, {"large": large, "small": "n,note,more\n1,,x\n"}), block_bytes=100)
+    expected = [("large", [str(number), note, ""]) for number in range(40) for note in ('two\n"lines"', "")]
+    assert rows(written_rows(files, 3, "key")) == in_order([*expected, ("small", ["1", "", "x"])])
+    assert "FileScan csv" not in plan_of(written_rows(files.where("key = 'large'"), 3), capsys)
