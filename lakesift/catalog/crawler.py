@@ -102,6 +102,10 @@ class Crawler:
         """The file columns by which evidence must stay apart until it is registered."""
         return ["table_id", "partition_folder"] if self.partitioned else ["table_id"]
 
+    def owner_of(self, root: str, subfolder: str) -> str:
+        """What marks the tables that this crawler registers for a tree as its own."""
+        return self.name or locations.child(root, subfolder)
+
     def arrange(self, folder: FolderFiles) -> FileSet:
         """Classified files as this crawler groups and reads them."""
         if self.skip_hidden:
@@ -119,7 +123,7 @@ class Crawler:
 
         Given ``changed_files``, only the tables in their folders are updated.
         """
-        owner = self.name or locations.child(root, subfolder)
+        owner = self.owner_of(root, subfolder)
         self.database.create()
         found = summarize_tables(table_membership(files.files, root), evidence)
         tables, counts = materialize_measured(

@@ -10,6 +10,7 @@ from lakesift.catalog import report
 from lakesift.catalog.crawler import Crawl, Crawler
 from lakesift.catalog.database import Database
 from lakesift.catalog.incremental import crawl_incrementally
+from lakesift.catalog.preview import preview_crawl
 from lakesift.catalog.scan import read_table_as, read_tables
 from lakesift.concurrency import for_each
 from lakesift.datasets import INPUT_FOLDER, TABLE_PREFIX, schema_of
@@ -192,6 +193,14 @@ def incremental_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preview_recrawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the catalog of the start of 2024 has fallen behind the bucket, found without crawling again."""
+    crawler = bucket_crawler(scratch_database(spark))
+    earlier, now = snapshots(spark, data_dir, present_at(START_OF_2024), LIVE)
+    crawler.crawl(earlier, INPUT_FOLDER)
+    return preview_crawl(crawler, now, INPUT_FOLDER)
+
+
 def _crawl(spark: SparkSession, data_dir: str, database: Database) -> Crawl:
     return Crawler(database, TABLE_PREFIX).crawl(extracted(lake(spark, data_dir)), INPUT_FOLDER)
 
