@@ -3,8 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept and the folder of the input tables, and
 its result is stored before the next one reads it. All but the last return the document columns and no others.
 Every stage accepts nulls in any column, texts of any length and repeated rows, and turns no rows into no rows.
+
+Submit this file with the input folder and an output folder. After a stop, the same command continues the run.
 """
 
+import argparse
+import functools
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.llm import bpe
@@ -15,7 +21,10 @@ from lakesift.llm.mixing import mix
 from lakesift.llm.queries import STANDARD_MIX
 from lakesift.llm.vocabulary import load_ranks
 from lakesift.queries.inputs import table
-from lakesift.storage.workspace import materialize
+from lakesift.sinks.reports import Reports
+from lakesift.storage import locations
+from lakesift.storage.journal import Journal
+from lakesift.storage.workspace import scratch_location, short_lived_scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Well below one half, so that a document written in two known languages stays.
@@ -62,8 +71,51 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order to the folder's ``documents`` table."""
+    """Apply the stages in order to the folder's ``documents`` table, and return what the last one gives."""
+    *_, encoded = run_into(spark, sf_dir, scratch_location(spark, "corpus")).values()
+    return encoded
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Keep each stage's result in ``<output>/<stage>``, and return them all by name.
+
+    Stages that an earlier attempt finished are skipped, so an output folder that was begun from other input is
+    refused. A stage's scratch tables are freed as soon as its result is stored.
+    """
+    output = locations.qualified(spark, output)
+    _claim(output, locations.qualified(spark, sf_dir))
+    journal, results = Journal(spark, locations.child(output, "journal")), {}
+
+    def write(stage: Callable, docs: DataFrame, folder: str) -> None:
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    for name, stage in STAGES:
+        folder = locations.child(output, name)
+        journal.publish(name, {folder: functools.partial(write, stage, docs)})
+        docs = results[name] = spark.read.parquet(locations.escape_glob(folder))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the number of rows that each stage returned."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("lakesift corpus pipeline").getOrCreate()
+    results = run_into(spark, options.tables, options.output)
+    Reports(rows={name: result.count() for name, result in results.items()}).print()
+
+
+def _claim(output: str, tables: str) -> None:
+    record = locations.child(output, "input.txt")
+    if not locations.exists(record):
+        locations.write_text(record, tables)
+    if (begun_from := locations.read_text(record)) != tables:
+        raise FileExistsError(f"{output} holds a run over {begun_from}")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,9 +2,11 @@
 
 import collections
 import hashlib
+import json
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from lakesift.storage.workspace import materialize
@@ -51,3 +53,28 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, tokenize):
 def test_an_empty_table_goes_through_all_stages(spark, tmp_path):
     documents(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch, capsys):
+    documents(spark, corpus, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments, begun = [str(tmp_path), str(tmp_path / "run [1]")], []
+
+    def with_text(_, docs, __):
+        begun.append("with_text")
+        return materialize(docs.where("text IS NOT NULL"))
+
+    def german(_, docs, __):
+        begun.append("german")
+        return docs.where("lang = 'de'" if begun.count("german") > 1 else "isnull(raise_error(lang))")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("with_text", with_text), ("german", german)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.main(arguments)
+    assert not (tmp_path / "run [1]/german").exists()
+
+    capsys.readouterr()
+    corpus_pipeline.main(arguments)
+    assert begun == ["with_text", "german", "german"]
+    assert json.loads(capsys.readouterr().out) == {"report": "rows", "with_text": len(corpus) - 1, "german": 16}
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run_into(spark, str(tmp_path / "other tables"), arguments[1])
