@@ -3,10 +3,14 @@
 Spark's external tables cover a folder, but a dataset is only some of a folder's files. A table is therefore a
 view: an external *source* table over the folder, restricted to the files in the table's manifest. Sources and
 manifests live in a companion database. Replacing the view switches schema, files and statistics in one step.
+
+Spark lists the folder of an unpartitioned table for every statement that names it, and many tables may share a large
+folder. Every source is therefore partitioned, if need be with its folder as the only partition, and only a read lists.
 """
 
 import dataclasses
 import datetime
+import functools
 import hashlib
 import itertools
 import re
@@ -15,6 +19,7 @@ import urllib.parse
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,7 +28,7 @@ from lakesift.catalog.membership import MANIFEST_COLUMNS
 from lakesift.functions.sql import column_list, identifier, literal
 from lakesift.sources.text import is_beyond_spark, scanned_key
 from lakesift.storage import locations
-from lakesift.storage.workspace import scratch_location, small_frame
+from lakesift.storage.workspace import small_frame
 
 # Stored as hexadecimal text: Spark hides property values that contain words such as "url" or "token", which
 # headers and folder names may well do.
@@ -99,8 +104,7 @@ class Database:
 
     def add_manifest(self, files: DataFrame) -> str:
         """Store the files of some tables beside the catalog, where they last as long as it does."""
-        home = urllib.parse.unquote(self.spark.catalog.getDatabase(identifier(self.name)).locationUri)
-        folder, manifest = locations.child(home, "lakesift-manifests"), uuid.uuid4().hex
+        folder, manifest = locations.child(self._home, "lakesift-manifests"), uuid.uuid4().hex
         with _setting_up:
             self._companion.create(folder)
             self.spark.sql(f"""
@@ -120,14 +124,13 @@ class Database:
     def define(self, table: str, definition: TableDefinition, replaced: TableDefinition | None = None) -> None:
         """Create a table, or change it from the definition it had. If that fails, the old definition still stands."""
         source, old_source = self.source_of(table, definition), replaced and self.source_of(table, replaced)
-        if source == old_source:
-            self.spark.catalog.refreshTable(source)
-        else:
+        if source != old_source or not self._refresh(source):
             self._create_source(source, definition)
+        columns = "*" if definition.partition_keys else f"* EXCEPT ({definition.folder_column})"
         self.spark.sql(f"""
             CREATE {"OR REPLACE" if replaced else ""} VIEW {self.qualify(table)}
             TBLPROPERTIES ({_pairs(_properties(definition))})
-            AS SELECT * FROM {source} WHERE {self._is_own_file(definition)}
+            AS SELECT {columns} FROM {source} WHERE {self._is_own_file(definition)}
         """)
         if old_source not in (None, source):
             self.spark.sql(f"DROP TABLE IF EXISTS {old_source}")
@@ -168,7 +171,7 @@ class Database:
         """Flag a table whose data has vanished. Defining it again clears the flag."""
         properties = {_DEPRECATED: "true", _UPDATED_AT: _now()}
         self.spark.sql(f"ALTER VIEW {self.qualify(table)} SET TBLPROPERTIES ({_pairs(properties)})")
-        self.spark.catalog.refreshTable(self.source_of(table, definition))
+        self._refresh(self.source_of(table, definition))
 
     @property
     def _companion(self) -> "Database":
@@ -178,19 +181,36 @@ class Database:
     def _manifests(self) -> str:
         return self._companion.qualify("manifests")
 
+    @property
+    def _home(self) -> str:
+        return urllib.parse.unquote(self.spark.catalog.getDatabase(identifier(self.name)).locationUri)
+
+    @functools.cached_property
+    def _empty_folder(self) -> str:
+        locations.make_folder(folder := locations.child(self._home, "lakesift-no-files"))
+        return folder
+
+    def _refresh(self, source: str) -> bool:
+        """Make Spark forget the files that it has seen in a source, and tell whether there is such a source."""
+        try:
+            self.spark.catalog.refreshTable(source)
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+            return False
+        return True
+
     def _create_source(self, source: str, definition: TableDefinition) -> None:
-        keys, location = definition.partition_columns, literal(definition.location)
-        place = f"LOCATION {location}"
-        if keys:
-            # Created elsewhere and then moved, or Spark would list the tree and reject other tables' folders in it.
-            nowhere = literal(scratch_location(self.spark, "no-files"))
-            place = f"PARTITIONED BY ({', '.join(map(identifier, keys))}) LOCATION {nowhere}"
+        """Created over an empty folder, or Spark would list the tree and reject other tables' folders in it."""
+        keys, location = definition.partition_columns or [definition.folder_column], literal(definition.location)
+        schema = T.StructType([*definition.schema, *(T.StructField(key, T.StringType()) for key in keys)])
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {source} ({column_list(definition.full_schema)})
-            USING {definition.classification} OPTIONS ({_pairs(_options(definition))}) {place}
+            CREATE TABLE IF NOT EXISTS {source} ({column_list(schema)})
+            USING {definition.classification} OPTIONS ({_pairs(_options(definition))})
+            PARTITIONED BY ({", ".join(map(identifier, keys))}) LOCATION {literal(self._empty_folder)}
         """)
-        if keys:
-            self.spark.sql(f"ALTER TABLE {source} SET LOCATION {location}")
+        placing = "SET" if definition.partition_keys else f"ADD IF NOT EXISTS PARTITION ({keys[0]} = 'all')"
+        self.spark.sql(f"ALTER TABLE {source} {placing} LOCATION {location}")
 
     def _is_own_file(self, definition: TableDefinition) -> str:
         """The view's condition. Where Spark's readers cannot give all of the table, it fails instead."""
@@ -204,8 +224,8 @@ class Database:
 
 
 def _options(definition: TableDefinition) -> dict[str, str]:
-    """The reader options of a source. Without the recursive lookup, ``name=value`` subfolders would be partitions."""
-    options = _PLAIN_LOCATION | {"recursiveFileLookup": str(not definition.partition_keys)}
+    """The reader options of a source. Files in the subfolders of a partition belong to other tables."""
+    options = _PLAIN_LOCATION | {"recursiveFileLookup": "False"}
     if definition.classification == "json":
         return options | {"allowSingleQuotes": "false"}
     options |= {"header": "true", "escape": '"'}

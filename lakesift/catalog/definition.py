@@ -83,6 +83,11 @@ class TableDefinition:
         names = [field.path[0] for field in self.fields if len(field.path) == 1]
         return _told_apart([*names, *self.partition_keys], "_partition")[len(names) :]
 
+    @property
+    def folder_column(self) -> str:
+        """A name that no column has, for the partition that stands for the whole folder of a table without keys."""
+        return _told_apart([*self.schema.names, "lakesift_folder"], "_")[-1]
+
     @property
     def full_schema(self) -> T.StructType:
         return T.StructType([*self.schema, *(T.StructField(name, T.StringType()) for name in self.partition_columns)])

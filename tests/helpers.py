@@ -90,6 +90,11 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+def files_looked_up(spark) -> int:
+    """How many files Spark's own file indexes have found since the application began."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 def plan_of(frame, capsys) -> str:
     capsys.readouterr()
     frame.explain()

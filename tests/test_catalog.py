@@ -16,7 +16,7 @@ from lakesift.datasets import schema_of
 from lakesift.operators.mapping import flat_mapping
 from lakesift.plans.conversion import convert_table
 from lakesift.sources.folder import open_folder
-from tests.helpers import csv_records, in_order, plan_of, read_tree, rows, write_tree
+from tests.helpers import csv_records, files_looked_up, in_order, plan_of, read_tree, rows, write_tree
 
 
 def changed_tables(crawl):
@@ -72,6 +72,17 @@ def test_a_table_is_its_crawled_files_at_any_number_of_them(spark, database, roo
     assert plans[0] == plans[1] and plans[0][-1] == "FileScan"
 
 
+def test_registering_tables_does_not_list_their_shared_folder_for_each(spark, database, root):
+    files = {f"mixed/{number}": f"lakesift_folder,c{number}\n1,2\n" for number in range(12)}
+    crawler = Crawler(database, table_names={("mixed", "lakesift_folder,c0"): "first"})
+    before = files_looked_up(spark)
+    crawler.crawl(write_tree(root, files))
+    (root / "mixed/11").unlink()
+    crawler.crawl(write_tree(root, {f"mixed/{number}": f"lakesift_folder,c{number}\n1,2.5\n" for number in range(6)}))
+    assert files_looked_up(spark) - before < len(files) ** 2
+    assert spark.table(database.qualify("first")).first().asDict() == {"lakesift_folder": 1, "c0": 2.5}
+
+
 def test_names_that_look_like_variables_stay_as_they_are(spark, database, root, tmp_path):
     files = {
         "cost/a": "cost_${usd},b\n1,2\n",
