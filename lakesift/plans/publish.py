@@ -1,55 +1,66 @@
 """Publishing crawled tables as Parquet tables for analysis, in their catalog types and with their nesting."""
 
 import dataclasses
+import functools
+import itertools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lakesift.catalog.database import Database
-from lakesift.catalog.scan import read_table, read_tables
-from lakesift.concurrency import for_each
-from lakesift.functions.casts import source_key, type_name_of
+from lakesift.catalog.definition import TableDefinition
+from lakesift.catalog.scan import read_nested_tables, read_tables
+from lakesift.concurrency import for_each, run_all
+from lakesift.functions.casts import type_name_of
 from lakesift.functions.paths import format_path
-from lakesift.functions.sql import field_at, identifier, literal
+from lakesift.functions.sql import named
+from lakesift.sinks.parquet import write_parquet_folders
+from lakesift.sources.layouts import nested_fields
 from lakesift.storage import locations
-from lakesift.storage.parquet import read_parquet
-from lakesift.storage.workspace import scratch_location
+from lakesift.storage.workspace import small_frame, task_count
 
 MALFORMED_TABLE = "lakesift_malformed_records"
 
-_MEASURES = (
-    "table_name string, source_path string, data_type string, "
-    "row_count bigint, filled bigint, total double, min_number double, max_number double"
+_MEASURES = pa.schema(
+    {"table_name": pa.string(), "leaf_no": pa.int32(), "data_type": pa.string()}
+    | dict.fromkeys(("row_count", "filled"), pa.int64())
+    | dict.fromkeys(("total", "min_number", "max_number"), pa.float64())
 )
 
 
 @dataclasses.dataclass(frozen=True)
 class Publication:
-    """A finished run. ``tables`` has the ``table_name``, ``folder`` and ``header`` of every table it published."""
+    """A finished run. ``tables`` has the ``table_name``, ``folder`` and ``header`` of every table it published.
+
+    ``files`` has the ``key`` below ``root`` of each of their files, and ``leaves`` the ``source_path`` of each leaf.
+    """
 
     source: Database
     target: Database
     tables: DataFrame
+    root: str
+    files: DataFrame
+    leaves: DataFrame
 
     def leaf_measures(self) -> DataFrame:
-        """Counts, a checksum and the range of every leaf, measured on the stored tables.
+        """Counts, a checksum and the range of every leaf, measured on the stored tables in one scan.
 
         ``total`` sums numbers, true values, the characters of strings and the elements of arrays.
         """
-        spark = self.target.spark
-        folder = scratch_location(spark, "measures")
-        locations.make_folder(folder)
-
-        def measure(table: str) -> None:
-            definition, stored = self.source.lookup(table), spark.table(self.target.qualify(table))
-            paths = (keys[0] if definition.header else format_path(keys) for keys, _ in _leaves(definition.full_schema))
-            leaves = (_measures(table, path, *leaf) for path, leaf in zip(paths, _leaves(stored.schema), strict=True))
-            stored.selectExpr(f"inline(array({', '.join(leaves)}))").write.parquet(f"{folder}/of-{table}")
-
-        for_each(spark, measure, _names(self.tables))
-        return self.tables.join(read_parquet(spark, _MEASURES, folder, recursiveFileLookup="true"), "table_name")
+        sums = {name: f"sum({name})" for name in ("row_count", "filled", "total")}
+        measured = (
+            self.files.repartition(task_count(self.target.spark))
+            .mapInArrow(functools.partial(_measure_files, self.root), from_arrow_schema(_MEASURES))
+            .groupBy("table_name", "leaf_no", "data_type")
+            .agg(*named(**sums, min_number="min(min_number)", max_number="max(max_number)"))
+        )
+        return self.tables.join(self.leaves.join(measured, ["table_name", "leaf_no"]), "table_name").drop("leaf_no")
 
 
 def publish_tables(source: Database, target: Database, folder: str) -> Publication:
@@ -57,54 +68,77 @@ def publish_tables(source: Database, target: Database, folder: str) -> Publicati
 
     Malformed records go to one more table, with their table and file. Structs without members hold nothing and
     are left out. Each run writes new folders and then points the names at them, so a rerun doubles no row.
+    All tables share the same few jobs.
     """
     spark, run = source.spark, f"run-{uuid.uuid4().hex}"
     folder = locations.qualified(spark, folder)
     target.create()
-
-    def store(table: str, rows: DataFrame) -> None:
-        rows.write.parquet(location := locations.child(folder, table, run))
-        target.forget_external_table(table)
-        target.add_parquet_table(table, location, rows.schema)
-
-    def publish(table: str) -> None:
-        rows = read_table(source, table)
-        store(table, rows.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in _filled(rows.schema, ()))))
-
     live = source.live_tables()
-    tables = live.where("exists(fields, field -> field.data_type != 'struct')").select("table_name", "folder", "header")
-    for_each(spark, publish, _names(tables))
-    store(MALFORMED_TABLE, read_tables(source, live).where("values IS NULL").drop("values").hint("rebalance"))
-    return Publication(source, target, tables)
+    tables = live.where("exists(fields, field -> field.data_type != 'struct')")
+    listed = tables.select("table_name", "definition").toLocalIterator()
+    definitions = {table: TableDefinition.from_json(definition) for table, definition in listed}
+    schemas = {table: _filled(definition.full_schema) for table, definition in definitions.items()}
 
-
-def _names(tables: DataFrame) -> Iterator[str]:
-    return (name for (name,) in tables.select("table_name").toLocalIterator())
-
-
-def _filled(struct: T.StructType, path: tuple[str, ...]) -> Iterator[tuple[str, str]]:
-    """The name and value of each member that has a leaf."""
-    for field in struct:
-        value = field_at([*path, field.name])
-        if not isinstance(field.dataType, T.StructType):
-            yield field.name, value
-        elif members := [f"{literal(name)}, {inner}" for name, inner in _filled(field.dataType, (*path, field.name))]:
-            yield field.name, f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
-
-
-def _leaves(struct: T.StructType, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], T.DataType]]:
+    def register(table: str, schema: T.StructType) -> None:
+        target.forget_external_table(table)
+        target.register_parquet_table(table, locations.child(folder, table, run), schema)
+
+    def store_tables() -> DataFrame:
+        records = read_nested_tables(source, {table: _filled(each.schema) for table, each in definitions.items()})
+        rows = records.where("values IS NOT NULL").selectExpr(f"concat(table_name, '/{run}') AS folder", "values")
+        files = write_parquet_folders(rows, folder, {f"{table}/{run}": schema for table, schema in schemas.items()})
+        for_each(spark, lambda table: register(table, schemas[table]), schemas)
+        return files.selectExpr("substring_index(folder, '/', 1) AS table_name", "key")
+
+    def store_malformed() -> None:
+        rows = read_tables(source, live).where("values IS NULL").drop("values").hint("rebalance")
+        rows.write.parquet(locations.child(folder, MALFORMED_TABLE, run))
+        register(MALFORMED_TABLE, rows.schema)
+
+    files, _ = run_all(spark, store_tables, store_malformed)
+    paths = [(table, _leaf_paths(definition)) for table, definition in definitions.items()]
+    leaves = small_frame(spark, paths, "table_name string, paths array<string>")
+    leaves = leaves.selectExpr("table_name", "posexplode(paths) AS (leaf_no, source_path)")
+    return Publication(source, target, tables.select("table_name", "folder", "header"), folder, files, leaves)
+
+
+def _filled(struct: T.StructType) -> T.StructType:
+    """The members that have a leaf."""
+    kept = T.StructType()
     for field in struct:
-        if isinstance(field.dataType, T.StructType):
-            yield from _leaves(field.dataType, (*path, source_key(field)))
-        else:
-            yield (*path, source_key(field)), field.dataType
-
-
-def _measures(table: str, source_path: str, names: tuple[str, ...], data_type: T.DataType) -> str:
-    value, type_name = field_at(names), type_name_of(data_type)
-    amount = {"string": f"length({value})", "array": f"array_size({value})"}.get(type_name, value)
-    number = f"double({value if isinstance(data_type, T.NumericType) else 'NULL'})"
-    return f"""named_struct(
-        'table_name', {literal(table)}, 'source_path', {literal(source_path)}, 'data_type', '{type_name}',
-        'row_count', count(*), 'filled', count({value}), 'total', coalesce(sum(double({amount})), 0),
-        'min_number', min({number}), 'max_number', max({number}))"""
+        data_type = _filled(field.dataType) if isinstance(field.dataType, T.StructType) else field.dataType
+        if data_type != T.StructType():
+            kept.add(field.name, data_type, metadata=field.metadata)
+    return kept
+
+
+def _leaf_paths(table: TableDefinition) -> list[str]:
+    paths = (path for path, data_type in nested_fields(table.full_schema) if not isinstance(data_type, T.StructType))
+    return [path[0] if table.header else format_path(path) for path in paths]
+
+
+def _measure_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The measures of each batch of rows in each file. An empty batch gives those of a file without rows."""
+    system, root_path = locations.resolve(root)
+    for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        with system.open_input_file(f"{root_path}/{file['key']}") as source:
+            stored = pq.ParquetFile(source)
+            nothing = [pa.RecordBatch.from_pylist([], stored.schema_arrow)]
+            for rows in stored.iter_batches(use_threads=False) if stored.metadata.num_rows else nothing:
+                leaves = enumerate(_leaf_columns(rows.columns))
+                measures = [(file["table_name"], leaf_no, *_measures(leaf)) for leaf_no, leaf in leaves]
+                yield pa.record_batch(list(zip(*measures)), schema=_MEASURES)
+
+
+def _leaf_columns(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for column in columns:
+        yield from _leaf_columns(column.flatten()) if pa.types.is_struct(column.type) else [column]
+
+
+def _measures(leaf: pa.Array) -> tuple:
+    data_type = from_arrow_type(leaf.type)
+    type_name = type_name_of(data_type)
+    size_of = {"string": pc.utf8_length, "array": pc.list_value_length}.get(type_name)
+    amounts = (size_of(leaf) if size_of else leaf).cast(pa.float64(), safe=False)
+    extremes = pc.min_max(amounts).as_py().values() if isinstance(data_type, T.NumericType) else (None, None)
+    return type_name, len(leaf), len(leaf) - leaf.null_count, pc.sum(amounts, min_count=0).as_py(), *extremes

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakesift.catalog.crawler import Crawler
+from lakesift.catalog.scan import read_table
 from lakesift.cli import main
 from lakesift.datasets import DATASETS, INCIDENTS, WEATHER
 from lakesift.plans import reshape
@@ -221,6 +222,38 @@ def test_publishing_again_replaces_the_tables(spark, database, root, tmp_path):
     assert rows(spark.table(target.qualify(MALFORMED_TABLE))) == [("air", "air/a", '{"cut"')]
 
 
+def test_published_tables_hold_what_reading_each_by_name_gives(spark, database, root, tmp_path):
+    files = {
+        "air/a": '{"g": {"x": 1, "X": [1.5, null], "in": {"ok": true}}, "text": "{\\"a\\": 1}", '
+        '"deep": [{"a": 1.50}]}\n{"g": null, "text": 7, "deep": []}\n{"g": {"in": {}}, "text": ""}\n',
+        "fines/year=07/a": "N,Fine,Note\n9007199254740993,1e-7,é\n,,\n",
+        "bare/a": "a,b\n",
+    }
+    Crawler(database, partitioned=True).crawl(write_tree(root, files))
+    publication = publish_tables(database, target := scratch_database(spark), str(tmp_path / "published"))
+    for name in ("air", "fines", "bare"):
+        stored, read = spark.table(target.qualify(name)), read_table(database, name)
+        assert (stored.schema.simpleString(), rows(stored)) == (read.schema.simpleString(), rows(read))
+    measures = publication.leaf_measures().where("source_path IN ('g.X', 'fine', 'b')")
+    assert rows(measures, "source_path", "data_type", "row_count", "filled", "total", "max_number") == [
+        ("b", "string", 0, 0, 0.0, None),
+        ("fine", "double", 2, 1, 1e-7, 1e-7),
+        ("g.X", "array", 3, 1, 2.0, None),
+    ]
+
+
+def test_publishing_takes_fewer_jobs_than_there_are_tables(spark, database, root, tmp_path):
+    files = {f"t{number}/a": f"n,c{number}\n{number},x\n" for number in range(60)}
+    Crawler(database).crawl(write_tree(root, files))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", database.name)
+    try:
+        measures = publish_tables(database, scratch_database(spark), str(tmp_path / "published")).leaf_measures()
+        assert rows(measures.where("source_path = 'n'"), "total") == in_order((float(n),) for n in range(60))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(database.name)) < len(files)
+
+
 def test_a_refused_stored_job_does_not_stop_the_others(spark, awkward_tables, tmp_path):
     jobs = StoredJobs(table(spark, awkward_tables, "mapping_jobs"), table(spark, awkward_tables, "mapping_entries"))
     files = lake(spark, awkward_tables).open()
