@@ -93,6 +93,21 @@ def test_file_columns_too_large_to_broadcast_give_the_same_ranks(spark, root, mo
     assert rows(files.ranked_lines("key", "header"), "key", "header", "line_rank", "line") == expected
 
 
+def test_a_large_file_set_gives_the_same_rows_without_its_names_in_the_application(spark, root, monkeypatch):
+    texts = TEXTS | {"returns": "h,i\n1,2\r\r\n3,4\r", "written": 'n,note\n1,"two\r\nlines"\n2,\n'}
+    files = open_folder(spark, write_tree(root, texts))
+
+    def scans():
+        ranked = files.ranked_lines("key", "header").select("key", "header", "line_rank", "line")
+        return ranked, written_rows(files.where("key IN ('written', 'empty')"), 3, "key")
+
+    expected = [rows(scan) for scan in scans()]
+    monkeypatch.setattr("lakesift.sources.folder._FILES_PLANNED_CENTRALLY", 0)
+    for scan, same in zip(scans(), expected):
+        assert rows(scan) == same
+        assert all(name.endswith(".parquet") for name in scan.inputFiles())
+
+
 def test_only_files_that_spark_cannot_read_go_through_python(spark, root, capsys):
     files = open_folder(spark, write_tree(root, TEXTS | {"a b+%41.json": '{"a": 3}'}))
     schema, ordinary = schema_of({"a": "long"}), files.where("key != '_hidden.gz'")
