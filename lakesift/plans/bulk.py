@@ -13,7 +13,7 @@ from lakesift.discovery.schemas import default_mappings
 from lakesift.functions.csv_text import column_names, join_fields
 from lakesift.functions.sql import named, with_computed
 from lakesift.plans.outputs import FILLED_FIELDS, written_rows
-from lakesift.sinks.csv import write_csv_folders
+from lakesift.sinks.csv import write_csv_folders, write_many_csv_folders
 from lakesift.sources.fileset import IS_HIDDEN, FileSet
 from lakesift.sources.folder import FolderFiles, list_folder
 from lakesift.sources.layouts import records_with_values
@@ -38,8 +38,10 @@ def convert_by_entries(files: FileSet, entries: DataFrame, output: str, apart_by
         "IF(values IS NULL, 'key,line', output_header) AS header",
         f"{join_fields('coalesce(values, array(key, line))')} AS line",
     )
-    write_csv_folders(lines, output, "tree", *levels)
-    if not apart_by:
+    if apart_by:
+        write_many_csv_folders(lines, output, "tree", *levels)
+    else:
+        write_csv_folders(lines, output, "tree", *levels)
         bare = plans.join(converted_files(plans.sparkSession, output).files, "target", "left_anti")
         bare = bare.selectExpr(f"'{CONVERTED}' AS tree", "target", "output_header AS header", "string(NULL) AS line")
         write_csv_folders(bare.distinct(), output, "tree", "target")

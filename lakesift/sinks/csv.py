@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lakesift.functions.casts import NESTED_TYPES
 from lakesift.functions.sql import literals
+from lakesift.sinks.files import write_files
 from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
 
@@ -44,12 +45,26 @@ def write_csv_folders(lines: DataFrame, root: str, *by: str) -> None:
     Spark's CSV writer takes one schema, so this uses its text writer, whose files end in ``.txt``. The first
     ``line`` that a task has for a folder takes the folder's ``header`` with it. A null line writes just that.
     """
-    opening = lines.withColumn("header", F.when(_is_first_in_task(F.xxhash64(*by)), F.col("header")))
-    ordered = opening.sortWithinPartitions(*by, F.col("header").isNull())
+    ordered = _with_one_header(lines, by).sortWithinPartitions(*by, F.col("header").isNull())
     writer = ordered.select(*by, F.concat_ws("\n", "header", "line")).write.option("maxRecordsPerFile", 0)
     writer.mode("append").partitionBy(*by).text(locations.qualified(lines.sparkSession, root))
 
 
+def write_many_csv_folders(lines: DataFrame, root: str, *by: str) -> None:
+    """:func:`write_csv_folders` for as many folders as there are input files. Their values must need no escaping.
+
+    Spark's writer reports each folder to the application, which then moves them one by one. Here tasks name the files.
+    """
+    levels = "".join(f"'{level}=', {level}, '/', " for level in by)
+    placed = _with_one_header(lines, by).selectExpr(
+        f"concat({levels}'part-', spark_partition_id(), '-{uuid.uuid4().hex}.txt') AS key",
+        "0 AS block",
+        "IF(header IS NULL, monotonically_increasing_id(), -1) AS position",
+        "concat_ws('\\n', header, line) AS line",
+    )
+    write_files(placed, root)
+
+
 def csv_record(values: Sequence[str]) -> str:
     """The expression that renders two or more typed values as :func:`write_csv` would, without a line end."""
     options = literals(part for option in DIALECT.items() for part in option)
@@ -71,6 +86,10 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType, keep_empty_
     return reader.csv(locations.escape_glob(folder))
 
 
+def _with_one_header(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    return lines.withColumn("header", F.when(_is_first_in_task(F.xxhash64(*by)), F.col("header")))
+
+
 def _is_first_in_task(group: Column) -> Column:
     @F.arrow_udf("boolean")
     def is_first_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -211,6 +211,14 @@ def test_synced_output_follows_the_files_even_after_a_stop(spark, database, root
     assert output.withdrawn_files().files.count() == 3 + 4
 
 
+def test_synced_parts_are_not_committed_one_by_one_by_the_application(spark, database, root, tmp_path):
+    output = SyncedOutput(spark, str(tmp_path / "synced"))
+    output.sync(Crawler(database), write_tree(root, {"rain/a": "a,b\n1,2\n3,4\n", "rain/b": "a,b\n5,6\ncut\n"}))
+    written = [path.read_text() for path in (tmp_path / "synced").glob("tree=*/target=rain/part=*/*.txt")]
+    assert sorted(written) == ["a,b\n1,2\n3,4\n", "a,b\n5,6\n", "key,line\nrain/b,cut\n"]
+    assert not (tmp_path / "synced/_SUCCESS").exists()
+
+
 def test_publishing_again_replaces_the_tables(spark, database, root, tmp_path):
     Crawler(database).crawl(write_tree(root, {"air/a": '{"at": {"lat": 2, "none": {}}, "flags": [1]}\n{"cut"\n'}))
     target = scratch_database(spark)
