@@ -13,9 +13,9 @@ from lakesift.queries.statements import duckdb_sql
 from lakesift.streaming.conversion import convert_arrivals, convert_new_records
 from lakesift.streaming.crawl import crawl_arrivals
 from lakesift.streaming.feeds import LiveReports, LiveWeatherHours
-from lakesift.streaming.runner import Pace
+from lakesift.streaming.runner import Pace, WatchedFolder
 from tests.awkward_tables import weather_line
-from tests.helpers import assert_matches_statement, csv_records, rows, write_tree
+from tests.helpers import assert_matches_statement, csv_records, files_looked_up, rows, write_tree
 
 
 def forget_last_commit(state):
@@ -44,6 +44,18 @@ def test_weather_rows_are_neither_lost_nor_doubled(spark, root, tmp_path):
     assert rows(spark.read.parquet(str(state / "other_files")), "key") == [("weather-odd",)]
 
 
+@pytest.mark.parametrize("kind", ["files", "lines"])
+def test_names_like_patterns_do_not_multiply_the_lookups_of_a_batch(spark, tmp_path, kind):
+    names = [f"part {mark}{number}" for mark in "[]{}*?\\" for number in range(5)]
+    names += ["plain", "in/plain, too", "n" * 128, "n" * 129]
+    landing, seen = write_tree(tmp_path / "landing", dict.fromkeys(names, "a,b\n")), []
+    folder, before = WatchedFolder(spark, landing, "", str(tmp_path / "state"), Pace()), files_looked_up(spark)
+    stream = folder.files().files if kind == "files" else folder.lines("true")
+    folder.start(stream, lambda batch, _: seen.extend(row.key for row in batch.collect())).awaitTermination()
+    assert sorted(seen) == sorted(names)
+    assert files_looked_up(spark) - before < 10 * len(names)
+
+
 def test_delivered_reports_are_remembered_across_a_restart(spark, root, tmp_path):
     output, state = tmp_path / "output", tmp_path / "state"
     write_tree(root, {"incidents-1": '{"tamainid": 1}\n{"tamainid": 1}\n{"tamainid"\n'})
