@@ -1,7 +1,6 @@
 """Crawling a folder tree into catalog tables, and keeping them current over repeated crawls."""
 
 import dataclasses
-import functools
 import itertools
 import logging
 import posixpath
@@ -10,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
-from lakesift.catalog.database import Database
+from lakesift.catalog.database import Database, TableChange
 from lakesift.catalog.definition import Field, TableDefinition, fields_of, reachable_fields
 from lakesift.catalog.membership import file_measures, manifest_rows, table_membership
 from lakesift.concurrency import for_each, run_all
@@ -136,7 +135,10 @@ class Crawler:
             changes = changes.join(changed_files.select("folder").distinct(), "folder", "left_semi")
         relisted = changes.where("registered AND NOT files_digest <=> known_digest")
         manifest = self.database.add_manifest(manifest_rows(files.files).join(relisted, "table_id", "left_semi"))
-        for_each(self.database.spark, functools.partial(self._apply, root, owner, manifest), changes.toLocalIterator())
+        present = changes.where("status != 'deprecated'").toLocalIterator()
+        self.database.define_all(filter(None, (self._change(root, owner, manifest, table) for table in present)))
+        if counts["deprecated"]:
+            for_each(self.database.spark, self._deprecate, changes.where("status = 'deprecated'").toLocalIterator())
         if self.partitioned:
             self._add_partitions(crawl)
         log.info("crawled %s into %s: %s", locations.child(root, subfolder), self.database.name, counts)
@@ -187,11 +189,11 @@ class Crawler:
             .selectExpr("* EXCEPT (is_taken, fixed_name)", f"IF(registered, {new_name}, NULL) AS new_name")
         )
 
-    def _apply(self, root: str, owner: str, manifest: str, table: Row) -> None:
+    def _deprecate(self, table: Row) -> None:
+        self.database.deprecate(table.table_name, TableDefinition.from_json(table.known_definition))
+
+    def _change(self, root: str, owner: str, manifest: str, table: Row) -> TableChange | None:
         known = table.known_definition and TableDefinition.from_json(table.known_definition)
-        if table.status == "deprecated":
-            self.database.deprecate(table.table_name, known)
-            return
         definition = TableDefinition(
             owner=owner,
             table_id=table.table_id,
@@ -210,8 +212,8 @@ class Crawler:
             record_count=table.record_count,
             record_bytes=table.record_bytes,
         )
-        if table.status != "kept" or definition != known:
-            self.database.define(table.table_name, definition, replaced=known)
+        is_current = table.status == "kept" and definition == known
+        return None if is_current else TableChange(table.table_name, definition, known)
 
     def _add_partitions(self, crawl: Crawl) -> None:
         names = crawl.tables.where("registered").select("table_id", "table_name")

@@ -5,9 +5,11 @@ view: an external *source* table over the folder, restricted to the files in the
 manifests live in a companion database. Replacing the view switches schema, files and statistics in one step.
 
 Spark lists the folder of an unpartitioned table for every statement that names it, and many tables may share a large
-folder. Every source is therefore partitioned, if need be with its folder as the only partition, and only a read lists.
+folder. Every source is therefore partitioned, and only a read lists. Tables without keys share one source per layout,
+in which each has its folder as a partition, so that a further table costs one statement: that for its view.
 """
 
+import collections
 import dataclasses
 import datetime
 import functools
@@ -18,6 +20,7 @@ import threading
 import urllib.parse
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +28,7 @@ from pyspark.sql import types as T
 
 from lakesift.catalog.definition import TableDefinition
 from lakesift.catalog.membership import MANIFEST_COLUMNS
+from lakesift.concurrency import for_each
 from lakesift.functions.sql import column_list, identifier, literal
 from lakesift.sources.text import is_beyond_spark, scanned_key
 from lakesift.storage import locations
@@ -45,9 +49,19 @@ _DEFINITION_COLUMNS = (
 # A location is no pattern, whatever brackets it holds.
 _PLAIN_LOCATION = {"__globPaths__": "false"}
 _PARTITIONS_PER_STATEMENT = 100
+_TABLES_AT_ONCE = 2000
+_VIEWS_PER_TURN = 16
 _setting_up = threading.Lock()
 
 
+class TableChange(NamedTuple):
+    """A table's new definition, and the one it had if it exists."""
+
+    table: str
+    definition: TableDefinition
+    replaced: TableDefinition | None = None
+
+
 @dataclasses.dataclass(frozen=True)
 class Database:
     """One database of the session's catalog. No method reads, moves or removes a data file."""
@@ -116,24 +130,31 @@ class Database:
         return manifest
 
     def source_of(self, table: str, definition: TableDefinition) -> str:
-        """The external table beneath a table. Without partitions it stays while only files and statistics change."""
-        partitions = definition.files_digest if definition.partition_keys else None
-        layout = (definition.location, definition.schema.json(), _options(definition), partitions)
-        return self._companion.qualify(f"{table}_{hashlib.sha256(repr(layout).encode()).hexdigest()[:12]}")
+        """The external table beneath a table. Without partitions it stays for as long as the layout does."""
+        layout = (definition.schema.json(), _options(definition))
+        if not definition.partition_keys:
+            return self._companion.qualify(f"layout_{_digest(*layout)}")
+        return self._companion.qualify(f"{table}_{_digest(definition.location, *layout, definition.files_digest)[:12]}")
 
     def define(self, table: str, definition: TableDefinition, replaced: TableDefinition | None = None) -> None:
         """Create a table, or change it from the definition it had. If that fails, the old definition still stands."""
-        source, old_source = self.source_of(table, definition), replaced and self.source_of(table, replaced)
-        if source != old_source or not self._refresh(source):
-            self._create_source(source, definition)
-        columns = "*" if definition.partition_keys else f"* EXCEPT ({definition.folder_column})"
-        self.spark.sql(f"""
-            CREATE {"OR REPLACE" if replaced else ""} VIEW {self.qualify(table)}
-            TBLPROPERTIES ({_pairs(_properties(definition))})
-            AS SELECT {columns} FROM {source} WHERE {self._is_own_file(definition)}
-        """)
-        if old_source not in (None, source):
-            self.spark.sql(f"DROP TABLE IF EXISTS {old_source}")
+        self.define_all([TableChange(table, definition, replaced)])
+
+    def define_all(self, changes: Iterable[TableChange]) -> None:
+        """:meth:`define` any number of tables, with shared statements for those that have the same layout."""
+        for chunk in itertools.batched(changes, _TABLES_AT_ONCE):
+            sources, outdated = collections.defaultdict(list), collections.defaultdict(list)
+            for change in chunk:
+                table, definition, replaced = change
+                sources[source := self.source_of(table, definition)].append(change)
+                old_source = replaced and self.source_of(table, replaced)
+                if replaced and (old_source, replaced.location) != (source, definition.location):
+                    outdated[old_source].append(change)
+            with _setting_up:
+                for_each(self.spark, lambda group: self._attach(*group), sources.items())
+            views = ((source, change) for source, of_source in sources.items() for change in of_source)
+            for_each(self.spark, self._create_views, itertools.batched(views, _VIEWS_PER_TURN))
+            for_each(self.spark, lambda group: self._detach(*group), outdated.items())
 
     def add_partitions(self, table: str, partitions: Iterable[tuple[Sequence[str], str]]) -> None:
         """Register pairs of partition values and existing folder. An empty value is registered as null."""
@@ -144,9 +165,7 @@ class Database:
             spec = ", ".join(f"{identifier(key)} = {literal(value) if value else 'NULL'}" for key, value in pairs)
             return f"PARTITION ({spec}) LOCATION {literal(locations.child(definition.root, folder))}"
 
-        for chunk in itertools.batched(partitions, _PARTITIONS_PER_STATEMENT):
-            clauses = " ".join(itertools.starmap(clause, chunk))
-            self.spark.sql(f"ALTER TABLE {self.source_of(table, definition)} ADD IF NOT EXISTS {clauses}")
+        self._alter(self.source_of(table, definition), "ADD IF NOT EXISTS", itertools.starmap(clause, partitions))
 
     def add_parquet_table(self, table: str, location: str, schema: T.StructType, *partition_by: str) -> DataFrame:
         """Register a Parquet folder as a new external table and return the table."""
@@ -203,6 +222,37 @@ class Database:
             return False
         return True
 
+    def _attach(self, source: str, changes: Sequence[TableChange]) -> None:
+        """Make a source cover its tables' folders. Altering it also makes Spark forget the files that it has seen."""
+        self._create_source(source, layout := changes[0].definition)
+        if not layout.partition_keys:
+            folders = (f"{_own_partition(table, new)} LOCATION {literal(new.location)}" for table, new, _ in changes)
+            self._alter(source, "ADD IF NOT EXISTS", folders)
+
+    def _detach(self, source: str, changes: Sequence[TableChange]) -> None:
+        """Take tables out of the source that they had. A shared source stays, since others may be joining it."""
+        if changes[0].replaced.partition_keys:
+            self.spark.sql(f"DROP TABLE IF EXISTS {source}")
+        elif self.spark.catalog.tableExists(source):
+            self._alter(source, "DROP IF EXISTS", (_own_partition(table, old) for table, _, old in changes), ", ")
+
+    def _alter(self, source: str, action: str, partitions: Iterable[str], separator: str = " ") -> None:
+        for chunk in itertools.batched(partitions, _PARTITIONS_PER_STATEMENT):
+            self.spark.sql(f"ALTER TABLE {source} {action} {separator.join(chunk)}")
+
+    def _create_views(self, views: Iterable[tuple[str, TableChange]]) -> None:
+        for source, (table, definition, replaced) in views:
+            columns, condition = "*", self._is_own_file(definition)
+            if not definition.partition_keys:
+                folder = definition.folder_column
+                columns = f"* EXCEPT ({folder})"
+                condition = f"{folder} = '{_folder_value(table, definition)}' AND {condition}"
+            self.spark.sql(f"""
+                CREATE {"OR REPLACE" if replaced else ""} VIEW {self.qualify(table)}
+                TBLPROPERTIES ({_pairs(_properties(definition))})
+                AS SELECT {columns} FROM {source} WHERE {condition}
+            """)
+
     def _create_source(self, source: str, definition: TableDefinition) -> None:
         """Created over an empty folder, or Spark would list the tree and reject other tables' folders in it."""
         keys, location = definition.partition_columns or [definition.folder_column], literal(definition.location)
@@ -212,8 +262,8 @@ class Database:
             USING {definition.classification} OPTIONS ({_pairs(_options(definition))})
             PARTITIONED BY ({", ".join(map(identifier, keys))}) LOCATION {literal(self._empty_folder)}
         """)
-        placing = "SET" if definition.partition_keys else f"ADD IF NOT EXISTS PARTITION ({keys[0]} = 'all')"
-        self.spark.sql(f"ALTER TABLE {source} {placing} LOCATION {location}")
+        if definition.partition_keys:
+            self.spark.sql(f"ALTER TABLE {source} SET LOCATION {location}")
 
     def _is_own_file(self, definition: TableDefinition) -> str:
         """The view's condition. Where Spark's readers cannot give all of the table, it fails instead."""
@@ -226,6 +276,19 @@ class Database:
         return f"NOT {is_beyond_spark(definition.root, key)} AND {is_listed}"
 
 
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
+
+
+def _folder_value(table: str, definition: TableDefinition) -> str:
+    """Names a table's partition of a shared source. A table that moves gets a new one, so its old view stays valid."""
+    return _digest(table.lower(), definition.location)
+
+
+def _own_partition(table: str, definition: TableDefinition) -> str:
+    return f"PARTITION ({definition.folder_column} = '{_folder_value(table, definition)}')"
+
+
 def _options(definition: TableDefinition) -> dict[str, str]:
     """The reader options of a source. Files in the subfolders of a partition belong to other tables."""
     options = _PLAIN_LOCATION | {"recursiveFileLookup": "False"}
