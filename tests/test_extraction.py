@@ -2,8 +2,10 @@
 
 import pytest
 
+from lakesift.queries import inputs
 from lakesift.sinks import files as file_sink
 from lakesift.sources.archive import Archive
+from lakesift.storage import locations
 from lakesift.storage.workspace import small_frame
 from tests.helpers import read_tree, rows, settings
 
@@ -26,3 +28,15 @@ def test_only_files_of_several_blocks_or_none_need_a_second_pass(spark, root, mo
         Archive(small_frame(spark, files, FILES), small_frame(spark, lines, LINES)).extract(str(root))
     assert read_tree(root) == {"a/open": "a\r\n\r\né", "a/closed": "b\n", "long": "c\r\nd", "no": ""}
     assert assembled == {("long",), ("no",)}
+
+
+def test_all_snapshots_come_from_one_pass(spark, tmp_path, monkeypatch):
+    files = [(number, f"data/input/{number}", False, True) for number in (1, 2, 3)]
+    small_frame(spark, files, FILES.replace("key", "object_key")).write.parquet(str(tmp_path / "lake_files.parquet"))
+    small_frame(spark, [(1, 1, "a"), (2, 1, "b")], LINES).write.parquet(str(tmp_path / "lake_lines.parquet"))
+    passes, extract = [], Archive.extract
+    monkeypatch.setattr(Archive, "extract", lambda archive, root: passes.append(root) or extract(archive, root))
+    roots = inputs.snapshots(spark, str(tmp_path), "file_id < 3", "file_id > 1", "false")
+    trees = [read_tree(locations.path_of(f"{root}/data/input")) for root in roots]
+    assert trees == [{"1": "a\n", "2": "b\n"}, {"2": "b\n", "3": ""}, {}]
+    assert len(passes) == 1
