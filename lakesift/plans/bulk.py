@@ -1,7 +1,7 @@
 """Converting any number of tables in a single Spark job.
 
 The mappings are data: they are joined to the files, one expression applies each file's mapping to its records,
-and Spark's writer sorts the lines into a folder per target.
+and the lines are sorted into a folder per target.
 """
 
 import dataclasses
@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesift.catalog.crawler import Crawl, Crawler
 from lakesift.discovery.schemas import default_mappings
 from lakesift.functions.csv_text import column_names, join_fields
-from lakesift.functions.sql import named, with_computed
+from lakesift.functions.sql import matches, named, with_computed
 from lakesift.plans.outputs import FILLED_FIELDS, written_rows
 from lakesift.sinks.csv import write_csv_folders, write_many_csv_folders
 from lakesift.sources.fileset import IS_HIDDEN, FileSet
 from lakesift.sources.folder import FolderFiles, list_folder
 from lakesift.sources.layouts import records_with_values
-from lakesift.storage.workspace import materialize
+from lakesift.storage.workspace import materialize, materialize_measured
 
 CONVERTED, MALFORMED = "converted", "malformed"
 
+# Spark's writer makes a file per task and folder, and the application then moves each of them.
+_TARGETS_COMMITTED_CENTRALLY = 128
+
 
 def convert_by_entries(files: FileSet, entries: DataFrame, output: str, apart_by: str | None = None) -> None:
     """Append to ``tree=converted/target=<target>/``, and malformed records to the same below ``tree=malformed``.
@@ -30,7 +33,9 @@ def convert_by_entries(files: FileSet, entries: DataFrame, output: str, apart_by
     tables with the same output columns. ``apart_by`` is a column of the files that gives one more level of folders;
     without it, a target that gets no rows still gets a file with its header.
     """
-    plans, levels = materialize(_plan(files, entries)), ["target", apart_by] if apart_by else ["target"]
+    needs_escaping = f"{matches('target', r'^\w+\z')} IS NOT TRUE"
+    plans, size = materialize_measured(_plan(files, entries), plans="count(*)", escaped=f"count_if({needs_escaping})")
+    levels = ["target", apart_by] if apart_by else ["target"]
     planned = files.with_files(files.files.join(plans, "table_id"))
     lines = records_with_values(planned, "key", "output_header", *levels).selectExpr(
         f"IF(values IS NULL, '{MALFORMED}', '{CONVERTED}') AS tree",
@@ -40,11 +45,16 @@ def convert_by_entries(files: FileSet, entries: DataFrame, output: str, apart_by
     )
     if apart_by:
         write_many_csv_folders(lines, output, "tree", *levels)
-    else:
-        write_csv_folders(lines, output, "tree", *levels)
-        bare = plans.join(converted_files(plans.sparkSession, output).files, "target", "left_anti")
-        bare = bare.selectExpr(f"'{CONVERTED}' AS tree", "target", "output_header AS header", "string(NULL) AS line")
-        write_csv_folders(bare.distinct(), output, "tree", "target")
+        return
+    write = write_csv_folders
+    if size["plans"] > _TARGETS_COMMITTED_CENTRALLY:
+        # A small target comes together in one file, and a large one is still shared by many tasks.
+        lines = lines.hint("rebalance", "tree", "target")
+        write = write_csv_folders if size["escaped"] else write_many_csv_folders
+    write(lines, output, "tree", "target")
+    bare = plans.join(converted_files(plans.sparkSession, output).files, "target", "left_anti")
+    bare = bare.selectExpr(f"'{CONVERTED}' AS tree", "target", "output_header AS header", "string(NULL) AS line")
+    write(bare.distinct(), output, "tree", "target")
 
 
 def converted_files(spark: SparkSession, output: str, *levels: str) -> FolderFiles:

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from lakesift.catalog.crawler import Crawler
-from tests.helpers import files_looked_up, read_tree, rows, write_tree
+from lakesift.plans.bulk import convert_tree
+from tests.helpers import csv_records, files_looked_up, read_tree, rows, write_tree
 
 TOWNS = {f"town{number}/a": f"a,b\n{number},1\n" for number in range(12)}
 
@@ -26,3 +27,15 @@ def test_tables_of_one_layout_cost_one_statement_each_and_stay_apart(spark, data
     shared = database.source_of("town4", database.lookup("town4"))
     assert spark.sql(f"SHOW PARTITIONS {shared}").count() == len(TOWNS) - 1
     assert read_tree(root / "old") == TOWNS
+
+
+def test_each_of_many_small_tables_is_converted_to_one_file(database, root, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakesift.plans.bulk._TARGETS_COMMITTED_CENTRALLY", 1, raising=False)
+    files = {f"rain/{number}": f"a,b\n{number},\n" for number in range(12)}
+    files |= {"rain/cut": "a,b\n1\n", "bare/a": "x,y\n"}
+    output = tmp_path / "output"
+    summary = convert_tree(Crawler(database), write_tree(root, files), "", str(output)).summary
+    assert rows(summary, "target", "rows_written", "filled_cells") == [("bare", 0, 0), ("rain", 12, 12)]
+    assert list(read_tree(output / "tree=converted/target=bare").values()) == ["x,y\n"]
+    assert len(read_tree(output / "tree=converted/target=rain")) == 1
+    assert csv_records(output / "tree=malformed/target=rain") == [{"key": "rain/cut", "line": "1"}]
