@@ -78,7 +78,7 @@ class Crawler:
     ``table_names`` fixes the names of some tables, by folder and header. ``multiline`` lets quoted CSV fields
     span lines. ``partitioned`` takes trailing ``name=value`` folders as partitions of one table. ``skip_hidden``
     leaves out names that start with ``_`` or ``.``, such as the markers and checksums in a folder that Spark wrote.
-    ``detect_separators`` also finds the tables with semicolons, tabs or pipes, at the price of a second read.
+    ``detect_separators`` also finds the tables with semicolons, tabs or pipes, whose files are then read twice.
     """
 
     database: Database
