@@ -28,7 +28,8 @@ def convert_arrivals(
     Malformed records go to ``<state>/malformed``, and files with another layout are listed in
     ``<state>/other_files``. The three outputs of a batch are published as one journal step.
     """
-    folder, journal = WatchedFolder(spark, landing, "", state, pace), Journal(spark, locations.child(state, "journal"))
+    folder = WatchedFolder(spark, landing, "", state, pace, dataset.name_fragment)
+    journal = Journal(spark, locations.child(state, "journal"))
     arrivals = folder.files().where(is_routed_to(dataset))
 
     def convert(batch: DataFrame, name: str) -> None:
@@ -47,7 +48,8 @@ def convert_new_records(
 
     Spark's state store keeps a SHA-256 digest per distinct line.
     """
-    folder, journal = WatchedFolder(spark, landing, "", state, pace), Journal(spark, locations.child(state, "journal"))
+    folder = WatchedFolder(spark, landing, "", state, pace, dataset.name_fragment)
+    journal = Journal(spark, locations.child(state, "journal"))
     unseen = (
         folder.lines(is_routed_to(dataset))
         .where(is_record("line", literal(dataset.header)))

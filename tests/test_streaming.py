@@ -68,6 +68,15 @@ def test_delivered_reports_are_remembered_across_a_restart(spark, root, tmp_path
     assert rows(spark.read.parquet(str(state / "malformed")), "line") == [('{"tamainid"',)]
 
 
+def test_files_of_other_datasets_cause_no_batches(spark, root, tmp_path):
+    output, state = tmp_path / "output", tmp_path / "state"
+    others = dict.fromkeys(["weather-1", "weather-2", "weather [3]", "_weather", "INCIDENTS"], '{"tamainid": 9}\n')
+    write_tree(root, others | {"road-incidents-1": '{"tamainid": 1}\n', "incident [2]": '{"tamainid": 2}\n'})
+    convert_new_records(spark, INCIDENTS, root, str(output), str(state), Pace(files_per_batch=1)).awaitTermination()
+    assert sorted(record["tamainid"] for record in csv_records(output)) == ["1", "2"]
+    assert [path.name for path in (state / "checkpoint/commits").glob("[0-9]*")] == ["0"]
+
+
 def test_a_running_stream_takes_up_files_as_they_land(spark, root, tmp_path):
     output, state, settings_before = tmp_path / "output", tmp_path / "state", spark.conf.getAll
     pace = Pace(interval="1 second", rescan_seconds=1)
