@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from lakesift.catalog.crawler import Crawler
+from lakesift.catalog.database import Database
 from lakesift.plans.bulk import convert_tree
 from tests.helpers import csv_records, files_looked_up, read_tree, rows, write_tree
 
@@ -39,3 +40,19 @@ def test_each_of_many_small_tables_is_converted_to_one_file(database, root, tmp_
     assert list(read_tree(output / "tree=converted/target=bare").values()) == ["x,y\n"]
     assert len(read_tree(output / "tree=converted/target=rain")) == 1
     assert csv_records(output / "tree=malformed/target=rain") == [{"key": "rain/cut", "line": "1"}]
+
+
+def test_a_batch_looks_up_only_the_tables_in_its_folders(spark, database, root, monkeypatch):
+    crawler, looked_up, tables = Crawler(database), [], Database.tables
+    crawl = crawler.crawl(write_tree(root, TOWNS))
+
+    def watched(*arguments):
+        looked_up.append((found := tables(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(Database, "tables", watched)
+    for town in ("town1", "town2", "nowhere"):
+        changed = crawl.files.files.where(f"folder = '{town}'")
+        batch = crawler.register(crawl.files.root, "", crawl.files, crawl.evidence, changed)
+        assert rows(batch.tables, "table_name", "status") == ([] if town == "nowhere" else [(town, "kept")])
+    assert looked_up == [len(TOWNS), 1, 0]
