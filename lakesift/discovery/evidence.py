@@ -23,7 +23,7 @@ from lakesift.functions import json_text, kinds
 from lakesift.functions.csv_text import is_blank, split_in
 from lakesift.functions.sql import let, named, with_computed
 from lakesift.sources.fileset import FileSet, unique
-from lakesift.storage.workspace import materialize_measured
+from lakesift.storage.workspace import materialize_measured, task_count
 
 # Levels of JSON nesting that one pass opens. Deeper objects are carried over to another pass.
 _LEVELS_PER_PASS = 4
@@ -48,26 +48,22 @@ def csv_evidence(files: FileSet, by: Sequence[str] = ("table_id",)) -> DataFrame
 def evidence_of_csv_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """A header counts as a row of nulls, so columns without any value are present too.
 
-    Records are counted by their row of kinds first, so only the distinct rows are taken apart into cells.
+    Cells are typed as rows and reduced within their task. Spark compiles that, but would interpret a lambda over them.
     """
-    field_kinds = f"""CASE
-        WHEN line = header THEN array_repeat({kinds.NULL}, field_count)
-        WHEN array_size(fields) = field_count THEN transform(fields, field -> {kinds.csv_kind("field")})
-        ELSE array()
-    END"""
-    record_kind = f"IF(line = header, {kinds.NULL}, {kinds.OBJECT})"
-    cells = (
-        with_computed(lines.where(f"NOT {is_blank('line')}"), fields=split_in(lines, "line"))
-        .groupBy(*by, *named(cells=f"concat(array({record_kind}), {field_kinds})"))
-        .agg(*named(copies="count(*)", size="sum(IF(line = header, 0, octet_length(line)))"))
-    )
+    filled = lines.where(f"NOT {is_blank('line')}")
+    fields = f"IF(line = header, array_repeat('', field_count), {split_in(lines, 'line')})"
+    # Cell 0 stands for the record. It is all that a malformed record has, and only a header's has no size.
+    texts = "concat(array(''), IF(array_size(fields) = field_count, fields, array()))"
+    records = with_computed(filled, fields=fields, size="IF(line = header, 0, octet_length(line))")
+    cells = records.selectExpr(*by, "size", f"posexplode({texts}) AS (cell, text)")
+    kind = f"IF(cell = 0 AND size > 0, {kinds.OBJECT}, {kinds.csv_kind('text')})"
     return (
-        cells.selectExpr(*by, "copies", "size", "posexplode(cells) AS (cell, kind)")
+        cells.selectExpr(*by, "size", "cell", f"{kind} AS kind")
         .groupBy(*by, "cell")
         .agg(
             *named(
                 kinds="bit_or(kind)",
-                value_count=f"sum(IF(kind = {kinds.NULL}, 0, copies))",
+                value_count=f"count_if(kind != {kinds.NULL})",
                 byte_count="sum(IF(cell = 0, size, 0))",
             )
         )
@@ -97,10 +93,17 @@ def merge_evidence(evidence: DataFrame, by: Sequence[str] = ("table_id",)) -> Da
 
 
 def _first_json_pass(files: FileSet, by: Sequence[str]) -> DataFrame:
-    members = let("outline", json_text.outline("line"), json_text.parse_object("outline", verbatim=()))
-    records = files.of_format("json").records(*by)
-    objects = records.selectExpr(*by, f"{members} AS members", "1L AS copies", "octet_length(line) AS size")
-    return _open_objects(objects, by)
+    """Records are counted by what is left of them without their values, so each form is parsed once."""
+    members = let("outline", json_text.outline("form"), json_text.parse_object("outline", verbatim=()))
+    forms = (
+        files.of_format("json")
+        .records(*by)
+        .groupBy(*by, *named(form=json_text.with_stand_ins("line")))
+        .agg(*named(copies="count(*)", size="sum(octet_length(line))"))
+    )
+    # Forms compress so well that Spark would leave all their parsing to a task or two.
+    forms = forms.repartition(task_count(forms.sparkSession), *by, "form")
+    return _open_objects(forms.selectExpr(*by, f"{members} AS members", "copies", "size"), by)
 
 
 def _follow_deep_objects(found: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -22,9 +22,18 @@ _STRING = rf'"(?:[^"\\{_CONTROL}]++|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}})*+"'
 # Everything up to the next string that is not a key, and then that string.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
 
-# Fractions, whole numbers that surely fit 32 bits, and those that surely need 64. The backslash keeps the first
-# digit of a stand-in from being read as part of a group number.
-_NUMBER_STAND_INS = {r"[0-9]++\.[0-9E-]++": r"\1.5", "1?[0-9]{1,9}": r"\1", "[0-9]{11,18}": r"\10000000000"}
+# Digits that say nothing about a number's kind: a whole part that surely fits 32 bits, and those after a point.
+_NUMBER_END = r"[\s,\]}]"
+_DECIMALS = "[0-9]{1,32}+"
+_FREE_DIGITS = rf"(?:(?<=\.){_DECIMALS}|0|1[0-9]{{0,9}}+|[2-9][0-9]{{0,8}}+)(?=(?:\.{_DECIMALS})?+{_NUMBER_END})"
+# A whole number that needs 64 bits whatever follows its first digit.
+_SURELY_LONG = rf"(?:[1-9][0-9]{{10,17}}+|[3-9][0-9]{{9}}){_NUMBER_END}"
+_OTHER_NUMBER = rf"(?=[0-9])(?!{_FREE_DIGITS}|{_SURELY_LONG})[-+.eE{string.digits}]++"
+_UP_TO_VALUE = rf'(?:[^"{string.digits}]++|{_STRING}\s*+:|{_OTHER_NUMBER})*+'
+# A further digit of such a long number, or else everything up to the next value and then what is free in that value.
+_NEXT_FREE_TEXT = (
+    rf'\G(?:(?<=[0-9])[0-9]|({_UP_TO_VALUE})(?:(?=(")){_STRING}|{_FREE_DIGITS}|(?={_SURELY_LONG})([0-9])[0-9]))'
+)
 
 # A character beyond the basic plane, written out or as an escaped surrogate.
 _SUPPLEMENTARY = r"[\x{10000}-\x{10FFFF}]|(?<!\\)(?:\\\\)*+\\u[dD][89abAB]"
@@ -105,19 +114,21 @@ def outline(line: str) -> str:
     return f"""regexp_replace({line}, {literal(_NEXT_STRING_VALUE)}, '$1""')"""
 
 
-def shape(text: str) -> str:
-    """An outlined object or array with its numbers replaced by stand-ins of the same kind; null for a scalar.
+def with_stand_ins(line: str) -> str:
+    """The line with its strings and numbers replaced by fixed ones of the same kind, and its keys kept.
 
-    Values that differ only in their numbers then compare equal, and can be counted instead of examined.
+    Lines that differ only in their values then compare equal, and can be counted instead of parsed. That neither mends
+    broken JSON nor breaks sound JSON. Numbers with an exponent or near the limit of a type stay as they are.
     """
-    plain = text
-    for pattern, stand_in in _NUMBER_STAND_INS.items():
-        number = rf"{pattern}(?=[,\]}}])"
-        next_number = rf'\G((?:{_STRING}|[^"{string.digits}]++|(?!{number})[0-9.E-]++)*+){number}'
-        plain = f"regexp_replace({plain}, {literal(next_number)}, {literal('$1' + stand_in)})"
+    # The backslash keeps the stand-in from being read as part of a group number.
+    return f"regexp_replace({line}, {literal(_NEXT_FREE_TEXT)}, {literal(r'$1$2$3\1$2')})"
+
+
+def shape(text: str) -> str:
+    """An outlined object or array, with a list of nothing but strings cut to one; null for a scalar."""
     return f"""CASE
         WHEN startswith({text}, '[') AND replace({text}, '"",') = '[""]' THEN '[""]'
-        WHEN startswith({text}, '[') OR startswith({text}, '{{') THEN {plain}
+        WHEN startswith({text}, '[') OR startswith({text}, '{{') THEN {text}
     END"""
 
 

@@ -12,9 +12,13 @@ NUMBER = INT | LONG | DOUBLE
 
 
 def csv_kind(field: str) -> str:
-    """The kind of a CSV field. Whole numbers are long however small; dates and flags are strings."""
+    """The kind of a CSV field. Whole numbers are long however small; dates and flags are strings.
+
+    Every character that can start a number sorts before the colon, so most words need no pattern.
+    """
     return f"""CASE
         WHEN {field} = '' THEN {NULL}
+        WHEN {field} >= ':' THEN {STRING}
         WHEN {is_plain(field)} THEN IF(contains({field}, '.'), {DOUBLE}, {LONG})
         WHEN NOT {is_decimal(field)} THEN {STRING}
         WHEN {whole_number(field)} IS NULL THEN {DOUBLE}
