@@ -19,7 +19,7 @@ import re
 import threading
 import urllib.parse
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from lakesift.catalog.definition import TableDefinition
 from lakesift.catalog.membership import MANIFEST_COLUMNS
-from lakesift.concurrency import for_each
+from lakesift.concurrency import for_each, for_each_share
 from lakesift.functions.sql import column_list, identifier, literal
 from lakesift.sources.text import is_beyond_spark, scanned_key
 from lakesift.storage import locations
@@ -50,7 +50,7 @@ _DEFINITION_COLUMNS = (
 _PLAIN_LOCATION = {"__globPaths__": "false"}
 _PARTITIONS_PER_STATEMENT = 100
 _TABLES_AT_ONCE = 2000
-_VIEWS_PER_TURN = 16
+_STATEMENTS_PER_SCRIPT = 32
 _setting_up = threading.Lock()
 
 
@@ -157,9 +157,8 @@ class Database:
                 if replaced and (old_source, replaced.location) != (source, definition.location):
                     outdated[old_source].append(change)
             with _setting_up:
-                for_each(self.spark, lambda group: self._attach(*group), sources.items())
-            views = ((source, change) for source, of_source in sources.items() for change in of_source)
-            for_each(self.spark, self._create_views, itertools.batched(views, _VIEWS_PER_TURN))
+                self._run_side_by_side(itertools.starmap(self._attaching, sources.items()))
+            self._run_side_by_side([self._view(source, *change)] for source in sources for change in sources[source])
             for_each(self.spark, lambda group: self._detach(*group), outdated.items())
 
     def add_partitions(self, table: str, partitions: Iterable[tuple[Sequence[str], str]]) -> None:
@@ -171,7 +170,8 @@ class Database:
             spec = ", ".join(f"{identifier(key)} = {literal(value) if value else 'NULL'}" for key, value in pairs)
             return f"PARTITION ({spec}) LOCATION {literal(locations.child(definition.root, folder))}"
 
-        self._alter(self.source_of(table, definition), "ADD IF NOT EXISTS", itertools.starmap(clause, partitions))
+        source = self.source_of(table, definition)
+        self._run(_altering(source, "ADD IF NOT EXISTS", itertools.starmap(clause, partitions)))
 
     def add_parquet_table(self, table: str, location: str, schema: T.StructType, *partition_by: str) -> DataFrame:
         """Register a Parquet folder as a new external table and return the table."""
@@ -228,58 +228,64 @@ class Database:
             return False
         return True
 
-    def _attach(self, source: str, changes: Sequence[TableChange]) -> None:
-        """Make a source cover its tables' folders. Altering it also makes Spark forget the files that it has seen."""
-        self._create_source(source, layout := changes[0].definition)
-        if not layout.partition_keys:
+    def _run(self, statements: Iterable[str]) -> None:
+        """Run statements in order, as scripts if the session allows it: a call costs as much as a brief statement."""
+        has_scripts = self.spark.conf.get("spark.sql.scripting.enabled").lower() == "true"
+        for chunk in itertools.batched(statements, _STATEMENTS_PER_SCRIPT if has_scripts else 1):
+            self.spark.sql(f"BEGIN {'; '.join(chunk)}; END" if len(chunk) > 1 else chunk[0])
+
+    def _run_side_by_side(self, sequences: Iterable[Iterable[str]]) -> None:
+        """Run sequences of statements that do not depend on each other."""
+        for_each_share(self.spark, lambda share: self._run(itertools.chain.from_iterable(share)), list(sequences))
+
+    def _attaching(self, source: str, changes: Sequence[TableChange]) -> Iterator[str]:
+        """Make a source cover its tables' folders. Altering it also makes Spark forget the files that it has seen.
+
+        It is created over an empty folder, or Spark would list the tree and reject other tables' folders in it.
+        """
+        layout = changes[0].definition
+        keys = layout.partition_columns or [layout.folder_column]
+        schema = T.StructType([*layout.schema, *(T.StructField(key, T.StringType()) for key in keys)])
+        yield f"""
+            CREATE TABLE IF NOT EXISTS {source} ({column_list(schema)})
+            USING {layout.classification} OPTIONS ({_pairs(_options(layout))})
+            PARTITIONED BY ({", ".join(map(identifier, keys))}) LOCATION {literal(self._empty_folder)}
+        """
+        if layout.partition_keys:
+            yield f"ALTER TABLE {source} SET LOCATION {literal(layout.location)}"
+        else:
             folders = (f"{_own_partition(table, new)} LOCATION {literal(new.location)}" for table, new, _ in changes)
-            self._alter(source, "ADD IF NOT EXISTS", folders)
+            yield from _altering(source, "ADD IF NOT EXISTS", folders)
 
     def _detach(self, source: str, changes: Sequence[TableChange]) -> None:
         """Take tables out of the source that they had. A shared source stays, since others may be joining it."""
         if changes[0].replaced.partition_keys:
             self.spark.sql(f"DROP TABLE IF EXISTS {source}")
         elif self.spark.catalog.tableExists(source):
-            self._alter(source, "DROP IF EXISTS", (_own_partition(table, old) for table, _, old in changes), ", ")
-
-    def _alter(self, source: str, action: str, partitions: Iterable[str], separator: str = " ") -> None:
-        for chunk in itertools.batched(partitions, _PARTITIONS_PER_STATEMENT):
-            self.spark.sql(f"ALTER TABLE {source} {action} {separator.join(chunk)}")
-
-    def _create_views(self, views: Iterable[tuple[str, TableChange]]) -> None:
-        for source, (table, definition, replaced) in views:
-            columns, condition = "*", self._is_own_file(definition)
-            if not definition.partition_keys:
-                folder = definition.folder_column
-                columns = f"* EXCEPT ({folder})"
-                condition = f"{folder} = '{_folder_value(table, definition)}' AND {condition}"
-            self.spark.sql(f"""
-                CREATE {"OR REPLACE" if replaced else ""} VIEW {self.qualify(table)}
-                TBLPROPERTIES ({_pairs(_properties(definition))})
-                AS SELECT {columns} FROM {source} WHERE {condition}
-            """)
+            folders = (_own_partition(table, old) for table, _, old in changes)
+            self._run(_altering(source, "DROP IF EXISTS", folders, ", "))
 
-    def _create_source(self, source: str, definition: TableDefinition) -> None:
-        """Created over an empty folder, or Spark would list the tree and reject other tables' folders in it."""
-        keys, location = definition.partition_columns or [definition.folder_column], literal(definition.location)
-        schema = T.StructType([*definition.schema, *(T.StructField(key, T.StringType()) for key in keys)])
-        self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {source} ({column_list(schema)})
-            USING {definition.classification} OPTIONS ({_pairs(_options(definition))})
-            PARTITIONED BY ({", ".join(map(identifier, keys))}) LOCATION {literal(self._empty_folder)}
-        """)
-        if definition.partition_keys:
-            self.spark.sql(f"ALTER TABLE {source} SET LOCATION {location}")
+    def _view(self, source: str, table: str, definition: TableDefinition, replaced: TableDefinition | None) -> str:
+        columns, condition = "*", self._is_own_file(definition)
+        if not definition.partition_keys:
+            folder = definition.folder_column
+            columns = f"* EXCEPT ({folder})"
+            condition = f"{folder} = '{_folder_value(table, definition)}' AND {condition}"
+        return f"""
+            CREATE {"OR REPLACE" if replaced else ""} VIEW {self.qualify(table)}
+            TBLPROPERTIES ({_pairs(_properties(definition))})
+            AS SELECT {columns} FROM {source} WHERE {condition}
+        """
 
     def _is_own_file(self, definition: TableDefinition) -> str:
         """The view's condition. Where Spark's readers cannot give all of the table, it fails instead."""
         if definition.files_beyond_spark or "_metadata" in map(str.lower, definition.full_schema.names):
             refusal = "'Spark SQL cannot select the files of this table; use lakesift.catalog.scan.read_table'"
             return f"(SELECT IF(id = 0, raise_error({refusal}), true) FROM range(1))"
-        key = scanned_key(definition.root)
         own = f"manifest = {literal(definition.manifest)} AND table_id = {literal(definition.table_id)}"
-        is_listed = f"{key} IN (SELECT key FROM {self._manifests} WHERE {own})"
-        return f"NOT {is_beyond_spark(definition.root, key)} AND {is_listed}"
+        is_listed = f"{scanned_key(definition.root)} IN (SELECT key FROM {self._manifests} WHERE {own})"
+        # Keeps Spark from opening a neighbour that it would misread. The folder is the table's, so the name decides.
+        return f"NOT {is_beyond_spark(definition.root, '_metadata.file_name')} AND {is_listed}"
 
 
 class TablesByFolder:
@@ -300,6 +306,11 @@ class TablesByFolder:
         return described.unionByName(others, allowMissingColumns=True)
 
 
+def _altering(source: str, action: str, partitions: Iterable[str], separator: str = " ") -> Iterator[str]:
+    for chunk in itertools.batched(partitions, _PARTITIONS_PER_STATEMENT):
+        yield f"ALTER TABLE {source} {action} {separator.join(chunk)}"
+
+
 def _digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
 

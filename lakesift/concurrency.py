@@ -1,7 +1,7 @@
 """Submitting independent Spark actions side by side."""
 
 import itertools
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
@@ -25,6 +25,11 @@ def for_each(spark: SparkSession, action: Callable, items: Iterable) -> list:
     return results
 
 
+def for_each_share(spark: SparkSession, action: Callable[[Sequence], object], items: Sequence) -> None:
+    """Deal the items out to the threads, for work so brief that handing over each item would cost more than it."""
+    for_each(spark, action, (items[first::_THREADS] for first in range(min(_THREADS, len(items)))))
+
+
 def run_all(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions that do not depend on each other, such as the writes of a job with several outputs."""
     return for_each(spark, lambda action: action(), actions)
