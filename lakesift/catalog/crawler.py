@@ -5,12 +5,12 @@ import functools
 import itertools
 import logging
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
-from lakesift.catalog.database import Database, TableChange, TablesByFolder
+from lakesift.catalog.database import Database, Partition, TableChange, TablesByFolder
 from lakesift.catalog.definition import Field, TableDefinition, fields_of, reachable_fields
 from lakesift.catalog.membership import file_measures, manifest_rows, table_membership
 from lakesift.concurrency import for_each, run_all
@@ -54,12 +54,12 @@ class Crawl:
     def unrecognised_files(self) -> DataFrame:
         return self.files.files.where("table_id IS NULL").select("key", "classification", "size_bytes")
 
-    @property
+    @functools.cached_property
     def partitions(self) -> DataFrame:
         """After a crawl with ``partitioned``: each partition folder with its values, files and records."""
         partition = ["table_id", "partition_folder"]
         records = self.evidence.where("place < 0").groupBy(*partition).agg(*named(record_count="sum(value_count)"))
-        return (
+        return materialize(
             self.files.in_tables()
             .files.where("array_size(partition_keys) > 0")
             .groupBy(*partition, "header", "folder", "partition_keys", "partition_values")
@@ -144,7 +144,7 @@ class Crawler:
         if counts["deprecated"]:
             for_each(self.database.spark, self._deprecate, changes.where("status = 'deprecated'").toLocalIterator())
         if self.partitioned:
-            self._add_partitions(crawl)
+            self.database.add_partitions(self._partitions(root, owner, manifest, crawl))
         log.info("crawled %s into %s: %s", locations.child(root, subfolder), self.database.name, counts)
         if log.isEnabledFor(logging.INFO):
             log.info("%d files are empty or neither CSV nor JSON Lines", crawl.unrecognised_files.count())
@@ -201,7 +201,13 @@ class Crawler:
 
     def _change(self, root: str, owner: str, manifest: str, table: Row) -> TableChange | None:
         known = table.known_definition and TableDefinition.from_json(table.known_definition)
-        definition = TableDefinition(
+        manifest = known.manifest if table.files_digest == table.known_digest else manifest
+        definition = self._definition(root, owner, manifest, table)
+        is_current = table.status == "kept" and definition == known
+        return None if is_current else TableChange(table.table_name, definition, known)
+
+    def _definition(self, root: str, owner: str, manifest: str, table: Row) -> TableDefinition:
+        return TableDefinition(
             owner=owner,
             table_id=table.table_id,
             root=root,
@@ -211,7 +217,7 @@ class Crawler:
             partition_keys=table.partition_keys,
             multiline=self.multiline,
             separator=table.separator,
-            manifest=known.manifest if table.files_digest == table.known_digest else manifest,
+            manifest=manifest,
             files_digest=table.files_digest,
             file_count=table.file_count,
             file_bytes=table.file_bytes,
@@ -219,15 +225,18 @@ class Crawler:
             record_count=table.record_count,
             record_bytes=table.record_bytes,
         )
-        is_current = table.status == "kept" and definition == known
-        return None if is_current else TableChange(table.table_name, definition, known)
 
-    def _add_partitions(self, crawl: Crawl) -> None:
-        names = crawl.tables.where("registered").select("table_id", "table_name")
-        partitions = crawl.partitions.join(names, "table_id").sortWithinPartitions("table_name")
-        rows = partitions.select("table_name", "partition_values", "partition_folder").toLocalIterator()
-        for table, of_table in itertools.groupby(rows, lambda row: row.table_name):
-            self.database.add_partitions(table, ((row.partition_values, row.partition_folder) for row in of_table))
+    def _partitions(self, root: str, owner: str, manifest: str, crawl: Crawl) -> Iterator[Partition]:
+        """Each table's row comes before those of its partitions, so no definition is looked up in the catalog."""
+        tables = crawl.tables.where("registered AND array_size(partition_keys) > 0").drop("columns", "known_definition")
+        folders = crawl.partitions.select("table_id", "partition_values", "partition_folder")
+        rows = tables.unionByName(folders.join(tables, "table_id", "left_semi"), allowMissingColumns=True)
+        ordered = rows.orderBy("table_id", "partition_folder").toLocalIterator()
+        for _, of_table in itertools.groupby(ordered, lambda row: row.table_id):
+            table = next(of_table)
+            definition = self._definition(root, owner, manifest, table)
+            for row in of_table:
+                yield Partition(table.table_name, definition, row.partition_values, row.partition_folder)
 
 
 def declare_table(

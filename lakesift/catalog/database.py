@@ -50,6 +50,7 @@ _DEFINITION_COLUMNS = (
 _PLAIN_LOCATION = {"__globPaths__": "false"}
 _PARTITIONS_PER_STATEMENT = 100
 _TABLES_AT_ONCE = 2000
+_PARTITIONS_AT_ONCE = 10_000
 _STATEMENTS_PER_SCRIPT = 32
 _setting_up = threading.Lock()
 
@@ -62,6 +63,15 @@ class TableChange(NamedTuple):
     replaced: TableDefinition | None = None
 
 
+class Partition(NamedTuple):
+    """The key values of an existing folder of a defined table. An empty value is registered as null."""
+
+    table: str
+    definition: TableDefinition
+    values: Sequence[str]
+    folder: str
+
+
 @dataclasses.dataclass(frozen=True)
 class Database:
     """One database of the session's catalog. No method reads, moves or removes a data file."""
@@ -161,17 +171,13 @@ class Database:
             self._run_side_by_side([self._view(source, *change)] for source in sources for change in sources[source])
             for_each(self.spark, lambda group: self._detach(*group), outdated.items())
 
-    def add_partitions(self, table: str, partitions: Iterable[tuple[Sequence[str], str]]) -> None:
-        """Register pairs of partition values and existing folder. An empty value is registered as null."""
-        definition = self.lookup(table)
-
-        def clause(values: Sequence[str], folder: str) -> str:
-            pairs = zip(definition.partition_columns, values)
-            spec = ", ".join(f"{identifier(key)} = {literal(value) if value else 'NULL'}" for key, value in pairs)
-            return f"PARTITION ({spec}) LOCATION {literal(locations.child(definition.root, folder))}"
-
-        source = self.source_of(table, definition)
-        self._run(_altering(source, "ADD IF NOT EXISTS", itertools.starmap(clause, partitions)))
+    def add_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Register partitions of any number of tables, with shared statements for those of one table."""
+        for chunk in itertools.batched(partitions, _PARTITIONS_AT_ONCE):
+            clauses = collections.defaultdict(list)
+            for (table, definition), of_table in itertools.groupby(chunk, lambda partition: partition[:2]):
+                clauses[self.source_of(table, definition)] += map(_partition_clause, of_table)
+            self._run_side_by_side(_altering(source, "ADD IF NOT EXISTS", clauses[source]) for source in clauses)
 
     def add_parquet_table(self, table: str, location: str, schema: T.StructType, *partition_by: str) -> DataFrame:
         """Register a Parquet folder as a new external table and return the table."""
@@ -324,6 +330,12 @@ def _own_partition(table: str, definition: TableDefinition) -> str:
     return f"PARTITION ({definition.folder_column} = '{_folder_value(table, definition)}')"
 
 
+def _partition_clause(partition: Partition) -> str:
+    pairs = zip(partition.definition.partition_columns, partition.values)
+    spec = ", ".join(f"{identifier(key)} = {literal(value) if value else 'NULL'}" for key, value in pairs)
+    return f"PARTITION ({spec}) LOCATION {literal(locations.child(partition.definition.root, partition.folder))}"
+
+
 def _options(definition: TableDefinition) -> dict[str, str]:
     """The reader options of a source. Files in the subfolders of a partition belong to other tables."""
     options = _PLAIN_LOCATION | {"recursiveFileLookup": "False"}

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from lakesift.catalog.crawler import Crawler
 from lakesift.catalog.report import describe_tables
-from tests.helpers import in_order, rows, settings, write_tree
+from tests.helpers import in_order, plan_of, rows, settings, write_tree
 
 TOWNS = [f"town{number}" for number in range(48)]
 
@@ -33,3 +33,13 @@ def test_a_session_without_scripts_gets_single_statements(spark, database, root)
     with settings(spark, {"spark.sql.scripting.enabled": "false"}):
         Crawler(database).crawl(write_tree(root, {"rain/a": "a,b\n1,2\n"}))
         assert rows(spark.table(database.qualify("rain"))) == [(1, 2)]
+
+
+def test_the_partitions_of_many_tables_share_a_few_calls_and_are_found_once(spark, database, root, calls, capsys):
+    files = {f"{town}/year={year}/a": f"name,n\n{town},1\n" for town in TOWNS for year in ("07", "7")}
+    crawl = Crawler(database, partitioned=True).crawl(write_tree(root, files | {"clash/year=7/a": "t,T\n1,2\n"}))
+    assert len(calls) < len(TOWNS)
+    assert "Aggregate" not in plan_of(crawl.partitions, capsys)
+    assert crawl.partitions.count() == len(files) + 1
+    for town in (TOWNS[0], TOWNS[-1]):
+        assert rows(spark.table(database.qualify(town))) == [(town, 1, "07"), (town, 1, "7")]
