@@ -141,18 +141,20 @@ def _open_objects(objects: DataFrame, by: Sequence[str]) -> DataFrame:
             f"IF({key} IS NULL, text, member) AS text",
         )
     is_leaf = "depth = array_size(steps)"
-    is_first_leaf = f"forall(slice(places, depth + 1, {_LEVELS_PER_PASS}), place -> coalesce(place, 0) = 0)"
+    # A leaf is the first one of every object from its last step to a later sibling downwards.
+    later_siblings = (f"IF({place} > 0, {depth}, 0)" for depth, place in enumerate(places, 1))
+    depths = f"sequence(greatest({', '.join(later_siblings)}), array_size(steps))"
     return (
         leaves.selectExpr("*", f"array_compact(array({', '.join(keys)})) AS steps")
-        .selectExpr("*", f"array({', '.join(places)}) AS places", "explode(sequence(0, array_size(steps))) AS depth")
+        .selectExpr("*", f"array({', '.join(places)}) AS places", f"explode({depths}) AS depth")
         .selectExpr(
             *by,
             "slice(steps, 1, depth) AS path",
             "coalesce(get(places, depth - 1), -1) AS place",
             f"IF({is_leaf}, kind, {kinds.OBJECT}) AS kinds",
             f"IF({is_leaf}, {kinds.json_element_kinds('text')}, {kinds.NULL}) AS element_kinds",
-            f"IF({is_first_leaf} AND NOT ({is_leaf} AND kind = {kinds.NULL}), copies, 0) AS value_count",
-            f"IF({is_first_leaf} AND depth = 0, size, 0) AS byte_count",
+            f"IF({is_leaf} AND kind = {kinds.NULL}, 0, copies) AS value_count",
+            "IF(depth = 0, size, 0) AS byte_count",
             f"IF(depth = {_LEVELS_PER_PASS} AND kind = {kinds.OBJECT}, text, NULL) AS unopened",
         )
     )

@@ -1,5 +1,7 @@
 """Type evidence is reduced early, and stays exact."""
 
+from lakesift.catalog.crawler import Crawler
+from lakesift.catalog.incremental import CrawlMemory, crawl_incrementally
 from lakesift.discovery.evidence import collect_evidence, csv_evidence, merge_evidence
 from lakesift.functions import json_text, kinds
 from lakesift.sources.folder import open_folder
@@ -47,3 +49,10 @@ def test_csv_cells_are_typed_in_compiled_code(spark, root, capsys):
     final_plan = plan_of(evidence, capsys).partition("== Initial Plan ==")[0]
     typing = [step for step in final_plan.splitlines() if "{1,18}" in step]
     assert typing and all(step.lstrip(" :+-").startswith("*") for step in typing)
+
+
+def test_a_file_is_remembered_by_one_row_for_each_field(spark, database, root, tmp_path):
+    tree = write_tree(root, {"log/a": '{"a": 1, "in": {"x": null, "y": 2.5}, "b": "text"}\n' * 2})
+    crawl_incrementally(Crawler(database), tree, "", state := str(tmp_path / "state"))
+    remembered = rows(CrawlMemory(spark, state).load().evidence, "array_join(path, '.')", "value_count")
+    assert remembered == in_order([("", 2), ("a", 2), ("in", 2), ("in.x", 0), ("in.y", 2), ("b", 2)])
