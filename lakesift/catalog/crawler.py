@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from lakesift.catalog.database import Database, Partition, TableChange, TablesByFolder
 from lakesift.catalog.definition import Field, TableDefinition, fields_of, reachable_fields
 from lakesift.catalog.membership import file_measures, manifest_rows, table_membership
-from lakesift.concurrency import for_each, run_all
+from lakesift.concurrency import run_all
 from lakesift.discovery.evidence import collect_evidence
 from lakesift.discovery.headers import with_separators
 from lakesift.discovery.schemas import summarize_tables
@@ -142,7 +142,8 @@ class Crawler:
         present = changes.where("status != 'deprecated'").toLocalIterator()
         self.database.define_all(filter(None, (self._change(root, owner, manifest, table) for table in present)))
         if counts["deprecated"]:
-            for_each(self.database.spark, self._deprecate, changes.where("status = 'deprecated'").toLocalIterator())
+            gone = changes.where("status = 'deprecated'").select("table_name", "known_definition").toLocalIterator()
+            self.database.deprecate_all((table, TableDefinition.from_json(known)) for table, known in gone)
         if self.partitioned:
             self.database.add_partitions(self._partitions(root, owner, manifest, crawl))
         log.info("crawled %s into %s: %s", locations.child(root, subfolder), self.database.name, counts)
@@ -196,9 +197,6 @@ class Crawler:
             .selectExpr("* EXCEPT (is_taken, fixed_name)", f"IF(registered, {new_name}, NULL) AS new_name")
         )
 
-    def _deprecate(self, table: Row) -> None:
-        self.database.deprecate(table.table_name, TableDefinition.from_json(table.known_definition))
-
     def _change(self, root: str, owner: str, manifest: str, table: Row) -> TableChange | None:
         known = table.known_definition and TableDefinition.from_json(table.known_definition)
         manifest = known.manifest if table.files_digest == table.known_digest else manifest

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from lakesift.catalog.definition import TableDefinition
 from lakesift.catalog.membership import MANIFEST_COLUMNS
-from lakesift.concurrency import for_each, for_each_share
+from lakesift.concurrency import for_each_share
 from lakesift.functions.sql import column_list, identifier, literal
 from lakesift.sources.text import is_beyond_spark, scanned_key
 from lakesift.storage import locations
@@ -169,7 +169,7 @@ class Database:
             with _setting_up:
                 self._run_side_by_side(itertools.starmap(self._attaching, sources.items()))
             self._run_side_by_side([self._view(source, *change)] for source in sources for change in sources[source])
-            for_each(self.spark, lambda group: self._detach(*group), outdated.items())
+            self._run_side_by_side(_detaching(source, outdated[source]) for source in self._existing(outdated))
 
     def add_partitions(self, partitions: Iterable[Partition]) -> None:
         """Register partitions of any number of tables, with shared statements for those of one table."""
@@ -203,9 +203,15 @@ class Database:
 
     def deprecate(self, table: str, definition: TableDefinition) -> None:
         """Flag a table whose data has vanished. Defining it again clears the flag."""
-        properties = {_DEPRECATED: "true", _UPDATED_AT: _now()}
-        self.spark.sql(f"ALTER VIEW {self.qualify(table)} SET TBLPROPERTIES ({_pairs(properties)})")
-        self._refresh(self.source_of(table, definition))
+        self.deprecate_all([(table, definition)])
+
+    def deprecate_all(self, tables: Iterable[tuple[str, TableDefinition]]) -> None:
+        """:meth:`deprecate` any number of tables. Spark forgets the files that it has seen once for each source."""
+        for chunk in itertools.batched(tables, _TABLES_AT_ONCE):
+            flags = f"TBLPROPERTIES ({_pairs({_DEPRECATED: 'true', _UPDATED_AT: _now()})})"
+            self._run_side_by_side([f"ALTER VIEW {self.qualify(table)} SET {flags}"] for table, _ in chunk)
+            sources = self._existing(set(itertools.starmap(self.source_of, chunk)))
+            self._run_side_by_side([f"REFRESH TABLE {source}"] for source in sources)
 
     @property
     def _companion(self) -> "Database":
@@ -224,15 +230,13 @@ class Database:
         locations.make_folder(folder := locations.child(self._home, "lakesift-no-files"))
         return folder
 
-    def _refresh(self, source: str) -> bool:
-        """Make Spark forget the files that it has seen in a source, and tell whether there is such a source."""
-        try:
-            self.spark.catalog.refreshTable(source)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
-                raise
-            return False
-        return True
+    def _existing(self, sources: Collection[str]) -> list[str]:
+        """Those of the sources that the catalog has, from one listing of names."""
+        companion = self._companion
+        if not sources or not self.spark.catalog.databaseExists(identifier(companion.name)):
+            return []
+        listed = {companion.qualify(name).lower() for name in companion.table_names()}
+        return [source for source in sources if source.lower() in listed]
 
     def _run(self, statements: Iterable[str]) -> None:
         """Run statements in order, as scripts if the session allows it: a call costs as much as a brief statement."""
@@ -263,14 +267,6 @@ class Database:
             folders = (f"{_own_partition(table, new)} LOCATION {literal(new.location)}" for table, new, _ in changes)
             yield from _altering(source, "ADD IF NOT EXISTS", folders)
 
-    def _detach(self, source: str, changes: Sequence[TableChange]) -> None:
-        """Take tables out of the source that they had. A shared source stays, since others may be joining it."""
-        if changes[0].replaced.partition_keys:
-            self.spark.sql(f"DROP TABLE IF EXISTS {source}")
-        elif self.spark.catalog.tableExists(source):
-            folders = (_own_partition(table, old) for table, _, old in changes)
-            self._run(_altering(source, "DROP IF EXISTS", folders, ", "))
-
     def _view(self, source: str, table: str, definition: TableDefinition, replaced: TableDefinition | None) -> str:
         columns, condition = "*", self._is_own_file(definition)
         if not definition.partition_keys:
@@ -317,6 +313,13 @@ def _altering(source: str, action: str, partitions: Iterable[str], separator: st
         yield f"ALTER TABLE {source} {action} {separator.join(chunk)}"
 
 
+def _detaching(source: str, changes: Sequence[TableChange]) -> Iterable[str]:
+    """Take tables out of the source that they had. A shared source stays, since others may be joining it."""
+    if changes[0].replaced.partition_keys:
+        return [f"DROP TABLE IF EXISTS {source}"]
+    return _altering(source, "DROP IF EXISTS", (_own_partition(table, old) for table, _, old in changes), ", ")
+
+
 def _digest(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
 

@@ -29,6 +29,7 @@ from lakesift.queries.inputs import (
     scratch_database,
     snapshots,
 )
+from lakesift.sources.fileset import table_id
 from lakesift.storage.workspace import materialize, scratch_location, small_frame
 
 log = logging.getLogger(__name__)
@@ -108,8 +109,9 @@ def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rain gauge table by name after each of two crawls, and return the second reading."""
     database, schema = scratch_database(spark), schema_of({name.lower(): kind for name, kind in _GAUGE_COLUMNS.items()})
     rows = small_frame(spark, [], schema)
-    for _ in _crawl_in_turn(database, data_dir, present_at(START_OF_2024), LIVE):
-        if table := _table_name(database, "rain_gauges", _GAUGE_COLUMNS):
+    gauges = table_id(f"{INPUT_FOLDER}/rain_gauges", ",".join(_GAUGE_COLUMNS))
+    for crawl in _crawl_in_turn(database, data_dir, present_at(START_OF_2024), LIVE):
+        if table := _registered_name(crawl, f"table_id = '{gauges}'"):
             rows = materialize(read_table_as(database, table, schema))
     return rows
 
@@ -205,6 +207,12 @@ def _crawl(spark: SparkSession, data_dir: str, database: Database) -> Crawl:
     return Crawler(database, TABLE_PREFIX).crawl(extracted(lake(spark, data_dir)), INPUT_FOLDER)
 
 
+def _registered_name(crawl: Crawl, condition: str) -> str | None:
+    """A table's name as the crawl reports it, which spares describing the whole catalog to find one."""
+    entry = crawl.tables.where(condition).select("table_name").first()
+    return entry and entry.table_name
+
+
 def _table_name(database: Database, folder: str, columns: dict[str, str], *partition_keys: str) -> str | None:
     found = database.tables().where(f"folder = '{INPUT_FOLDER}/{folder}' AND header = {literal(','.join(columns))}")
     entry = found.where(f"partition_keys = array({literals(partition_keys)})").select("table_name").first()

@@ -43,3 +43,15 @@ def test_the_partitions_of_many_tables_share_a_few_calls_and_are_found_once(spar
     assert crawl.partitions.count() == len(files) + 1
     for town in (TOWNS[0], TOWNS[-1]):
         assert rows(spark.table(database.qualify(town))) == [(town, 1, "07"), (town, 1, "7")]
+
+
+def test_many_vanished_tables_share_a_few_calls(spark, database, root, calls):
+    crawler = Crawler(database, name="towns")
+    crawler.crawl(write_tree(root / "old", {f"{town}/a": "a,b\n1,2\n" for town in TOWNS}))
+    assert rows(spark.table(database.qualify("town1"))) == [(1, 2)]
+    (root / "old/town1/a").unlink()
+    calls.clear()
+    crawler.crawl(write_tree(root / "new", {"town0/a": "a,b\n3,4\n"}))
+    assert len(calls) < len(TOWNS)
+    assert rows(describe_tables(database).where("deprecated"), "table_name") == in_order(zip(TOWNS[1:]))
+    assert [rows(spark.table(database.qualify(town))) for town in TOWNS[:2]] == [[(3, 4)], []]
