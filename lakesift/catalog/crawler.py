@@ -113,7 +113,7 @@ class Crawler:
         if self.detect_separators:
             folder = folder.with_files(materialize(with_separators(folder)))
         if self.partitioned:
-            folder = folder.with_files(join_partition_folders(folder.files))
+            folder = folder.with_files(materialize(join_partition_folders(folder.files)))
         return MultilineFiles.of(folder) if self.multiline else folder
 
     def register(

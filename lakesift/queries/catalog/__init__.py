@@ -119,10 +119,11 @@ def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three reads of the parking tickets, each of which opens only the files of the years and wards it asks for."""
     database, keys = scratch_database(spark), ("year", "ward")
-    Crawler(database, TABLE_PREFIX, partitioned=True).crawl(extracted(lake(spark, data_dir)), INPUT_FOLDER)
+    crawl = Crawler(database, TABLE_PREFIX, partitioned=True).crawl(extracted(lake(spark, data_dir)), INPUT_FOLDER)
     schema = schema_of(dict.fromkeys(keys, "string") | {name.lower(): kind for name, kind in _TICKET_COLUMNS.items()})
     reads = [small_frame(spark, [], schema)]
-    if table := _table_name(database, "parking_tickets", _TICKET_COLUMNS, *keys):
+    tickets = f"folder = '{INPUT_FOLDER}/parking_tickets' AND header = {literal(','.join(_TICKET_COLUMNS))}"
+    if table := _registered_name(crawl, f"{tickets} AND partition_keys = array({literals(keys)})"):
         reads = for_each(spark, lambda partitions: read_table_as(database, table, schema, partitions), _TICKET_READS)
     numbered = (rows.selectExpr(f"{number} AS read_no", "*") for number, rows in enumerate(reads, 1))
     return functools.reduce(DataFrame.union, numbered)
@@ -213,12 +214,6 @@ def _registered_name(crawl: Crawl, condition: str) -> str | None:
     return entry and entry.table_name
 
 
-def _table_name(database: Database, folder: str, columns: dict[str, str], *partition_keys: str) -> str | None:
-    found = database.tables().where(f"folder = '{INPUT_FOLDER}/{folder}' AND header = {literal(','.join(columns))}")
-    entry = found.where(f"partition_keys = array({literals(partition_keys)})").select("table_name").first()
-    return entry and entry.table_name
-
-
 def _crawl_in_turn(database: Database, data_dir: str, *states: str) -> Iterator[Crawl]:
     for root in snapshots(database.spark, data_dir, *states):
         yield bucket_crawler(database).crawl(root, INPUT_FOLDER)

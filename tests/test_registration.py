@@ -55,3 +55,9 @@ def test_many_vanished_tables_share_a_few_calls(spark, database, root, calls):
     assert len(calls) < len(TOWNS)
     assert rows(describe_tables(database).where("deprecated"), "table_name") == in_order(zip(TOWNS[1:]))
     assert [rows(spark.table(database.qualify(town))) for town in TOWNS[:2]] == [[(3, 4)], []]
+
+
+def test_partition_folders_are_taken_apart_once_for_all_steps_of_a_crawl(database, root, capsys):
+    crawl = Crawler(database, partitioned=True).crawl(write_tree(root, {"fines/year=2024/ward=07/a": "a,b\n1,2\n"}))
+    assert "regexp_extract" not in plan_of(crawl.files.files, capsys)
+    assert rows(crawl.files.files, "folder", "partition_values") == [("fines", ["2024", "07"])]
